@@ -1,0 +1,4 @@
+"""Which trips the trip-level models never learn from."""
+
+# Whole days are held out, so that a charge and its resubmission can't fall on both sides.
+IS_HELD_OUT = "(day(partition_date) IN (5, 10, 15, 20, 25, 30))"
