@@ -16,7 +16,7 @@ from tripledger.functions.values import Expr, as_column
 MINUTES_PER_HOUR = 60
 MINUTES_PER_DAY = 1440
 SECONDS_PER_HOUR = 3600
-_EPOCH = date(1970, 1, 1)
+_INSTANT_ORIGIN = "TIMESTAMP_NTZ '1970-01-01' - INTERVAL 2000 YEARS"
 
 
 def wall_clock(moment: datetime | date | str) -> Column:
@@ -76,14 +76,18 @@ def seconds_between(start: Expr, end: Expr) -> Column:
 
 
 def to_instant(ts: Expr) -> Column:
-    """Read a wall-clock time as UTC, for watermarks, which accept only TIMESTAMP."""
-    return F.timestamp_seconds(seconds_between(wall_clock(_EPOCH), ts))
+    """A wall-clock time as a TIMESTAMP, the only type that watermarks accept.
+
+    It is read as UTC and moved 2,000 years ahead, because a watermark starts at 1970 and would
+    drop anything earlier.
+    """
+    return F.timestamp_seconds(seconds_between(_INSTANT_ORIGIN, ts))
 
 
 def from_instant(instant: Expr) -> Column:
     """Undo :func:`to_instant`."""
     elapsed = F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(as_column(instant))
-    return wall_clock(_EPOCH) + elapsed
+    return F.expr(_INSTANT_ORIGIN) + elapsed
 
 
 def _minute_of_day(ts: Expr) -> Column:

@@ -64,10 +64,12 @@ def json_text(document: Expr, member: str) -> Column:
     """A top-level string member of a well-formed JSON object; null in every other case.
 
     Spark's readers accept single quotes, turn numbers into text, and ignore whatever follows the
-    object. Read as a variant, and with a second object behind it in an array, none of that passes.
+    object. So the member is read as a variant, and an end marker must be found right behind it.
     """
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    pair = F.concat(F.lit("["), as_column(document), F.lit(",{}]"))
-    objects = F.from_json(pair, f"array<struct<`{member}`: variant>>", strict)
-    value = F.when(F.size(objects) == 2, F.get(objects, 0)[member])
+    text = as_column(document)
+    marker = F.xxhash64(text)
+    pair = F.concat(F.lit("["), text, F.lit(',{"_end":'), marker.cast("string"), F.lit("}]"))
+    objects = F.from_json(pair, f"array<struct<`{member}`: variant, _end: bigint>>", strict)
+    value = F.when(F.get(objects, 1)["_end"] == marker, F.get(objects, 0)[member])
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))

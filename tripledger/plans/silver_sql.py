@@ -15,7 +15,7 @@ def typed_trips_sql(raw: str, also: str = "") -> str:
     """The rows of the relation ``raw`` under the type contract."""
     return f"""
     SELECT md5(list_aggregate(
-               [coalesce(part, '') FOR part IN [
+               [ifnull(part.replace('nan', 'NaN').replace('inf', 'Infinity'), '') FOR part IN [
                    tpep_pickup_datetime::TEXT, tpep_dropoff_datetime::TEXT, pulocationid::TEXT,
                    dolocationid::TEXT, r.trip_distance::TEXT, r.fare_amount::TEXT,
                    r.total_amount::TEXT, r.payment_type::TEXT, vendorid::TEXT]],
