@@ -72,7 +72,8 @@ def test_a_delivery_may_differ_in_the_case_and_width_of_its_columns(spark, tmp_p
     expected = frame(spark, "trip_file", [trip()])
     drifted = expected.withColumn("VendorID", expected.vendorid.cast("long"))
     drifted.write.parquet(str(tmp_path / "drifted"))
-    assert_same_rows(read_trip_files(spark, str(tmp_path / "drifted")).drop("source_file"), expected)
+    conformed = read_trip_files(spark, str(tmp_path / "drifted"))
+    assert_same_rows(conformed.drop("source_file"), expected)
 
 
 @pytest.mark.parametrize("direction", [1, -1])

@@ -1,13 +1,14 @@
 """A warehouse's life through the command line."""
 
+import shlex
 from unittest import mock
 
 import pytest
 
 from tests.builders import FEBRUARY, JANUARY, trip, write_file, zone
 from tests.compare import assert_same_rows
-from tripledger import Warehouse, cli
-from tripledger.plans import gold, silver
+from tripledger import cli
+from tripledger.plans import silver
 from tripledger.plans.trips import clean_trips
 
 
@@ -19,7 +20,8 @@ def run(spark, tmp_path):
     (tmp_path / "zones.csv").write_text("LocationID,Borough,Zone,service_zone\n1,North,Quay,Street")
 
     def command(line):
-        return cli.main([word.format(tmp_path) for word in f"{line} --warehouse {{}}/wh".split()])
+        words = [*shlex.split(line), "--warehouse", "{}/wh"]
+        return cli.main([word.format(tmp_path) for word in words])
 
     with mock.patch.object(cli, "build_session", return_value=spark):
         yield command
@@ -35,11 +37,15 @@ def test_a_warehouse_is_built_updated_and_reported_on(spark, run, tmp_path):
 
     assert run("replay --max-minutes 1440") == 0
     assert run("gold --zones {}/zones.csv") == 0
-    assert Warehouse(spark, f"{tmp_path}/wh").read(gold.FACTS).count() == 3
+    assert run("sql 'SELECT count(*) AS facts FROM fact_trip' --output {}/count") == 0
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/count"), [(3,)])
 
 
 def test_a_failed_invariant_sets_the_exit_status(run, capsys):
-    with mock.patch.object(silver, "clean_trips", lambda *given: clean_trips(*given).where("false")):
+    def loses_every_trip(raw, policy):
+        return clean_trips(raw, policy).where("false")
+
+    with mock.patch.object(silver, "clean_trips", loses_every_trip):
         assert run("silver --trips {}/tripdata_*.parquet") == 1
     assert "conservation (2)" in capsys.readouterr().err
 

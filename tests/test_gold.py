@@ -7,7 +7,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import FEBRUARY, JANUARY, frame, stopped_at_release, trip, write_file, zone
+from tests.builders import FEBRUARY, JANUARY, day, frame, stopped_at_release, trip, write_file, zone
 from tests.compare import assert_same_rows, rows_of
 from tripledger import Warehouse
 from tripledger.operators.checks import InvariantError
@@ -61,8 +61,8 @@ def test_a_star_that_breaks_all_eight_invariants_is_not_published(warehouse, raw
     gold.build_gold(warehouse, lookup)
     good = gold.read_star(warehouse)
     # One extra fact and the zones' current marks are corrupted for the test.
-    wrong_keys = {key: F.col(key) - 100 for key in DIMENSION_KEYS}
-    extra = good.facts.where("trip_sk = 1").withColumns(wrong_keys | {"pickup_zone_sk": F.lit(None)})
+    wrong_keys = {key: F.col(key) - 100 for key in DIMENSION_KEYS} | {"pickup_zone_sk": F.lit(None)}
+    extra = good.facts.where("trip_sk = 1").withColumns(wrong_keys)
     dims = replace(good.dims, zone=good.dims.zone.withColumn("is_current", F.lit(False)))
     with pytest.raises(InvariantError) as refusal:
         gold.publish_star(warehouse, Star(good.facts.union(extra), dims))
@@ -110,14 +110,20 @@ def delivered(tmp_path):
     return {JANUARY: trips}, str(tmp_path / "zones.csv")
 
 
-def test_a_refresh_that_stops_in_every_layer_ends_with_the_same_tables(spark, warehouse, delivered):
-    for _ in range(3):
+def test_a_refresh_that_stops_in_every_layer_resumes_there(spark, warehouse, delivered):
+    def restart():
+        return refresh(Warehouse(spark, warehouse.root), *delivered, run_date=day("2024-04-02"))
+
+    # Silver takes two releases: its tables, and the note that they are built.
+    for releases, table in ((1, "bronze_trip"), (2, silver.SILVER), (1, gold.FACTS)):
         with stopped_at_release(1):
-            refresh(Warehouse(spark, warehouse.root), *delivered)
-        with stopped_at_release(1, published=True):
-            refresh(Warehouse(spark, warehouse.root), *delivered)
+            restart()
+        assert table not in Warehouse(spark, warehouse.root)
+        with stopped_at_release(releases, published=True):
+            restart()
+        assert table in Warehouse(spark, warehouse.root)
 
-    totals = {name: figures for name, *figures in rows_of(refresh(warehouse, *delivered))}
+    totals = {name: figures for name, *figures in rows_of(restart())}
     assert totals["bronze_trip"] == [6, Decimal(135)]
     assert totals["silver_trip"] == totals["fact_trip"] == [4, Decimal(100)]
     assert totals["silver_trip_quarantine"] == [1, Decimal(15)]

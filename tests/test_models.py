@@ -46,7 +46,7 @@ def test_the_forecast_beats_the_week_before_on_held_out_weeks(warehouse, feature
 
 
 def test_one_enormous_hour_doesnt_spoil_later_forecasts(warehouse, grid):
-    surge = "location_id = 1 AND hour_ts IN (TIMESTAMP_NTZ '2024-01-01', TIMESTAMP_NTZ '2024-02-07')"
+    surge = "location_id = 1 AND (hour_ts = '2024-01-01' OR hour_ts = '2024-02-07')"
     features = demand_features(update_where(grid, surge, {"demand": 20_000}))
     forecast.evaluate_holdout(warehouse, features, LAST_TWO_WEEKS)
     (scores,) = warehouse.read(forecast.HOLDOUT_SCORES).collect()

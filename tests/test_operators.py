@@ -52,7 +52,8 @@ def test_keys_that_print_differently_stay_apart(spark):
 
 def test_update_leaves_rows_alone_where_the_condition_is_null(spark):
     df = inline_table(spark, [(1, "a"), (2, "b"), (None, "c")], "id int, label string")
-    assert_same_rows(update_where(df, "id = 1", {"label": None}), [(1, None), (2, "b"), (None, "c")])
+    updated = update_where(df, "id = 1", {"label": None})
+    assert_same_rows(updated, [(1, None), (2, "b"), (None, "c")])
 
 
 @pytest.mark.parametrize("size", [0, 7, 2_001, 40_000])
@@ -126,10 +127,10 @@ def test_an_event_on_a_boundary_takes_the_version_that_starts_there(spark):
     def minute(n):
         return SHIFT_START + timedelta(minutes=n)
 
-    versions = [(1, minute(a), minute(b), f"from {a}") for a, b in [(0, 200), (200, 210), (215, 240)]]
-    history = inline_table(
-        spark, versions, "entity int, valid_from timestamp_ntz, valid_to timestamp_ntz, label string"
-    )
+    ranges = [(0, 200), (200, 210), (215, 240)]
+    versions = [(1, minute(start), minute(end), f"from {start}") for start, end in ranges]
+    schema = "entity int, valid_from timestamp_ntz, valid_to timestamp_ntz, label string"
+    history = inline_table(spark, versions, schema)
     labels = {-1: None, 0: "from 0", 130: "from 0", 200: "from 200", 210: None, 240: None}
     expected = [(1, minute(n), label) for n, label in labels.items()] * 2 + [(2, minute(5), None)]
     events = inline_table(spark, [row[:2] for row in expected], "entity int, ts timestamp_ntz")

@@ -52,7 +52,7 @@ def test_a_report_reads_and_computes_only_what_it_needs(spark, sample_dir, plan_
     assert not re.search("md5|SortAggregate|tip_amount|passenger_count", plan)
 
 
-def test_a_dimension_beyond_the_size_limit_is_joined_by_shuffle(spark, sample_dir, plan_of, setting):
+def test_an_oversized_dimension_is_joined_by_shuffle(spark, sample_dir, plan_of, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     layers = Layers(spark, sample_dir)
     small = with_zone_keys(layers.silver, broadcast_if_small(layers.zones))

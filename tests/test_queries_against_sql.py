@@ -7,7 +7,7 @@ from tripledger.fleet import fleet_sql
 from tripledger.fleet import queries as fleet
 from tripledger.models import forecast_sql
 from tripledger.models import queries as models
-from tripledger.plans import gold_sql, silver_sql
+from tripledger.plans import audits_sql, gold_sql, silver_sql
 from tripledger.plans import queries as plans
 from tripledger.profiling import profiles_sql
 from tripledger.profiling import queries as profiles
@@ -41,6 +41,12 @@ EXPECTED = {
     plans.gold_invariants: gold_sql.PASSED_GOLD_CHECKS_SQL,
     plans.gold_incremental: gold_sql.FACTS_BY_DELIVERY_SQL,
     plans.fact_rekey: gold_sql.REKEYED_FACTS_SQL,
+    plans.evaluate_rules: audits_sql.RULE_VERDICTS_SQL,
+    plans.duplicate_count: audits_sql.REPEATED_TRIPS_SQL,
+    plans.flag_combinations: audits_sql.FLAG_COMBINATIONS_SQL,
+    plans.dim_zone_rejects: audits_sql.REJECTED_ZONES_SQL,
+    plans.dim_zone_changes: audits_sql.ZONE_CHANGES_SQL,
+    plans.unknown_member_usage: audits_sql.UNRESOLVED_VALUES_SQL,
     profiles.profile_columns: profiles_sql.COLUMN_NULLS_SQL,
     profiles.profile_range: profiles_sql.COLUMN_RANGES_SQL,
     profiles.profile_findings: profiles_sql.FINDINGS_SQL,
@@ -48,6 +54,7 @@ EXPECTED = {
     profiles.profile_file_periods: profiles_sql.FILE_PERIODS_SQL,
     profiles.profile_null_patterns: profiles_sql.NULL_PATTERNS_SQL,
     profiles.profile_orphans: profiles_sql.ORPHAN_ZONES_SQL,
+    profiles.profile_vendor_activity: profiles_sql.VENDOR_ACTIVITY_SQL,
     profiles.profile_key_collisions: profiles_sql.KEY_COLLISIONS_SQL,
     profiles.profile_refund_pairs: profiles_sql.REFUND_PAIRS_SQL,
     profiles.profile_segment_rates: profiles_sql.VENDOR_RATES_SQL,

@@ -35,7 +35,8 @@ def test_statements_reconcile_with_booked_revenue(spark, data_dir):
     statements = queries.zone_month_profit(spark, data_dir)
     rebuilt = "(profit + total_cost + pass_through)::decimal(20,2) AS net_revenue"
     booked = f"SELECT location_id, month_start, net_revenue FROM ({ZONE_MONTH_REVENUE_SQL})"
-    assert_matches_sql(statements.selectExpr("location_id", "month_start", rebuilt), booked, data_dir)
+    found = statements.selectExpr("location_id", "month_start", rebuilt)
+    assert_matches_sql(found, booked, data_dir)
 
 
 def test_the_narrative_names_the_cause_and_the_zones(spark, tmp_path):

@@ -83,7 +83,8 @@ def test_plain_monthly_files_stream_one_per_batch_with_their_names(spark, feed,
 
 def test_rejected_events_are_stored_apart_with_their_reason(feed):
     source = feed("trip_events", queries.stream_event_ingest)
-    source.after(step(1, 0, "requested", delay=90), step(2, 0, None), step(3, 0, "completed", delay=-1))
+    late, future_dated = step(1, 0, "requested", delay=90), step(3, 0, "completed", delay=-1)
+    source.after(late, step(2, 0, None), future_dated)
     stored = source.tables().read
     assert rows_of(stored(requests.ACCEPTED_EVENTS).select("event_id", "is_late")) == [(1, True)]
     rejected = stored(requests.REJECTED_EVENTS).select("event_id", "status")

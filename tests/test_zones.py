@@ -77,7 +77,8 @@ def test_any_table_can_be_versioned_with_or_without_new_members(spark, insert_ne
     spec = Scd2Spec("customer_sk", "customer", ("segment",))
     members = inline_table(spark, [(7, "retail")], "customer long, segment string")
     delivered = [(7, "trade", day("2020-02-01")), (4, "retail", day("2020-02-01"))]
-    deliveries = inline_table(spark, delivered, "customer long, segment string, effective_date date")
+    schema = "customer long, segment string, effective_date date"
+    deliveries = inline_table(spark, delivered, schema)
     loaded = scd2_initial_load(members, spec, day("2020-01-01"))
     merged = scd2_merge(loaded, deliveries, spec, insert_new).dimension
     assert [row.customer for row in merged.orderBy("customer_sk").collect()] == keys

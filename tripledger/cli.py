@@ -125,6 +125,12 @@ def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     return query(spark, options.data)
 
 
+def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Run a Spark SQL query over the published tables."""
+    Warehouse(spark, options.warehouse).register_views()
+    return spark.sql(options.statement)
+
+
 def _trip_files(options: Namespace) -> dict[str, str]:
     return bronze.monthly_files(options.landing, options.months, options.file_name)
 
@@ -179,6 +185,7 @@ def _parser() -> ArgumentParser:
     add("update", _update, stored, landing, limits)
     add("rezone", _rezone, stored).add_argument("--zone-changes", required=True, help="as Parquet")
     add("replay", _replay, stored, limits)
+    add("sql", _sql, stored).add_argument("statement")
     query = add("query", _query)
     query.add_argument("name", choices=named_queries(), metavar="NAME")
     query.add_argument("--data", required=True, help="folder of source or published tables")

@@ -10,7 +10,9 @@ from tripledger.operators.timeline import attach_version, collapse_runs
 STATE_HISTORY = "vehicle_state_history"
 
 
-def state_history(vehicle_events: DataFrame, holds_minutes: int = REPORT_HOLDS_MINUTES) -> DataFrame:
+def state_history(
+    vehicle_events: DataFrame, holds_minutes: int = REPORT_HOLDS_MINUTES
+) -> DataFrame:
     """One row per stretch of time that a vehicle spent in one state and zone.
 
     A report holds until the next one, but no longer than ``holds_minutes``, so silences leave gaps

@@ -8,17 +8,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.config import CORRUPT_MILES, DEFAULT_POLICY, SilverPolicy
-from tripledger.models.holdout import IS_HELD_OUT
+from tripledger.models.training import IS_HELD_OUT, fit_least_squares
 from tripledger.operators.lookup import broadcast_if_small
 from tripledger.plans.trips import HAS_SOUND_DISTANCE, ROUTE, submitted_trips
-from tripledger.sources.readers import inline_table
 from tripledger.sources.scratch import materialize
 from tripledger.sources.warehouse import Warehouse
 
@@ -26,6 +23,7 @@ ESTIMATES = "distance_estimates"
 HOLDOUT_ERROR = "distance_model_error"
 
 SHORTEST_MILES = 0.01
+_RIDGE = 1e-4
 
 # A route's correction is drawn towards none as if by this many more trips.
 PRIOR_TRIPS = 5
@@ -58,15 +56,7 @@ class DistanceModel:
     def train(cls, trips: DataFrame) -> DistanceModel:
         """Learn from trips with a sound distance. With none, every estimate is one mile."""
         examples = _with_inputs(trips).withColumn("label", F.expr("ln(trip_distance)"))
-        training = examples.select(*_INPUTS, "label")
-        if training.isEmpty():
-            neutral = [0.0] * len(training.columns)
-            training = inline_table(trips.sparkSession, [neutral], training.schema)
-        stages = [
-            VectorAssembler(inputCols=list(_INPUTS), outputCol="features"),
-            LinearRegression(regParam=1e-4, solver="normal"),
-        ]
-        curve = Pipeline(stages=stages).fit(training)
+        curve = fit_least_squares(examples, list(_INPUTS), _RIDGE)
         correction = f"sum(label - prediction) / (count(*) + {PRIOR_TRIPS}) AS correction"
         routes = curve.transform(examples).groupBy(*ROUTE).agg(F.expr(correction))
         return cls(curve, broadcast_if_small(materialize(routes)))

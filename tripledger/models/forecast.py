@@ -7,15 +7,14 @@ from datetime import date, datetime
 from functools import partial
 from uuid import uuid4
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.config import Period
 from tripledger.functions.clock import event_date, wall_clock
 from tripledger.models.demand_features import INPUTS
+from tripledger.models.training import fit_least_squares
 from tripledger.operators.reshape import aggregate_to_rows, stack
 from tripledger.session import run_together
 from tripledger.sources.warehouse import Warehouse
@@ -35,17 +34,13 @@ _DECIMALS = 5
 
 
 def train(features: DataFrame, before: datetime | date) -> PipelineModel:
-    """Learn from the hours before a moment, in one pass of weighted least squares.
+    """Learn from the hours before a moment, by weighted least squares.
 
     The variance of a count grows with its mean, so each hour is weighted by the inverse baseline.
     """
     history = features.where((F.col("hour_ts") < wall_clock(before)) & F.isnotnull("naive"))
-    weighted = history.withColumn("weight", 1 / (F.col("baseline") + _LEAST_VARIANCE))
-    stages = [
-        VectorAssembler(inputCols=list(INPUTS), outputCol="features"),
-        LinearRegression(weightCol="weight", fitIntercept=False, regParam=_RIDGE, solver="normal"),
-    ]
-    return Pipeline(stages=stages).fit(weighted)
+    weight = f"1 / (baseline + {_LEAST_VARIANCE})"
+    return fit_least_squares(history, INPUTS, _RIDGE, weight, intercept=False)
 
 
 def predict(

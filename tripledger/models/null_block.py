@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.config import DECLARED_PERIOD, Period
-from tripledger.models.holdout import IS_HELD_OUT
+from tripledger.models.training import IS_HELD_OUT
 from tripledger.operators.profiling import with_share
 from tripledger.operators.reshape import stack
 from tripledger.session import run_together
@@ -61,20 +61,22 @@ def explain_null_block(
 
 
 def train(examples: DataFrame) -> PipelineModel:
-    """A logistic regression on hashed features.
+    """A logistic regression on hashed features, which iterates over counts of alike trips.
 
     One featureless example of each kind is added, which keeps the model finite when the trips are
     all of one kind, or none.
     """
-    one_of_each = inline_table(examples.sparkSession, [(0.0,), (1.0,)], "label double")
-    rows = stack([examples.selectExpr(*_FEATURES, "double(is_null_block) AS label"), one_of_each])
-    stages = [
-        FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=HASHED_FEATURES),
-        LogisticRegression(
-            regParam=PRIOR_PRECISION / rows.count(), standardization=False, maxIter=40, tol=1e-4
-        ),
-    ]
-    return Pipeline(stages=stages).fit(rows)
+    alike = examples.groupBy(*_FEATURES, F.expr("double(is_null_block) AS label")).count()
+    one_of_each = inline_table(alike.sparkSession, [(0.0, 1), (1.0, 1)], "label double, count long")
+    hasher = FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=HASHED_FEATURES)
+    regression = LogisticRegression(
+        weightCol="count",
+        regParam=PRIOR_PRECISION / (examples.count() + 2),
+        standardization=False,
+        maxIter=40,
+        tol=1e-4,
+    )
+    return Pipeline(stages=[hasher, regression]).fit(stack([alike, one_of_each]))
 
 
 def contributions(model: PipelineModel, examples: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ COMING_HOUR = datetime(2024, 3, 28, 18)
 def seasonal_naive_mape(
     spark: SparkSession, data_dir: str, scored: Period = LAST_TWO_WEEKS
 ) -> DataFrame:
-    """Each zone's error when forecasting by the week before: the baseline that a model must beat."""
+    """Each zone's error when forecasting by the week before: the baseline for any model."""
     layers = Layers(spark, data_dir)
     series = demand_series(layers.silver, layers.source("zone_lookup"), _history(scored.end))
     return forecast.naive_scores(series, scored)
@@ -77,7 +77,7 @@ def null_block_model(
 def distance_model(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Learned distances for trips that lack a sound one, and for held-out trips to judge them by."""
+    """Learned distances for trips that lack a sound one, and for held-out trips as a test."""
     raw = Layers(spark, data_dir).raw_trips
     return distance.estimate_distances(Warehouse(spark, warehouse_dir), raw)
 

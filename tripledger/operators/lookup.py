@@ -29,7 +29,9 @@ def lookup_dimension(
     facts: DataFrame, dimension: DataFrame, on: str, natural_key: str, surrogate_key: str
 ) -> DataFrame:
     """Add the ``surrogate_key`` of the member whose natural key equals ``on``, or else -1."""
-    members = dimension.selectExpr(f"{natural_key} AS _member", f"{surrogate_key} AS _key")
+    # With provably one row per member, Catalyst drops the join when nothing reads the key.
+    by_member = dimension.groupBy(F.expr(f"{natural_key} AS _member"))
+    members = by_member.agg(F.expr(f"max({surrogate_key}) AS _key"))
     return _resolve(facts, members, F.expr(f"{on} = _member"), surrogate_key)
 
 

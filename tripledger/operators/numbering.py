@@ -12,8 +12,8 @@ from tripledger.sources.scratch import materialize
 
 MIN_ROWS_PER_RANGE = 1_000
 MAX_RANGES = 32_768
-RANGES_PER_PARTITION = 4
-SAMPLES_PER_RANGE = 16
+SAMPLES_PER_RANGE = 200
+MAX_SAMPLES = 500_000
 
 
 def number_rows(df: DataFrame, order_by: Sequence[str], name: str, after: int = 0) -> DataFrame:
@@ -25,11 +25,7 @@ def number_rows(df: DataFrame, order_by: Sequence[str], name: str, after: int =
     once but its key is read several times, so pass stored rows.
     """
     in_order, rows = Window.orderBy(*order_by), df.count()
-    ranges = min(
-        rows // MIN_ROWS_PER_RANGE,
-        shuffle_partitions(df.sparkSession) * RANGES_PER_PARTITION,
-        MAX_RANGES,
-    )
+    ranges = min(rows // MIN_ROWS_PER_RANGE, shuffle_partitions(df.sparkSession), MAX_RANGES)
     if ranges < 2:
         return df.withColumn(name, F.row_number().over(in_order).cast("long") + after)
 
@@ -38,7 +34,8 @@ def number_rows(df: DataFrame, order_by: Sequence[str], name: str, after: int =
     offsets = ranged.groupBy("_range").count().select("_range", rows_before.alias("_offset"))
     position = F.row_number().over(in_order.partitionBy("_range"))
     return (
-        ranged.withColumn(name, position)
+        ranged.repartitionById(ranges, F.col("_range"))
+        .withColumn(name, position)
         .join(F.broadcast(offsets), "_range", "left")
         .withColumn(name, F.col("_offset") + F.col(name) + after)
         .drop("_range", "_offset")
@@ -47,7 +44,7 @@ def number_rows(df: DataFrame, order_by: Sequence[str], name: str, after: int =
 
 def _cut_points(df: DataFrame, order_by: Sequence[str], rows: int, ranges: int) -> DataFrame:
     """One row with a sorted array of fewer than ``ranges`` keys that split the rows evenly."""
-    fraction = ranges * SAMPLES_PER_RANGE / rows
+    fraction = min(ranges * SAMPLES_PER_RANGE, MAX_SAMPLES) / rows
     sample = df.select(F.struct(*order_by).alias("key")).sample(fraction, seed=0)
     keys = sample.agg(F.sort_array(F.collect_list("key")).alias("keys"))
     evenly_spaced = f"filter(keys, (key, i) -> i > 0 AND i % ceil(size(keys) / {ranges}) = 0)"

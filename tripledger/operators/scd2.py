@@ -54,8 +54,9 @@ def scd2_initial_load(members: DataFrame, spec: Scd2Spec, valid_from: date) -> D
         **dict.fromkeys(spec.tracked, UNKNOWN_NAME),
         row_hash=F.md5(F.lit("unknown")),
     )
-    validity = [f"DATE '{valid_from}' AS valid_from", "date(NULL) AS valid_to", "true AS is_current"]
-    return dimension.selectExpr("*", *validity).select(*spec.columns)
+    return dimension.selectExpr(
+        "*", f"DATE '{valid_from}' AS valid_from", "date(NULL) AS valid_to", "true AS is_current"
+    ).select(*spec.columns)
 
 
 def scd2_stage(

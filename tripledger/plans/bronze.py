@@ -122,7 +122,7 @@ def load_increments(warehouse: Warehouse, sources: Mapping[str, DataFrame]) -> D
 
 def _land(release: Release, rows: DataFrame, names: list[str], run: int | None) -> None:
     """Columns that a delivery adds widen Bronze, and read as null in rows landed without them."""
-    if not names and BRONZE_TRIPS in release:
+    if not names and set(rows.columns) <= set(release.columns(BRONZE_TRIPS)):
         return
     run = release.marks.get(_LAST_LANDING_RUN, 0) + 1 if run is None else run
     record = [(name, run) for name in names]

@@ -1,4 +1,4 @@
-"""What the dimension and fact jobs must return, stated independently in DuckDB SQL for the tests."""
+"""What the Gold jobs must return, stated independently in DuckDB SQL for the tests."""
 
 from tripledger.plans.silver_sql import CLEAN_TRIPS_SQL, MERGED_TRIPS_SQL
 
@@ -21,7 +21,8 @@ ZONE_HISTORY_SQL = f"""
         QUALIFY count(*) OVER (PARTITION BY locationid, snapshot_date) = 1),
     changes AS (
         FROM (FROM ({INITIAL_ZONES_SQL}) UNION ALL BY NAME FROM agreed)
-        QUALIFY row_hash <> lag(row_hash, 1, '') OVER (PARTITION BY location_id ORDER BY valid_from))
+        QUALIFY row_hash <> lag(row_hash, 1, '')
+                            OVER (PARTITION BY location_id ORDER BY valid_from))
     SELECT coalesce(zone_sk, rank() OVER (ORDER BY valid_from, location_id) - 1) AS zone_sk,
            location_id, borough, zone, service_zone, row_hash, valid_from,
            lead(valid_from) OVER history AS valid_to,
@@ -40,7 +41,8 @@ CALENDAR_SQL = """
     SELECT -1 AS date_sk, 'Unknown' AS month_name, 'Unknown' AS day_name, false AS is_weekend,
            false AS is_us_holiday"""
 
-_DATE_KEY = "if(year(pickup_ts) = 2024, 20240000 + month(pickup_ts) * 100 + day(pickup_ts), -1)::INT"
+_DATE_KEY = """
+    if(year(pickup_ts) = 2024, 20240000 + month(pickup_ts) * 100 + day(pickup_ts), -1)::INT"""
 _VENDOR_KEY = "CASE vendor_id WHEN 1 THEN 1 WHEN 2 THEN 2 WHEN 6 THEN 3 ELSE -1 END"
 _PAYMENT_KEY = "if(payment_type BETWEEN 1 AND 6, payment_type, -1)"
 

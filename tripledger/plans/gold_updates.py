@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from tripledger.plans.gold import (
     read_dimensions,
 )
 from tripledger.plans.silver import SILVER
-from tripledger.plans.silver_updates import merge_trips, pending_deliveries
+from tripledger.plans.silver_updates import admit_trips, apply_changes, pending_deliveries
 from tripledger.plans.star import (
     FACT_COLUMNS,
     ZONE_ROLES,
@@ -27,6 +29,7 @@ from tripledger.plans.star import (
     with_date_key,
     with_zone_keys,
 )
+from tripledger.session import run_together
 from tripledger.sources.warehouse import Release, Warehouse, partition_values
 
 REKEYED = "fact_trip_rekeyed"
@@ -44,7 +47,12 @@ def load_deliveries(
     dims = read_dimensions(warehouse)
     for delivery in pending_deliveries(warehouse, raw):
         with warehouse.release() as release:
-            _upsert_facts(release, merge_trips(release, delivery, policy), dims)
+            changes = admit_trips(release, delivery, policy)
+            run_together(
+                release.spark,
+                partial(apply_changes, release, changes),
+                partial(_upsert_facts, release, changes, dims),
+            )
             _require_conserved(release)
 
 

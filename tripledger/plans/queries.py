@@ -16,6 +16,7 @@ from tripledger.functions.money import to_amount, total
 from tripledger.operators import rules
 from tripledger.operators.reshape import stack
 from tripledger.plans import (
+    audits,
     bronze,
     gold,
     gold_updates,
@@ -41,6 +42,12 @@ def bronze_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.typed_trips(Layers(spark, data_dir).raw_trips)
 
 
+def evaluate_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every typed raw trip with each rule's verdict, null where the rule lacks an input."""
+    every_rule = [*trips.quarantine_rules(), *trips.keep_rules()]
+    return rules.evaluate_rules(bronze_typed(spark, data_dir), every_rule)
+
+
 def scan_schema_drift(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -100,6 +107,16 @@ def rule_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.rule_hit_counts(bronze_typed(spark, data_dir), trips.quarantine_rules())
 
 
+def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each kept trip that was submitted more than once, and what collapsing it discarded."""
+    return audits.repeated_trips(Layers(spark, data_dir).raw_trips)
+
+
+def flag_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which quality flags occur together, on how many trips and how much money."""
+    return audits.flag_combinations(Layers(spark, data_dir).silver)
+
+
 def check_values_preserved(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether typing money as decimals loses any source value, and how many it rounds."""
     return telemetry.typing_losses(Layers(spark, data_dir).raw_trips)
@@ -208,12 +225,25 @@ def dim_zone_merge(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Merge the dated deliveries of the zone list into the dimension, loading it first if new."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    with warehouse.release() as release:
-        if zones.DIM_ZONE not in release:
-            zones.load_zones(release, read_table(spark, data_dir, "zone_lookup"))
-        zones.merge_zones(release, read_table(spark, data_dir, "zone_snapshots"))
-    return warehouse.read(zones.DIM_ZONE)
+    return _with_zones(spark, data_dir, warehouse_dir).read(zones.DIM_ZONE)
+
+
+def dim_zone_rejects(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Merge the deliveries of the zone list, and return the rows set aside, with the reason."""
+    return _with_zones(spark, data_dir, warehouse_dir).read(zones.REJECTED_ZONES)
+
+
+def dim_zone_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each new version of a zone changed, and how many pickups it applies to."""
+    return audits.zone_changes(Layers(spark, data_dir).star)
+
+
+def unknown_member_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source values behind each dimension's unknown member, with their trips and money."""
+    layers = Layers(spark, data_dir)
+    return audits.unresolved_values(layers.silver, star.Dimensions.around(layers.zones))
 
 
 def dim_date(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -290,5 +320,15 @@ def _with_silver(spark: SparkSession, data_dir: str, warehouse_dir: str | None)
     return warehouse
 
 
+def _with_zones(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Warehouse:
+    warehouse = Warehouse(spark, warehouse_dir)
+    lookup, snapshots = _zone_sources(spark, data_dir)
+    with warehouse.release() as release:
+        if zones.DIM_ZONE not in release:
+            zones.load_zones(release, lookup)
+        zones.merge_zones(release, snapshots)
+    return warehouse
+
+
 def _zone_sources(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "zone_lookup"), read_table(spark, data_dir, "zone_snapshots")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import date
+from hashlib import sha256
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ from tripledger.plans.zones import DIM_ZONE
 from tripledger.sources.readers import read_zone_csv
 from tripledger.sources.warehouse import Warehouse
 
+_SILVER_BUILT = "refresh.silver_built"
+
 
 def refresh(
     warehouse: Warehouse,
@@ -31,11 +34,17 @@ def refresh(
     """Land new trip files, rebuild Silver and Gold, and return :func:`table_totals`.
 
     Each layer is published only after its invariants pass, and a failure stops the layers above
-    it. Running again, also after a stop at any point, gives the same tables.
+    it. Running again, also after a stop at any point, gives the same tables, and doesn't repeat a
+    Silver build that has already succeeded on the same files that day.
     """
+    run_date = run_date or date.today()
+    lookup = read_zone_csv(warehouse.spark, zone_csv)
     land_files(warehouse, trip_files)
-    build_silver(warehouse, warehouse.read(BRONZE_TRIPS), policy, run_date)
-    build_gold(warehouse, read_zone_csv(warehouse.spark, zone_csv), zone_snapshots)
+    if warehouse.marks.get(_SILVER_BUILT) != _fingerprint(warehouse, policy, run_date):
+        build_silver(warehouse, warehouse.read(BRONZE_TRIPS), policy, run_date)
+        with warehouse.release() as release:
+            release.marks[_SILVER_BUILT] = _fingerprint(warehouse, policy, run_date)
+    build_gold(warehouse, lookup, zone_snapshots)
     return table_totals(warehouse)
 
 
@@ -55,3 +64,10 @@ def table_totals(warehouse: Warehouse) -> DataFrame:
         .toDF("table_name", "row_count", "total_amount")
         for name, amount in amounts.items()
     )
+
+
+def _fingerprint(warehouse: Warehouse, policy: SilverPolicy, run_date: date) -> str:
+    """Changes with the parameters, and with any write to Bronze or Silver."""
+    tables = (BRONZE_TRIPS, SILVER, QUARANTINE, DQ_RESULTS)
+    folders = [warehouse.folders(name) for name in tables if name in warehouse]
+    return sha256(repr((folders, policy, run_date)).encode()).hexdigest()

@@ -28,14 +28,16 @@ from tripledger.sources.warehouse import Release, Warehouse, partition_values
 RELEASED = "silver_trip_released"
 
 
-def merge_trips(
-    release: Release, raw: DataFrame, policy: SilverPolicy = DEFAULT_POLICY
-) -> DataFrame:
-    """Upsert raw rows that Silver hasn't seen, and add the bad ones to the quarantine.
-
-    A known trip is replaced only by a submission that comes strictly before it in the survivor
-    order. Only the delivered pickup dates are read, and only dates with a replaced trip are
-    written again. Returns the inserted and replacing rows, told apart by ``is_new``.
+def merge_trips(release: Release, raw: DataFrame, policy: SilverPolicy = DEFAULT_POLICY) -> None:
+    """Upsert raw rows that Silver hasn't seen, and add the bad ones to the quarantine."""
+    apply_changes(release, admit_trips(release, raw, policy))
+
+
+def admit_trips(release: Release, raw: DataFrame, policy: SilverPolicy) -> DataFrame:
+    """Record a delivery, quarantine its bad rows, and return the changes that it makes to Silver.
+
+    These are its trips that are new, marked ``is_new``, and those that come strictly before the
+    stored submission in the survivor order. Only the delivered pickup dates are read.
     """
     changes, *_ = run_together(
         release.spark,
@@ -43,9 +45,13 @@ def merge_trips(
         lambda: release.append(QUARANTINE, quarantined_trips(raw, policy).hint("rebalance")),
         lambda: release.append(MERGED_FILES, raw.select("source_file").distinct()),
     )
+    return changes
+
+
+def apply_changes(release: Release, changes: DataFrame) -> None:
+    """Store admitted trips. Only the dates with a replaced trip are written again."""
     replacing = changes.where("NOT is_new")
     release.upsert(SILVER, changes.drop("is_new"), ["trip_id"], BY_PICKUP_DATE, outdated=replacing)
-    return changes
 
 
 def merge_deliveries(
@@ -81,7 +87,7 @@ def rebuild_period(
 
 
 def replay_quarantine(warehouse: Warehouse, raw: DataFrame, policy: SilverPolicy) -> DataFrame:
-    """Judge the quarantine again under relaxed limits, and move what now passes into Silver.
+    """Test the quarantine again under relaxed limits, and move what now passes into Silver.
 
     The quarantine lacks some Silver columns, so released trips are rebuilt from their rows in
     ``raw``. Returns them, as also stored, with the ``released_rows`` that each stands for. Limits

@@ -33,7 +33,15 @@ PAYMENTS = (
 )
 
 ZONE_ROLES = {"pickup_zone_sk": "pu_location_id", "dropoff_zone_sk": "do_location_id"}
-DIMENSION_KEYS = ("date_sk", *ZONE_ROLES, "vendor_sk", "payment_sk")
+
+# Each key of a fact, and the Silver column that it is resolved from.
+KEY_SOURCES = {
+    "date_sk": "partition_date",
+    **ZONE_ROLES,
+    "vendor_sk": "vendor_id",
+    "payment_sk": "payment_type",
+}
+DIMENSION_KEYS = tuple(KEY_SOURCES)
 
 # The flags that reports filter on, as booleans, so that they needn't search an array.
 FLAG_COLUMNS = {

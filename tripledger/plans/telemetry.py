@@ -34,7 +34,7 @@ MONEY_COLUMNS = (
 )
 
 # A typed value further than this from its source was rounded, not merely stored differently.
-ROUNDING_TOLERANCE = 0.0001
+TOLERANCE = 0.0001
 
 
 def flag_counts(trips: DataFrame, run_date: date, flags: str = "dq_flags") -> DataFrame:
@@ -107,7 +107,7 @@ def typing_losses(raw: DataFrame) -> DataFrame:
         name: {
             "source_values": F.count(name),
             "lost_values": F.expr(f"count({name}) - count(typed_{name})"),
-            "rounded_values": F.expr(f"count_if(abs(typed_{name} - {name}) > {ROUNDING_TOLERANCE})"),
+            "rounded_values": F.count_if(F.expr(f"abs(typed_{name} - {name})") > TOLERANCE),
             "typed_total": total(f"typed_{name}"),
         }
         for name in MONEY_COLUMNS

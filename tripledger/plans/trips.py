@@ -136,6 +136,11 @@ def typed_trips(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return apply_contract(raw, TRIP_CONTRACT, keep)
 
 
+def typed_keys(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Only the fields that follow from the business key, for rows that are grouped by it."""
+    return apply_contract(raw, _KEY_FIELDS, keep)
+
+
 def clean_trips(raw: DataFrame, policy: SilverPolicy = DEFAULT_POLICY) -> DataFrame:
     """One flagged row per possible trip: the Silver columns, then what later merges need.
 
@@ -147,7 +152,7 @@ def clean_trips(raw: DataFrame, policy: SilverPolicy = DEFAULT_POLICY) -> DataFr
         submissions, BUSINESS_KEY, SURVIVOR_ORDER, first_file=F.min("source_file")
     ).withColumnRenamed("source_file", "changed_file")
     details = [field.name for field in _DETAIL_FIELDS]
-    trips = apply_contract(survivors, _KEY_FIELDS, keep=[*details, *LINEAGE_COLUMNS])
+    trips = typed_keys(survivors, keep=[*details, *LINEAGE_COLUMNS])
     verdicts = {
         "is_billable": F.expr("total_amount > 0 AND trip_distance > 0"),
         "dq_flags": flag_array(keep_rules(policy)),
@@ -161,11 +166,11 @@ def clean_trips(raw: DataFrame, policy: SilverPolicy = DEFAULT_POLICY) -> DataFr
 
 def quarantined_trips(raw: DataFrame, policy: SilverPolicy = DEFAULT_POLICY) -> DataFrame:
     """Every raw row that is impossible or can't be judged, with its reasons; repeats all stay."""
-    rejected = route_quarantine(apply_contract(raw, _KEY_FIELDS), quarantine_rules(policy))
+    rejected = route_quarantine(typed_keys(raw), quarantine_rules(policy))
     return rejected.selectExpr(*QUARANTINE_COLUMNS)
 
 
 def submitted_trips(raw: DataFrame, policy: SilverPolicy = DEFAULT_POLICY) -> DataFrame:
     """The key fields of each distinct trip, its ``copies``, and whether it ``is_quarantined``."""
-    trips = apply_contract(key_counts(raw, BUSINESS_KEY), _KEY_FIELDS, keep=["copies"])
+    trips = typed_keys(key_counts(raw, BUSINESS_KEY), keep=["copies"])
     return trips.withColumn("is_quarantined", is_quarantined(quarantine_rules(policy)))

@@ -30,8 +30,8 @@ UNKNOWN_BAND = {"band_sk": UNKNOWN_KEY, "band_name": UNKNOWN_NAME}
 
 def band_dimension(spark: SparkSession) -> DataFrame:
     """The precipitation bands and their unknown member."""
-    bands = inline_table(spark, BANDS, "band_sk int, band_name string, min_mm double, max_mm double")
-    return add_unknown_member(bands, "band_sk", band_name=UNKNOWN_NAME)
+    schema = "band_sk int, band_name string, min_mm double, max_mm double"
+    return add_unknown_member(inline_table(spark, BANDS, schema), "band_sk", band_name=UNKNOWN_NAME)
 
 
 def hourly_weather(readings: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the profiles must return, stated independently in DuckDB SQL for the tests."""
 
-from tripledger.plans.silver_sql import CLEAN_TRIPS_SQL, TYPED_TRIPS_SQL
+from tripledger.plans.silver_sql import CLEAN_TRIPS_SQL, TYPED_TRIPS_SQL, total_sql
 from tripledger.sources.schemas import TRIP_FILE
 
 _PICKUP, _DROPOFF = "tpep_pickup_datetime", "tpep_dropoff_datetime"
@@ -93,6 +93,14 @@ ORPHAN_ZONES_SQL = f"""
            max({_PICKUP}) AS last_pickup
     FROM {_BOTH_ROLES} ANTI JOIN zone_lookup ON location_id = locationid GROUP BY ALL"""
 
+VENDOR_ACTIVITY_SQL = f"""
+    SELECT date_trunc('month', pickup_ts)::DATE AS pickup_month, vendor_id, count(*) AS row_count,
+           count(DISTINCT partition_date) AS active_days,
+           count(DISTINCT pu_location_id) AS pickup_zones,
+           {total_sql("total_amount")} AS total_amount, vendor_id IN (1, 2) AS is_documented,
+           row_count / sum(row_count) OVER (PARTITION BY pickup_month) AS month_share
+    FROM ({TYPED_TRIPS_SQL}) GROUP BY 1, 2"""
+
 _JOURNEY = [_PICKUP, _DROPOFF, "pulocationid", "dolocationid", "trip_distance", "fare_amount"]
 
 KEY_COLLISIONS_SQL = " UNION ALL ".join(

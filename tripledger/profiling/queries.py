@@ -53,6 +53,11 @@ def profile_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     return structure.orphan_zones(layers.raw_trips, layers.source("zone_lookup"))
 
 
+def profile_vendor_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether an undocumented vendor code looks like a new entrant, a test or an error."""
+    return structure.vendor_activity(Layers(spark, data_dir).raw_trips)
+
+
 def profile_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate business keys, compared by the rows that each would collapse."""
     return structure.key_collisions(Layers(spark, data_dir).raw_trips)

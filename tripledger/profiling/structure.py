@@ -1,4 +1,4 @@
-"""Profiles of the source's shape: findings, months, files, gaps, keys and refunds."""
+"""Profiles of the source's shape: findings, months, files, gaps, vendors, keys and refunds."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripledger.config import DECLARED_PERIOD, DEFAULT_POLICY, Period, SilverPolicy
 from tripledger.functions.clock import event_date, month_number, month_start
+from tripledger.functions.money import total
 from tripledger.functions.values import nan_to_null
 from tripledger.operators import profiling
 from tripledger.operators.checks import mark_orphans
@@ -116,6 +117,24 @@ def orphan_zones(raw: DataFrame, lookup: DataFrame) -> DataFrame:
     ).join(lookup, F.expr("location_id = locationid"), "left_anti")
 
 
+def vendor_activity(raw: DataFrame, policy: SilverPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Each vendor code's reach per month, to make sense of the codes that aren't documented.
+
+    A new entrant grows and spreads over days and zones, a test harness stays in a few of them, and
+    a coding error keeps a small, steady share.
+    """
+    months = typed_trips(raw).groupBy(month_start("pickup_ts").alias("pickup_month"), "vendor_id")
+    activity = months.agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("partition_date").alias("active_days"),
+        F.count_distinct("pu_location_id").alias("pickup_zones"),
+        total("total_amount").alias("total_amount"),
+    )
+    is_documented = F.col("vendor_id").isin(*policy.documented_vendors)
+    judged = activity.withColumn("is_documented", is_documented)
+    return profiling.with_share(judged, "month_share", within=["pickup_month"])
+
+
 def key_collisions(raw: DataFrame) -> DataFrame:
     """How many rows each candidate key would collapse; a key is named by its number of columns."""
     return profiling.key_collisions(raw, {len(key): key for key in CANDIDATE_KEYS}, "key_columns")

@@ -13,6 +13,9 @@ from pyspark.sql.types import StructType
 from tripledger.operators.contract import conform
 from tripledger.sources import schemas
 
+# A stream works off a backlog in batches of this size, each published before the next begins.
+MAX_BATCH_BYTES = 256 * 1024**3
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a source table lies: ``<name>.parquet``, a file or a folder of files."""
@@ -58,6 +61,8 @@ def stream_files(
     reader = spark.readStream.schema(schemas.ddl(schema))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
     # The file source insists on a folder unless it is given a glob.
     parent, separator, name = path.rstrip("/").rpartition("/")
     return reader.parquet(f"{parent}{separator}{{{name}}}")

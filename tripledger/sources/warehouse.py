@@ -59,6 +59,10 @@ class Snapshot:
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
+    def columns(self, name: str) -> list[str]:
+        """A table's column names; none before it is first written."""
+        return list(self._tables[name].columns) if name in self else []
+
     def folders(self, name: str) -> list[str]:
         """The folders that hold a table's rows, relative to the table's own."""
         return list(self._table(name).folders)
@@ -80,6 +84,11 @@ class Snapshot:
         """A table, or None before it is first written."""
         return self.read(name) if name in self else None
 
+    def register_views(self) -> None:
+        """Make every table available to ``spark.sql`` under its name, as it is in this snapshot."""
+        for name in self._tables:
+            self.read(name).createOrReplaceTempView(name)
+
     def _table(self, name: str) -> _Table:
         if name not in self._tables:
             raise LookupError(f"there is no table {name} in {self.root}")

@@ -37,7 +37,15 @@ def start_cancellation_watch(
     files in the folder ``untimely_outcomes`` of the warehouse.
     """
     outcomes = events_of_type(events, OUTCOME_TYPES).withColumn("reason", timing_fault())
-    alerts = RunsTable(ALERTS, "zone_id", "alert_start", "alert_end", RATES, "window_start", spikes)
+    alerts = RunsTable(
+        ALERTS,
+        entity="zone_id",
+        start="alert_start",
+        end="alert_end",
+        source=RATES,
+        at="window_start",
+        find=spikes,
+    )
 
     def store(release: Release, batch: DataFrame) -> None:
         updated = release.stage(batch.withColumn(BY_EVENT_DATE, event_date("window_start")))
@@ -46,7 +54,8 @@ def start_cancellation_watch(
             alerts.refresh(release, updated.selectExpr("zone_id", "window_start AS since"))
 
     rates = sliding_rates(outcomes.where("reason IS NULL"), disorder_minutes)
-    log = resumable_writer(outcomes.where("reason IS NOT NULL"), warehouse, UNTIMELY_OUTCOMES, every)
+    untimely = outcomes.where("reason IS NOT NULL")
+    log = resumable_writer(untimely, warehouse, UNTIMELY_OUTCOMES, every)
     return [
         start_stream(rates, warehouse, RATES, store, "update", every),
         log.start(f"{warehouse.root}/{UNTIMELY_OUTCOMES}", format="parquet"),
@@ -60,19 +69,20 @@ def sliding_rates(timely: DataFrame, disorder_minutes: int = DISORDER_MINUTES) -
     by more than they can be late, so it bounds the state and discards nothing but redeliveries.
     """
     window = F.window("event_time", f"{WINDOW_MINUTES} minutes", f"{SLIDE_MINUTES} minutes")
+    is_cancelled = F.col("event_type") == "cancelled"
     return (
         timely.where("zone_id IS NOT NULL")
         .select("event_id", "zone_id", "event_type", to_instant("event_ts").alias("event_time"))
         .withWatermark("event_time", f"{LATE_AFTER_MINUTES + disorder_minutes + 1} minutes")
         .dropDuplicates(["event_id", "event_time"])
         .groupBy("zone_id", window)
-        .agg(F.count("*").alias("outcomes"), F.expr("count_if(event_type = 'cancelled') AS cancelled"))
+        .agg(F.count("*").alias("outcomes"), F.count_if(is_cancelled).alias("cancellations"))
         .select(
             "zone_id",
             from_instant("window.start").alias("window_start"),
             "outcomes",
-            F.col("cancelled").alias("cancellations"),
-            ratio("cancelled", "outcomes").alias("cancellation_rate"),
+            "cancellations",
+            ratio("cancellations", "outcomes").alias("cancellation_rate"),
         )
         .withColumn("is_spike", F.expr(IS_SPIKE))
     )

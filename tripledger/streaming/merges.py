@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripledger.functions.clock import event_date
+from tripledger.functions.clock import event_date, wall_clock
 from tripledger.functions.values import any_of
 from tripledger.sources.warehouse import Release, partition_values
 
@@ -30,7 +30,9 @@ def append_unseen(release: Release, table: str, events: DataFrame) -> None:
     events = events.withColumn(BY_ARRIVAL_DATE, event_date("received_at"))
     if table in release:
         stored = release.read(table, partition_values(events, BY_ARRIVAL_DATE))
-        events = events.join(stored, "event_id", "left_anti")
+        # Narrowing to the batch's ids first lets a small batch get by without shuffling the day.
+        seen = stored.select("event_id").join(events, "event_id", "left_semi")
+        events = events.join(seen, "event_id", "left_anti")
     release.append(table, events, BY_ARRIVAL_DATE)
 
 
@@ -97,7 +99,10 @@ class RunsTable:
 
     def _from(self, release: Release, table: str, at: str, times: DataFrame) -> DataFrame:
         """The entities' rows from their own time on, read from the days that can hold any."""
-        first_day = times.selectExpr("string(date(min(since)))").collect()[0][0]
-        days = [day for day in release.partitions(table) if first_day and day >= first_day]
-        rows = release.read(table, days).join(times, self.entity)
-        return rows.where(F.col(at) >= F.col("since")).drop("since")
+        earliest = times.selectExpr("string(min(since))", "string(date(min(since)))")
+        first_time, first_day = earliest.collect()[0]
+        if first_time is None:
+            return release.read(table, [])
+        days = [day for day in release.partitions(table) if day >= first_day]
+        recent = release.read(table, days).where(F.col(at) >= wall_clock(first_time))
+        return recent.join(times, self.entity).where(F.col(at) >= F.col("since")).drop("since")

@@ -18,7 +18,9 @@ from tripledger.streaming.merges import BY_ARRIVAL_DATE, BY_END_DATE, BY_EVENT_D
 from tripledger.streaming.runner import run_to_end
 
 
-def stream_silver(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def stream_silver(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Apply the Silver types, rules and deduplication to trips as they arrive."""
     warehouse = Warehouse(spark, warehouse_dir)
     run_to_end(trips.start_silver(_trips(spark, data_dir), warehouse))

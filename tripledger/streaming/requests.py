@@ -57,7 +57,7 @@ def start_event_ingest(
 def start_request_outcomes(
     events: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each request's earliest request, pickup and outcome event, in whatever order they come."""
+    """Keep each request's earliest request, pickup and outcome, in whatever order they come."""
     steps = events_of_type(events, ["requested", "picked_up", *OUTCOME_TYPES]).select(
         "request_id",
         "received_at",

@@ -58,7 +58,13 @@ def start_idle_spells(
 ) -> StreamingQuery:
     """Keep the long idle spells current, running ones included, and set aside untimely reports."""
     spells = RunsTable(
-        IDLE_SPELLS, "vehicle_id", "spell_start", "spell_end", TIMELY_REPORTS, "event_ts", idle_spells
+        IDLE_SPELLS,
+        entity="vehicle_id",
+        start="spell_start",
+        end="spell_end",
+        source=TIMELY_REPORTS,
+        at="event_ts",
+        find=idle_spells,
     )
     # A new report can extend a run that ended a gap before it, and was until now too short to keep.
     reach = minutes(REPORT_HOLDS_MINUTES + LONG_SPELL_MINUTES)
