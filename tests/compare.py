@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
@@ -36,10 +37,12 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | Iterable[Sequence]
     if isinstance(expected, DataFrame):
         assert sorted(actual.dtypes) == sorted(expected.dtypes)
         expected = rows_of(expected.select(*actual.columns))
-    found, wanted = sorted(rows_of(actual), key=_order), sorted(expected, key=_order)
-    for ours, theirs in zip(found, wanted):
-        assert len(ours) == len(theirs) and all(map(_same, ours, theirs)), f"{ours} != {theirs}"
-    assert len(found) == len(wanted), f"{len(found)} rows, expected {len(wanted)}"
+    ours, theirs = (Counter(map(_hashable, rows)) for rows in (rows_of(actual), expected))
+    found = sorted((ours - theirs).elements(), key=_order)
+    wanted = sorted((theirs - ours).elements(), key=_order)
+    assert len(found) == len(wanted), f"unexpected: {found[:3]}, missing: {wanted[:3]}"
+    for row, other in zip(found, wanted):
+        assert len(row) == len(other) and all(map(_same, row, other)), f"{row} != {other}"
 
 
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
@@ -51,6 +54,10 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows(actual, expected.fetchall())
 
 
+def _hashable(row: Sequence) -> tuple:
+    return tuple(tuple(value) if isinstance(value, list) else value for value in row)
+
+
 def _order(row: Sequence) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]

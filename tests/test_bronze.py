@@ -81,11 +81,17 @@ def test_an_added_column_survives_in_either_landing_order(spark, warehouse, dire
     old = frame(spark, "raw_trips", [trip()])
     new = frame(spark, "raw_trips_2025", [trip(source_file="new", cbd_congestion_fee=0.75)])
     for delivery in [old, new][::direction]:
-        bronze.land_rows(warehouse, delivery)
+        bronze.land_rows(warehouse, delivery, feed="trips")
     fees = warehouse.read(bronze.BRONZE_TRIPS).select("source_file", "cbd_congestion_fee")
     assert_same_rows(fees, [(JANUARY, None), ("new", 0.75)])
 
 
+def test_a_name_is_skipped_only_within_its_own_feed(spark, warehouse):
+    rows = frame(spark, "raw_trips", [trip()])
+    assert [bronze.land_rows(warehouse, rows, feed) for feed in "aab"] == [[JANUARY], [], [JANUARY]]
+    assert warehouse.read(bronze.BRONZE_TRIPS).count() == 2
+
+
 def test_feeds_load_by_arrival_time_without_loss_or_repeats(spark, warehouse):
     at_mark, old_but_new = report(1, 10), report(2, -500, delay=520)
     feed = {"feed": frame(spark, "vehicle_events", [at_mark, old_but_new, old_but_new])}

@@ -36,9 +36,16 @@ def test_a_warehouse_is_built_updated_and_reported_on(spark, run, tmp_path):
     assert_same_rows(report, [("North", 1), ("South", 1)])
 
     assert run("replay --max-minutes 1440") == 0
-    assert run("gold --zones {}/zones.csv") == 0
-    assert run("sql 'SELECT count(*) AS facts FROM fact_trip' --output {}/count") == 0
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/count"), [(3,)])
+    assert run("sql 'SELECT trip_sk, trip_duration_min FROM fact_trip' --output {}/keys") == 0
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/keys"), [(1, 15), (2, 15), (3, 800)])
+
+
+def test_the_layers_are_built_one_at_a_time_on_a_chosen_calendar(spark, run, tmp_path):
+    assert run("land --landing {} --months 2024-01 2024-02") == 0
+    assert run("silver") == 0
+    assert run("gold --zones {}/zones.csv --calendar 2024-02-01 2026-01-01 --holidays") == 0
+    assert run("sql 'SELECT date_sk FROM fact_trip' --output {}/dates") == 0
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/dates"), [(-1,), (20240220,)])
 
 
 def test_a_failed_invariant_sets_the_exit_status(run, capsys):

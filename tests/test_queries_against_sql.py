@@ -1,5 +1,7 @@
 """Every query whose result SQL can state, compared with DuckDB on awkward and realistic tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.compare import assert_matches_sql
@@ -98,6 +100,21 @@ EXPECTED = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_dir, sample_dir):
+    """Start all selected comparisons, a few at a time, since each leaves most cores idle."""
+    folders = {"awkward": awkward_dir, "sample": sample_dir}
+
+    def compare(query, tables):
+        assert_matches_sql(query(spark, folders[tables]), EXPECTED[query], folders[tables])
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {item.name: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["awkward", "sample"])
 @pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), EXPECTED[query], data_dir)
+def test_query_matches_its_sql(request, comparisons, query, tables):
+    comparisons[request.node.name].result()

@@ -2,11 +2,13 @@
 
 from decimal import Decimal
 
+import numpy as np
 import pytest
 
 from tests.builders import at, frame, report, trip, write_tables, zone
-from tests.compare import assert_matches_sql, assert_same_rows, rows_of
+from tests.compare import assert_matches_sql, assert_same_rows, connect, rows_of
 from tripledger.plans.layers import Layers
+from tripledger.plans.silver_sql import CLEAN_TRIPS_SQL
 from tripledger.reports import access, queries, revenue
 from tripledger.reports.profit import CostRates
 from tripledger.reports.reports_sql import ZONE_MONTH_REVENUE_SQL
@@ -101,6 +103,31 @@ def test_paths_chain_the_lower_medians_of_sound_routes(spark, tmp_path):
     ]
 
 
+def test_paths_equal_a_search_of_the_whole_distance_matrix(spark, data_dir):
+    legs = connect(data_dir).sql(f"""
+        SELECT pu_location_id, do_location_id,
+               list((trip_distance * 100)::INT ORDER BY trip_distance)[(count(*) + 1) // 2]
+        FROM ({CLEAN_TRIPS_SQL})
+        WHERE pu_location_id <> do_location_id AND trip_distance BETWEEN 0.01 AND 100
+        GROUP BY 1, 2""")
+    direct = {(origin, destination): length for origin, destination, length in legs.fetchall()}
+    zones = sorted({zone for pair in direct for zone in pair})
+    # NumPy orders complex numbers by real part, then imaginary: here by length, then legs.
+    best = np.array([[complex(direct.get((a, b), np.inf), 1) for b in zones] for a in zones])
+    for via in range(len(zones)):
+        best = np.minimum(best, best[:, [via]] + best[[via], :])
+
+    expected = [
+        (zones[a], zones[b], cost.real, cost.imag, direct.get((zones[a], zones[b])))
+        for (a, b), cost in np.ndenumerate(best)
+        if a != b and np.isfinite(cost)
+    ]
+    paths = queries.zone_path_distances(spark, data_dir).selectExpr(
+        "from_location_id", "to_location_id", "path_miles * 100", "legs", "direct_miles * 100"
+    )
+    assert_same_rows(paths, expected)
+
+
 def test_a_scoped_star_follows_a_zone_into_its_new_borough(spark, tmp_path):
     folder = write_tables(
         tmp_path,

@@ -83,21 +83,26 @@ def test_rebuilding_a_month_empties_its_stale_dates_and_touches_no_other(spark,
 
 
 def test_a_replay_equals_a_rebuild_under_the_relaxed_limit(warehouse, raw):
+    def replay(policy):
+        with warehouse.release() as release:
+            return silver_updates.replay_quarantine(release, raw, policy)
+
     relaxed = SilverPolicy(max_minutes=1440)
     build_silver(warehouse, raw)
-    released = silver_updates.replay_quarantine(warehouse, raw, relaxed)
+    released = replay(relaxed)
 
     assert rows_of(released.select("passenger_count", "released_rows")) == [(3, 3)]
-    assert silver_updates.replay_quarantine(warehouse, raw, relaxed).isEmpty()
+    assert replay(relaxed).isEmpty()
     with pytest.raises(InvariantError, match="no_impossible_in_clean"):
-        silver_updates.replay_quarantine(warehouse, raw, SilverPolicy())
+        replay(SilverPolicy())
     assert_equals_rebuild(warehouse, raw, relaxed)
 
 
 def test_a_rerun_replaces_only_its_own_telemetry_even_with_nothing_to_report(spark, warehouse):
     def record(run_date, *rows):
         raw = frame(spark, "raw_trips", list(rows))
-        telemetry.record_run(warehouse, clean_trips(raw), quarantined_trips(raw), day(run_date))
+        with warehouse.release() as release:
+            telemetry.record_run(release, clean_trips(raw), quarantined_trips(raw), day(run_date))
 
     record("2024-04-02", *[trip(vendorid=6), trip(minutes=0)] * 2)
     record("2024-04-03", trip(passenger_count=0))

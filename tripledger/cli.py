@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -10,13 +11,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripledger.config import DEFAULT_POLICY, Period, SilverPolicy
+from tripledger.config import CALENDAR_2024, DEFAULT_POLICY, Calendar, Period, SilverPolicy
 from tripledger.fleet import queries as fleet_queries
 from tripledger.models import queries as model_queries
 from tripledger.operators.checks import InvariantError
-from tripledger.plans import bronze, gold, gold_updates, silver, silver_updates, zones
+from tripledger.plans import bronze, gold, gold_updates, silver, zones
 from tripledger.plans import queries as layer_queries
-from tripledger.plans.refresh import refresh, table_totals
+from tripledger.plans.refresh import refresh, update
 from tripledger.profiling import queries as profile_queries
 from tripledger.reports import queries as report_queries
 from tripledger.session import build_session
@@ -34,6 +35,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         for name, query in named_queries().items():
             print(f"{name:30}{_summary(query)}")
         return 0
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tripledger").setLevel(logging.INFO)
     try:
         result = options.command(build_session(options.master), options)
     except InvariantError as refusal:
@@ -85,21 +88,26 @@ def _silver(spark: SparkSession, options: Namespace) -> DataFrame:
 def _gold(spark: SparkSession, options: Namespace) -> DataFrame:
     """Rebuild the star from stored Silver."""
     warehouse, lookup = Warehouse(spark, options.warehouse), read_zone_csv(spark, options.zones)
-    return gold.build_gold(warehouse, lookup, _zone_changes(spark, options))
+    return gold.build_gold(warehouse, lookup, _zone_changes(spark, options), _calendar(options))
 
 
 def _refresh(spark: SparkSession, options: Namespace) -> DataFrame:
     """Land new files, then rebuild Silver and the star."""
-    inputs = _trip_files(options), options.zones, _zone_changes(spark, options)
-    return refresh(Warehouse(spark, options.warehouse), *inputs, _policy(options), options.run_date)
+    return refresh(
+        Warehouse(spark, options.warehouse),
+        _trip_files(options),
+        options.zones,
+        _zone_changes(spark, options),
+        _policy(options),
+        options.run_date,
+        _calendar(options),
+    )
 
 
 def _update(spark: SparkSession, options: Namespace) -> DataFrame:
     """Land new files and merge only them into Silver and the facts, which keep their keys."""
     warehouse = Warehouse(spark, options.warehouse)
-    bronze.land_files(warehouse, _trip_files(options))
-    gold_updates.load_deliveries(warehouse, warehouse.read(bronze.BRONZE_TRIPS), _policy(options))
-    return table_totals(warehouse)
+    return update(warehouse, _trip_files(options), _policy(options), options.run_date)
 
 
 def _rezone(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -111,10 +119,10 @@ def _rezone(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _replay(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Move the quarantined trips that relaxed limits allow into Silver."""
+    """Move the quarantined trips that relaxed limits allow into Silver and the facts."""
     warehouse = Warehouse(spark, options.warehouse)
     raw = warehouse.read(bronze.BRONZE_TRIPS)
-    return silver_updates.replay_quarantine(warehouse, raw, _policy(options))
+    return gold_updates.release_quarantined(warehouse, raw, _policy(options))
 
 
 def _query(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -143,29 +151,37 @@ def _policy(options: Namespace) -> SilverPolicy:
     return SilverPolicy(options.max_minutes, options.max_miles, period=Period(*options.period))
 
 
+def _calendar(options: Namespace) -> Calendar:
+    return Calendar(Period(*options.calendar), tuple(options.holidays))
+
+
+def _add_period(parser: ArgumentParser, flag: str, default: Period, meaning: str) -> None:
+    ends, names = [default.start, default.end], ("FROM", "BEFORE")
+    parser.add_argument(
+        flag, nargs=2, type=date.fromisoformat, default=ends, metavar=names, help=meaning
+    )
+
+
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
 
 def _parser() -> ArgumentParser:
-    stored, landing, limits, dated, zoned = (ArgumentParser(add_help=False) for _ in range(5))
+    stored, landing, limits, dated, star = (ArgumentParser(add_help=False) for _ in range(5))
     stored.add_argument("--warehouse", required=True, help="root folder of the published tables")
     landing.add_argument("--landing", required=True, help="folder of the monthly trip files")
     landing.add_argument("--months", required=True, nargs="+", metavar="YYYY-MM")
     landing.add_argument("--file-name", default=bronze.TRIP_FILE_NAME, help="default: %(default)s")
     limits.add_argument("--max-minutes", type=int, default=DEFAULT_POLICY.max_minutes)
     limits.add_argument("--max-miles", type=int, default=DEFAULT_POLICY.max_miles)
-    limits.add_argument(
-        "--period",
-        nargs=2,
-        type=date.fromisoformat,
-        default=[DEFAULT_POLICY.period.start, DEFAULT_POLICY.period.end],
-        metavar=("FROM", "BEFORE"),
-        help="pickup dates that aren't flagged as out of period",
-    )
+    _add_period(limits, "--period", DEFAULT_POLICY.period, "pickup dates that aren't flagged")
     dated.add_argument("--run-date", type=date.fromisoformat, help="default: today")
-    zoned.add_argument("--zones", required=True, help="the zone list, as CSV")
-    zoned.add_argument("--zone-changes", help="its later deliveries, as Parquet")
+    star.add_argument("--zones", required=True, help="the zone list, as CSV")
+    star.add_argument("--zone-changes", help="its later deliveries, as Parquet")
+    _add_period(star, "--calendar", CALENDAR_2024.period, "the days of the date dimension")
+    star.add_argument(
+        "--holidays", nargs="*", type=date.fromisoformat, default=CALENDAR_2024.holidays
+    )
 
     parser = ArgumentParser(prog="tripledger", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -180,9 +196,9 @@ def _parser() -> ArgumentParser:
 
     add("land", _land, stored, landing)
     add("silver", _silver, stored, limits, dated).add_argument("--trips", nargs="+", metavar="GLOB")
-    add("gold", _gold, stored, zoned)
-    add("refresh", _refresh, stored, landing, zoned, limits, dated)
-    add("update", _update, stored, landing, limits)
+    add("gold", _gold, stored, star)
+    add("refresh", _refresh, stored, landing, star, limits, dated)
+    add("update", _update, stored, landing, limits, dated)
     add("rezone", _rezone, stored).add_argument("--zone-changes", required=True, help="as Parquet")
     add("replay", _replay, stored, limits)
     add("sql", _sql, stored).add_argument("statement")

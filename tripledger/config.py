@@ -36,12 +36,17 @@ class Period:
         return f"({column} >= '{self.start}' AND {column} < '{self.end}')"
 
 
+@dataclass(frozen=True)
+class Calendar:
+    """The days that the date dimension lists, and the holidays among them."""
+
+    period: Period
+    holidays: tuple[date, ...]
+
+
 # The months that the trip files are declared to cover.
 DECLARED_PERIOD = Period(date(2024, 1, 1), date(2024, 4, 1))
 
-# The days that the date dimension lists.
-CALENDAR_PERIOD = Period(date(2024, 1, 1), date(2025, 1, 1))
-
 # US federal holidays of 2024, on their actual dates, which is when demand shifts.
 HOLIDAYS = (
     date(2024, 1, 1),
@@ -57,6 +62,8 @@ HOLIDAYS = (
     date(2024, 12, 25),
 )
 
+CALENDAR_2024 = Calendar(Period(date(2024, 1, 1), date(2025, 1, 1)), HOLIDAYS)
+
 # A distance above this many miles is taken to be a meter fault, even where Silver keeps the trip.
 CORRUPT_MILES = 100
 

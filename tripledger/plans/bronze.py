@@ -23,9 +23,10 @@ LANDED_FILES = "bronze_trip_files"
 LOAD_CONTROL = "load_control"
 LOAD_LOG = "load_log"
 
+FILE_FEED = "trip_files"
 TRIP_FILE_NAME = "tripdata_{month}.parquet"
 _LAST_LANDING_RUN = "bronze.last_run"
-_RECORD_SCHEMA = "source_file string, landed_in_run int"
+_RECORD_SCHEMA = "feed string, source_file string, landed_in_run int"
 
 
 def monthly_files(
@@ -63,31 +64,35 @@ def land_files(warehouse: Warehouse, files: Mapping[str, str], run: int | None =
 
     with warehouse.release() as release:
         offered = inline_table(spark, zip(files), "source_file string")
-        fresh = delivery_names(offered, release.get(LANDED_FILES))
+        fresh = delivery_names(offered, _on_record(release, FILE_FEED))
         deliveries = run_together(spark, *(partial(read, name) for name in fresh))
         no_rows = inline_table(spark, [], schemas.ddl(schemas.RAW_TRIPS))
-        _land(release, stack([no_rows, *deliveries]), fresh, run)
+        _land(release, stack([no_rows, *deliveries]), FILE_FEED, fresh, run)
     return fresh
 
 
-def land_rows(warehouse: Warehouse, raw: DataFrame, run: int | None = None) -> list[str]:
-    """Like :func:`land_files`, for a table of deliveries whose rows name their ``source_file``."""
+def land_rows(warehouse: Warehouse, raw: DataFrame, feed: str, run: int | None = None) -> list[str]:
+    """Like :func:`land_files`, for a table of deliveries whose rows name their ``source_file``.
+
+    Such names are unique only within their table, so they are recorded under its name, ``feed``.
+    """
     raw = conform(raw, schemas.RAW_TRIPS)
     with warehouse.release() as release:
-        fresh = delivery_names(raw, release.get(LANDED_FILES))
-        _land(release, raw.where(F.col("source_file").isin(fresh)), fresh, run)
+        fresh = delivery_names(raw, _on_record(release, feed))
+        _land(release, raw.where(F.col("source_file").isin(fresh)), feed, fresh, run)
     return fresh
 
 
 def landing_report(tables: Snapshot) -> DataFrame:
     """Each file on record, with the run that landed it and its rows as they are stored."""
-    stored = tables.read(BRONZE_TRIPS).groupBy("source_file")
-    contents = stored.agg(
-        F.count("*").alias("row_count"),
+    record = tables.read(LANDED_FILES).drop("feed")
+    files = stack([tables.read(BRONZE_TRIPS), record]).groupBy("source_file")
+    return files.agg(
+        F.min("landed_in_run").alias("landed_in_run"),
+        F.count_if(F.isnull("landed_in_run")).alias("row_count"),
         F.min(PICKUP).alias("min_pickup"),
         F.max(PICKUP).alias("max_pickup"),
     )
-    return tables.read(LANDED_FILES).join(contents, "source_file", "left").fillna({"row_count": 0})
 
 
 def load_increments(warehouse: Warehouse, sources: Mapping[str, DataFrame]) -> DataFrame:
@@ -120,12 +125,18 @@ def load_increments(warehouse: Warehouse, sources: Mapping[str, DataFrame]) -> D
     return warehouse.read(LOAD_LOG)
 
 
-def _land(release: Release, rows: DataFrame, names: list[str], run: int | None) -> None:
+def _on_record(release: Release, feed: str) -> DataFrame | None:
+    if LANDED_FILES not in release:
+        return None
+    return release.read(LANDED_FILES).where(F.col("feed") == feed)
+
+
+def _land(release: Release, rows: DataFrame, feed: str, names: list[str], run: int | None) -> None:
     """Columns that a delivery adds widen Bronze, and read as null in rows landed without them."""
     if not names and set(rows.columns) <= set(release.columns(BRONZE_TRIPS)):
         return
     run = release.marks.get(_LAST_LANDING_RUN, 0) + 1 if run is None else run
-    record = [(name, run) for name in names]
+    record = [(feed, name, run) for name in names]
     release.append(BRONZE_TRIPS, rows)
     release.append(LANDED_FILES, inline_table(release.spark, record, _RECORD_SCHEMA))
     release.marks[_LAST_LANDING_RUN] = run

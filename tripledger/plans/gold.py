@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripledger.config import CALENDAR_2024, Calendar
 from tripledger.functions.values import any_of
 from tripledger.operators.checks import (
     check_one_current,
@@ -53,7 +54,10 @@ def read_star(tables: Snapshot) -> Star:
 
 
 def build_dimensions(
-    release: Release, lookup: DataFrame, snapshots: DataFrame | None = None
+    release: Release,
+    lookup: DataFrame,
+    snapshots: DataFrame | None = None,
+    days: Calendar = CALENDAR_2024,
 ) -> Dimensions:
     """Write all four dimensions afresh, the zones from their lookup and its later deliveries."""
 
@@ -66,7 +70,7 @@ def build_dimensions(
     run_together(
         spark,
         build_zones,
-        lambda: release.replace(DIM_DATE, date_dimension(spark)),
+        lambda: release.replace(DIM_DATE, date_dimension(spark, days)),
         lambda: release.replace(DIM_VENDOR, vendor_dimension(spark)),
         lambda: release.replace(DIM_PAYMENT, payment_dimension(spark)),
     )
@@ -74,13 +78,16 @@ def build_dimensions(
 
 
 def build_gold(
-    warehouse: Warehouse, lookup: DataFrame, snapshots: DataFrame | None = None
+    warehouse: Warehouse,
+    lookup: DataFrame,
+    snapshots: DataFrame | None = None,
+    days: Calendar = CALENDAR_2024,
 ) -> DataFrame:
     """Replace the star from stored Silver, if it passes its invariants; returns the checks."""
     with warehouse.release() as release:
         dims, trips = run_together(
             release.spark,
-            lambda: build_dimensions(release, lookup, snapshots),
+            lambda: build_dimensions(release, lookup, snapshots, days),
             lambda: number_trips(release.read(SILVER)),
         )
         facts = resolve_facts(trips, dims).selectExpr(*FACT_COLUMNS)

@@ -19,7 +19,12 @@ from tripledger.plans.gold import (
     read_dimensions,
 )
 from tripledger.plans.silver import SILVER
-from tripledger.plans.silver_updates import admit_trips, apply_changes, pending_deliveries
+from tripledger.plans.silver_updates import (
+    admit_trips,
+    apply_changes,
+    pending_deliveries,
+    replay_quarantine,
+)
 from tripledger.plans.star import (
     FACT_COLUMNS,
     ZONE_ROLES,
@@ -56,6 +61,17 @@ def load_deliveries(
             _require_conserved(release)
 
 
+def release_quarantined(warehouse: Warehouse, raw: DataFrame, policy: SilverPolicy) -> DataFrame:
+    """Replay the quarantine under relaxed limits; a built star gains the released trips too."""
+    with warehouse.release() as release:
+        released = replay_quarantine(release, raw, policy)
+        if FACTS in release:
+            inserted = released.withColumn("is_new", F.lit(True))
+            _upsert_facts(release, inserted, read_dimensions(release))
+            _require_conserved(release)
+    return released
+
+
 def rekey_facts(warehouse: Warehouse) -> DataFrame:
     """Repair the zone keys of facts that were stored before a zone change that applies to them.
 
@@ -101,4 +117,5 @@ def _with_new_zone_keys(release: Release, dims: Dimensions) -> DataFrame:
 
 
 def _require_conserved(release: Release) -> None:
-    require_passed(check_suite(conservation_checks(release.read(FACTS), release.read(SILVER))))
+    tables = run_together(release.spark, *(partial(release.read, name) for name in (FACTS, SILVER)))
+    require_passed(check_suite(conservation_checks(*tables)))

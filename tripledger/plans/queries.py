@@ -54,7 +54,7 @@ def scan_schema_drift(
     """Land the 2024 files, then the 2025 ones that add a fee column, and total each stored file."""
     warehouse = Warehouse(spark, warehouse_dir)
     for table in ("raw_trips", "raw_trips_2025"):
-        bronze.land_rows(warehouse, read_table(spark, data_dir, table))
+        bronze.land_rows(warehouse, read_table(spark, data_dir, table), feed=table)
     files = warehouse.read(bronze.BRONZE_TRIPS).groupBy("source_file")
     return files.agg(
         F.count("*").alias("row_count"),
@@ -144,7 +144,8 @@ def dq_results_history(
         covered = raw.where(F.col("source_file") <= newest_file)
         clean, quarantine = trips.clean_trips(covered), trips.quarantined_trips(covered)
         run_date = DECLARED_PERIOD.end + timedelta(days=number)
-        telemetry.record_run(warehouse, clean, quarantine, run_date)
+        with warehouse.release() as release:
+            telemetry.record_run(release, clean, quarantine, run_date)
     return warehouse.read(telemetry.DQ_HISTORY)
 
 
@@ -193,7 +194,8 @@ def quarantine_replay(
     """Build Silver, relax its limits, and return the trips that leave the quarantine."""
     warehouse = _with_silver(spark, data_dir, warehouse_dir)
     raw = Layers(spark, data_dir).raw_trips
-    released = silver_updates.replay_quarantine(warehouse, raw, relaxed)
+    with warehouse.release() as release:
+        released = silver_updates.replay_quarantine(release, raw, relaxed)
     return released.selectExpr(*trips.SILVER_COLUMNS, "released_rows")
 
 
@@ -243,7 +245,7 @@ def dim_zone_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def unknown_member_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source values behind each dimension's unknown member, with their trips and money."""
     layers = Layers(spark, data_dir)
-    return audits.unresolved_values(layers.silver, star.Dimensions.around(layers.zones))
+    return audits.unresolved_values(layers.silver, layers.star.dims)
 
 
 def dim_date(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -9,13 +9,14 @@ from hashlib import sha256
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripledger.config import DEFAULT_POLICY, SilverPolicy
+from tripledger.config import CALENDAR_2024, DEFAULT_POLICY, Calendar, SilverPolicy
 from tripledger.functions.money import TOTAL, to_amount, total
 from tripledger.operators.reshape import stack
 from tripledger.plans.bronze import BRONZE_TRIPS, land_files
 from tripledger.plans.gold import DIM_DATE, DIM_PAYMENT, DIM_VENDOR, FACTS, build_gold
+from tripledger.plans.gold_updates import load_deliveries
 from tripledger.plans.silver import QUARANTINE, SILVER, build_silver
-from tripledger.plans.telemetry import DQ_RESULTS
+from tripledger.plans.telemetry import DQ_RESULTS, record_run
 from tripledger.plans.zones import DIM_ZONE
 from tripledger.sources.readers import read_zone_csv
 from tripledger.sources.warehouse import Warehouse
@@ -30,6 +31,7 @@ def refresh(
     zone_snapshots: DataFrame | None = None,
     policy: SilverPolicy = DEFAULT_POLICY,
     run_date: date | None = None,
+    days: Calendar = CALENDAR_2024,
 ) -> DataFrame:
     """Land new trip files, rebuild Silver and Gold, and return :func:`table_totals`.
 
@@ -44,7 +46,25 @@ def refresh(
         build_silver(warehouse, warehouse.read(BRONZE_TRIPS), policy, run_date)
         with warehouse.release() as release:
             release.marks[_SILVER_BUILT] = _fingerprint(warehouse, policy, run_date)
-    build_gold(warehouse, lookup, zone_snapshots)
+    build_gold(warehouse, lookup, zone_snapshots, days)
+    return table_totals(warehouse)
+
+
+def update(
+    warehouse: Warehouse,
+    trip_files: Mapping[str, str],
+    policy: SilverPolicy = DEFAULT_POLICY,
+    run_date: date | None = None,
+) -> DataFrame:
+    """After a first :func:`refresh`, carry only new files through the layers.
+
+    The work follows the size of the deliveries, and existing facts keep their keys.
+    """
+    land_files(warehouse, trip_files)
+    load_deliveries(warehouse, warehouse.read(BRONZE_TRIPS), policy)
+    with warehouse.release() as release:
+        stored = release.read(SILVER), release.read(QUARANTINE)
+        record_run(release, *stored, run_date or date.today())
     return table_totals(warehouse)
 
 

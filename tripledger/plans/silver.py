@@ -18,7 +18,7 @@ from tripledger.operators.checks import (
     require_passed,
 )
 from tripledger.operators.rules import any_rule
-from tripledger.plans.telemetry import DQ_RESULTS, flag_counts
+from tripledger.plans.telemetry import record_run
 from tripledger.plans.trips import (
     SILVER_COLUMNS,
     clean_trips,
@@ -71,11 +71,11 @@ def publish_silver(
             lambda: release.replace(QUARANTINE, quarantine.hint("rebalance")),
             lambda: release.replace(MERGED_FILES, raw.select("source_file").distinct()),
         )
-        stored = release.read(SILVER)
+        stored = release.read(SILVER), release.read(QUARANTINE)
         results, _ = run_together(
             release.spark,
-            lambda: require_passed(silver_checks(raw, stored, release.read(QUARANTINE), policy)),
-            lambda: release.replace(DQ_RESULTS, flag_counts(stored, run_date or date.today())),
+            lambda: require_passed(silver_checks(raw, *stored, policy)),
+            lambda: record_run(release, *stored, run_date or date.today()),
         )
     return results
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tripledger.config import DEFAULT_POLICY, Period, SilverPolicy
 from tripledger.operators.checks import require_passed
 from tripledger.operators.dedup import ascending_rank, key_counts
+from tripledger.operators.lookup import broadcast_if_small
 from tripledger.operators.rules import route_clean, route_quarantine
 from tripledger.plans.bronze import delivery_names
 from tripledger.plans.silver import BY_PICKUP_DATE, MERGED_FILES, QUARANTINE, SILVER, silver_checks
@@ -86,27 +87,25 @@ def rebuild_period(
         release.append(SILVER, trips, BY_PICKUP_DATE, instead_of=period.dates())
 
 
-def replay_quarantine(warehouse: Warehouse, raw: DataFrame, policy: SilverPolicy) -> DataFrame:
+def replay_quarantine(release: Release, raw: DataFrame, policy: SilverPolicy) -> DataFrame:
     """Test the quarantine again under relaxed limits, and move what now passes into Silver.
 
     The quarantine lacks some Silver columns, so released trips are rebuilt from their rows in
     ``raw``. Returns them, as also stored, with the ``released_rows`` that each stands for. Limits
-    that are stricter than the stored trips fail the invariants, and nothing is published.
+    that are stricter than the stored trips fail the invariants.
     """
-    rules = quarantine_rules(policy)
-    with warehouse.release() as release:
-        quarantine = release.read(QUARANTINE)
-        passing = route_clean(quarantine, rules)
-        freed = release.stage(
-            key_counts(passing, ["trip_id", "pickup_ts", "dropoff_ts"], "released_rows")
-        )
-        same_times = F.expr(f"{PICKUP} = pickup_ts AND {DROPOFF} = dropoff_ts")
-        trips = clean_trips(raw.join(freed, same_times, "left_semi"), policy)
-        release.replace(RELEASED, trips.join(freed.select("trip_id", "released_rows"), "trip_id"))
-        release.append(SILVER, release.read(RELEASED).drop("released_rows"), BY_PICKUP_DATE)
-        release.replace(QUARANTINE, route_quarantine(quarantine, rules))
-        require_passed(silver_checks(raw, release.read(SILVER), release.read(QUARANTINE), policy))
-    return warehouse.read(RELEASED)
+    rules, quarantine = quarantine_rules(policy), release.read(QUARANTINE)
+    passing = route_clean(quarantine, rules)
+    freed = release.stage(key_counts(passing, ["trip_id", "pickup_ts", "dropoff_ts"]))
+    same_times = F.expr(f"{PICKUP} = pickup_ts AND {DROPOFF} = dropoff_ts")
+    trips = clean_trips(raw.join(broadcast_if_small(freed), same_times, "left_semi"), policy)
+    counts = freed.selectExpr("trip_id", "copies AS released_rows")
+
+    release.replace(RELEASED, trips.join(counts, "trip_id"))
+    release.append(SILVER, release.read(RELEASED).drop("released_rows"), BY_PICKUP_DATE)
+    release.replace(QUARANTINE, route_quarantine(quarantine, rules))
+    require_passed(silver_checks(raw, release.read(SILVER), release.read(QUARANTINE), policy))
+    return release.read(RELEASED)
 
 
 def _changes(release: Release, raw: DataFrame, policy: SilverPolicy) -> DataFrame:

@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripledger.config import CALENDAR_PERIOD, HOLIDAYS
+from tripledger.config import CALENDAR_2024, Calendar
 from tripledger.operators.dimensions import calendar
 from tripledger.operators.lookup import broadcast_if_small, lookup_as_of, lookup_dimension
 from tripledger.operators.numbering import number_rows
@@ -68,9 +68,9 @@ FACT_COLUMNS = (
 )
 
 
-def date_dimension(spark: SparkSession) -> DataFrame:
-    """Every day of the calendar year, so that running and trailing totals have no gaps."""
-    return calendar(spark, CALENDAR_PERIOD, HOLIDAYS)
+def date_dimension(spark: SparkSession, days: Calendar = CALENDAR_2024) -> DataFrame:
+    """Every day of the calendar, so that running and trailing totals have no gaps."""
+    return calendar(spark, days.period, days.holidays)
 
 
 def vendor_dimension(spark: SparkSession) -> DataFrame:

@@ -12,10 +12,10 @@ from tripledger.functions.clock import month_number, month_start
 from tripledger.functions.money import to_amount, total
 from tripledger.functions.values import ratio
 from tripledger.operators.periods import prior_period
-from tripledger.operators.reshape import aggregate_to_rows
+from tripledger.operators.reshape import aggregate_to_rows, stack
 from tripledger.operators.rules import explode_flags
 from tripledger.plans.trips import submitted_trips
-from tripledger.sources.warehouse import Warehouse
+from tripledger.sources.warehouse import Release
 
 DQ_RESULTS = "dq_results"
 DQ_HISTORY = "dq_results_history"
@@ -46,17 +46,20 @@ def flag_counts(trips: DataFrame, run_date: date, flags: str = "dq_flags") -> Da
     )
 
 
-def record_run(
-    warehouse: Warehouse, clean: DataFrame, quarantine: DataFrame, run_date: date
-) -> None:
-    """Add a run's counts for every rule to the history, in place of any of the same date."""
-    kept = flag_counts(clean, run_date).withColumn("disposition", F.lit("keep"))
+def record_run(release: Release, clean: DataFrame, quarantine: DataFrame, run_date: date) -> None:
+    """Add a run's counts for every rule to the history, in place of any of the same date.
+
+    Its counts of the kept trips also replace the table of the latest results.
+    """
+    kept = flag_counts(clean, run_date)
     rejected = flag_counts(quarantine, run_date, "quarantine_flags")
-    counts = kept.unionByName(rejected.withColumn("disposition", F.lit("quarantine"))).select(
-        "run_date", "partition_month", "flag", "disposition", "row_count"
-    )
-    with warehouse.release() as release:
-        release.append(DQ_HISTORY, counts, "run_date", instead_of=[run_date])
+    counts = stack(
+        rows.withColumn("disposition", F.lit(disposition))
+        for disposition, rows in (("keep", kept), ("quarantine", rejected))
+    ).select("run_date", "partition_month", "flag", "disposition", "row_count")
+    release.append(DQ_HISTORY, counts, "run_date", instead_of=[run_date])
+    recorded = release.read(DQ_HISTORY, [run_date])
+    release.replace(DQ_RESULTS, recorded.where("disposition = 'keep'").drop("disposition"))
 
 
 def flag_series(clean: DataFrame) -> DataFrame:

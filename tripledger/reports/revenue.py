@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripledger.config import CALENDAR_PERIOD, DECLARED_PERIOD, Period
+from tripledger.config import DECLARED_PERIOD, Period
 from tripledger.functions.clock import month_number, month_start
 from tripledger.functions.money import TOTAL, as_total, prorate, total
 from tripledger.functions.values import ratio
@@ -67,8 +67,8 @@ def trailing(star: Star, days: int = 28) -> DataFrame:
     revenue, trips = f"revenue_{days}d", f"trips_{days}d"
     measures = {revenue: "day_revenue", trips: "day_trips"}
     spans = periods.trailing_days(_daily_totals(star), ["location_id"], "trip_date", days, measures)
-    on_calendar = spans.where(CALENDAR_PERIOD.holds("trip_date")).drop("day_trips")
-    return _as_totals(on_calendar, "day_revenue", revenue)
+    on_calendar = spans.join(F.broadcast(star.dims.date), F.expr("trip_date = date"), "left_semi")
+    return _as_totals(on_calendar.drop("day_trips"), "day_revenue", revenue)
 
 
 def year_over_year(silver: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ job starts again. Nothing published is ever deleted. A warehouse has one writer
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
@@ -23,6 +24,8 @@ from tripledger.sources.readers import inline_table
 from tripledger.sources.schemas import ddl
 from tripledger.sources.scratch import shared_folder
 
+_log = logging.getLogger(__name__)
+
 _RELEASES = "_releases"
 _WRITE_ID = "write_id"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -211,12 +214,7 @@ class Warehouse(Snapshot):
         with TemporaryFolder(self.spark, shared_folder(self.spark)) as staging:
             release, version = Release(self, staging), self.version + 1
             yield release
-            if (release._tables, release.marks) != (self._tables, self.marks):
-                tables = {name: asdict(table) for name, table in release._tables.items()}
-                content = json.dumps({"tables": tables, "marks": release.marks}, indent=1)
-                self._releases.create_text(_release_file(version), content)
-                self._copy_from(release)
-                self.version = version
+            self._commit(release, version)
 
     def publish(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace one table in a release of its own, and return it as stored."""
@@ -232,6 +230,17 @@ class Warehouse(Snapshot):
             unused += [f"{self.root}/{name}/{f}" for f in root.names(name) if f not in used]
         return unused
 
+    def _commit(self, release: Release, version: int) -> None:
+        written = [name for name, now in release._tables.items() if now != self._tables.get(name)]
+        if not written and release.marks == self.marks:
+            return
+        tables = {name: asdict(table) for name, table in release._tables.items()}
+        content = json.dumps({"tables": tables, "marks": release.marks}, indent=1)
+        self._releases.create_text(_release_file(version), content)
+        self._copy_from(release)
+        self.version = version
+        _log.info("published release %d of %s with tables %s", version, self.root, written)
+
     def _catch_up(self, version: int) -> None:
         while self._releases.exists(_release_file(version + 1)):
             version += 1
