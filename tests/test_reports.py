@@ -60,12 +60,13 @@ def test_the_narrative_names_the_cause_and_the_zones(spark, tmp_path):
     assert february.narrative == (
         "Net revenue rose by $3,100 (200.0%) to $4,650 in February 2024. "
         "The main reason was more paid trips. "
-        "Paid trips went from 1 to 3, which added $3,100; prices added $0 and refunds added $0. "
+        "Paid trips went from 1 to 3, which added $3,100. "
         "Having 29 days against January's 31 by itself cost about $100. "
-        "There were 1 wet hours against 0, and the weather added an estimated $1,550. "
-        "Zone 1 gained the most, $3,100."
+        "Rain brought in an estimated $1,550 more than in January. "
+        "The top gain was $3,100 in Zone 1."
     )
     assert march.narrative.startswith("Net revenue fell by $4,750 (102.2%) to -$100 in March")
+    assert "Larger refunds cost $100." in march.narrative
     assert (march.main_cause, march.top_loss, march.top_gain) == ("fewer paid trips", -4650, None)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripledger.functions.values import ratio
 from tripledger.operators.lookup import broadcast_if_small
 from tripledger.operators.reshape import stack
-from tripledger.session import shuffle_partitions
+from tripledger.session import task_slots
 from tripledger.sources.scratch import materialize
 
 # A path's cost is length * _LEG_LIMIT + legs: one number that adds up along the path, and orders
@@ -24,7 +24,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     the legs covered: a best path of more than n legs starts with a best path of exactly n, so only
     those are extended, and the search ends when there are none.
     """
-    partitions = shuffle_partitions(edges.sparkSession)
+    partitions = task_slots(edges.sparkSession)
     best = materialize(edges.selectExpr("source", "target", f"length * {_LEG_LIMIT}L + 1 AS cost"))
     legs = 1
     while not (heads := best.where(f"cost % {_LEG_LIMIT} = {legs}")).isEmpty():

@@ -7,13 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripledger.session import shuffle_partitions
+from tripledger.session import task_slots
 from tripledger.sources.scratch import materialize
 
+ROWS_PER_RANGE = 2_000_000
 MIN_ROWS_PER_RANGE = 1_000
-MAX_RANGES = 32_768
+MAX_RANGES = 65_536
 SAMPLES_PER_RANGE = 200
-MAX_SAMPLES = 500_000
+MAX_SAMPLES = 1_000_000
 
 
 def number_rows(df: DataFrame, order_by: Sequence[str], name: str, after: int = 0) -> DataFrame:
@@ -25,7 +26,8 @@ def number_rows(df: DataFrame, order_by: Sequence[str], name: str, after: int =
     once but its key is read several times, so pass stored rows.
     """
     in_order, rows = Window.orderBy(*order_by), df.count()
-    ranges = min(rows // MIN_ROWS_PER_RANGE, shuffle_partitions(df.sparkSession), MAX_RANGES)
+    wanted = max(rows // ROWS_PER_RANGE, task_slots(df.sparkSession))
+    ranges = min(wanted, rows // MIN_ROWS_PER_RANGE, MAX_RANGES)
     if ranges < 2:
         return df.withColumn(name, F.row_number().over(in_order).cast("long") + after)
 

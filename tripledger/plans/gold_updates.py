@@ -41,16 +41,19 @@ REKEYED = "fact_trip_rekeyed"
 
 
 def load_deliveries(
-    warehouse: Warehouse, raw: DataFrame, policy: SilverPolicy = DEFAULT_POLICY
+    warehouse: Warehouse,
+    raw: DataFrame,
+    policy: SilverPolicy = DEFAULT_POLICY,
+    listing: DataFrame | None = None,
 ) -> None:
     """Carry each new ``source_file`` through Silver into the facts, against stored dimensions.
 
     New trips are numbered on from the greatest ``trip_sk``, however late they are, and replaced
     trips keep theirs. Both layers are checked and published together for each file, so a restart
-    neither reuses nor skips a key.
+    neither reuses nor skips a key. ``listing`` is as in :func:`pending_deliveries`.
     """
     dims = read_dimensions(warehouse)
-    for delivery in pending_deliveries(warehouse, raw):
+    for delivery in pending_deliveries(warehouse, raw, listing):
         with warehouse.release() as release:
             changes = admit_trips(release, delivery, policy)
             run_together(

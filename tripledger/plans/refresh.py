@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tripledger.config import CALENDAR_2024, DEFAULT_POLICY, Calendar, SilverPolicy
 from tripledger.functions.money import TOTAL, to_amount, total
 from tripledger.operators.reshape import stack
-from tripledger.plans.bronze import BRONZE_TRIPS, land_files
+from tripledger.plans.bronze import BRONZE_TRIPS, LANDED_FILES, land_files
 from tripledger.plans.gold import DIM_DATE, DIM_PAYMENT, DIM_VENDOR, FACTS, build_gold
 from tripledger.plans.gold_updates import load_deliveries
 from tripledger.plans.silver import QUARANTINE, SILVER, build_silver
@@ -58,10 +58,11 @@ def update(
 ) -> DataFrame:
     """After a first :func:`refresh`, carry only new files through the layers.
 
-    The work follows the size of the deliveries, and existing facts keep their keys.
+    Existing facts keep their keys. Only the delivered dates are shuffled and written; the checks
+    and totals still scan a few columns of the whole tables.
     """
     land_files(warehouse, trip_files)
-    load_deliveries(warehouse, warehouse.read(BRONZE_TRIPS), policy)
+    load_deliveries(warehouse, warehouse.read(BRONZE_TRIPS), policy, warehouse.read(LANDED_FILES))
     with warehouse.release() as release:
         stored = release.read(SILVER), release.read(QUARANTINE)
         record_run(release, *stored, run_date or date.today())

@@ -64,9 +64,14 @@ def merge_deliveries(
             merge_trips(release, delivery, policy)
 
 
-def pending_deliveries(warehouse: Warehouse, raw: DataFrame) -> Iterator[DataFrame]:
-    """The rows of each ``source_file`` that Silver doesn't hold yet, in the order of the names."""
-    names = delivery_names(raw, warehouse.get(MERGED_FILES))
+def pending_deliveries(
+    warehouse: Warehouse, raw: DataFrame, listing: DataFrame | None = None
+) -> Iterator[DataFrame]:
+    """The rows of each ``source_file`` that Silver doesn't hold yet, in the order of the names.
+
+    A ``listing`` of the names in ``raw`` saves scanning it for them.
+    """
+    names = delivery_names(raw if listing is None else listing, warehouse.get(MERGED_FILES))
     if not names and SILVER not in warehouse:
         # Even without any delivery, readers should find the tables.
         yield raw

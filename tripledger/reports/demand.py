@@ -16,7 +16,7 @@ from tripledger.operators.lookup import UNKNOWN_KEY
 from tripledger.operators.reshape import aggregate_to_rows, stack
 from tripledger.plans.trips import IS_RIDE
 from tripledger.plans.weather import BANDS, DRY_BAND
-from tripledger.session import shuffle_partitions
+from tripledger.session import task_slots
 
 LAG_HOURS = (1, 24, 168)
 
@@ -44,7 +44,7 @@ def demand_series(
     # Every zone has the same number of rows, so one shuffle by zone serves all that follows.
     return (
         stack([every_hour, observed.join(zones, "location_id", "left_semi")])
-        .repartition(shuffle_partitions(silver.sparkSession), "location_id")
+        .repartition(task_slots(silver.sparkSession), "location_id")
         .groupBy("location_id", "hour_ts")
         .agg(F.expr("coalesce(sum(demand), 0) AS demand"))
         .withColumns({f"lag_{n}": F.lag("demand", n).over(in_time) for n in LAG_HOURS})

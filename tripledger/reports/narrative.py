@@ -10,6 +10,7 @@ from tripledger.functions.clock import hour_start, month_start
 from tripledger.functions.money import as_total, prorate, total
 from tripledger.functions.values import Expr, as_column, ratio
 from tripledger.operators.dimensions import hour_series
+from tripledger.operators.lookup import UNKNOWN_KEY
 from tripledger.operators.reshape import stack
 from tripledger.plans.star import Star
 from tripledger.plans.weather import DRY_BAND
@@ -71,7 +72,8 @@ def explain_revenue(
 
 def _city_effects(effects: DataFrame, zones: DataFrame) -> DataFrame:
     """The zones' effects added up per month, with the zones that gained and lost the most."""
-    name = "coalesce(nullif(trim(zone), ''), concat('zone ', location_id))"
+    listed = "coalesce(nullif(trim(zone), ''), concat('zone ', location_id))"
+    name = f"if(location_id = {UNKNOWN_KEY}, 'unlisted zones', {listed})"
     mover = f"struct(revenue_change AS amount, {name} AS name)"
     gain = F.expr(f"max({mover}) FILTER (WHERE revenue_change > 0)")
     loss = F.expr(f"min({mover}) FILTER (WHERE revenue_change < 0)")
@@ -139,10 +141,19 @@ def _sentences() -> list[Column]:
         ),
         _say(change != 0, "The main reason was %s.", "main_cause"),
         F.format_string(
-            "Paid trips went from %s to %s, which %s; prices %s and refunds %s.",
+            "Paid trips went from %s to %s, which %s.",
             F.format_number("prior_paid_trips", 0),
             F.format_number("paid_trips", 0),
-            *map(_added_or_cost, CAUSES),
+            _added_or_cost("volume_effect"),
+        ),
+        *(
+            _say(
+                f"{effect} <> 0",
+                "%s %s.",
+                _either(effect, *map(str.capitalize, CAUSES[effect])),
+                _added_or_cost(effect),
+            )
+            for effect in ("price_effect", "refund_effect")
         ),
         _say(
             "calendar_effect <> 0",
@@ -154,13 +165,13 @@ def _sentences() -> list[Column]:
         ),
         _say(
             "weather_effect <> 0",
-            "There were %d wet hours against %d, and the weather %s.",
-            "wet_hours",
-            "prior_wet_hours",
-            _added_or_cost("weather_effect", "an estimated "),
+            "Rain brought in an estimated %s %s than in %s.",
+            _dollars("weather_effect"),
+            _either("weather_effect", "more", "less"),
+            month_before,
         ),
-        _say("top_gain > 0", "%s gained the most, %s.", "top_gain_zone", _dollars("top_gain")),
-        _say("top_loss < 0", "%s lost the most, %s.", "top_loss_zone", _dollars("top_loss")),
+        _say("top_gain > 0", "The top gain was %s in %s.", _dollars("top_gain"), "top_gain_zone"),
+        _say("top_loss < 0", "The top loss was %s in %s.", _dollars("top_loss"), "top_loss_zone"),
     ]
 
 

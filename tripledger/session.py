@@ -34,9 +34,9 @@ def build_session(
     return builder.config(map=RECOMMENDED_SETTINGS | (settings or {})).getOrCreate()
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """How many partitions the session's shuffles start with."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def task_slots(spark: SparkSession) -> int:
+    """How many tasks the cluster runs at once."""
+    return spark.sparkContext.defaultParallelism
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -17,7 +17,6 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tripledger.sources.filesystem import Folder, TemporaryFolder
 from tripledger.sources.readers import inline_table
@@ -98,12 +97,13 @@ class Snapshot:
         return self._tables[name]
 
     def _scan(self, name: str, folders: Sequence[str]) -> DataFrame:
-        schema, base = ddl(self._tables[name].columns), f"{self.root}/{name}"
+        columns, base = self._tables[name].columns, f"{self.root}/{name}"
+        schema = ddl(columns)
         if not folders:
             return inline_table(self.spark, [], schema)
         reader = self.spark.read.schema(f"{schema}, {_WRITE_ID} string").option("basePath", base)
         rows = reader.parquet(*(f"{base}/{folder}" for folder in folders))
-        return rows.to(StructType.fromDDL(schema))
+        return rows.selectExpr(*(f"`{column}`" for column in columns))
 
     def _copy_from(self, other: Snapshot) -> None:
         self.marks, self._tables = dict(other.marks), dict(other._tables)
