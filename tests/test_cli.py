@@ -57,6 +57,19 @@ def test_a_failed_invariant_sets_the_exit_status(run, capsys):
     assert "conservation (2)" in capsys.readouterr().err
 
 
+@pytest.mark.parametrize(
+    "line, message",
+    [
+        ("land --landing {} --months 2024-09", "tripdata_2024-09.parquet"),
+        ("land --landing {} --months 2024-9", "YYYY-MM"),
+        ("silver", "no table bronze_trip"),
+    ],
+)
+def test_a_missing_or_malformed_input_is_named(run, capsys, line, message):
+    assert run(line) == 2
+    assert message in capsys.readouterr().err
+
+
 def test_queries_are_listed_with_their_purpose(capsys):
     assert cli.main(["list"]) == 0
     assert "Raw trips per pickup month." in capsys.readouterr().out

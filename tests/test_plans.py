@@ -7,6 +7,7 @@ import pytest
 from tests.compare import assert_same_rows
 from tripledger.fleet import queries as fleet
 from tripledger.operators.lookup import broadcast_if_small
+from tripledger.operators.numbering import number_rows
 from tripledger.plans.layers import Layers
 from tripledger.plans.star import with_zone_keys
 from tripledger.profiling import queries as profiles
@@ -41,6 +42,11 @@ def test_no_rows_pass_through_python_all_pairs_or_one_task(spark, sample_dir, pl
     assert not re.search("EvalPython|InPandas|NestedLoop|Cartesian|SinglePartition", plan)
 
 
+def test_facts_are_numbered_in_one_shuffle_and_never_in_one_task(spark, plan_of):
+    plan = plan_of(number_rows(spark.range(50_000), ["id"], "number"))
+    assert plan.count(") Exchange") == 1 and "SinglePartition" not in plan
+
+
 def test_silver_shuffles_once_after_collapsing_copies(spark, sample_dir, plan_of):
     plan = plan_of(Layers(spark, sample_dir).silver)
     assert plan.count("hashpartitioning") == 1

@@ -9,6 +9,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tripledger.config import CALENDAR_2024, DEFAULT_POLICY, Calendar, Period, SilverPolicy
@@ -29,7 +30,10 @@ Command = Callable[[SparkSession, Namespace], DataFrame]
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and show or save its result. The exit status is 1 if an invariant fails."""
+    """Run one command and show or save its result.
+
+    The exit status is 1 if an invariant fails, and 2 if an input is missing or malformed.
+    """
     options = _parser().parse_args(arguments)
     if options.command is None:
         for name, query in named_queries().items():
@@ -43,6 +47,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
         refusal.results.show(truncate=False)
         print(f"not published: {refusal}", file=sys.stderr)
         return 1
+    except (AnalysisException, LookupError, ValueError) as mistake:
+        print(f"error: {mistake}", file=sys.stderr)
+        return 2
     if options.output:
         result.write.parquet(options.output)
     else:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripledger.session import task_slots
+from tripledger.sources.readers import inline_table
 from tripledger.sources.scratch import materialize
 
 ROWS_PER_RANGE = 2_000_000
@@ -25,21 +27,20 @@ def number_rows(df: DataFrame, order_by: Sequence[str], name: str, after: int =
     cuts are fixed beforehand, so a retried task hands out the same numbers. ``df`` is shuffled
     once but its key is read several times, so pass stored rows.
     """
-    in_order, rows = Window.orderBy(*order_by), df.count()
+    rows = df.count()
     wanted = max(rows // ROWS_PER_RANGE, task_slots(df.sparkSession))
     ranges = min(wanted, rows // MIN_ROWS_PER_RANGE, MAX_RANGES)
     if ranges < 2:
-        return df.withColumn(name, F.row_number().over(in_order).cast("long") + after)
+        one_range = df.coalesce(1).sortWithinPartitions(*order_by)
+        return one_range.withColumn(name, F.monotonically_increasing_id() + (after + 1))
 
     ranged = _with_range(df, order_by, _cut_points(df, order_by, rows, ranges), ranges)
-    rows_before = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
-    offsets = ranged.groupBy("_range").count().select("_range", rows_before.alias("_offset"))
-    position = F.row_number().over(in_order.partitionBy("_range"))
+    position = F.row_number().over(Window.partitionBy("_range").orderBy(*order_by))
     return (
         ranged.repartitionById(ranges, F.col("_range"))
         .withColumn(name, position)
-        .join(F.broadcast(offsets), "_range", "left")
-        .withColumn(name, F.col("_offset") + F.col(name) + after)
+        .join(F.broadcast(_offsets(ranged, after)), "_range", "left")
+        .withColumn(name, F.col("_offset") + F.col(name))
         .drop("_range", "_offset")
     )
 
@@ -62,3 +63,10 @@ def _with_range(df: DataFrame, order_by: Sequence[str], cuts: DataFrame, ranges:
         reached = F.get(cut_points, further - 1) <= key
         ranged = ranged.withColumn("_range", F.when(reached, further).otherwise(found))
     return ranged
+
+
+def _offsets(ranged: DataFrame, after: int) -> DataFrame:
+    """The last number before each range, of which there are at most MAX_RANGES."""
+    sizes = dict(sorted(ranged.groupBy("_range").count().collect()))
+    offsets = zip(sizes, accumulate(sizes.values(), initial=after))
+    return inline_table(ranged.sparkSession, offsets, "_range int, _offset bigint")

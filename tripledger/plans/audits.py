@@ -64,6 +64,17 @@ def zone_changes(star: Star) -> DataFrame:
     return changes.join(pickups, "zone_sk", "left").fillna({"pickups": 0})
 
 
+def rejected_zone_rows(rejected: DataFrame, silver: DataFrame) -> DataFrame:
+    """The zone rows that were set aside, each with the ``pickups`` in its zone from its date on.
+
+    Those trips may carry the wrong attributes, so the count says which rows to settle first.
+    """
+    days = silver.groupBy("pu_location_id", "partition_date").count()
+    applies = F.expr("pu_location_id = location_id AND partition_date >= effective_date")
+    rows = rejected.join(days, applies, "left").groupBy(*rejected.columns)
+    return rows.agg(F.expr("coalesce(sum(count), 0) AS pickups"))
+
+
 def unresolved_values(silver: DataFrame, dims: Dimensions) -> DataFrame:
     """For each of the facts' keys, the source values that resolve to the unknown member.
 

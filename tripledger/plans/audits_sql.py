@@ -43,8 +43,11 @@ FLAG_COMBINATIONS_SQL = f"""
     FROM ({CLEAN_TRIPS_SQL}) GROUP BY dq_flags"""
 
 REJECTED_ZONES_SQL = f"""
+    WITH trips AS ({CLEAN_TRIPS_SQL})
     SELECT snapshot_date AS effective_date, locationid::INT AS location_id, borough, zone,
-           service_zone, if(variants > 1, 'CONFLICTING', 'BACKDATED') AS reject_reason
+           service_zone, if(variants > 1, 'CONFLICTING', 'BACKDATED') AS reject_reason,
+           (SELECT count(*) FROM trips
+            WHERE pu_location_id = locationid AND partition_date >= snapshot_date) AS pickups
     FROM (SELECT *, count(*) OVER (PARTITION BY snapshot_date, locationid) AS variants
           FROM (SELECT DISTINCT * FROM zone_snapshots))
     LEFT JOIN (SELECT location_id AS locationid, valid_from AS snapshot_date, row_hash

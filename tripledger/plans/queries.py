@@ -233,8 +233,9 @@ def dim_zone_merge(
 def dim_zone_rejects(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Merge the deliveries of the zone list, and return the rows set aside, with the reason."""
-    return _with_zones(spark, data_dir, warehouse_dir).read(zones.REJECTED_ZONES)
+    """Merge the zone deliveries, and return the rows set aside, with the trips at stake."""
+    rejected = _with_zones(spark, data_dir, warehouse_dir).read(zones.REJECTED_ZONES)
+    return audits.rejected_zone_rows(rejected, Layers(spark, data_dir).silver)
 
 
 def dim_zone_changes(spark: SparkSession, data_dir: str) -> DataFrame:
