@@ -37,7 +37,9 @@ class Feed:
 
     def add(self, rows):
         number = len(list(self.files.glob("*")))
-        os.utime(write_file(self.files / f"{number}.parquet", self.table, rows), (number, number))
+        hidden = write_file(self.files / f"_{number}", self.table, rows)
+        os.utime(hidden, (number, number))
+        os.rename(hidden, self.files / f"{number}.parquet")
 
     def after(self, *rows):
         self.add(list(rows))
@@ -81,6 +83,26 @@ def test_plain_monthly_files_stream_one_per_batch_with_their_names(spark, feed,
     assert (rows_of(stored), warehouse.version) == ([(2, "0.parquet", "1.parquet")], 2)
 
 
+def test_a_running_stream_keeps_its_table_current(spark, feed, warehouse):
+    def rows_seen():
+        # The first wait may end on a listing that began before the newest file appeared.
+        running.processAllAvailable()
+        running.processAllAvailable()
+        reader = Warehouse(spark, warehouse.root)
+        return rows_of(reader.read(trips.LIVE_QUALITY).select("rows_seen"))
+
+    source = feed("trip_file", queries.stream_dq_monitor)
+    source.add([trip()])
+    arrivals = trips.stream_trip_files(spark, str(source.files))
+    running = trips.start_quality_monitor(arrivals, warehouse, every="200 milliseconds")
+    try:
+        assert rows_seen() == [(1,)]
+        source.add([trip(), trip()])
+        assert rows_seen() == [(3,)]
+    finally:
+        running.stop()
+
+
 def test_rejected_events_are_stored_apart_with_their_reason(feed):
     source = feed("trip_events", queries.stream_event_ingest)
     late, future_dated = step(1, 0, "requested", delay=90), step(3, 0, "completed", delay=-1)

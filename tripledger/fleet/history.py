@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tripledger.fleet.events import REPORT_HOLDS_MINUTES, one_per_instant, usable_reports
 from tripledger.operators.timeline import attach_version, collapse_runs
+from tripledger.plans.layers import Layers
 
 STATE_HISTORY = "vehicle_state_history"
 
@@ -29,6 +30,13 @@ def state_history(
     )
 
 
+def history_of(layers: Layers) -> DataFrame:
+    """The published state history, or else the one that the telemetry gives."""
+    if STATE_HISTORY in layers.published:
+        return layers.published.read(STATE_HISTORY)
+    return state_history(layers.source("vehicle_events"))
+
+
 def states_at_events(trip_events: DataFrame, history: DataFrame) -> DataFrame:
     """Each trip event that has a vehicle, with the state and zone the vehicle was in just then."""
     assigned = trip_events.where("vehicle_id IS NOT NULL")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripledger.fleet import history, usage
-from tripledger.sources.readers import read_table
+from tripledger.plans.layers import Layers
 from tripledger.sources.warehouse import Warehouse
 
 
@@ -13,34 +13,33 @@ def vehicle_state_history(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Store the type-2 history of each vehicle's state and zone."""
-    return Warehouse(spark, warehouse_dir).publish(history.STATE_HISTORY, _states(spark, data_dir))
+    versions = history.state_history(Layers(spark, data_dir).source("vehicle_events"))
+    return Warehouse(spark, warehouse_dir).publish(history.STATE_HISTORY, versions)
 
 
 def event_state_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state and zone that each trip event's vehicle was in at that moment."""
-    events = read_table(spark, data_dir, "trip_events")
-    return history.states_at_events(events, _states(spark, data_dir))
+    layers = Layers(spark, data_dir)
+    return history.states_at_events(layers.source("trip_events"), history.history_of(layers))
 
 
 def vehicle_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per active hour and idle share, for each vehicle and day."""
-    return usage.utilisation(_states(spark, data_dir), read_table(spark, data_dir, "trip_events"))
+    layers = Layers(spark, data_dir)
+    return usage.utilisation(history.history_of(layers), layers.source("trip_events"))
 
 
 def idle_supply_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zones and hours in which vehicles stand idle while few rides are requested."""
-    return usage.idle_supply(_states(spark, data_dir), read_table(spark, data_dir, "trip_events"))
+    layers = Layers(spark, data_dir)
+    return usage.idle_supply(history.history_of(layers), layers.source("trip_events"))
 
 
 def cancellation_rate_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's daily cancellation rate and its leading reason."""
-    return usage.cancellation_rates(read_table(spark, data_dir, "trip_events"))
+    return usage.cancellation_rates(Layers(spark, data_dir).source("trip_events"))
 
 
 def approx_idle_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of different idle vehicles per zone and day, and across them."""
-    return usage.estimated_idle_vehicles(read_table(spark, data_dir, "vehicle_events"))
-
-
-def _states(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history.state_history(read_table(spark, data_dir, "vehicle_events"))
+    return usage.estimated_idle_vehicles(Layers(spark, data_dir).source("vehicle_events"))

@@ -95,6 +95,11 @@ def landing_report(tables: Snapshot) -> DataFrame:
     )
 
 
+def feed_table(source_name: str) -> str:
+    """The Bronze table that a feed's increments are appended to."""
+    return f"bronze_{source_name}"
+
+
 def load_increments(warehouse: Warehouse, sources: Mapping[str, DataFrame]) -> DataFrame:
     """Append what each enabled source received after its high-water mark, and advance the marks.
 
@@ -146,7 +151,7 @@ def _load(
     published: Warehouse, release: Release, name: str, source: DataFrame, mark: str | None
 ) -> DataFrame:
     """Append one source's new rows, and measure what was stored rather than what was offered."""
-    table = f"bronze_{name}"
+    table = feed_table(name)
     is_new = F.lit(True) if mark is None else F.col("received_at") > wall_clock(mark)
     release.append(table, source.where(is_new))
     return release.added_since(published, table).agg(

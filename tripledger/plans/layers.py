@@ -6,7 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripledger.plans.bronze import BRONZE_TRIPS
+from tripledger.plans.bronze import BRONZE_TRIPS, feed_table
 from tripledger.plans.gold import FACTS, read_star
 from tripledger.plans.silver import SILVER
 from tripledger.plans.star import Dimensions, Star, resolve_facts
@@ -32,7 +32,9 @@ class Layers:
         self.published = Warehouse(spark, data_dir)
 
     def source(self, name: str) -> DataFrame:
-        """A source table."""
+        """A source table, or its Bronze copy if the warehouse loads that feed."""
+        if feed_table(name) in self.published:
+            return self.published.read(feed_table(name))
         return read_table(self.spark, self.data_dir, name)
 
     @cached_property

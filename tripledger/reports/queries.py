@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripledger.fleet.history import state_history
+from tripledger.fleet.history import history_of
 from tripledger.operators.reshape import stack
 from tripledger.plans.layers import Layers
 from tripledger.plans.trips import clean_trips
@@ -58,8 +58,7 @@ def zone_month_profit(
 ) -> DataFrame:
     """Store profit and loss by zone and month; each daily run replaces the one before."""
     layers = Layers(spark, data_dir)
-    history = state_history(layers.source("vehicle_events"))
-    statements = profit.profit_and_loss(layers.star, history, rates)
+    statements = profit.profit_and_loss(layers.star, history_of(layers), rates)
     return Warehouse(spark, warehouse_dir).publish(profit.PROFIT, statements)
 
 

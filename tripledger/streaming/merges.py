@@ -43,15 +43,15 @@ def merge_least(release: Release, table: str, rows: DataFrame, key: str) -> Data
     batch added or changed, each with the struct ``before``: its stored values, null if it is new.
     """
     values = [name for name in rows.columns if name != key]
-    arrived = rows.groupBy(key).agg(*(F.min(name).alias(name) for name in values))
-    changes = release.stage(arrived).withColumn("before", F.when(F.lit(False), F.struct(*values)))
-    if table in release:
+    arrived = release.stage(rows.groupBy(key).agg(*(F.min(name).alias(name) for name in values)))
+    if table not in release:
+        changes = arrived.withColumn("before", F.lit(None).cast(arrived.select(*values).schema))
+    else:
         # Keys rise with time, so their range lets the scan skip the row groups of older days.
-        lowest, highest = changes.agg(F.min(key), F.max(key)).collect()[0]
+        lowest, highest = arrived.agg(F.min(key), F.max(key)).collect()[0]
         stored = release.read(table).where(F.col(key).between(lowest, highest))
         changes = release.stage(
-            changes.drop("before")
-            .join(stored.select(key, F.struct(*values).alias("before")), key, "left")
+            arrived.join(stored.select(key, F.struct(*values).alias("before")), key, "left")
             .withColumns({name: F.least(name, f"before.{name}") for name in values})
             .where(any_of(f"{name} IS DISTINCT FROM before.{name}" for name in values))
         )
