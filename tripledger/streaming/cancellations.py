@@ -67,6 +67,9 @@ def sliding_rates(timely: DataFrame, disorder_minutes: int = DISORDER_MINUTES) -
 
     Only timely events may be passed, so that no wrong clock can move the watermark. It trails them
     by more than they can be late, so it bounds the state and discards nothing but redeliveries.
+
+    Streaming deduplication doesn't collapse copies before its shuffle. So it is first done per
+    input split, which spreads a storm of redeliveries of one event over many tasks.
     """
     window = F.window("event_time", f"{WINDOW_MINUTES} minutes", f"{SLIDE_MINUTES} minutes")
     is_cancelled = F.col("event_type") == "cancelled"
@@ -74,6 +77,8 @@ def sliding_rates(timely: DataFrame, disorder_minutes: int = DISORDER_MINUTES) -
         timely.where("zone_id IS NOT NULL")
         .select("event_id", "zone_id", "event_type", to_instant("event_ts").alias("event_time"))
         .withWatermark("event_time", f"{LATE_AFTER_MINUTES + disorder_minutes + 1} minutes")
+        .withColumn("split", F.spark_partition_id())
+        .dropDuplicates(["event_id", "event_time", "split"])
         .dropDuplicates(["event_id", "event_time"])
         .groupBy("zone_id", window)
         .agg(F.count("*").alias("outcomes"), F.count_if(is_cancelled).alias("cancellations"))
