@@ -1,5 +1,7 @@
 """Stored Silver: its gate, and partial updates that must equal a full rebuild."""
 
+from unittest import mock
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -82,6 +84,17 @@ def test_rebuilding_a_month_empties_its_stale_dates_and_touches_no_other(spark,
     assert_same_rows(warehouse.read(SILVER), clean_trips(raw))
 
 
+def test_a_faulty_rebuild_of_a_month_is_not_published(warehouse, raw):
+    def doubles_trips(source, policy):
+        return clean_trips(source, policy).union(clean_trips(source, policy))
+
+    warehouse.publish(SILVER, clean_trips(raw), "partition_date")
+    with mock.patch.object(silver_updates, "clean_trips", doubles_trips):
+        with pytest.raises(InvariantError, match="trip_id_unique"):
+            silver_updates.rebuild_period(warehouse, raw, Period.month(2024, 2))
+    assert_same_rows(warehouse.read(SILVER), clean_trips(raw))
+
+
 def test_a_replay_equals_a_rebuild_under_the_relaxed_limit(warehouse, raw):
     def replay(policy):
         with warehouse.release() as release:

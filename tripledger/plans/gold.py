@@ -91,7 +91,7 @@ def build_gold(
             lambda: number_trips(release.read(SILVER)),
         )
         facts = resolve_facts(trips, dims).selectExpr(*FACT_COLUMNS)
-        # Numbering leaves each task with a few ranges of pickup time, so no second shuffle is due.
+        # Numbering leaves each task with one range of pickup times, so no second shuffle is due.
         release.replace(FACTS, facts, BY_DATE_KEY, clustered=True)
         release.marks[ZONES_RESOLVED_THROUGH] = newest_zone_version(dims.zone)
         return audit_gold(release)

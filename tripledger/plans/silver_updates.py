@@ -85,11 +85,13 @@ def rebuild_period(
     """Replace the Silver partitions of a period from all source files, and no others.
 
     Dates of the period that no longer have trips are emptied. Copies of a trip share its pickup
-    time, so the period's source rows are all that must be read.
+    time, so the period's source rows are all that must be read, and checked against.
     """
-    trips = clean_trips(raw.where(period.holds(PICKUP)), policy)
+    source, days = raw.where(period.holds(PICKUP)), period.dates()
     with warehouse.release() as release:
-        release.append(SILVER, trips, BY_PICKUP_DATE, instead_of=period.dates())
+        release.append(SILVER, clean_trips(source, policy), BY_PICKUP_DATE, instead_of=days)
+        rejected = quarantined_trips(source, policy)
+        require_passed(silver_checks(source, release.read(SILVER, days), rejected, policy))
 
 
 def replay_quarantine(release: Release, raw: DataFrame, policy: SilverPolicy) -> DataFrame:
