@@ -15,6 +15,11 @@ class Folder:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, which means the same on every machine."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
+
     def exists(self, name: str) -> bool:
         """Whether the folder holds a file or folder of this relative name."""
         return self._fs.exists(self._child(name))
