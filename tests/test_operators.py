@@ -162,3 +162,15 @@ def test_walkers_gather_in_a_node_that_they_cant_leave(spark):
     rows = [(1, 1, 1), (1, 2, 1), (3, 1, 2)]
     shares = random_walk_shares(inline_table(spark, rows, "source int, target int, weight long"), 2)
     assert_same_rows(shares, [(1, 2, 0.5, 0.375), (2, 0, 0.0, 0.625), (3, 2, 0.5, 0.0)])
+
+
+def test_the_events_of_a_stuck_clock_are_spread_over_tasks(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    schema = "entity int, valid_from timestamp_ntz, valid_to timestamp_ntz"
+    history = inline_table(spark, [(1, SHIFT_START, SHIFT_START + timedelta(minutes=1))], schema)
+    stuck = [(number, 1, SHIFT_START) for number in range(4000)]
+    events = inline_table(spark, stuck, "id int, entity int, ts timestamp_ntz")
+    found = attach_version(events, history, "entity", "ts")
+    tasks = Counter(rows_of(found.select(F.spark_partition_id(), F.isnotnull("version"))))
+    assert tasks.total() == 4000 and all(matched and n < 2100 for (_, matched), n in tasks.items())

@@ -26,15 +26,15 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> D
 
 
 def salted_left_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str
+    rows: DataFrame, table: DataFrame, on: Sequence[str], *spread_by: str
 ) -> DataFrame:
     """Left-join a table of any size with one row per key, when one key may hold most ``rows``.
 
-    The rows of a key are dealt over the shuffle partitions by their ``spread_by`` value. A table
+    The rows of a key are dealt over the shuffle partitions by their ``spread_by`` values. A table
     row is copied only to the salts that its key really has, so rare keys cost no copies.
     """
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
     copies = salted.select(*on, "_salt").distinct().join(table, list(on))
     return salted.join(copies, [*on, "_salt"], "left").drop("_salt")
 

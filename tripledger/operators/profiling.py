@@ -1,4 +1,4 @@
-"""Profiles that fit any table. Each reads its input once, whatever the number of columns."""
+"""Profiles that fit any table. More columns or candidate keys never cost more passes."""
 
 from __future__ import annotations
 
@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, TimestampNTZType
 
 from tripledger.functions.values import Expr, as_column, nan_to_null, ratio
-from tripledger.operators.reshape import aggregate_to_rows, stack
+from tripledger.operators.lookup import broadcast_if_small
+from tripledger.operators.reshape import aggregate_to_rows, join_null_safe, stack
 from tripledger.operators.rules import Rule, flag_array
 from tripledger.sources.scratch import materialize
 
@@ -93,12 +94,22 @@ def hit_rates(df: DataFrame, by: Sequence[Expr], name: str, condition: Expr) ->
 
 
 def key_collisions(df: DataFrame, keys: Mapping[object, Sequence[str]], label: str) -> DataFrame:
-    """For each candidate key: its distinct values, those held twice, and the rows it would drop."""
+    """For each candidate key: its distinct values, those held twice, and the rows it would drop.
+
+    Rows can only collide on a key if they do on the columns that all keys share. One shuffle finds
+    those few rows, and the keys are compared on them alone.
+    """
+    rows, suspects = df.count(), df
+    if shared := [name for name in df.columns if all(name in key for key in keys.values())]:
+        repeated = materialize(df.groupBy(*shared).count().where("count > 1").drop("count"))
+        suspects = join_null_safe(df, broadcast_if_small(repeated), shared, "left_semi")
+    used = [name for name in df.columns if any(name in key for key in keys.values())]
+    variants = materialize(suspects.groupBy(*used).agg(F.count("*").alias("_copies")))
     summaries = [
-        df.groupBy(*key)
-        .agg(F.count("*").alias("_copies"))
+        variants.groupBy(*key)
+        .agg(F.sum("_copies").alias("_copies"))
         .selectExpr(
-            "count(*) AS distinct_keys",
+            f"{rows}L - coalesce(sum(_copies - 1), 0) AS distinct_keys",
             "count_if(_copies > 1) AS colliding_keys",
             "coalesce(sum(_copies - 1), 0) AS surplus_rows",
             "coalesce(max(_copies), 0) AS largest_group",

@@ -25,7 +25,7 @@ def update_where(df: DataFrame, condition: Expr, values: Mapping[str, object]) -
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """An inner or left equi-join in which null matches null. The keys come from ``left``."""
+    """An inner, left or semi join in which null matches null. The keys come from ``left``."""
     twins = {name: f"_right_{name}" for name in on}
     matches = [F.col(name).eqNullSafe(F.col(twin)) for name, twin in twins.items()]
     return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())

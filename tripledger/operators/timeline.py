@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripledger.functions.clock import MINUTES_PER_HOUR, minutes, seconds_between, slot_start
+from tripledger.operators.lookup import salted_left_join
 from tripledger.operators.reshape import stack
 
 
@@ -92,20 +93,23 @@ def attach_version(
     For histories as large as the events, whose validity ranges are closed and don't overlap. A
     range join would pair each of a hot entity's events with each of its versions. Instead both are
     sorted together within each slot, and an event takes the last version that began before it.
+    Each instant is looked up once, so even a stuck clock sends no more than one row to its slot.
     """
     row = F.struct(*(name for name in history.columns if name != entity))
     versions = split_spans(history, slot_minutes).select(
         entity, "slot", F.col("valid_from").alias(at), row.alias("_begins")
     )
-    probes = events.withColumn("slot", slot_start(at, slot_minutes))
+    probes = events.select(entity, at).distinct().withColumn("slot", slot_start(at, slot_minutes))
     so_far = (
         Window.partitionBy(entity, "slot")
         .orderBy(at, F.isnull("_begins"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return (
+    found = (
         stack([probes, versions])
         .withColumn("_latest", F.last("_begins", ignorenulls=True).over(so_far))
-        .where(F.isnull("_begins"))
-        .selectExpr(*events.columns, f"CASE WHEN _latest.valid_to > {at} THEN _latest END version")
+        .where(f"_begins IS NULL AND _latest.valid_to > {at}")
+        .selectExpr(entity, at, "_latest AS version")
     )
+    joined = salted_left_join(events, found, [entity, at], *events.columns)
+    return joined.select(*events.columns, "version")
