@@ -1,5 +1,6 @@
 """The models: their accuracy on held-out data, and that the answer never leaks into them."""
 
+import os
 from datetime import timedelta
 
 import pytest
@@ -81,6 +82,15 @@ def test_a_served_hour_depends_on_nothing_from_that_hour_on(warehouse, grid, fea
     assert_same_rows(served, fresh)
 
 
+def test_the_served_hour_is_forecast_about_as_well_as_by_last_week_or_better(spark):
+    busy_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    actual = demand_hourly_grid(spark, busy_dir).select("location_id", "hour_ts", "demand")
+    served = queries.forecast_next_hour(spark, busy_dir).join(actual, ["location_id", "hour_ts"])
+    errors = (f"sum(pow({guess} - demand, 2))" for guess in ("forecast", "naive"))
+    demand, error, naive_error = served.selectExpr("sum(demand)", *errors).first()
+    assert demand >= 200 and error <= 1.25 * naive_error
+
+
 def test_the_null_block_model_ranks_and_is_calibrated(spark, warehouse, sample_dir):
     trips = null_block.explain_null_block(warehouse, Layers(spark, sample_dir).silver).toPandas()
     hits, others = trips.is_null_block.sum(), (~trips.is_null_block).sum()
