@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripledger.sources import schemas
 from tripledger.sources.filesystem import Folder
 from tripledger.sources.readers import inline_table
+from tripledger.sources.warehouse import Snapshot
 
 SCHEMAS = {
     "trip_file": schemas.TRIP_FILE,
@@ -140,3 +142,16 @@ def stopped_at_release(number: int, published: bool = False) -> Iterator[None]:
     with mock.patch.object(Folder, "create_text", die):
         with pytest.raises(Exception, match="stopped for the test"):
             yield
+
+
+@contextmanager
+def partitions_read() -> Iterator[dict[str, set[str]]]:
+    """Note, by table, every partition that the block opens."""
+    scan, opened = Snapshot._scan, defaultdict(set)
+
+    def note(snapshot: Snapshot, name: str, folders: list[str]) -> DataFrame:
+        opened[name].update(folder.rpartition("=")[2] for folder in folders)
+        return scan(snapshot, name, folders)
+
+    with mock.patch.object(Snapshot, "_scan", note):
+        yield opened

@@ -8,6 +8,7 @@ from tests.builders import (
     FEBRUARY,
     JANUARY,
     MARCH,
+    day,
     frame,
     report,
     stopped_at_release,
@@ -17,7 +18,7 @@ from tests.builders import (
 from tests.compare import assert_same_rows, rows_of
 from tripledger import Warehouse
 from tripledger.operators.contract import MissingColumnsError
-from tripledger.plans import bronze
+from tripledger.plans import bronze, gate, zones
 from tripledger.sources.readers import read_trip_files
 
 ROWS = [trip(), trip(), trip(minutes=-1, vendorid=None), trip(source_file=FEBRUARY)]
@@ -40,7 +41,7 @@ def test_each_file_lands_once_across_a_stop(spark, warehouse, files, published):
     assert bronze.land_files(restarted, files(1, 2)) == []
 
     assert restarted.version == 2
-    assert_same_rows(restarted.read(bronze.BRONZE_TRIPS), frame(spark, "raw_trips", ROWS))
+    assert_same_rows(bronze.read_trips(restarted), frame(spark, "raw_trips", ROWS))
     landed = bronze.landing_report(restarted).select("source_file", "landed_in_run", "row_count")
     assert_same_rows(landed, [(JANUARY, 1, 3), (FEBRUARY, 2, 1)])
 
@@ -68,6 +69,36 @@ def test_a_glob_reads_all_months_with_their_lineage(spark, files, tmp_path):
     assert_same_rows(trips, frame(spark, "raw_trips", ROWS))
 
 
+def test_a_glob_fails_if_just_one_of_its_files_lacks_a_column(spark, files, tmp_path):
+    frame(spark, "trip_file", [trip()]).drop("extra").write.parquet(f"{tmp_path}/tripdata_ [3]")
+    with pytest.raises(MissingColumnsError, match=r"tripdata_ \[3\].* columns: extra"):
+        read_trip_files(spark, f"{tmp_path}/tripdata_*")
+
+
+def test_a_refused_delivery_stops_no_other_and_can_come_again(spark, warehouse, files, tmp_path):
+    frame(spark, "trip_file", [trip()]).drop("extra").write.parquet(f"{tmp_path}/short")
+    assert gate.offer_trip_files(warehouse, files(1) | {FEBRUARY: f"{tmp_path}/short"}) == [JANUARY]
+    assert gate.offer_trip_files(warehouse, files(1, 2)) == [FEBRUARY]
+    for text in ("Zone,LocationID\n007,5", "Zone,n,LocationID,borough,service_zone\n007,1,5,B,"):
+        for name in ("007", "Quay"):
+            (tmp_path / "zones.csv").write_text(text.replace("007", name))
+            gate.offer_zone_csv(warehouse, "zones.csv", f"{tmp_path}/zones.csv", day("2024-05-01"))
+
+    assert_same_rows(bronze.read_trips(warehouse), frame(spark, "raw_trips", ROWS))
+    names = warehouse.read(zones.DIM_ZONE).select("zone_sk", "zone")
+    assert_same_rows(names, [(-1, "Unknown"), (1, "007"), (2, "Quay")])
+    assert_same_rows(
+        gate.attempt_report(warehouse).drop("kind", "status"),
+        [
+            (JANUARY, 1, [], [], 3, 3),
+            (FEBRUARY, 1, ["extra"], [], 0, 0),
+            (FEBRUARY, 2, [], [], 1, 1),
+            *(("zones.csv", attempt, ["borough", "service_zone"], [], 0, 0) for attempt in (1, 2)),
+            *(("zones.csv", attempt, [], ["n"], 1, 5) for attempt in (3, 4)),
+        ],
+    )
+
+
 def test_a_delivery_may_differ_in_the_case_and_width_of_its_columns(spark, tmp_path):
     expected = frame(spark, "trip_file", [trip()])
     drifted = expected.withColumn("VendorID", expected.vendorid.cast("long"))

@@ -44,10 +44,11 @@ def test_orphans_exclude_nulls_and_ignore_repeated_members(keys):
 def test_a_suite_reports_every_failure_before_it_raises(keys):
     suite = checks.check_suite(
         checks.check_rows(keys(1, 2, None), big="k > 1", huge="k > 9"),
-        checks.check_any_row("has_three", keys(1), "k = 3"),
+        checks.check_totals(keys(1), keys(1), {"not_three": "k <> 3"}, rows="count(*)"),
         checks.check_unique_key("unique", keys(), ["k"]),
     )
-    with pytest.raises(checks.InvariantError, match=r"big \(1\), has_three \(1\)") as failure:
+    with pytest.raises(checks.InvariantError, match=r"big \(1\), not_three \(1\)") as failure:
         checks.require_passed(suite)
-    expected = [("big", 3, 1), ("huge", 3, 0), ("has_three", 1, 1), ("unique", 0, 0)]
+    expected = [("big", 3, 1), ("huge", 3, 0), ("not_three", 1, 1), ("unique", 0, 0)]
+    expected.append(("rows", 1, 0))
     assert_same_rows(failure.value.results, [(*row, row[2] == 0) for row in expected])

@@ -39,6 +39,22 @@ def test_a_warehouse_is_built_updated_and_reported_on(spark, run, tmp_path):
     assert run("sql 'SELECT trip_sk, trip_duration_min FROM fact_trip' --output {}/keys") == 0
     assert_same_rows(spark.read.parquet(f"{tmp_path}/keys"), [(1, 15), (2, 15), (3, 800)])
 
+    write_file(tmp_path / "tripdata_2025-01.parquet", "trip_file", [trip("2025-01-20", 900)])
+    new_year = "--calendar 2025-01-01 2026-01-01 --add-period 2025-01-01 2025-02-01"
+    assert run(f"update --landing {{}} --months 2025-01 {new_year}") == 0
+    write_file(tmp_path / "fixed" / FEBRUARY, "trip_file", [trip("2024-02-21")])
+    assert run(f"reissue {{}}/fixed/{FEBRUARY}") == 0
+    facts = "SELECT trip_sk, date_sk, is_us_holiday FROM fact_trip JOIN dim_date USING (date_sk)"
+    assert run(f"sql '{facts} WHERE trip_sk > 3 AND dq_flag_count = 0' --output {{}}/later") == 0
+    later = spark.read.parquet(f"{tmp_path}/later")
+    assert_same_rows(later, [(4, 20250120, True), (5, 20240221, False)])
+    assert run("query year_over_year --data {}/wh --output {}/years") == 0
+    years = spark.read.parquet(f"{tmp_path}/years").dropna().select("trips", "prior_trips")
+    assert_same_rows(years, [(1, 2)])
+    verdicts = "SELECT count(*), count_if(is_excessive_duration) AS n FROM bronze_flagged"
+    assert run(f"sql '{verdicts}' --output {{}}/verdicts") == 0
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/verdicts"), [(4, 0)])
+
 
 def test_the_layers_are_built_one_at_a_time_on_a_chosen_calendar(spark, run, tmp_path):
     assert run("land --landing {} --months 2024-01 2024-02") == 0
@@ -49,7 +65,7 @@ def test_the_layers_are_built_one_at_a_time_on_a_chosen_calendar(spark, run, tmp
 
 
 def test_a_failed_invariant_sets_the_exit_status(run, capsys):
-    def loses_every_trip(raw, policy):
+    def loses_every_trip(raw, policy, **_layout):
         return clean_trips(raw, policy).where("false")
 
     with mock.patch.object(silver, "clean_trips", loses_every_trip):
@@ -62,6 +78,7 @@ def test_a_failed_invariant_sets_the_exit_status(run, capsys):
     [
         ("land --landing {} --months 2024-09", "tripdata_2024-09.parquet"),
         ("land --landing {} --months 2024-9", "YYYY-MM"),
+        ("query dim_date --data {} --user ann", "takes no user_name"),
         ("silver", "no table bronze_trip"),
     ],
 )

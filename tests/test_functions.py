@@ -72,7 +72,6 @@ def test_cutting_and_converting_times_ignores_the_session_zone(spark, moments):
         return evaluate(spark, expression, "t timestamp_ntz", zip(moments))
 
     assert of(clock.hour_start("t")) == [at(f"{moment:%Y-%m-%d %H}:00") for moment in moments]
-    assert of(clock.from_instant(clock.to_instant("t"))) == moments
 
 
 def test_slots_must_tile_a_day(spark):

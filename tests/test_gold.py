@@ -7,7 +7,17 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import FEBRUARY, JANUARY, day, frame, stopped_at_release, trip, write_file, zone
+from tests.builders import (
+    FEBRUARY,
+    JANUARY,
+    day,
+    frame,
+    partitions_read,
+    stopped_at_release,
+    trip,
+    write_file,
+    zone,
+)
 from tests.compare import assert_same_rows, rows_of
 from tripledger import Warehouse
 from tripledger.operators.checks import InvariantError
@@ -94,7 +104,10 @@ def test_repaired_facts_equal_a_full_build(warehouse, raw, lookup, snapshots):
     with warehouse.release() as release:
         zones.merge_zones(release, snapshots)
 
-    changed = gold_updates.rekey_facts(warehouse).drop("trip_id", "total_amount")
+    with partitions_read() as read:
+        changed = gold_updates.rekey_facts(warehouse).drop("trip_id", "total_amount")
+    assert read[silver.SILVER] == {"2024-02-20", "2024-02-21"}
+    assert read[gold.FACTS] == {"20240220", "20240221"}
     assert_same_rows(changed, [(20240220, 1, 1, 2, 3), (20240221, -1, 4, 2, 3)])
     assert len(unaffected) == 2 and unaffected < set(warehouse.folders(gold.FACTS))
     assert gold_updates.rekey_facts(warehouse).isEmpty()
@@ -131,7 +144,7 @@ def test_a_refresh_that_stops_in_every_layer_resumes_there(spark, warehouse, del
 
 
 def test_gold_is_not_built_on_a_silver_that_failed(warehouse, delivered):
-    def loses_trips(raw, policy):
+    def loses_trips(raw, policy, **_layout):
         return clean_trips(raw, policy).where("total_amount > 10")
 
     with mock.patch.object(silver, "clean_trips", loses_trips), pytest.raises(InvariantError):

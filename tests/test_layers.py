@@ -34,6 +34,8 @@ def published_dir(spark, awkward_dir, tmp_path_factory):
         plans.row_disposition,
         plans.enrich_weather,
         plans.unknown_member_usage,
+        plans.rule_limit_impact,
+        reports.revenue_restatements,
         reports.borough_flows,
         reports.rolling_28_days,
         reports.revenue_narrative,
@@ -43,3 +45,10 @@ def published_dir(spark, awkward_dir, tmp_path_factory):
 )
 def test_published_tables_stand_in_for_the_sources(spark, awkward_dir, published_dir, query):
     assert_same_rows(query(spark, published_dir), query(spark, awkward_dir))
+
+
+def test_a_named_user_gets_their_own_rows_or_only_zeros(spark, awkward_dir):
+    everyone = reports.manager_report(spark, awkward_dir)
+    ann, stranger = (reports.manager_report(spark, awkward_dir, user_name=u) for u in ("ann", "cy"))
+    assert_same_rows(ann, everyone.where("user_name = 'ann'"))
+    assert_same_rows(stranger.drop("period"), [("cy", None, 0, 0, None, None)] * 4)

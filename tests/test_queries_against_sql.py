@@ -44,6 +44,8 @@ EXPECTED = {
     plans.gold_incremental: gold_sql.FACTS_BY_DELIVERY_SQL,
     plans.fact_rekey: gold_sql.REKEYED_FACTS_SQL,
     plans.evaluate_rules: audits_sql.RULE_VERDICTS_SQL,
+    plans.rule_limit_impact: silver_sql.LIMIT_IMPACT_SQL,
+    plans.charge_reconciliation: silver_sql.TRIP_CHARGES_SQL,
     plans.duplicate_count: audits_sql.REPEATED_TRIPS_SQL,
     plans.flag_combinations: audits_sql.FLAG_COMBINATIONS_SQL,
     plans.dim_zone_rejects: audits_sql.REJECTED_ZONES_SQL,
@@ -76,6 +78,8 @@ EXPECTED = {
     reports.revenue_change_drivers: reports_sql.CHANGE_EFFECTS_SQL,
     reports.star_subtotals: reports_sql.SUBTOTALS_SQL,
     reports.scope_by_borough: reports_sql.VISIBLE_TOTALS_SQL,
+    reports.manager_report: reports_sql.PERIOD_REPORT_SQL,
+    reports.revenue_restatements: reports_sql.RESTATEMENTS_SQL,
     reports.robust_distance: reports_sql.TYPICAL_DISTANCES_SQL,
     reports.borough_flows: reports_sql.BOROUGH_FLOWS_SQL,
     reports.fleet_drift: reports_sql.FLEET_DRIFT_SQL,

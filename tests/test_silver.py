@@ -1,5 +1,6 @@
 """Stored Silver: its gate, and partial updates that must equal a full rebuild."""
 
+from dataclasses import replace
 from unittest import mock
 
 import pytest
@@ -84,10 +85,15 @@ def test_rebuilding_a_month_empties_its_stale_dates_and_touches_no_other(spark,
     assert_same_rows(warehouse.read(SILVER), clean_trips(raw))
 
 
-def test_a_faulty_rebuild_of_a_month_is_not_published(warehouse, raw):
-    def doubles_trips(source, policy):
-        return clean_trips(source, policy).union(clean_trips(source, policy))
+def doubles_trips(source, policy, **_layout):
+    return clean_trips(source, policy).union(clean_trips(source, policy))
+
+
+def loses_trips(source, policy, **_layout):
+    return clean_trips(source, policy).where("month(pickup_ts) <> 2")
 
+
+def test_a_faulty_rebuild_of_a_month_is_not_published(warehouse, raw):
     warehouse.publish(SILVER, clean_trips(raw), "partition_date")
     with mock.patch.object(silver_updates, "clean_trips", doubles_trips):
         with pytest.raises(InvariantError, match="trip_id_unique"):
@@ -95,6 +101,34 @@ def test_a_faulty_rebuild_of_a_month_is_not_published(warehouse, raw):
     assert_same_rows(warehouse.read(SILVER), clean_trips(raw))
 
 
+@pytest.mark.parametrize("fault", [doubles_trips, loses_trips])
+def test_a_faulty_merge_is_not_published(warehouse, raw, fault):
+    january = raw.where(F.col("source_file") == JANUARY)
+    build_silver(warehouse, january)
+    with mock.patch.object(silver_updates, "clean_trips", fault):
+        with pytest.raises(InvariantError, match="conservation"):
+            silver_updates.merge_deliveries(warehouse, raw)
+    assert_equals_rebuild(warehouse, january)
+
+
+def test_merges_keep_replayed_limits_and_apply_new_flag_rules_to_stored_trips(spark, warehouse, raw):
+    relaxed = SilverPolicy(max_minutes=1440)
+    resent = frame(spark, "raw_trips", [*ROWS, trip(minutes=800, source_file="update")])
+    build_silver(warehouse, raw)
+    with warehouse.release() as release:
+        silver_updates.replay_quarantine(release, raw, relaxed)
+    reopened = Warehouse(spark, warehouse.root)
+    with pytest.raises(ValueError, match="other quarantine limits"):
+        silver_updates.merge_deliveries(reopened, resent, SilverPolicy())
+    silver_updates.merge_deliveries(reopened, resent)
+    assert_equals_rebuild(reopened, resent, relaxed)
+
+    for change in ({"later_periods": (Period.month(2001, 1),)}, {"documented_vendors": (2,)}):
+        with reopened.release() as release:
+            silver_updates.adopt_policy(release, replace(relaxed, **change))
+        assert_equals_rebuild(reopened, resent, replace(relaxed, **change))
+
+
 def test_a_replay_equals_a_rebuild_under_the_relaxed_limit(warehouse, raw):
     def replay(policy):
         with warehouse.release() as release:
@@ -115,7 +149,8 @@ def test_a_rerun_replaces_only_its_own_telemetry_even_with_nothing_to_report(spa
     def record(run_date, *rows):
         raw = frame(spark, "raw_trips", list(rows))
         with warehouse.release() as release:
-            telemetry.record_run(release, clean_trips(raw), quarantined_trips(raw), day(run_date))
+            counts = telemetry.rule_counts(clean_trips(raw), quarantined_trips(raw))
+            telemetry.record_run(release, counts, day(run_date))
 
     record("2024-04-02", *[trip(vendorid=6), trip(minutes=0)] * 2)
     record("2024-04-03", trip(passenger_count=0))

@@ -2,16 +2,22 @@
 
 import os
 from functools import partial
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.builders import report, step, stopped_at_release, trip, write_file
+from tests.builders import partitions_read, report, step, stopped_at_release, trip, write_file
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tripledger import Warehouse
 from tripledger.plans import silver_sql
 from tripledger.plans.silver import QUARANTINE, SILVER
+from tripledger.sources.readers import stream_files
+from tripledger.sources.schemas import TRIP_EVENTS
+from tripledger.sources.warehouse import MAX_FOLDERS
 from tripledger.streaming import cancellations, queries, requests, streams_sql, trips, vehicles
+from tripledger.streaming.merges import KEYS_PER_RUN
 from tripledger.streaming.runner import run_to_end
 
 STREAMS = {
@@ -57,8 +63,6 @@ def test_batches_and_restarts_dont_change_the_result(feed, tmp_path, query):
     for name in ("zone_lookup", "zone_snapshots"):
         write_file(tmp_path / f"{name}.parquet", name, tables[name])
     rows, source = tables[table], feed(table, query)
-    if "cancellation" in query.__name__:
-        rows = sorted(rows, key=lambda row: row["received_at"]) + rows[:100]
     third = len(rows) // 3
 
     source.after(*rows[:third])
@@ -72,6 +76,49 @@ def test_batches_and_restarts_dont_change_the_result(feed, tmp_path, query):
         assert_matches_sql(quarantine, silver_sql.QUARANTINED_TRIPS_SQL, str(tmp_path))
 
 
+def test_cancellations_count_however_far_out_of_order_they_are_read(feed, sample_dir, tmp_path):
+    week = pq.read_table(f"{sample_dir}/trip_events.parquet").to_pylist()
+    source = feed("trip_events", queries.stream_cancellation_rate)
+    for share in range(4):
+        rates = source.after(*week[share::4])
+    alerts = feed("trip_events", queries.stream_cancellation_alerts).catch_up()
+    assert_matches_sql(rates, streams_sql.SLIDING_RATES_SQL, sample_dir)
+    assert_matches_sql(alerts, streams_sql.SPIKE_ALERTS_SQL, sample_dir)
+
+
+@pytest.mark.parametrize("query", [queries.stream_silver, queries.stream_dq_monitor])
+def test_a_file_without_a_required_column_is_refused_until_it_is_replaced(feed, query):
+    source, rows = feed("raw_trips", query), [trip(airport_fee=None)]
+    source.add(rows)
+    path = source.files / "0.parquet"
+    pq.write_table(pq.read_table(path).drop_columns("total_amount"), path)
+    with pytest.raises(Exception, match="0.parquet lacks required columns: total_amount"):
+        source.catch_up()
+    assert source.tables().version == 0
+    write_file(path, "raw_trips", rows)
+    assert source.catch_up().count() == 1
+
+
+def test_folders_releases_and_reads_stay_bounded_over_many_batches(spark, feed, warehouse):
+    def catch_up():
+        events = stream_files(spark, str(source.files), TRIP_EVENTS, files_per_batch=1)
+        run_to_end(requests.start_request_outcomes(events, warehouse))
+
+    source = feed("trip_events", queries.stream_request_outcomes)
+    for n in range(30):
+        source.add([step(n, n, "requested", request_id=n // 10 * KEYS_PER_RUN + n)])
+    catch_up()
+    source.add([step(99, 5, "completed", request_id=0)])
+    with partitions_read() as read:
+        catch_up()
+
+    assert read == {requests.REQUEST_STEPS: {"0"}}
+    releases = [file.read_text() for file in Path(warehouse.root).glob("_releases/*.json")]
+    assert len(releases) == 31 and max(text.count("write_id") for text in releases) < 2 * MAX_FOLDERS
+    outcomes = requests.read_request_outcomes(warehouse).groupBy("outcome").count()
+    assert_same_rows(outcomes, [("open", 29), ("completed", 1)])
+
+
 def test_plain_monthly_files_stream_one_per_batch_with_their_names(spark, feed, warehouse):
     source = feed("trip_file", queries.stream_silver)
     source.add([trip(passenger_count=None)])
@@ -113,7 +160,7 @@ def test_rejected_events_are_stored_apart_with_their_reason(feed):
     assert_same_rows(rejected, [(2, "BAD_TYPE"), (3, "FUTURE_TIME")])
 
 
-def test_later_events_merge_and_undo_alerts(spark, feed):
+def test_later_events_merge_and_undo_alerts(feed):
     def burst(minute, event_type, count):
         return [step(minute * 100 + n, minute, event_type) for n in range(count)]
 
@@ -126,7 +173,7 @@ def test_later_events_merge_and_undo_alerts(spark, feed):
     assert windows(first) == [4, 4]
     assert windows(source.after(*burst(90, "cancelled", 5))) == [10]
     assert windows(source.after(*burst(136, "completed", 20))) == [6]
-    log = spark.read.parquet(f"{source.tables().root}/{cancellations.UNTIMELY_OUTCOMES}")
+    log = source.tables().read(cancellations.UNTIMELY_OUTCOMES)
     assert_same_rows(log.select("event_id", "reason"), [(-1, "LATE"), (-2, "FUTURE_TIME")])
 
 

@@ -10,6 +10,7 @@ from tests.compare import assert_same_rows
 from tripledger import Warehouse
 from tripledger.sources.readers import inline_table
 from tripledger.sources.scratch import shared_folder
+from tripledger.sources.warehouse import MAX_FOLDERS
 
 MONDAY, TUESDAY = day("2024-01-01"), day("2024-01-02")
 
@@ -54,6 +55,15 @@ def test_appends_may_add_columns_but_not_change_types_or_layout(warehouse, rows)
     assert_same_rows(warehouse.read("t"), [(MONDAY, 1, None), (None, 2, "new")])
 
 
+@pytest.mark.parametrize("partition_by", ["day", None])
+def test_many_appends_leave_few_folders(warehouse, rows, partition_by):
+    with warehouse.release() as release:
+        for number in range(MAX_FOLDERS + 2):
+            release.append("t", rows((None, number)), partition_by)
+    assert len(warehouse.folders("t")) == 2
+    assert_same_rows(warehouse.read("t"), [(None, number) for number in range(MAX_FOLDERS + 2)])
+
+
 def test_the_slower_of_two_writers_fails_rather_than_undo_the_other(spark, warehouse, rows):
     with pytest.raises(FileExistsError), warehouse.release() as release:
         release.replace("slow", rows())
@@ -62,15 +72,13 @@ def test_the_slower_of_two_writers_fails_rather_than_undo_the_other(spark, wareh
     assert "fast" in warehouse and "slow" not in warehouse
 
 
-def test_replaced_folders_are_listed_and_kept_but_staged_rows_are_removed(warehouse, rows):
+def test_replaced_folders_are_kept_but_staged_rows_are_removed(warehouse, rows):
     earlier = warehouse.publish("t", rows((MONDAY, 1)))
     with warehouse.release() as release:
         staged = release.stage(rows((TUESDAY, 2)))
         release.replace("t", staged)
 
     assert_same_rows(earlier, [(MONDAY, 1)])
-    (unused,) = warehouse.unused_folders()
-    assert all(unused in file for file in earlier.inputFiles())
     assert not any(Path(file.removeprefix("file:")).exists() for file in staged.inputFiles())
 
 

@@ -7,18 +7,20 @@ import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from tripledger.config import CALENDAR_2024, DEFAULT_POLICY, Calendar, Period, SilverPolicy
+from tripledger.config import Calendar, Period, SilverPolicy
 from tripledger.fleet import queries as fleet_queries
 from tripledger.models import queries as model_queries
 from tripledger.operators.checks import InvariantError
-from tripledger.plans import bronze, gold, gold_updates, silver, zones
+from tripledger.plans import bronze, gate, gold, gold_updates, silver, views, zones
 from tripledger.plans import queries as layer_queries
 from tripledger.plans.refresh import refresh, update
+from tripledger.plans.reissue import reissue
 from tripledger.profiling import queries as profile_queries
 from tripledger.reports import queries as report_queries
 from tripledger.session import build_session
@@ -82,39 +84,62 @@ def _land(spark: SparkSession, options: Namespace) -> DataFrame:
     return bronze.landing_report(warehouse)
 
 
+def _offer(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Take in the trip files and zone list that have all columns, and record those refused."""
+    warehouse = Warehouse(spark, options.warehouse)
+    gate.offer_trip_files(warehouse, _trip_files(options))
+    if options.zones:
+        name = options.zones.rstrip("/").rpartition("/")[2]
+        gate.offer_zone_csv(warehouse, name, options.zones, options.run_date)
+        if gold.FACTS in warehouse:
+            gold_updates.rekey_facts(warehouse)
+    return gate.attempt_report(warehouse)
+
+
 def _silver(spark: SparkSession, options: Namespace) -> DataFrame:
     """Rebuild Silver from trip files, or from Bronze if none are given."""
     warehouse = Warehouse(spark, options.warehouse)
-    if options.trips:
-        raw = read_trip_files(spark, *options.trips)
-    else:
-        raw = warehouse.read(bronze.BRONZE_TRIPS)
-    return silver.build_silver(warehouse, raw, _policy(options), options.run_date)
+    raw = read_trip_files(spark, *options.trips) if options.trips else bronze.read_trips(warehouse)
+    return silver.build_silver(warehouse, raw, _policy(warehouse, options), options.run_date)
 
 
 def _gold(spark: SparkSession, options: Namespace) -> DataFrame:
     """Rebuild the star from stored Silver."""
-    warehouse, lookup = Warehouse(spark, options.warehouse), read_zone_csv(spark, options.zones)
-    return gold.build_gold(warehouse, lookup, _zone_changes(spark, options), _calendar(options))
+    return gold.build_gold(
+        Warehouse(spark, options.warehouse),
+        read_zone_csv(spark, options.zones),
+        _zone_changes(spark, options),
+        _calendar(options),
+        options.reset_zones,
+    )
 
 
 def _refresh(spark: SparkSession, options: Namespace) -> DataFrame:
     """Land new files, then rebuild Silver and the star."""
+    warehouse = Warehouse(spark, options.warehouse)
     return refresh(
-        Warehouse(spark, options.warehouse),
+        warehouse,
         _trip_files(options),
         options.zones,
         _zone_changes(spark, options),
-        _policy(options),
+        _policy(warehouse, options),
         options.run_date,
         _calendar(options),
+        options.reset_zones,
     )
 
 
 def _update(spark: SparkSession, options: Namespace) -> DataFrame:
     """Land new files and merge only them into Silver and the facts, which keep their keys."""
     warehouse = Warehouse(spark, options.warehouse)
-    return update(warehouse, _trip_files(options), _policy(options), options.run_date)
+    policy = _policy(warehouse, options)
+    return update(warehouse, _trip_files(options), policy, options.run_date, _calendar(options))
+
+
+def _reissue(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Replace a landed file by a corrected one of the same name, in every layer."""
+    name = options.file.rstrip("/").rpartition("/")[2]
+    return reissue(Warehouse(spark, options.warehouse), name, options.file, options.run_date)
 
 
 def _rezone(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -128,21 +153,29 @@ def _rezone(spark: SparkSession, options: Namespace) -> DataFrame:
 def _replay(spark: SparkSession, options: Namespace) -> DataFrame:
     """Move the quarantined trips that relaxed limits allow into Silver and the facts."""
     warehouse = Warehouse(spark, options.warehouse)
-    raw = warehouse.read(bronze.BRONZE_TRIPS)
-    return gold_updates.release_quarantined(warehouse, raw, _policy(options))
+    raw = bronze.read_trips(warehouse, bronze.delivery_names(warehouse.read(silver.MERGED_FILES)))
+    policy = _policy(warehouse, options)
+    return gold_updates.release_quarantined(warehouse, raw, policy, options.run_date)
 
 
 def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run a named query on a folder of source tables or a published warehouse."""
     query = named_queries()[options.name]
-    if "warehouse_dir" in inspect.signature(query).parameters:
-        return query(spark, options.data, warehouse_dir=options.warehouse)
-    return query(spark, options.data)
+    takes = inspect.signature(query).parameters
+    arguments = _given(user_name=options.user, report_date=options.report_date)
+    if refused := arguments.keys() - takes:
+        raise ValueError(f"{options.name} takes no {', '.join(sorted(refused))}")
+    if "warehouse_dir" in takes:
+        arguments["warehouse_dir"] = options.warehouse
+    return query(spark, options.data, **arguments)
 
 
 def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Run a Spark SQL query over the published tables."""
-    Warehouse(spark, options.warehouse).register_views()
+    """Run Spark SQL over the published tables and the views bronze_typed and bronze_flagged."""
+    warehouse = Warehouse(spark, options.warehouse)
+    warehouse.register_views()
+    if bronze.BRONZE_TRIPS in warehouse:
+        views.register_trip_views(bronze.read_trips(warehouse), silver.stored_policy(warehouse))
     return spark.sql(options.statement)
 
 
@@ -154,19 +187,35 @@ def _zone_changes(spark: SparkSession, options: Namespace) -> DataFrame | None:
     return spark.read.parquet(options.zone_changes) if options.zone_changes else None
 
 
-def _policy(options: Namespace) -> SilverPolicy:
-    return SilverPolicy(options.max_minutes, options.max_miles, period=Period(*options.period))
+def _policy(warehouse: Warehouse, options: Namespace) -> SilverPolicy:
+    """The stored policy, with what the options change."""
+    stored = silver.stored_policy(warehouse)
+    changes = _given(
+        max_minutes=options.max_minutes,
+        max_miles=options.max_miles,
+        period=options.period and Period(*options.period),
+    )
+    if options.add_period and (added := Period(*options.add_period)) not in stored.periods:
+        changes["later_periods"] = (*stored.later_periods, added)
+    return replace(stored, **changes)
 
 
-def _calendar(options: Namespace) -> Calendar:
-    return Calendar(Period(*options.calendar), tuple(options.holidays))
+def _calendar(options: Namespace) -> Calendar | None:
+    if not options.calendar:
+        if options.holidays is not None:
+            raise ValueError("--holidays needs --calendar")
+        return None
+    days = Calendar.federal(Period(*options.calendar))
+    return days if options.holidays is None else replace(days, holidays=tuple(options.holidays))
 
 
-def _add_period(parser: ArgumentParser, flag: str, default: Period, meaning: str) -> None:
-    ends, names = [default.start, default.end], ("FROM", "BEFORE")
-    parser.add_argument(
-        flag, nargs=2, type=date.fromisoformat, default=ends, metavar=names, help=meaning
-    )
+def _given(**values: object) -> dict[str, object]:
+    return {name: value for name, value in values.items() if value is not None}
+
+
+def _add_period(parser: ArgumentParser, flag: str, meaning: str) -> None:
+    ends = ("FROM", "BEFORE")
+    parser.add_argument(flag, nargs=2, type=date.fromisoformat, metavar=ends, help=meaning)
 
 
 def _summary(function: Callable) -> str:
@@ -174,21 +223,21 @@ def _summary(function: Callable) -> str:
 
 
 def _parser() -> ArgumentParser:
-    stored, landing, limits, dated, star = (ArgumentParser(add_help=False) for _ in range(5))
+    stored, landing, limits, dated, days, star = (ArgumentParser(add_help=False) for _ in range(6))
     stored.add_argument("--warehouse", required=True, help="root folder of the published tables")
     landing.add_argument("--landing", required=True, help="folder of the monthly trip files")
     landing.add_argument("--months", required=True, nargs="+", metavar="YYYY-MM")
     landing.add_argument("--file-name", default=bronze.TRIP_FILE_NAME, help="default: %(default)s")
-    limits.add_argument("--max-minutes", type=int, default=DEFAULT_POLICY.max_minutes)
-    limits.add_argument("--max-miles", type=int, default=DEFAULT_POLICY.max_miles)
-    _add_period(limits, "--period", DEFAULT_POLICY.period, "pickup dates that aren't flagged")
+    limits.add_argument("--max-minutes", type=int, help="default: as stored, at first 720")
+    limits.add_argument("--max-miles", type=int, help="default: as stored, at first 200")
+    _add_period(limits, "--period", "pickup dates that aren't flagged; default: as stored")
+    _add_period(limits, "--add-period", "further pickup dates that aren't flagged")
     dated.add_argument("--run-date", type=date.fromisoformat, help="default: today")
     star.add_argument("--zones", required=True, help="the zone list, as CSV")
     star.add_argument("--zone-changes", help="its later deliveries, as Parquet")
-    _add_period(star, "--calendar", CALENDAR_2024.period, "the days of the date dimension")
-    star.add_argument(
-        "--holidays", nargs="*", type=date.fromisoformat, default=CALENDAR_2024.holidays
-    )
+    star.add_argument("--reset-zones", action="store_true", help="discard the stored zone history")
+    _add_period(days, "--calendar", "days of the date dimension; an update only adds them")
+    days.add_argument("--holidays", nargs="*", type=date.fromisoformat, help="default: US federal")
 
     parser = ArgumentParser(prog="tripledger", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -202,15 +251,19 @@ def _parser() -> ArgumentParser:
         return subparser
 
     add("land", _land, stored, landing)
+    add("offer", _offer, stored, landing, dated).add_argument("--zones", help="a zone list, as CSV")
     add("silver", _silver, stored, limits, dated).add_argument("--trips", nargs="+", metavar="GLOB")
-    add("gold", _gold, stored, star)
-    add("refresh", _refresh, stored, landing, star, limits, dated)
-    add("update", _update, stored, landing, limits, dated)
+    add("gold", _gold, stored, star, days)
+    add("refresh", _refresh, stored, landing, star, days, limits, dated)
+    add("update", _update, stored, landing, days, limits, dated)
+    add("reissue", _reissue, stored, dated).add_argument("file")
     add("rezone", _rezone, stored).add_argument("--zone-changes", required=True, help="as Parquet")
-    add("replay", _replay, stored, limits)
+    add("replay", _replay, stored, limits, dated)
     add("sql", _sql, stored).add_argument("statement")
     query = add("query", _query)
     query.add_argument("name", choices=named_queries(), metavar="NAME")
     query.add_argument("--data", required=True, help="folder of source or published tables")
     query.add_argument("--warehouse", help="where a query that stores tables publishes them")
+    query.add_argument("--user", help="limit a manager's report to this user's boroughs")
+    query.add_argument("--report-date", type=date.fromisoformat, help="the last day it covers")
     return parser

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from calendar import MONDAY, THURSDAY
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -43,26 +44,44 @@ class Calendar:
     period: Period
     holidays: tuple[date, ...]
 
+    @classmethod
+    def federal(cls, period: Period) -> Calendar:
+        """A period with the US federal holidays, on their actual dates, when demand shifts."""
+        days = (
+            day if weekday is None else day + timedelta(days=(weekday - day.weekday()) % 7)
+            for year in range(period.start.year, period.end.year + 1)
+            for month, earliest, weekday in _FEDERAL_HOLIDAYS
+            for day in [date(year, month, earliest)]
+        )
+        return cls(period, tuple(day for day in days if period.start <= day < period.end))
+
+    def joined(self, other: Calendar) -> Calendar:
+        """The days and holidays of both calendars, and any days between them."""
+        first, second = self.period, other.period
+        span = Period(min(first.start, second.start), max(first.end, second.end))
+        return Calendar(span, tuple(sorted({*self.holidays, *other.holidays})))
+
 
 # The months that the trip files are declared to cover.
 DECLARED_PERIOD = Period(date(2024, 1, 1), date(2024, 4, 1))
 
-# US federal holidays of 2024, on their actual dates, which is when demand shifts.
-HOLIDAYS = (
-    date(2024, 1, 1),
-    date(2024, 1, 15),
-    date(2024, 2, 19),
-    date(2024, 5, 27),
-    date(2024, 6, 19),
-    date(2024, 7, 4),
-    date(2024, 9, 2),
-    date(2024, 10, 14),
-    date(2024, 11, 11),
-    date(2024, 11, 28),
-    date(2024, 12, 25),
+# The US federal holidays as (month, day, weekday): that day, or the first such weekday from it on.
+_FEDERAL_HOLIDAYS = (
+    (1, 1, None),
+    (1, 15, MONDAY),
+    (2, 15, MONDAY),
+    (5, 25, MONDAY),
+    (6, 19, None),
+    (7, 4, None),
+    (9, 1, MONDAY),
+    (10, 8, MONDAY),
+    (11, 11, None),
+    (11, 22, THURSDAY),
+    (12, 25, None),
 )
 
-CALENDAR_2024 = Calendar(Period(date(2024, 1, 1), date(2025, 1, 1)), HOLIDAYS)
+CALENDAR_2024 = Calendar.federal(Period(date(2024, 1, 1), date(2025, 1, 1)))
+HOLIDAYS = CALENDAR_2024.holidays
 
 # A distance above this many miles is taken to be a meter fault, even where Silver keeps the trip.
 CORRUPT_MILES = 100
@@ -70,12 +89,37 @@ CORRUPT_MILES = 100
 
 @dataclass(frozen=True)
 class SilverPolicy:
-    """The limits that decide whether a trip is kept, flagged or quarantined."""
+    """The limits that decide whether a trip is kept, flagged or quarantined.
+
+    A pickup is in period if it lies in ``period`` or in any of ``later_periods``.
+    """
 
     max_minutes: int = 720
     max_miles: int = 200
     documented_vendors: tuple[int, ...] = (1, 2)
     period: Period = DECLARED_PERIOD
+    later_periods: tuple[Period, ...] = ()
+
+    @property
+    def periods(self) -> tuple[Period, ...]:
+        """All periods that the files are declared to cover."""
+        return self.period, *self.later_periods
+
+    def to_plain(self) -> dict:
+        """The policy in the types of JSON."""
+        return {
+            "max_minutes": self.max_minutes,
+            "max_miles": self.max_miles,
+            "vendors": list(self.documented_vendors),
+            "periods": [[str(period.start), str(period.end)] for period in self.periods],
+        }
+
+    @classmethod
+    def from_plain(cls, plain: dict) -> SilverPolicy:
+        """Undo :meth:`to_plain`."""
+        first, *later = (Period(*map(date.fromisoformat, ends)) for ends in plain["periods"])
+        limits = plain["max_minutes"], plain["max_miles"]
+        return cls(*limits, tuple(plain["vendors"]), first, tuple(later))
 
 
 DEFAULT_POLICY = SilverPolicy()

@@ -16,7 +16,6 @@ from tripledger.functions.values import Expr, as_column
 MINUTES_PER_HOUR = 60
 MINUTES_PER_DAY = 1440
 SECONDS_PER_HOUR = 3600
-_INSTANT_ORIGIN = "TIMESTAMP_NTZ '1970-01-01' - INTERVAL 2000 YEARS"
 
 
 def wall_clock(moment: datetime | date | str) -> Column:
@@ -75,21 +74,6 @@ def seconds_between(start: Expr, end: Expr) -> Column:
     return (as_column(end) - as_column(start)).cast("decimal(19,6)")
 
 
-def to_instant(ts: Expr) -> Column:
-    """A wall-clock time as a TIMESTAMP, the only type that watermarks accept.
-
-    It is read as UTC and moved 2,000 years ahead, because a watermark starts at 1970 and would
-    drop anything earlier.
-    """
-    return F.timestamp_seconds(seconds_between(_INSTANT_ORIGIN, ts))
-
-
-def from_instant(instant: Expr) -> Column:
-    """Undo :func:`to_instant`."""
-    elapsed = F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(as_column(instant))
-    return F.expr(_INSTANT_ORIGIN) + elapsed
-
-
 def _minute_of_day(ts: Expr) -> Column:
     ts = as_column(ts)
     return F.hour(ts) * MINUTES_PER_HOUR + F.minute(ts)

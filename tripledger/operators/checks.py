@@ -48,11 +48,6 @@ def check_rows(df: DataFrame, **violations: Expr) -> DataFrame:
     return _report(df, F.count("*"), counts)
 
 
-def check_any_row(name: str, df: DataFrame, condition: Expr) -> DataFrame:
-    """One violation unless the condition is true for at least one row."""
-    return _report(df, F.count("*"), {name: F.count_if(as_column(condition)) == 0})
-
-
 def check_unique_key(name: str, df: DataFrame, key: Sequence[str]) -> DataFrame:
     """Count the rows beyond the first of each key."""
     return _report(key_counts(df, key), F.sum("copies"), {name: F.expr("sum(copies - 1)")})
@@ -74,11 +69,17 @@ def check_conservation(name: str, source: DataFrame, outputs: Sequence[DataFrame
     return _report(stack([owed, *stored]), F.sum("source_rows"), {name: F.abs(F.sum("balance"))})
 
 
-def check_totals(df: DataFrame, source: DataFrame, **aggregates: Expr) -> DataFrame:
-    """The gap between two tables in each named aggregate, such as a count or a sum of cents."""
+def check_totals(
+    df: DataFrame, source: DataFrame, faults: Mapping[str, Expr] | None = None, **aggregates: Expr
+) -> DataFrame:
+    """The gap between two tables in each named aggregate, such as a count or a sum of cents.
+
+    The same scan of ``df`` also counts its ``faults``, as :func:`check_rows` would.
+    """
     values = {name: as_column(aggregate) for name, aggregate in aggregates.items()}
-    ours = df.agg(F.count("*").alias("_rows"), *(v.alias(name) for name, v in values.items()))
     theirs = source.agg(*((-value).alias(name) for name, value in values.items()))
+    values |= {name: F.count_if(as_column(fault)) for name, fault in (faults or {}).items()}
+    ours = df.agg(F.count("*").alias("_rows"), *(v.alias(name) for name, v in values.items()))
     gaps = {name: F.abs(F.sum(name)) for name in values}
     return _report(stack([ours, theirs]), F.sum("_rows"), gaps)
 

@@ -28,12 +28,17 @@ class Field:
         return self.convert(*self.sources).alias(self.name)
 
 
-def require_columns(df: DataFrame, names: Iterable[str]) -> None:
+def column_drift(df: DataFrame, expected: Iterable[str]) -> tuple[list[str], list[str]]:
+    """The sorted lower-case names that an input lacks, and those that it adds."""
+    present, wanted = {name.lower() for name in df.columns}, {name.lower() for name in expected}
+    return sorted(wanted - present), sorted(present - wanted)
+
+
+def require_columns(df: DataFrame, names: Iterable[str], source: str = "the input") -> None:
     """Fail, naming every missing column, before any data is read."""
-    present = {column.lower() for column in df.columns}
-    missing = [name for name in dict.fromkeys(names) if name.lower() not in present]
+    missing, _ = column_drift(df, names)
     if missing:
-        raise MissingColumnsError(f"required columns are missing: {', '.join(missing)}")
+        raise MissingColumnsError(f"{source} lacks required columns: {', '.join(missing)}")
 
 
 def apply_contract(df: DataFrame, fields: Sequence[Field], keep: Sequence[str] = ()) -> DataFrame:

@@ -19,18 +19,21 @@ from tripledger.operators.reshape import join_null_safe
 _VALUE_RANGE = "floor(signum(value) * log1p(abs(value)) * 1024)"
 
 
-def ranked_values(df: DataFrame, by: Sequence[str], value: Expr, **also: Column) -> DataFrame:
+def ranked_values(
+    df: DataFrame, by: Sequence[str], value: Expr, weight: Expr = "1L", **also: Column
+) -> DataFrame:
     """Each group's distinct ``value``, its ``copies``, the rows ``below`` it, and their ``total``.
 
     Nulls form a row with no copies, which takes no part in the ranking. ``also`` adds aggregates
     per value. Floating-point values, which must be finite, may all be distinct, so they are ranked
-    within narrow ranges of values and no task sees a whole group.
+    within narrow ranges of values and no task sees a whole group. ``weight`` is the number of
+    rows that each row stands for, if they have been counted already.
     """
     extras = [aggregate.alias(name) for name, aggregate in also.items()]
     counts = (
         df.withColumn("value", as_column(value))
         .groupBy(*by, "value")
-        .agg(F.count("value").alias("copies"), *extras)
+        .agg(F.sum(F.nvl2("value", as_column(weight), F.lit(0))).alias("copies"), *extras)
     )
     if dict(counts.dtypes)["value"] not in ("float", "double"):
         return _rank(counts, by, "value")

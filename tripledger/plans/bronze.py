@@ -3,26 +3,33 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from functools import partial
+from hashlib import md5
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripledger.functions.clock import wall_clock
-from tripledger.operators.contract import conform
+from tripledger.functions.clock import event_date, wall_clock
+from tripledger.operators.contract import conform, require_columns
+from tripledger.operators.lookup import broadcast_if_small
 from tripledger.operators.reshape import stack
 from tripledger.plans.trips import PICKUP
 from tripledger.session import run_together
 from tripledger.sources import schemas
-from tripledger.sources.readers import inline_table, read_trip_files
+from tripledger.sources.readers import FILE_PATH, inline_table
 from tripledger.sources.warehouse import Release, Snapshot, Warehouse
 
 BRONZE_TRIPS = "bronze_trip"
 LANDED_FILES = "bronze_trip_files"
+SUPERSEDED = "bronze_trip_superseded"
 LOAD_CONTROL = "load_control"
 LOAD_LOG = "load_log"
 
+BY_DELIVERY = "delivery_key"
+BY_ARRIVAL_DATE = "received_date"
+
 FILE_FEED = "trip_files"
 TRIP_FILE_NAME = "tripdata_{month}.parquet"
 _LAST_LANDING_RUN = "bronze.last_run"
@@ -50,6 +57,22 @@ def delivery_names(rows: DataFrame, on_record: DataFrame | None = None) -> list[
     return sorted(row.source_file for row in names.collect())
 
 
+def delivery_key(name: str) -> str:
+    """The partition of a delivery: a hash, since not every file name can name a folder."""
+    return md5(name.encode(), usedforsecurity=False).hexdigest()
+
+
+def by_delivery(rows: DataFrame) -> DataFrame:
+    """Add the partition column that :func:`delivery_key` gives the values of."""
+    return rows.withColumn(BY_DELIVERY, F.md5("source_file"))
+
+
+def read_trips(tables: Snapshot, names: Iterable[str] | None = None) -> DataFrame:
+    """The landed rows as they were delivered, of all files or only of those named."""
+    keys = None if names is None else list(map(delivery_key, names))
+    return tables.read(BRONZE_TRIPS, keys).drop(BY_DELIVERY)
+
+
 def land_files(warehouse: Warehouse, files: Mapping[str, str], run: int | None = None) -> list[str]:
     """Land the offered trip files, given by name and path, that aren't on record yet.
 
@@ -57,18 +80,60 @@ def land_files(warehouse: Warehouse, files: Mapping[str, str], run: int | None =
     rows and their record are published together, so a stop can neither lose nor repeat a file.
     ``run`` numbers the run in that record, and by default follows the last one.
     """
-    spark = warehouse.spark
+    with warehouse.release() as release:
+        deliveries = open_new_files(release, files)
+        land_opened(release, deliveries, files, run)
+    return list(deliveries)
+
+
+def open_new_files(release: Release, files: Mapping[str, str]) -> dict[str, DataFrame]:
+    """The offered files that aren't on record, by name, each under its own schema."""
+    spark = release.spark
+
+    def open_file(name: str) -> DataFrame:
+        return spark.read.option("mergeSchema", True).parquet(files[name])
+
+    offered = inline_table(spark, zip(files), "source_file string")
+    fresh = delivery_names(offered, _on_record(release, FILE_FEED))
+    return dict(zip(fresh, run_together(spark, *(partial(open_file, name) for name in fresh))))
+
+
+def land_opened(
+    release: Release,
+    deliveries: Mapping[str, DataFrame],
+    files: Mapping[str, str],
+    run: int | None = None,
+) -> None:
+    """Land opened files. All that have the same schema are read in one scan."""
+    spark, alike = release.spark, defaultdict(list)
+    for name, delivery in deliveries.items():
+        require_columns(delivery, schemas.TRIP_FILE, source=name)
+        alike[delivery.schema].append(name)
+    # A listing and a scan spell the start of the same address differently.
+    address = F.regexp_replace(FILE_PATH, r"^[^/]*/+", "")
+    scans = [inline_table(spark, [], schemas.ddl(schemas.RAW_TRIPS))]
+    for schema, names in alike.items():
+        parts = [(part, name) for name in names for part in deliveries[name].inputFiles()]
+        parts = inline_table(spark, parts, f"{FILE_PATH} string, source_file string")
+        rows = (
+            spark.read.schema(schema)
+            .parquet(*{files[name] for name in names})
+            .withColumn(FILE_PATH, F.col("_metadata.file_path"))
+            .withColumn(FILE_PATH, address)
+            .drop("source_file")
+            .join(broadcast_if_small(parts.withColumn(FILE_PATH, address)), FILE_PATH, "left")
+        )
+        name = F.coalesce("source_file", F.raise_error("a file appeared while it was being landed"))
+        scans.append(conform(rows.withColumn("source_file", name), schemas.RAW_TRIPS))
+    _land(release, stack(scans).drop(FILE_PATH), FILE_FEED, list(deliveries), run)
 
-    def read(name: str) -> DataFrame:
-        return read_trip_files(spark, files[name]).withColumn("source_file", F.lit(name))
 
-    with warehouse.release() as release:
-        offered = inline_table(spark, zip(files), "source_file string")
-        fresh = delivery_names(offered, _on_record(release, FILE_FEED))
-        deliveries = run_together(spark, *(partial(read, name) for name in fresh))
-        no_rows = inline_table(spark, [], schemas.ddl(schemas.RAW_TRIPS))
-        _land(release, stack([no_rows, *deliveries]), FILE_FEED, fresh, run)
-    return fresh
+def supersede(release: Release, name: str, rows: DataFrame) -> None:
+    """Put other rows in the place of a landed file's, which are kept in a table of their own."""
+    run = release.marks[_LAST_LANDING_RUN] = release.marks[_LAST_LANDING_RUN] + 1
+    earlier = by_delivery(read_trips(release, [name])).withColumn("superseded_in_run", F.lit(run))
+    release.append(SUPERSEDED, earlier, BY_DELIVERY, clustered=True)
+    release.append(BRONZE_TRIPS, by_delivery(rows), BY_DELIVERY, [delivery_key(name)], True)
 
 
 def land_rows(warehouse: Warehouse, raw: DataFrame, feed: str, run: int | None = None) -> list[str]:
@@ -111,7 +176,7 @@ def load_increments(warehouse: Warehouse, sources: Mapping[str, DataFrame]) -> D
         control = release.read(LOAD_CONTROL)
         due = control.where(F.col("is_enabled") & F.col("source_name").isin(*sources))
         marks = due.selectExpr("source_name", "string(high_water)").collect()
-        loads = [partial(_load, warehouse, release, name, sources[name], at) for name, at in marks]
+        loads = [partial(_load, release, name, sources[name], at) for name, at in marks]
         nothing = inline_table(
             release.spark, [], "source_name string, rows_loaded bigint, latest timestamp_ntz"
         )
@@ -142,19 +207,21 @@ def _land(release: Release, rows: DataFrame, feed: str, names: list[str], run: i
         return
     run = release.marks.get(_LAST_LANDING_RUN, 0) + 1 if run is None else run
     record = [(feed, name, run) for name in names]
-    release.append(BRONZE_TRIPS, rows)
+    release.append(BRONZE_TRIPS, by_delivery(rows), BY_DELIVERY, clustered=True)
     release.append(LANDED_FILES, inline_table(release.spark, record, _RECORD_SCHEMA))
     release.marks[_LAST_LANDING_RUN] = run
 
 
-def _load(
-    published: Warehouse, release: Release, name: str, source: DataFrame, mark: str | None
-) -> DataFrame:
+def _load(release: Release, name: str, source: DataFrame, mark: str | None) -> DataFrame:
     """Append one source's new rows, and measure what was stored rather than what was offered."""
-    table = feed_table(name)
-    is_new = F.lit(True) if mark is None else F.col("received_at") > wall_clock(mark)
-    release.append(table, source.where(is_new))
-    return release.added_since(published, table).agg(
+    table, is_new, recent = feed_table(name), F.lit(True), F.lit(True)
+    if mark is not None:
+        is_new = F.col("received_at") > wall_clock(mark)
+        recent = F.col(BY_ARRIVAL_DATE) >= event_date(wall_clock(mark))
+    arrived = source.where(is_new).withColumn(BY_ARRIVAL_DATE, event_date("received_at"))
+    release.append(table, arrived, BY_ARRIVAL_DATE)
+    stored = release.read(table).where(recent & is_new)
+    return stored.agg(
         F.lit(name).alias("source_name"),
         F.count("*").alias("rows_loaded"),
         F.max("received_at").alias("latest"),

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripledger.config import CALENDAR_2024, Calendar
+from tripledger.config import CALENDAR_2024, Calendar, Period
 from tripledger.functions.values import any_of
 from tripledger.operators.checks import (
     check_one_current,
-    check_rows,
     check_suite,
     check_totals,
     mark_orphans,
@@ -41,6 +41,10 @@ BY_DATE_KEY = "date_sk"
 
 # The newest zone version that existed when all stored facts were last resolved.
 ZONES_RESOLVED_THROUGH = "gold.zones_resolved_through"
+# The last write of each Silver date that the facts reflect.
+SILVER_REFLECTED = "gold.silver_reflected"
+# The greatest trip_sk ever given, even if that fact has since been retracted.
+LAST_TRIP_KEY = "gold.last_trip_sk"
 
 
 def read_dimensions(tables: Snapshot) -> Dimensions:
@@ -53,16 +57,38 @@ def read_star(tables: Snapshot) -> Star:
     return Star(tables.read(FACTS), read_dimensions(tables))
 
 
+def facts_by_day(tables: Snapshot, new_after: int) -> DataFrame:
+    """The stored facts with their calendar day, and ``is_new`` for those numbered after a key."""
+    dated = tables.read(FACTS).join(F.broadcast(tables.read(DIM_DATE)), BY_DATE_KEY)
+    return dated.withColumn("is_new", F.col("trip_sk") > new_after)
+
+
+def stored_calendar(tables: Snapshot) -> Calendar:
+    """The days of the stored date dimension, or of 2024 before there is one."""
+    if DIM_DATE not in tables:
+        return CALENDAR_2024
+    holidays = "sort_array(collect_list(if(is_us_holiday, date, NULL)))"
+    first, last, days = tables.read(DIM_DATE).selectExpr("min(date)", "max(date)", holidays).first()
+    return Calendar(Period(first, last + timedelta(days=1)), tuple(days))
+
+
 def build_dimensions(
     release: Release,
     lookup: DataFrame,
     snapshots: DataFrame | None = None,
-    days: Calendar = CALENDAR_2024,
+    days: Calendar | None = None,
+    reset_zones: bool = False,
 ) -> Dimensions:
-    """Write all four dimensions afresh, the zones from their lookup and its later deliveries."""
+    """Write the four dimensions; without ``days``, the stored calendar stays.
+
+    A stored zone dimension keeps its history and keys, and only gains what ``snapshots`` change.
+    ``lookup`` starts the dimension if there is none, or afresh if ``reset_zones`` says so.
+    """
+    days = days or stored_calendar(release)
 
     def build_zones() -> None:
-        load_zones(release, lookup)
+        if reset_zones or DIM_ZONE not in release:
+            load_zones(release, lookup)
         if snapshots is not None:
             merge_zones(release, snapshots)
 
@@ -81,20 +107,24 @@ def build_gold(
     warehouse: Warehouse,
     lookup: DataFrame,
     snapshots: DataFrame | None = None,
-    days: Calendar = CALENDAR_2024,
+    days: Calendar | None = None,
+    reset_zones: bool = False,
 ) -> DataFrame:
     """Replace the star from stored Silver, if it passes its invariants; returns the checks."""
     with warehouse.release() as release:
         dims, trips = run_together(
             release.spark,
-            lambda: build_dimensions(release, lookup, snapshots, days),
+            lambda: build_dimensions(release, lookup, snapshots, days, reset_zones),
             lambda: number_trips(release.read(SILVER)),
         )
         facts = resolve_facts(trips, dims).selectExpr(*FACT_COLUMNS)
         # Numbering leaves each task with one range of pickup times, so no second shuffle is due.
         release.replace(FACTS, facts, BY_DATE_KEY, clustered=True)
         release.marks[ZONES_RESOLVED_THROUGH] = newest_zone_version(dims.zone)
-        return audit_gold(release)
+        release.marks[SILVER_REFLECTED] = release.last_writes(SILVER)
+        results = audit_gold(release)
+        release.marks[LAST_TRIP_KEY] = results.where("check_name = 'grain'").first().rows_checked
+        return results
 
 
 def publish_star(warehouse: Warehouse, star: Star) -> DataFrame:
@@ -116,7 +146,8 @@ def publish_star(warehouse: Warehouse, star: Star) -> DataFrame:
             partial(release.replace, FACTS, star.facts, BY_DATE_KEY),
             *(partial(release.replace, name, rows) for name, rows in tables.items()),
         )
-        release.marks.pop(ZONES_RESOLVED_THROUGH, None)
+        for mark in (ZONES_RESOLVED_THROUGH, SILVER_REFLECTED, LAST_TRIP_KEY):
+            release.marks.pop(mark, None)
         return audit_gold(release)
 
 
@@ -126,7 +157,10 @@ def audit_gold(tables: Snapshot) -> DataFrame:
 
 
 def gold_checks(star: Star, silver: DataFrame) -> DataFrame:
-    """The invariants that prove the star keeps every row and cent, and that all keys resolve."""
+    """The invariants that prove the star keeps every row and cent, and that all keys resolve.
+
+    Rows are counted as well as cents, because a charge that is lost with its refund changes no sum.
+    """
     facts, dims = star.facts, star.dims
     for column, dimension, key in (
         ("date_sk", F.broadcast(dims.date), "date_sk"),
@@ -136,25 +170,19 @@ def gold_checks(star: Star, silver: DataFrame) -> DataFrame:
         ("payment_sk", F.broadcast(dims.payment), "payment_sk"),
     ):
         facts = mark_orphans(facts, column, dimension, key)
+    faults = {
+        "keys_not_null": any_of(f"{key} IS NULL" for key in DIMENSION_KEYS),
+        "fk_date": "orphan_date_sk",
+        "fk_zone": "orphan_pickup_zone_sk OR orphan_dropoff_zone_sk",
+        "fk_vendor": "orphan_vendor_sk",
+        "fk_payment": "orphan_payment_sk",
+    }
     return check_suite(
-        conservation_checks(star.facts, silver),
-        check_rows(
-            facts,
-            keys_not_null=any_of(f"{key} IS NULL" for key in DIMENSION_KEYS),
-            fk_date="orphan_date_sk",
-            fk_zone="orphan_pickup_zone_sk OR orphan_dropoff_zone_sk",
-            fk_vendor="orphan_vendor_sk",
-            fk_payment="orphan_payment_sk",
-        ),
+        check_totals(facts, silver, faults, grain="count(*)", money="sum(total_amount) * 100"),
         check_one_current("one_current", dims.zone, "location_id"),
     )
 
 
-def conservation_checks(facts: DataFrame, silver: DataFrame) -> DataFrame:
-    """Both rows and cents, because a charge that is lost with its refund changes no sum."""
-    return check_totals(facts, silver, grain="count(*)", money="sum(total_amount) * 100")
-
-
 def newest_zone_version(zones: DataFrame) -> int:
     """The greatest surrogate key of the zone dimension."""
     return zones.selectExpr("max(zone_sk)").collect()[0][0]

@@ -29,26 +29,28 @@ ZONE_HISTORY_SQL = f"""
            lead(valid_from) OVER history IS NULL AS is_current
     FROM changes WINDOW history AS (PARTITION BY location_id ORDER BY valid_from)"""
 
+# The listed dates are the US federal holidays of 2024.
 CALENDAR_SQL = """
     SELECT (year(d) * 10000 + month(d) * 100 + day(d))::INT AS date_sk, d AS date,
            year(d) AS year, quarter(d) AS quarter, month(d) AS month, monthname(d) AS month_name,
            day(d) AS day, isodow(d) % 7 AS day_of_week, dayname(d) AS day_name,
            isodow(d) > 5 AS is_weekend,
-           date_sk % 10000 IN (101, 115, 219, 527, 619, 704, 902, 1014, 1111, 1128, 1225)
-               AS is_us_holiday
+           d IN (DATE '2024-01-01', DATE '2024-01-15', DATE '2024-02-19', DATE '2024-05-27',
+                 DATE '2024-06-19', DATE '2024-07-04', DATE '2024-09-02', DATE '2024-10-14',
+                 DATE '2024-11-11', DATE '2024-11-28', DATE '2024-12-25') AS is_us_holiday
     FROM (SELECT DATE '2024-01-01' + n::INT AS d FROM range(366) days(n))
     UNION ALL BY NAME
     SELECT -1 AS date_sk, 'Unknown' AS month_name, 'Unknown' AS day_name, false AS is_weekend,
            false AS is_us_holiday"""
 
 _DATE_KEY = """
-    if(year(pickup_ts) = 2024, 20240000 + month(pickup_ts) * 100 + day(pickup_ts), -1)::INT"""
+    if(year(pickup_ts) BETWEEN 2024 AND {}, strftime(pickup_ts, '%Y%m%d'), '-1')::INT"""
 _VENDOR_KEY = "CASE vendor_id WHEN 1 THEN 1 WHEN 2 THEN 2 WHEN 6 THEN 3 ELSE -1 END"
 _PAYMENT_KEY = "if(payment_type BETWEEN 1 AND 6, payment_type, -1)"
 
 CALENDAR_USAGE_SQL = f"""
     SELECT days.*, count(trip_id) AS trips
-    FROM ({CALENDAR_SQL}) days LEFT JOIN ({CLEAN_TRIPS_SQL}) ON date_sk = {_DATE_KEY}
+    FROM ({CALENDAR_SQL}) days LEFT JOIN ({CLEAN_TRIPS_SQL}) ON date_sk = {_DATE_KEY.format(2024)}
     GROUP BY ALL"""
 
 # The rows of VALUES are the members of the two code dimensions.
@@ -72,14 +74,15 @@ CODE_USAGE_SQL = f"""
     LEFT JOIN uses USING (dimension, member_sk) GROUP BY ALL"""
 
 
-def keyed_trips_sql(zones: str) -> str:
+def keyed_trips_sql(zones: str, trips: str = MERGED_TRIPS_SQL, last_year: int = 2024) -> str:
     """The Silver trips with their five dimension keys, against a given zone dimension."""
     return f"""
     WITH versions AS ({zones})
-    SELECT t.*, {_DATE_KEY} AS date_sk, ifnull(origin.zone_sk, -1) AS pickup_zone_sk,
+    SELECT t.*, {_DATE_KEY.format(last_year)} AS date_sk,
+           ifnull(origin.zone_sk, -1) AS pickup_zone_sk,
            ifnull(destination.zone_sk, -1) AS dropoff_zone_sk, {_VENDOR_KEY} AS vendor_sk,
            {_PAYMENT_KEY} AS payment_sk, array_length(dq_flags) AS dq_flag_count
-    FROM ({MERGED_TRIPS_SQL}) t
+    FROM ({trips}) t
     ASOF LEFT JOIN versions origin
          ON pu_location_id = origin.location_id AND partition_date >= origin.valid_from
     ASOF LEFT JOIN versions destination

@@ -1,124 +1,169 @@
-"""Changing the stored facts in part, while every fact keeps its surrogate key."""
+"""Changing the stored facts in part, while every fact keeps its surrogate key.
+
+Whatever changed, be it Silver, the calendar or the zones, :func:`sync_facts` derives the facts of
+the affected dates again and stores the difference.
+"""
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripledger.config import DEFAULT_POLICY, SilverPolicy
+from tripledger.config import Calendar, SilverPolicy
 from tripledger.functions.values import any_of
-from tripledger.operators.checks import check_suite, require_passed
+from tripledger.operators.checks import require_passed
+from tripledger.operators.lookup import UNKNOWN_KEY
 from tripledger.plans.gold import (
     BY_DATE_KEY,
+    DIM_DATE,
     FACTS,
+    LAST_TRIP_KEY,
+    SILVER_REFLECTED,
     ZONES_RESOLVED_THROUGH,
-    conservation_checks,
+    gold_checks,
     newest_zone_version,
     read_dimensions,
+    stored_calendar,
 )
-from tripledger.plans.silver import SILVER
+from tripledger.plans.silver import SILVER, record_telemetry
 from tripledger.plans.silver_updates import (
-    admit_trips,
-    apply_changes,
+    adopt_policy,
+    merge_trips,
     pending_deliveries,
     replay_quarantine,
 )
 from tripledger.plans.star import (
     FACT_COLUMNS,
     ZONE_ROLES,
-    Dimensions,
+    Star,
+    date_dimension,
     number_trips,
     resolve_facts,
-    with_date_key,
-    with_zone_keys,
 )
-from tripledger.session import run_together
-from tripledger.sources.warehouse import Release, Warehouse, partition_values
+from tripledger.plans.zones import DIM_ZONE
+from tripledger.sources.warehouse import Release, Warehouse
 
 REKEYED = "fact_trip_rekeyed"
 
+_KEYS = ("trip_sk", "trip_id")
+
+
+def sync_facts(release: Release, also: Iterable[str | None] = ()) -> DataFrame:
+    """Make the facts reflect the Silver dates written since they last did, and ``also`` some.
+
+    No other date is read, but dates off the calendar count as one. New trips are numbered on from
+    the greatest ``trip_sk`` ever given, however late they are. The eight invariants are run over
+    those dates. Returns the changed facts, readable until the release ends: their keys, and their
+    values ``before`` and ``after`` as structs, null where the fact is added or removed.
+    """
+    dims = read_dimensions(release)
+    key_of = dict(dims.date.selectExpr("string(date)", "date_sk").collect())
+    keys = {key_of.get(day, UNKNOWN_KEY) for day in (*_stale_dates(release), *also)}
+    dates = [day for day in release.partitions(SILVER) if key_of.get(day, UNKNOWN_KEY) in keys]
+    trips, last_key = release.read(SILVER, dates), _last_trip_key(release)
+
+    values = F.struct(*(name for name in FACT_COLUMNS if name not in _KEYS))
+    wanted = resolve_facts(trips, dims).withColumn("trip_sk", F.lit(None).cast("long"))
+    stored = release.read(FACTS, keys) if FACTS in release else wanted.limit(0)
+    differences = release.stage(
+        wanted.select("trip_id", "pickup_ts", values.alias("after"))
+        .join(stored.select(*_KEYS, values.alias("before")), "trip_id", "full")
+        .where("before IS DISTINCT FROM after")
+    )
+    added, known = differences.where("trip_sk IS NULL"), differences.where("trip_sk IS NOT NULL")
+    changes = number_trips(added, after=last_key).unionByName(known)
+
+    facts = changes.where("after IS NOT NULL").select(*_KEYS, "after.*")
+    outdated = known.select("trip_id", f"before.{BY_DATE_KEY}")
+    release.upsert(FACTS, facts, ["trip_id"], BY_DATE_KEY, outdated)
+    require_passed(gold_checks(Star(release.read(FACTS, keys), dims), trips))
+    release.marks[LAST_TRIP_KEY] = last_key + added.count()
+    release.marks[SILVER_REFLECTED] = release.last_writes(SILVER)
+    return changes
+
 
 def load_deliveries(
     warehouse: Warehouse,
-    raw: DataFrame,
-    policy: SilverPolicy = DEFAULT_POLICY,
-    listing: DataFrame | None = None,
+    raw: DataFrame | None = None,
+    policy: SilverPolicy | None = None,
+    days: Calendar | None = None,
 ) -> None:
-    """Carry each new ``source_file`` through Silver into the facts, against stored dimensions.
+    """Carry each new ``source_file`` of ``raw``, or else of Bronze, through Silver into the facts.
 
-    New trips are numbered on from the greatest ``trip_sk``, however late they are, and replaced
-    trips keep theirs. Both layers are checked and published together for each file, so a restart
-    neither reuses nor skips a key. ``listing`` is as in :func:`pending_deliveries`.
+    First the stored trips take on a given ``policy``, the calendar gains the given ``days``, and
+    the facts catch up with both and with anything that Silver gained without them. Then both
+    layers are checked and published together for each file, so a restart neither reuses nor skips
+    a key.
     """
-    dims = read_dimensions(warehouse)
-    for delivery in pending_deliveries(warehouse, raw, listing):
+    with warehouse.release() as release:
+        if policy:
+            adopt_policy(release, policy)
+        moved = _extend_calendar(release, days) if days else []
+        if SILVER in release and (moved or _stale_dates(release)):
+            sync_facts(release, moved)
+    for delivery in pending_deliveries(warehouse, raw):
         with warehouse.release() as release:
-            changes = admit_trips(release, delivery, policy)
-            run_together(
-                release.spark,
-                partial(apply_changes, release, changes),
-                partial(_upsert_facts, release, changes, dims),
-            )
-            _require_conserved(release)
+            merge_trips(release, delivery)
+            sync_facts(release)
 
 
-def release_quarantined(warehouse: Warehouse, raw: DataFrame, policy: SilverPolicy) -> DataFrame:
+def release_quarantined(
+    warehouse: Warehouse, raw: DataFrame, policy: SilverPolicy, run_date: date | None = None
+) -> DataFrame:
     """Replay the quarantine under relaxed limits; a built star gains the released trips too."""
     with warehouse.release() as release:
         released = replay_quarantine(release, raw, policy)
+        record_telemetry(release, run_date)
         if FACTS in release:
-            inserted = released.withColumn("is_new", F.lit(True))
-            _upsert_facts(release, inserted, read_dimensions(release))
-            _require_conserved(release)
+            sync_facts(release)
     return released
 
 
 def rekey_facts(warehouse: Warehouse) -> DataFrame:
     """Repair the zone keys of facts that were stored before a zone change that applies to them.
 
-    Only trips that now resolve to a version added since the last repair or full build are joined
-    to the facts, and only dates with a changed fact are written again. Returns the changed facts
-    with their old and new keys, as also stored.
+    Only dates from the earliest new version on are read, and only those with a changed fact are
+    written again. Returns the changed facts with their old and new keys, as also stored.
     """
     with warehouse.release() as release:
-        dims = read_dimensions(release)
-        changed = release.stage(_with_new_zone_keys(release, dims))
-        repaired = changed.withColumns({role: F.col(f"new_{role}") for role in ZONE_ROLES})
-        release.upsert(FACTS, repaired.selectExpr(*FACT_COLUMNS), ["trip_id"], BY_DATE_KEY)
-        _require_conserved(release)
-        keys = [key for role in ZONE_ROLES for key in (f"{role} AS old_{role}", f"new_{role}")]
-        release.replace(REKEYED, changed.selectExpr("trip_id", "date_sk", *keys, "total_amount"))
-        release.marks[ZONES_RESOLVED_THROUGH] = newest_zone_version(dims.zone)
+        zones, resolved = release.read(DIM_ZONE), release.marks.get(ZONES_RESOLVED_THROUGH, 0)
+        (since,) = zones.where(F.col("zone_sk") > resolved).agg(F.min("valid_from")).first()
+        dates = [day for day in release.partitions(SILVER) if since and not _before(day, since)]
+        moved = any_of(f"before.{role} <> after.{role}" for role in ZONE_ROLES)
+        keys = [
+            f"{side}.{role} AS {age}_{role}"
+            for role in ZONE_ROLES
+            for side, age in (("before", "old"), ("after", "new"))
+        ]
+        changed = sync_facts(release, dates).where(moved)
+        report = changed.selectExpr("trip_id", "after.date_sk", *keys, "after.total_amount")
+        release.replace(REKEYED, report)
+        release.marks[ZONES_RESOLVED_THROUGH] = newest_zone_version(zones)
     return warehouse.read(REKEYED)
 
 
-def _upsert_facts(release: Release, changes: DataFrame, dims: Dimensions) -> None:
-    inserted, replaced = changes.where("is_new"), changes.where("NOT is_new")
-    outdated = with_date_key(replaced, dims.date)
-    if FACTS in release:
-        last_key = release.read(FACTS).selectExpr("coalesce(max(trip_sk), 0)").collect()[0][0]
-        stored = release.read(FACTS, partition_values(outdated, BY_DATE_KEY))
-        known = replaced.join(stored.select("trip_id", "trip_sk"), "trip_id")
-        trips = number_trips(inserted, after=last_key).unionByName(known)
-    else:
-        trips = number_trips(inserted)
-    facts = resolve_facts(trips, dims).selectExpr(*FACT_COLUMNS)
-    release.upsert(FACTS, facts, ["trip_id"], BY_DATE_KEY, outdated)
+def _before(partition: str, day: date) -> bool:
+    # Spark writes years beyond 9999 with a plus sign, which would sort first.
+    return not partition.startswith("+") and partition < day.isoformat()
+
+
+def _stale_dates(release: Release) -> set[str]:
+    return release.changed_since(SILVER, release.marks.get(SILVER_REFLECTED, {}))
 
 
-def _with_new_zone_keys(release: Release, dims: Dimensions) -> DataFrame:
-    """The stored facts whose zones now resolve differently, with the keys that they should have."""
-    resolved_through = release.marks.get(ZONES_RESOLVED_THROUGH)
-    trips = with_zone_keys(release.read(SILVER), dims.zone_to_join)
-    if resolved_through is not None:
-        trips = trips.where(F.greatest(*ZONE_ROLES) > resolved_through)
-    keys = trips.selectExpr("trip_id", *(f"{role} AS new_{role}" for role in ZONE_ROLES))
-    differs = any_of(f"{role} <> new_{role}" for role in ZONE_ROLES)
-    return release.read(FACTS).join(keys, "trip_id").where(differs)
+def _last_trip_key(release: Release) -> int:
+    if LAST_TRIP_KEY in release.marks or FACTS not in release:
+        return release.marks.get(LAST_TRIP_KEY, 0)
+    return release.read(FACTS).selectExpr("coalesce(max(trip_sk), 0)").first()[0]
 
 
-def _require_conserved(release: Release) -> None:
-    tables = run_together(release.spark, *(partial(release.read, name) for name in (FACTS, SILVER)))
-    require_passed(check_suite(conservation_checks(*tables)))
+def _extend_calendar(release: Release, days: Calendar) -> list[str | None]:
+    """Add days to the calendar, without gaps; returns them, and None for the unknown date."""
+    old = stored_calendar(release)
+    if (new := old.joined(days)) == old:
+        return []
+    release.replace(DIM_DATE, date_dimension(release.spark, new))
+    return [None, *map(str, set(new.period.dates()) - set(old.period.dates()))]

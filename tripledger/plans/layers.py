@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripledger.plans.bronze import BRONZE_TRIPS, feed_table
+from tripledger.operators.reshape import stack
+from tripledger.plans.bronze import (
+    BRONZE_TRIPS,
+    BY_ARRIVAL_DATE,
+    delivery_names,
+    feed_table,
+    read_trips,
+)
 from tripledger.plans.gold import FACTS, read_star
-from tripledger.plans.silver import SILVER
+from tripledger.plans.silver import MERGED_FILES, SILVER, stored_policy
 from tripledger.plans.star import Dimensions, Star, resolve_facts
 from tripledger.plans.trips import clean_trips
 from tripledger.plans.weather import WEATHER, hourly_weather
@@ -18,6 +26,8 @@ from tripledger.sources.readers import read_table
 from tripledger.sources.scratch import materialize
 from tripledger.sources.warehouse import Warehouse
 
+BOTH_YEARS = ("raw_trips", "raw_trips_2025")
+
 
 class Layers:
     """The layers over a folder that holds source tables, a published warehouse, or both.
@@ -26,23 +36,33 @@ class Layers:
     reader's own plan, so that only the columns it needs are ever computed.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str) -> None:
+    def __init__(
+        self, spark: SparkSession, data_dir: str, trip_tables: Sequence[str] = ("raw_trips",)
+    ) -> None:
         self.spark = spark
         self.data_dir = data_dir
+        self.trip_tables = trip_tables
         self.published = Warehouse(spark, data_dir)
+        self.policy = stored_policy(self.published)
 
     def source(self, name: str) -> DataFrame:
         """A source table, or its Bronze copy if the warehouse loads that feed."""
         if feed_table(name) in self.published:
-            return self.published.read(feed_table(name))
+            return self.published.read(feed_table(name)).drop(BY_ARRIVAL_DATE)
         return read_table(self.spark, self.data_dir, name)
 
     @cached_property
     def raw_trips(self) -> DataFrame:
         """The trip records as they were submitted."""
         if BRONZE_TRIPS in self.published:
-            return self.published.read(BRONZE_TRIPS)
-        return self.source("raw_trips")
+            return read_trips(self.published)
+        return stack(map(self.source, self.trip_tables))
+
+    @cached_property
+    def deliveries(self) -> list[str]:
+        """The names of the files behind the clean trips, in order."""
+        merged = self.published.get(MERGED_FILES)
+        return delivery_names(self.raw_trips if merged is None else merged)
 
     @cached_property
     def silver(self) -> DataFrame:

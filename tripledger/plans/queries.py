@@ -6,6 +6,7 @@ cluster's shared scratch space, and returns what it reads back from there.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from tripledger.operators.reshape import stack
 from tripledger.plans import (
     audits,
     bronze,
+    charges,
     gold,
     gold_updates,
     silver,
@@ -25,11 +27,13 @@ from tripledger.plans import (
     star,
     telemetry,
     trips,
+    views,
     weather,
     zones,
 )
-from tripledger.plans.layers import Layers
+from tripledger.plans.layers import BOTH_YEARS, Layers
 from tripledger.sources.readers import read_table
+from tripledger.sources.scratch import materialize
 from tripledger.sources.warehouse import Warehouse
 
 RUN_DATE = date(2024, 4, 2)
@@ -44,8 +48,29 @@ def bronze_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every typed raw trip with each rule's verdict, null where the rule lacks an input."""
-    every_rule = [*trips.quarantine_rules(), *trips.keep_rules()]
-    return rules.evaluate_rules(bronze_typed(spark, data_dir), every_rule)
+    layers = Layers(spark, data_dir)
+    return views.flagged_trips(layers.raw_trips, layers.policy)
+
+
+def rule_limit_impact(
+    spark: SparkSession,
+    data_dir: str,
+    minutes: Sequence[int] = (360, 720, 1440),
+    miles: Sequence[int] = (50, 100, 200),
+) -> DataFrame:
+    """Offer the typed and flagged views to SQL, and preview other quarantine limits on them."""
+    layers = Layers(spark, data_dir)
+    flagged = views.register_trip_views(layers.raw_trips, layers.policy)
+    return views.limit_impact(flagged, minutes, miles, layers.policy)
+
+
+def charge_reconciliation(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Store every charge of each trip of both years as a decimal, reconciled with its total."""
+    layers = Layers(spark, data_dir, BOTH_YEARS)
+    itemised = charges.trip_charges(layers.raw_trips, layers.policy)
+    return charges.publish_charges(Warehouse(spark, warehouse_dir), itemised, layers.silver)
 
 
 def scan_schema_drift(
@@ -86,7 +111,8 @@ def silver_quarantine(
 ) -> DataFrame:
     """Store every impossible or undecidable trip record with all the rules it failed."""
     rejected = trips.quarantined_trips(Layers(spark, data_dir).raw_trips)
-    return Warehouse(spark, warehouse_dir).publish(silver.QUARANTINE, rejected.hint("rebalance"))
+    warehouse = Warehouse(spark, warehouse_dir)
+    return warehouse.publish(silver.QUARANTINE, rejected, silver.BY_PICKUP_DATE)
 
 
 def silver_invariants(
@@ -140,12 +166,11 @@ def dq_results_history(
     """
     warehouse, raw = Warehouse(spark, warehouse_dir), Layers(spark, data_dir).raw_trips
     runs = list(enumerate(bronze.delivery_names(raw), start=1)) or [(1, "")]
+    changes = materialize(telemetry.rule_count_changes(raw))
     for number, newest_file in [*runs, runs[-1]]:
-        covered = raw.where(F.col("source_file") <= newest_file)
-        clean, quarantine = trips.clean_trips(covered), trips.quarantined_trips(covered)
-        run_date = DECLARED_PERIOD.end + timedelta(days=number)
+        so_far = changes.where(F.col("source_file") <= newest_file)
         with warehouse.release() as release:
-            telemetry.record_run(release, clean, quarantine, run_date)
+            telemetry.record_run(release, so_far, DECLARED_PERIOD.end + timedelta(days=number))
     return warehouse.read(telemetry.DQ_HISTORY)
 
 

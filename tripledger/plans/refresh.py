@@ -9,14 +9,21 @@ from hashlib import sha256
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripledger.config import CALENDAR_2024, DEFAULT_POLICY, Calendar, SilverPolicy
+from tripledger.config import Calendar, SilverPolicy
 from tripledger.functions.money import TOTAL, to_amount, total
 from tripledger.operators.reshape import stack
-from tripledger.plans.bronze import BRONZE_TRIPS, LANDED_FILES, land_files
+from tripledger.plans.bronze import BRONZE_TRIPS, land_files, read_trips
 from tripledger.plans.gold import DIM_DATE, DIM_PAYMENT, DIM_VENDOR, FACTS, build_gold
 from tripledger.plans.gold_updates import load_deliveries
-from tripledger.plans.silver import QUARANTINE, SILVER, build_silver
-from tripledger.plans.telemetry import DQ_RESULTS, record_run
+from tripledger.plans.silver import (
+    MERGED_FILES,
+    QUARANTINE,
+    SILVER,
+    build_silver,
+    record_telemetry,
+    stored_policy,
+)
+from tripledger.plans.telemetry import DQ_RESULTS
 from tripledger.plans.zones import DIM_ZONE
 from tripledger.sources.readers import read_zone_csv
 from tripledger.sources.warehouse import Warehouse
@@ -29,44 +36,48 @@ def refresh(
     trip_files: Mapping[str, str],
     zone_csv: str,
     zone_snapshots: DataFrame | None = None,
-    policy: SilverPolicy = DEFAULT_POLICY,
+    policy: SilverPolicy | None = None,
     run_date: date | None = None,
-    days: Calendar = CALENDAR_2024,
+    days: Calendar | None = None,
+    reset_zones: bool = False,
 ) -> DataFrame:
     """Land new trip files, rebuild Silver and Gold, and return :func:`table_totals`.
 
     Each layer is published only after its invariants pass, and a failure stops the layers above
     it. Running again, also after a stop at any point, gives the same tables, and doesn't repeat a
-    Silver build that has already succeeded on the same files that day.
+    Silver build that has already succeeded on the same files that day. The stored policy, calendar
+    and zone history stay, unless ``policy``, ``days`` or ``reset_zones`` say otherwise.
     """
-    run_date = run_date or date.today()
+    policy, run_date = policy or stored_policy(warehouse), run_date or date.today()
     lookup = read_zone_csv(warehouse.spark, zone_csv)
     land_files(warehouse, trip_files)
     if warehouse.marks.get(_SILVER_BUILT) != _fingerprint(warehouse, policy, run_date):
-        build_silver(warehouse, warehouse.read(BRONZE_TRIPS), policy, run_date)
+        build_silver(warehouse, read_trips(warehouse), policy, run_date)
         with warehouse.release() as release:
             release.marks[_SILVER_BUILT] = _fingerprint(warehouse, policy, run_date)
-    build_gold(warehouse, lookup, zone_snapshots, days)
+    build_gold(warehouse, lookup, zone_snapshots, days, reset_zones)
     return table_totals(warehouse)
 
 
 def update(
     warehouse: Warehouse,
     trip_files: Mapping[str, str],
-    policy: SilverPolicy = DEFAULT_POLICY,
+    policy: SilverPolicy | None = None,
     run_date: date | None = None,
+    days: Calendar | None = None,
 ) -> DataFrame:
     """After a first :func:`refresh`, carry only new files through the layers.
 
-    Existing facts keep their keys. Only the delivered dates are shuffled and written; the checks
-    and totals still scan a few columns of the whole tables.
+    Existing facts keep their keys, and only the delivered dates are read, checked and written. To
+    enter a new year, pass its ``days``, and a ``policy`` that adds its months to the stored one;
+    both also apply to the trips that are stored already. Returns each offered file's rows and the
+    money values that typing lost.
     """
     land_files(warehouse, trip_files)
-    load_deliveries(warehouse, warehouse.read(BRONZE_TRIPS), policy, warehouse.read(LANDED_FILES))
+    load_deliveries(warehouse, policy=policy, days=days)
     with warehouse.release() as release:
-        stored = release.read(SILVER), release.read(QUARANTINE)
-        record_run(release, *stored, run_date or date.today())
-    return table_totals(warehouse)
+        record_telemetry(release, run_date)
+    return warehouse.read(MERGED_FILES).where(F.col("source_file").isin(*trip_files))
 
 
 def table_totals(warehouse: Warehouse) -> DataFrame:

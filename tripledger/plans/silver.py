@@ -18,7 +18,7 @@ from tripledger.operators.checks import (
     require_passed,
 )
 from tripledger.operators.rules import any_rule
-from tripledger.plans.telemetry import record_run
+from tripledger.plans.telemetry import file_summaries, record_run, rule_counts
 from tripledger.plans.trips import (
     SILVER_COLUMNS,
     clean_trips,
@@ -27,28 +27,41 @@ from tripledger.plans.trips import (
     submitted_trips,
 )
 from tripledger.session import run_together
-from tripledger.sources.warehouse import Snapshot, Warehouse
+from tripledger.sources.warehouse import Release, Snapshot, Warehouse, in_partitions
 
 SILVER = "silver_trip"
 QUARANTINE = "silver_trip_quarantine"
 MERGED_FILES = "silver_trip_files"
+RULE_COUNTS = "dq_results_by_date"
+TYPING_LOSSES = "dq_typing_losses"
 BY_PICKUP_DATE = "partition_date"
 
+POLICY = "silver.policy"
+
 
 def read_silver(tables: Snapshot) -> DataFrame:
     """The stored trips, without the columns that only later merges need."""
     return tables.read(SILVER).selectExpr(*SILVER_COLUMNS)
 
 
+def stored_policy(tables: Snapshot) -> SilverPolicy:
+    """The policy that the stored trips were judged by, or the default before there are any."""
+    return SilverPolicy.from_plain(tables.marks.get(POLICY, DEFAULT_POLICY.to_plain()))
+
+
 def build_silver(
     warehouse: Warehouse,
     raw: DataFrame,
-    policy: SilverPolicy = DEFAULT_POLICY,
+    policy: SilverPolicy | None = None,
     run_date: date | None = None,
 ) -> DataFrame:
-    """Replace Silver, its quarantine and its telemetry from raw trips; returns the checks."""
-    clean, quarantine = clean_trips(raw, policy), quarantined_trips(raw, policy)
-    return publish_silver(warehouse, raw, clean, quarantine, policy, run_date)
+    """Replace Silver, its quarantine and its telemetry from raw trips; returns the checks.
+
+    Without a ``policy``, the stored one holds.
+    """
+    policy = policy or stored_policy(warehouse)
+    clean, quarantine = clean_trips(raw, policy, by_date=True), quarantined_trips(raw, policy)
+    return publish_silver(warehouse, raw, clean, quarantine, policy, run_date, clustered=True)
 
 
 def publish_silver(
@@ -58,6 +71,7 @@ def publish_silver(
     quarantine: DataFrame,
     policy: SilverPolicy = DEFAULT_POLICY,
     run_date: date | None = None,
+    clustered: bool = False,
 ) -> DataFrame:
     """Store candidate tables, check them as stored, and publish them only if they pass.
 
@@ -65,21 +79,49 @@ def publish_silver(
     the published tables as they were. ``run_date`` labels the telemetry and defaults to today.
     """
     with warehouse.release() as release:
+        release.marks[POLICY] = policy.to_plain()
         run_together(
             release.spark,
-            lambda: release.replace(SILVER, clean, BY_PICKUP_DATE),
-            lambda: release.replace(QUARANTINE, quarantine.hint("rebalance")),
-            lambda: release.replace(MERGED_FILES, raw.select("source_file").distinct()),
+            lambda: release.replace(SILVER, clean, BY_PICKUP_DATE, clustered),
+            lambda: release.replace(QUARANTINE, quarantine, BY_PICKUP_DATE),
+            lambda: release.replace(MERGED_FILES, file_summaries(raw)),
         )
         stored = release.read(SILVER), release.read(QUARANTINE)
         results, _ = run_together(
             release.spark,
             lambda: require_passed(silver_checks(raw, *stored, policy)),
-            lambda: record_run(release, *stored, run_date or date.today()),
+            lambda: record_telemetry(release, run_date),
         )
     return results
 
 
+def record_telemetry(release: Release, run_date: date | None = None) -> None:
+    """Record the rule counts and typing losses of all that is stored, as of ``run_date`` or today.
+
+    Only the pickup dates that changed since the last record are counted again.
+    """
+    run_date, dates = run_date or date.today(), set()
+    for table in (SILVER, QUARANTINE):
+        dates |= release.changed_since(table, release.marks.get(f"telemetry.{table}", {}))
+        release.marks[f"telemetry.{table}"] = release.last_writes(table)
+
+    def record_counts() -> None:
+        counts = rule_counts(release.read(SILVER, dates), release.read(QUARANTINE, dates))
+        if RULE_COUNTS in release:
+            untouched = ~in_partitions(F.col(BY_PICKUP_DATE), dates)
+            counts = counts.union(release.read(RULE_COUNTS).where(untouched))
+        release.replace(RULE_COUNTS, counts.hint("rebalance"))
+        record_run(release, release.read(RULE_COUNTS), run_date)
+
+    def record_losses() -> None:
+        files = release.read(MERGED_FILES).drop("source_file")
+        totals = files.agg(*(F.sum(name).alias(name) for name in files.columns)).fillna(0)
+        dated = totals.withColumn("run_date", F.lit(run_date))
+        release.append(TYPING_LOSSES, dated, "run_date", instead_of=[run_date], clustered=True)
+
+    run_together(release.spark, record_counts, record_losses)
+
+
 def silver_checks(
     raw: DataFrame, clean: DataFrame, quarantine: DataFrame, policy: SilverPolicy = DEFAULT_POLICY
 ) -> DataFrame:
@@ -87,7 +129,14 @@ def silver_checks(
 
     The source's rows and copies are counted afresh, and not taken from the build under test.
     """
-    source = submitted_trips(raw, policy).selectExpr(
+    return check_against(submitted_trips(raw, policy), clean, quarantine, policy)
+
+
+def check_against(
+    submitted: DataFrame, clean: DataFrame, quarantine: DataFrame, policy: SilverPolicy
+) -> DataFrame:
+    """:func:`silver_checks`, given each trip's ``copies`` and whether it ``is_quarantined``."""
+    source = submitted.selectExpr(
         "copies AS source_rows", "if(is_quarantined, 0, copies - 1) AS collapsed_rows"
     )
     return check_suite(

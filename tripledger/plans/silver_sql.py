@@ -40,10 +40,12 @@ def typed_trips_sql(raw: str, also: str = "") -> str:
 
 _IS_POSSIBLE = "(dropoff_ts > pickup_ts AND trip_duration_min <= {} AND trip_distance <= 200)"
 IS_POSSIBLE_SQL = _IS_POSSIBLE.format(720)
+_MONTHS = "'2024-01', '2024-02', '2024-03'"
+_BOTH_YEARS = "(FROM raw_trips UNION ALL BY NAME FROM raw_trips_2025)"
 
 
-def clean_trips_sql(raw: str, also: str = "", max_minutes: int = 720) -> str:
-    """The surviving, flagged trips of the relation ``raw``."""
+def clean_trips_sql(raw: str, also: str = "", max_minutes: int = 720, months: str = _MONTHS) -> str:
+    """The surviving, flagged trips of the relation ``raw``, with some months in period."""
     return f"""
     SELECT * EXCLUDE (passenger_count_raw, source_file, place, copies, earliest_file),
            CASE WHEN total_amount <= 0 OR trip_distance <= 0 THEN false
@@ -54,7 +56,7 @@ def clean_trips_sql(raw: str, also: str = "", max_minutes: int = 720) -> str:
                || if(trip_distance = 0, ['ZERO_DISTANCE'], [])
                || if(passenger_count_raw = 0, ['ZERO_PASSENGERS'], [])
                || if(vendor_id NOT BETWEEN 1 AND 2, ['UNKNOWN_VENDOR'], [])
-               || if(year(pickup_ts) = 2024 AND quarter(pickup_ts) = 1, [], ['OUT_OF_PERIOD'])
+               || if(strftime(pickup_ts, '%Y-%m') IN ({months}), [], ['OUT_OF_PERIOD'])
                AS dq_flags {also}
     FROM (SELECT *, count(*) OVER trip AS copies, min(source_file) OVER trip AS earliest_file,
                  row_number() OVER (trip ORDER BY passenger_count_raw, ratecode_id, store_and_fwd,
@@ -85,6 +87,49 @@ MERGED_TRIPS_SQL = clean_trips_sql(
     "raw_trips", ", earliest_file AS first_file, source_file AS changed_file"
 )
 
+TWO_YEAR_TRIPS_SQL = clean_trips_sql(_BOTH_YEARS, months=f"{_MONTHS}, '2025-01'")
+
+_CHARGES = """fare_amount extra mta_tax tip_amount tolls_amount improvement_surcharge
+              congestion_surcharge airport_fee cbd_congestion_fee""".split()
+_TYPED_CHARGES = "".join(f", {amount_sql(f'r.{name}')} AS typed_{name}" for name in _CHARGES)
+_LOST_VALUES = " + ".join(
+    f"(r.{name} IS NOT NULL AND {amount_sql(f'r.{name}')} IS NULL)::INT"
+    for name in (*_CHARGES, "total_amount")
+)
+
+TRIP_CHARGES_SQL = f"""
+    SELECT trip_id, partition_date, pu_location_id, payment_type,
+           {", ".join(f"typed_{name} AS {name}" for name in _CHARGES)}, total_amount, lost_values,
+           list_sum([0, {", ".join(f"typed_{name}" for name in _CHARGES)}])::DECIMAL(20,2)
+               AS charges_total,
+           (total_amount - charges_total)::DECIMAL(20,2) AS unexplained,
+           unexplained = 0 AS is_reconciled
+    FROM ({typed_trips_sql(_BOTH_YEARS, f"{_TYPED_CHARGES}, {_LOST_VALUES} AS lost_values")})
+    WHERE {IS_POSSIBLE_SQL}
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY trip_id
+        ORDER BY passenger_count_raw, ratecode_id, store_and_fwd, congestion_surcharge, airport_fee,
+                 {", ".join(f"typed_{name}" for name in _CHARGES)}, lost_values)"""
+
+LIMIT_IMPACT_SQL = " UNION ALL ".join(
+    f"""
+    (WITH judged AS (
+        SELECT trip_id, total_amount, {IS_POSSIBLE_SQL} IS TRUE AS was_kept,
+               (dropoff_ts > pickup_ts AND trip_duration_min <= {minutes}
+                AND trip_distance <= {miles}) IS TRUE AS is_kept
+        FROM ({TYPED_TRIPS_SQL}))
+     SELECT {minutes} AS max_minutes, {miles} AS max_miles,
+            (SELECT count(*) FROM judged WHERE NOT is_kept) AS quarantined_rows,
+            count(*) FILTER (is_kept) AS clean_trips,
+            count(*) FILTER (was_kept AND NOT is_kept) AS trips_lost,
+            count(*) FILTER (is_kept AND NOT was_kept) AS trips_gained,
+            ({total_sql("if(is_kept, total_amount, 0)")}
+             - {total_sql("if(was_kept, total_amount, 0)")})::DECIMAL(20,2) AS revenue_change
+     FROM (SELECT DISTINCT * FROM judged))"""
+    for minutes in (360, 720, 1440)
+    for miles in (50, 100, 200)
+)
+
 RELEASED_TRIPS_SQL = f"""
     FROM ({clean_trips_sql("raw_trips", ", copies AS released_rows", max_minutes=1440)})
     WHERE trip_duration_min > 720"""
@@ -93,7 +138,7 @@ WIDENED_BRONZE_TOTALS_SQL = f"""
     SELECT source_file, count(*) AS row_count, count(cbd_congestion_fee) AS fee_rows,
            sum({amount_sql("cbd_congestion_fee")})::DECIMAL(20,2) AS fee_total,
            sum({amount_sql("total_amount")})::DECIMAL(20,2) AS total_amount
-    FROM (FROM raw_trips UNION ALL BY NAME FROM raw_trips_2025)
+    FROM {_BOTH_YEARS}
     GROUP BY source_file"""
 
 LOAD_LOG_SQL = """

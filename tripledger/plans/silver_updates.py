@@ -1,107 +1,171 @@
-"""Changing stored Silver in part. Each job leaves what a full rebuild would have left."""
+"""Changing stored Silver in part.
+
+Each job leaves what a full rebuild would have left, and runs the seven invariants over the pickup
+dates that it touches before anything is published.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripledger.config import DEFAULT_POLICY, Period, SilverPolicy
+from tripledger.config import Period, SilverPolicy
+from tripledger.functions.clock import event_date
 from tripledger.operators.checks import require_passed
 from tripledger.operators.dedup import ascending_rank, key_counts
 from tripledger.operators.lookup import broadcast_if_small
-from tripledger.operators.rules import route_clean, route_quarantine
-from tripledger.plans.bronze import delivery_names
-from tripledger.plans.silver import BY_PICKUP_DATE, MERGED_FILES, QUARANTINE, SILVER, silver_checks
+from tripledger.operators.reshape import stack
+from tripledger.operators.rules import flag_array, is_quarantined, route_clean, route_quarantine
+from tripledger.plans import bronze
+from tripledger.plans.silver import (
+    BY_PICKUP_DATE,
+    MERGED_FILES,
+    POLICY,
+    QUARANTINE,
+    SILVER,
+    check_against,
+    silver_checks,
+    stored_policy,
+)
+from tripledger.plans.telemetry import file_summaries
 from tripledger.plans.trips import (
     DROPOFF,
     PICKUP,
     SURVIVOR_ORDER,
     clean_trips,
+    keep_rules,
     quarantine_rules,
     quarantined_trips,
-    typed_trips,
+    typed_keys,
 )
 from tripledger.session import run_together
-from tripledger.sources.warehouse import Release, Warehouse, partition_values
+from tripledger.sources.filesystem import TemporaryFolder
+from tripledger.sources.scratch import shared_folder
+from tripledger.sources.warehouse import Release, Warehouse, in_partitions, partition_values
 
 RELEASED = "silver_trip_released"
 
 
-def merge_trips(release: Release, raw: DataFrame, policy: SilverPolicy = DEFAULT_POLICY) -> None:
-    """Upsert raw rows that Silver hasn't seen, and add the bad ones to the quarantine."""
-    apply_changes(release, admit_trips(release, raw, policy))
-
+def merge_trips(release: Release, raw: DataFrame, policy: SilverPolicy | None = None) -> None:
+    """Upsert raw rows that Silver hasn't seen, and add the bad ones to the quarantine.
 
-def admit_trips(release: Release, raw: DataFrame, policy: SilverPolicy) -> DataFrame:
-    """Record a delivery, quarantine its bad rows, and return the changes that it makes to Silver.
-
-    These are its trips that are new, marked ``is_new``, and those that come strictly before the
-    stored submission in the survivor order. Only the delivered pickup dates are read.
+    A stored trip is replaced only by a submission that comes strictly before it in the survivor
+    order. Only the delivered pickup dates are read, and only those with a replaced trip are
+    written again. Without a ``policy`` the stored one holds; another one is first adopted.
     """
-    changes, *_ = run_together(
+    policy = adopt_policy(release, policy)
+    dates = partition_values(typed_keys(raw), BY_PICKUP_DATE)
+    before = _stored(release, dates)
+
+    def merge_clean() -> None:
+        if not before:
+            delivered = clean_trips(raw, policy, by_date=True)
+            release.append(SILVER, delivered, BY_PICKUP_DATE, clustered=True)
+            return
+        changes = release.stage(_changes(clean_trips(raw, policy), stored=before[0]))
+        replacing = changes.where("NOT is_new")
+        release.upsert(SILVER, changes.drop("is_new"), ["trip_id"], BY_PICKUP_DATE, replacing)
+
+    run_together(
         release.spark,
-        lambda: release.stage(_changes(release, raw, policy)),
-        lambda: release.append(QUARANTINE, quarantined_trips(raw, policy).hint("rebalance")),
-        lambda: release.append(MERGED_FILES, raw.select("source_file").distinct()),
+        merge_clean,
+        lambda: release.append(QUARANTINE, quarantined_trips(raw, policy), BY_PICKUP_DATE),
+        lambda: release.append(MERGED_FILES, file_summaries(raw)),
     )
-    return changes
-
-
-def apply_changes(release: Release, changes: DataFrame) -> None:
-    """Store admitted trips. Only the dates with a replaced trip are written again."""
-    replacing = changes.where("NOT is_new")
-    release.upsert(SILVER, changes.drop("is_new"), ["trip_id"], BY_PICKUP_DATE, outdated=replacing)
+    _require_accounted_for(release, dates, [typed_keys(raw), *before], policy)
 
 
 def merge_deliveries(
-    warehouse: Warehouse, raw: DataFrame, policy: SilverPolicy = DEFAULT_POLICY
+    warehouse: Warehouse, raw: DataFrame | None = None, policy: SilverPolicy | None = None
 ) -> None:
-    """Merge each ``source_file`` that Silver doesn't hold yet, publishing one at a time."""
+    """Merge the :func:`pending_deliveries`, publishing one at a time."""
     for delivery in pending_deliveries(warehouse, raw):
         with warehouse.release() as release:
             merge_trips(release, delivery, policy)
 
 
-def pending_deliveries(
-    warehouse: Warehouse, raw: DataFrame, listing: DataFrame | None = None
-) -> Iterator[DataFrame]:
+def pending_deliveries(warehouse: Warehouse, raw: DataFrame | None = None) -> Iterator[DataFrame]:
     """The rows of each ``source_file`` that Silver doesn't hold yet, in the order of the names.
 
-    A ``listing`` of the names in ``raw`` saves scanning it for them.
+    They come from Bronze, or else from ``raw``, which is split by delivery in one pass. Either
+    way, reading one delivery reads no other.
     """
-    names = delivery_names(raw if listing is None else listing, warehouse.get(MERGED_FILES))
-    if not names and SILVER not in warehouse:
+    spark, merged = warehouse.spark, warehouse.get(MERGED_FILES)
+    listing = warehouse.read(bronze.LANDED_FILES) if raw is None else raw
+    names = bronze.delivery_names(listing, merged)
+    if raw is None:
+        with_rows = set(warehouse.partitions(bronze.BRONZE_TRIPS))
+        names = [name for name in names if bronze.delivery_key(name) in with_rows]
+        yield from (bronze.read_trips(warehouse, [name]) for name in names)
+    elif names:
+        with TemporaryFolder(spark, shared_folder(spark)) as split:
+            pending = bronze.by_delivery(raw.where(F.col("source_file").isin(names)))
+            pending.write.partitionBy(bronze.BY_DELIVERY).parquet(split.path)
+            for key in map(bronze.delivery_key, names):
+                folder = f"{split.path}/{bronze.BY_DELIVERY}={key}"
+                yield spark.read.schema(raw.schema).parquet(folder)
+    if SILVER not in warehouse:
         # Even without any delivery, readers should find the tables.
-        yield raw
-    for name in names:
-        yield raw.where(F.col("source_file") == name)
+        yield bronze.read_trips(warehouse, []) if raw is None else raw.limit(0)
 
 
-def rebuild_period(
-    warehouse: Warehouse, raw: DataFrame, period: Period, policy: SilverPolicy = DEFAULT_POLICY
-) -> None:
-    """Replace the Silver partitions of a period from all source files, and no others.
+def adopt_policy(release: Release, policy: SilverPolicy | None) -> SilverPolicy:
+    """Store a policy, if one is given, and flag the stored trips by it; returns the one in force.
 
-    Dates of the period that no longer have trips are emptied. Copies of a trip share its pickup
-    time, so the period's source rows are all that must be read, and checked against.
+    Other periods or vendors only change flags. Other quarantine limits would move trips between
+    the tables, and are refused: relax them by a replay, or tighten them by a full build.
     """
-    source, days = raw.where(period.holds(PICKUP)), period.dates()
+    old = stored_policy(release)
+    policy = policy or old
+    if SILVER in release and policy != old:
+        if (policy.max_minutes, policy.max_miles) != (old.max_minutes, old.max_miles):
+            raise ValueError("the stored trips have other quarantine limits; replay or rebuild")
+        was, now = ({day for p in each.periods for day in p.dates()} for each in (old, policy))
+        same_vendors = policy.documented_vendors == old.documented_vendors
+        dates = was ^ now if same_vendors else release.partitions(SILVER)
+        before = _stored(release, dates)
+        flagged = before[0].withColumn("dq_flags", flag_array(keep_rules(policy)))
+        release.append(SILVER, flagged, BY_PICKUP_DATE, instead_of=dates, clustered=True)
+        _require_accounted_for(release, dates, before, policy)
+    release.marks[POLICY] = policy.to_plain()
+    return policy
+
+
+def rebuild_dates(release: Release, raw: DataFrame, dates: Collection[object]) -> None:
+    """Replace some pickup dates of Silver and the quarantine from all source files.
+
+    Dates that no longer have rows are emptied. Copies of a trip share its pickup time, so the
+    source rows of those dates are all that must be shuffled, and checked against.
+    """
+    source, policy = raw.where(in_partitions(event_date(PICKUP), dates)), stored_policy(release)
+    clean, rejected = clean_trips(source, policy, by_date=True), quarantined_trips(source, policy)
+    run_together(
+        release.spark,
+        lambda: release.append(SILVER, clean, BY_PICKUP_DATE, instead_of=dates, clustered=True),
+        lambda: release.append(QUARANTINE, rejected, BY_PICKUP_DATE, instead_of=dates),
+    )
+    require_passed(silver_checks(source, *_stored(release, dates), policy))
+
+
+def rebuild_period(warehouse: Warehouse, raw: DataFrame, period: Period) -> None:
+    """Rebuild and publish the dates of a period, which the scan of ``raw`` is narrowed to."""
     with warehouse.release() as release:
-        release.append(SILVER, clean_trips(source, policy), BY_PICKUP_DATE, instead_of=days)
-        rejected = quarantined_trips(source, policy)
-        require_passed(silver_checks(source, release.read(SILVER, days), rejected, policy))
+        rebuild_dates(release, raw.where(period.holds(PICKUP)), period.dates())
 
 
 def replay_quarantine(release: Release, raw: DataFrame, policy: SilverPolicy) -> DataFrame:
     """Test the quarantine again under relaxed limits, and move what now passes into Silver.
 
     The quarantine lacks some Silver columns, so released trips are rebuilt from their rows in
-    ``raw``. Returns them, as also stored, with the ``released_rows`` that each stands for. Limits
-    that are stricter than the stored trips fail the invariants.
+    ``raw``. Returns them, as also stored, with the ``released_rows`` that each stands for. The
+    limits are stored for later loads; any that are stricter than stored trips fail the invariants.
     """
-    rules, quarantine = quarantine_rules(policy), release.read(QUARANTINE)
+    limits = {"max_minutes": policy.max_minutes, "max_miles": policy.max_miles}
+    relaxed = replace(stored_policy(release), **limits)
+    rules, quarantine = quarantine_rules(relaxed), release.read(QUARANTINE)
     passing = route_clean(quarantine, rules)
     freed = release.stage(key_counts(passing, ["trip_id", "pickup_ts", "dropoff_ts"]))
     same_times = F.expr(f"{PICKUP} = pickup_ts AND {DROPOFF} = dropoff_ts")
@@ -110,18 +174,31 @@ def replay_quarantine(release: Release, raw: DataFrame, policy: SilverPolicy) ->
 
     release.replace(RELEASED, trips.join(counts, "trip_id"))
     release.append(SILVER, release.read(RELEASED).drop("released_rows"), BY_PICKUP_DATE)
-    release.replace(QUARANTINE, route_quarantine(quarantine, rules))
-    require_passed(silver_checks(raw, release.read(SILVER), release.read(QUARANTINE), policy))
+    release.replace(QUARANTINE, route_quarantine(quarantine, rules), BY_PICKUP_DATE)
+    require_passed(silver_checks(raw, release.read(SILVER), release.read(QUARANTINE), relaxed))
+    release.marks[POLICY] = relaxed.to_plain()
+    adopt_policy(release, policy)
     return release.read(RELEASED)
 
 
-def _changes(release: Release, raw: DataFrame, policy: SilverPolicy) -> DataFrame:
-    delivered = clean_trips(raw, policy)
-    if SILVER not in release:
-        return delivered.withColumn("is_new", F.lit(True))
+def _stored(release: Release, dates: Collection[object]) -> list[DataFrame]:
+    """Silver and the quarantine on some dates; neither before they are first written."""
+    return [release.read(table, dates) for table in (SILVER, QUARANTINE) if SILVER in release]
+
+
+def _require_accounted_for(
+    release: Release, dates: Collection[object], typed: list[DataFrame], policy: SilverPolicy
+) -> None:
+    """Check some dates against the typed rows that went into them, delivered or stored before."""
+    verdict = is_quarantined(quarantine_rules(policy)).alias("is_quarantined")
+    rows = stack(part.select("trip_id", verdict) for part in typed)
+    require_passed(check_against(key_counts(rows, rows.columns), *_stored(release, dates), policy))
+
+
+def _changes(delivered: DataFrame, stored: DataFrame) -> DataFrame:
+    """The delivered trips that Silver lacks, marked ``is_new``, and those that replace its own."""
     rank = ascending_rank(SURVIVOR_ORDER)
-    dates = partition_values(typed_trips(raw), BY_PICKUP_DATE)
-    stored = release.read(SILVER, dates).select(
+    stored = stored.select(
         "trip_id", rank.alias("stored_rank"), F.col("first_file").alias("stored_first_file")
     )
     is_new = F.isnull("stored_rank")

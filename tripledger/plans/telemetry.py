@@ -11,10 +11,18 @@ from tripledger.config import DEFAULT_POLICY, SilverPolicy
 from tripledger.functions.clock import month_number, month_start
 from tripledger.functions.money import to_amount, total
 from tripledger.functions.values import ratio
+from tripledger.operators.dedup import ascending_rank, keep_first
 from tripledger.operators.periods import prior_period
 from tripledger.operators.reshape import aggregate_to_rows, stack
 from tripledger.operators.rules import explode_flags
-from tripledger.plans.trips import submitted_trips
+from tripledger.plans.trips import (
+    BUSINESS_KEY,
+    SURVIVOR_ORDER,
+    judged_trips,
+    quarantined_trips,
+    submissions,
+    submitted_trips,
+)
 from tripledger.sources.warehouse import Release
 
 DQ_RESULTS = "dq_results"
@@ -32,36 +40,77 @@ MONEY_COLUMNS = (
     "congestion_surcharge",
     "airport_fee",
 )
+# A charge that only the files since 2025 have.
+CBD_FEE = "cbd_congestion_fee"
 
 # A typed value further than this from its source was rounded, not merely stored differently.
 TOLERANCE = 0.0001
 
 
-def flag_counts(trips: DataFrame, run_date: date, flags: str = "dq_flags") -> DataFrame:
+def flag_counts(trips: DataFrame, run_date: date) -> DataFrame:
     """A run's number of rows per pickup month and flag. A row counts under each of its flags."""
     return (
-        explode_flags(trips, flags)
+        explode_flags(trips, "dq_flags")
         .groupBy(F.lit(run_date).alias("run_date"), _partition_month(), "flag")
         .agg(F.count("*").alias("row_count"))
     )
 
 
-def record_run(release: Release, clean: DataFrame, quarantine: DataFrame, run_date: date) -> None:
-    """Add a run's counts for every rule to the history, in place of any of the same date.
+def rule_counts(clean: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """The kept trips and the quarantined rows under each of their flags, per pickup date."""
+    return _tally(clean.withColumn("weight", F.lit(1)), quarantine)
+
+
+def rule_count_changes(raw: DataFrame, policy: SilverPolicy = DEFAULT_POLICY) -> DataFrame:
+    """What each ``source_file``, in name order, adds to :func:`rule_counts` or takes from them.
+
+    Each file that holds a trip counts the flags of its survivor so far, and the next such file
+    takes them back. So the source is shuffled twice, however many files there are.
+    """
+    by_file = [*BUSINESS_KEY, "source_file"]
+    offered = keep_first(submissions(raw, keep=["source_file"]), by_file, SURVIVOR_ORDER)
+    arrivals = Window.partitionBy("trip_id").orderBy("source_file")
+    survivor = F.min(F.struct(ascending_rank(SURVIVOR_ORDER), "dq_flags")).over(arrivals)
+    entries = "stack(2, source_file, 1, next_file, -1) AS (source_file, weight)"
+    kept = (
+        judged_trips(offered, policy)
+        .withColumns({"survivor": survivor, "next_file": F.lead("source_file").over(arrivals)})
+        .selectExpr("partition_date", "survivor.dq_flags", entries)
+        .where("source_file IS NOT NULL")
+    )
+    return _tally(kept, quarantined_trips(raw, policy, keep=["source_file"]), "source_file")
+
+
+def record_run(release: Release, counts: DataFrame, run_date: date) -> None:
+    """Add a run's rule counts to the history, by month, in place of any of the same date.
 
     Its counts of the kept trips also replace the table of the latest results.
     """
-    kept = flag_counts(clean, run_date)
-    rejected = flag_counts(quarantine, run_date, "quarantine_flags")
-    counts = stack(
-        rows.withColumn("disposition", F.lit(disposition))
-        for disposition, rows in (("keep", kept), ("quarantine", rejected))
-    ).select("run_date", "partition_month", "flag", "disposition", "row_count")
-    release.append(DQ_HISTORY, counts, "run_date", instead_of=[run_date])
+    monthly = counts.groupBy(
+        F.lit(run_date).alias("run_date"), _partition_month(), "flag", "disposition"
+    ).agg(F.sum("row_count").alias("row_count"))
+    release.append(DQ_HISTORY, monthly.where("row_count > 0"), "run_date", instead_of=[run_date])
     recorded = release.read(DQ_HISTORY, [run_date])
     release.replace(DQ_RESULTS, recorded.where("disposition = 'keep'").drop("disposition"))
 
 
+def file_summaries(raw: DataFrame) -> DataFrame:
+    """Each ``source_file``'s rows, and per money column the values that typing turns into null."""
+    raw = with_every_charge(raw)
+    losses = [F.count_if(is_lost(name)).alias(f"lost_{name}") for name in (*MONEY_COLUMNS, CBD_FEE)]
+    return raw.groupBy("source_file").agg(F.count("*").alias("row_count"), *losses)
+
+
+def with_every_charge(raw: DataFrame) -> DataFrame:
+    """Raw trips with a null CBD_FEE, if none of their files has that column."""
+    return raw if CBD_FEE in raw.columns else raw.withColumn(CBD_FEE, F.lit(None).cast("double"))
+
+
+def is_lost(name: str) -> Column:
+    """Whether a raw money value, such as NaN or a nine-digit charge, is null once typed."""
+    return F.isnotnull(name) & F.isnull(to_amount(name))
+
+
 def flag_series(clean: DataFrame) -> DataFrame:
     """Each flag's count per month, with its rate and its change from the calendar month before."""
     combinations = clean.groupBy(_partition_month(), "dq_flags").count()
@@ -119,5 +168,13 @@ def typing_losses(raw: DataFrame) -> DataFrame:
     return columns.withColumn("passed", F.expr("lost_values = 0"))
 
 
+def _tally(kept: DataFrame, rejected: DataFrame, *by: str) -> DataFrame:
+    by = (*by, "partition_date")
+    kept = kept.selectExpr(*by, "dq_flags AS flags", "'keep' AS disposition", "weight")
+    rejected = rejected.selectExpr(*by, "quarantine_flags", "'quarantine'", "1")
+    flags = explode_flags(kept.union(rejected), "flags")
+    return flags.groupBy(*by, "flag", "disposition").agg(F.sum("weight").alias("row_count"))
+
+
 def _partition_month() -> Column:
     return month_start("partition_date").cast("timestamp_ntz").alias("partition_month")

@@ -11,7 +11,7 @@ from tripledger.config import CORRUPT_MILES, DEFAULT_POLICY, SilverPolicy
 from tripledger.functions.clock import duration_minutes, event_date
 from tripledger.functions.hashing import content_hash
 from tripledger.functions.money import to_amount
-from tripledger.functions.values import decode_boolean, sentinel_to_null, to_int
+from tripledger.functions.values import any_of, decode_boolean, sentinel_to_null, to_int
 from tripledger.operators.contract import Field, apply_contract
 from tripledger.operators.dedup import keep_first, key_counts
 from tripledger.operators.rules import (
@@ -127,7 +127,7 @@ def keep_rules(policy: SilverPolicy = DEFAULT_POLICY) -> list[Rule]:
         Rule("ZERO_DISTANCE", "trip_distance = 0"),
         Rule("ZERO_PASSENGERS", "passenger_count_raw = 0"),
         Rule("UNKNOWN_VENDOR", ~F.col("vendor_id").isin(*policy.documented_vendors)),
-        Rule("OUT_OF_PERIOD", f"NOT {policy.period.holds('partition_date')}"),
+        Rule("OUT_OF_PERIOD", ~any_of(period.holds("partition_date") for period in policy.periods)),
     ]
 
 
@@ -141,33 +141,44 @@ def typed_keys(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return apply_contract(raw, _KEY_FIELDS, keep)
 
 
-def clean_trips(raw: DataFrame, policy: SilverPolicy = DEFAULT_POLICY) -> DataFrame:
-    """One flagged row per possible trip: the Silver columns, then what later merges need.
+def submissions(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Every raw row's untyped business key, and the typed fields in which its copies may differ."""
+    return apply_contract(raw, _DETAIL_FIELDS, keep=[*BUSINESS_KEY, *keep])
 
-    Copies collapse on the raw key, before the shuffle, and the key fields are typed and hashed
-    afterwards. So the hash is never shuffled, and a report that doesn't read it never computes it.
-    """
-    submissions = apply_contract(raw, _DETAIL_FIELDS, keep=[*BUSINESS_KEY, "source_file"])
-    survivors = keep_first(
-        submissions, BUSINESS_KEY, SURVIVOR_ORDER, first_file=F.min("source_file")
-    ).withColumnRenamed("source_file", "changed_file")
-    details = [field.name for field in _DETAIL_FIELDS]
-    trips = typed_keys(survivors, keep=[*details, *LINEAGE_COLUMNS])
+
+def judged_trips(survivors: DataFrame, policy: SilverPolicy) -> DataFrame:
+    """The possible ones of some submissions, with their keys typed and hashed, and their flags."""
+    trips = typed_keys(survivors, keep=survivors.drop(*BUSINESS_KEY).columns)
     verdicts = {
         "is_billable": F.expr("total_amount > 0 AND trip_distance > 0"),
         "dq_flags": flag_array(keep_rules(policy)),
     }
-    return (
-        route_clean(trips, quarantine_rules(policy))
-        .withColumns(verdicts)
-        .selectExpr(*SILVER_COLUMNS, *LINEAGE_COLUMNS, "passenger_count_raw")
-    )
+    return route_clean(trips, quarantine_rules(policy)).withColumns(verdicts)
+
+
+def clean_trips(
+    raw: DataFrame, policy: SilverPolicy = DEFAULT_POLICY, *, by_date: bool = False
+) -> DataFrame:
+    """One flagged row per possible trip: the Silver columns, then what later merges need.
+
+    Copies collapse on the raw key, before the shuffle, and the key fields are typed and hashed
+    afterwards. So the hash is never shuffled, and a report that doesn't read it never computes it.
+    ``by_date`` gathers the trips of each pickup date for a write, also before they are hashed.
+    """
+    offered, first_file = submissions(raw, keep=["source_file"]), F.min("source_file")
+    survivors = keep_first(offered, BUSINESS_KEY, SURVIVOR_ORDER, first_file=first_file)
+    if by_date:
+        survivors = survivors.withColumn("day", event_date(PICKUP)).hint("rebalance", "day")
+    trips = judged_trips(survivors, policy).withColumnRenamed("source_file", "changed_file")
+    return trips.selectExpr(*SILVER_COLUMNS, *LINEAGE_COLUMNS, "passenger_count_raw")
 
 
-def quarantined_trips(raw: DataFrame, policy: SilverPolicy = DEFAULT_POLICY) -> DataFrame:
+def quarantined_trips(
+    raw: DataFrame, policy: SilverPolicy = DEFAULT_POLICY, keep: Sequence[str] = ()
+) -> DataFrame:
     """Every raw row that is impossible or can't be judged, with its reasons; repeats all stay."""
-    rejected = route_quarantine(typed_keys(raw), quarantine_rules(policy))
-    return rejected.selectExpr(*QUARANTINE_COLUMNS)
+    rejected = route_quarantine(typed_keys(raw, keep), quarantine_rules(policy))
+    return rejected.selectExpr(*QUARANTINE_COLUMNS, *keep)
 
 
 def submitted_trips(raw: DataFrame, policy: SilverPolicy = DEFAULT_POLICY) -> DataFrame:

@@ -6,11 +6,19 @@ another borough changes hands on that date. Names match exactly, and null grants
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripledger.config import Period
 from tripledger.functions.money import total
+from tripledger.functions.values import ratio
+from tripledger.operators import quantiles
+from tripledger.operators.reshape import stack
+from tripledger.operators.rules import Rule, flag_array
 from tripledger.plans.star import Star
+from tripledger.sources.readers import inline_table
 
 
 def scoped_star(star: Star, grants: DataFrame, user_name: str) -> Star:
@@ -38,3 +46,60 @@ def visible_totals(star: Star, grants: DataFrame) -> DataFrame:
             total("revenue").alias("net_revenue"),
         )
     )
+
+
+def period_report(
+    star: Star, grants: DataFrame, report_date: date, user_name: str | None = None
+) -> DataFrame:
+    """Trips, revenue, revenue per mile and median distance per user, period and pickup zone.
+
+    The periods end with ``report_date``, but for "all". Every user and period also has a total
+    row, with a null ``location_id``, even if the user sees nothing. Facts are first totalled per
+    zone and distance, from which medians are still exact, and only those totals meet the grants.
+    """
+    grants = grants.select("user_name", "borough")
+    if user_name is not None:
+        star = scoped_star(star, grants, user_name)
+        named = inline_table(grants.sparkSession, [(user_name,)], "user_name string")
+        grants = named.join(grants, "user_name", "left")
+    periods, by = _reporting_periods(report_date), ["user_name", "period", "location_id"]
+    sums = {
+        "trips": F.count("*"),
+        "revenue": total("total_amount"),
+        "billed": total("if(is_billable, total_amount, 0)"),
+        "miles": total("if(is_billable, trip_distance, 0)"),
+    }
+    seen = (
+        star.described()
+        .groupBy("borough", "location_id", "trip_distance", flag_array(periods).alias("periods"))
+        .agg(*(value.alias(name) for name, value in sums.items()))
+        .join(grants.distinct(), "borough")
+        .withColumn("period", F.explode("periods"))
+        .withColumn("location_id", F.expr("explode(array(location_id, NULL))"))
+    )
+    every_period = F.explode(F.lit([period.name for period in periods])).alias("period")
+    blank = grants.select("user_name", every_period, F.expr("0L AS trips"))
+    distances = quantiles.ranked_values(
+        stack([seen, blank]),
+        by,
+        "nullif(trip_distance, 0)",
+        weight="trips",
+        **{name: F.sum(name) for name in sums},
+    )
+    return distances.groupBy(*by).agg(
+        F.sum("trips").alias("trips"),
+        total("revenue").alias("net_revenue"),
+        ratio(F.sum("billed"), F.sum("miles")).alias("revenue_per_mile"),
+        quantiles.median().alias("median_distance"),
+    )
+
+
+def _reporting_periods(report_date: date) -> list[Rule]:
+    end = report_date + timedelta(days=1)
+    starts = {
+        "day": report_date,
+        "month_to_date": report_date.replace(day=1),
+        "rolling_28_days": end - timedelta(days=28),
+    }
+    dated = [Rule(name, Period(start, end).holds("trip_date")) for name, start in starts.items()]
+    return [*dated, Rule("all", "true")]

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripledger.fleet.history import history_of
-from tripledger.operators.reshape import stack
-from tripledger.plans.layers import Layers
-from tripledger.plans.trips import clean_trips
-from tripledger.reports import access, demand, narrative, network, profit, revenue
+from tripledger.plans.layers import BOTH_YEARS, Layers
+from tripledger.reports import access, demand, narrative, network, profit, restatements, revenue
 from tripledger.sources.warehouse import Warehouse
 
+REPORT_DATE = date(2024, 3, 10)
+
 
 def revenue_by_zone_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Charges, refunds and net revenue by pickup zone and month."""
@@ -34,9 +36,13 @@ def rolling_28_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's monthly revenue and trips against the same month a year earlier."""
+    return revenue.year_over_year(Layers(spark, data_dir, BOTH_YEARS).silver)
+
+
+def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each file's late trips and refunds changed the revenue of months already reported."""
     layers = Layers(spark, data_dir)
-    both_years = stack([layers.raw_trips, layers.source("raw_trips_2025")])
-    return revenue.year_over_year(clean_trips(both_years))
+    return restatements.restatements(layers.silver, layers.star.dims, layers.deliveries)
 
 
 def revenue_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +79,18 @@ def scope_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     return access.visible_totals(layers.star, layers.source("borough_grants"))
 
 
+def manager_report(
+    spark: SparkSession,
+    data_dir: str,
+    report_date: date = REPORT_DATE,
+    user_name: str | None = None,
+) -> DataFrame:
+    """Each manager's figures, or one named user's, over the reporting periods and own boroughs."""
+    layers = Layers(spark, data_dir)
+    grants = layers.source("borough_grants")
+    return access.period_report(layers.star, grants, report_date, user_name)
+
+
 def robust_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pickup zone's typical distance, by measures that outliers can't distort."""
     return network.typical_distances(Layers(spark, data_dir).star)

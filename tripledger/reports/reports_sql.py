@@ -110,6 +110,43 @@ VISIBLE_TOTALS_SQL = f"""
            count(DISTINCT location_id) AS visible_zones, {total_sql("total_amount")} AS net_revenue
     FROM (SELECT DISTINCT * FROM borough_grants) LEFT JOIN facts USING (borough) GROUP BY 1"""
 
+PERIOD_REPORT_SQL = f"""
+    WITH {_STAR},
+    periods(period, since) AS (
+        VALUES ('day', DATE '2024-03-10'), ('month_to_date', DATE '2024-03-01'),
+               ('rolling_28_days', DATE '2024-02-12'), ('all', NULL))
+    SELECT user_name, period, location_id, count(trip_id) AS trips,
+           {total_sql("total_amount")} AS net_revenue,
+           (sum(total_amount) FILTER (is_billable))::DOUBLE
+               / sum(trip_distance) FILTER (is_billable) AS revenue_per_mile,
+           median(trip_distance::DOUBLE) FILTER (trip_distance <> 0) AS median_distance
+    FROM (SELECT DISTINCT * FROM borough_grants, periods) wanted
+    LEFT JOIN facts ON wanted.borough = facts.borough
+                       AND (since IS NULL OR trip_date BETWEEN since AND DATE '2024-03-10')
+    GROUP BY user_name, period, ROLLUP (location_id)
+    HAVING count(trip_id) > 0 OR grouping(location_id) = 1"""
+
+RESTATEMENTS_SQL = f"""
+    WITH {_STAR},
+    closings AS (
+        SELECT DISTINCT source_file,
+               try_strptime(regexp_extract(source_file, '^tripdata_(....-..)[.]parquet$', 1),
+                            '%Y-%m') AS closes
+        FROM raw_trips),
+    late AS (
+        SELECT first_file AS source_file, location_id, month_start, count(*) AS late_trips,
+               {total_sql("if(total_amount > 0, total_amount, 0)")} AS late_charges,
+               {total_sql("if(total_amount < 0, total_amount, 0)")} AS late_refunds
+        FROM facts
+        WHERE EXISTS (FROM closings WHERE source_file < first_file AND closes >= month_start)
+        GROUP BY ALL)
+    SELECT *, (reported_revenue + late_charges + late_refunds)::DECIMAL(20,2) AS restated_revenue
+    FROM (SELECT late.*, {total_sql("total_amount")} AS reported_revenue
+          FROM late LEFT JOIN facts
+               ON first_file < late.source_file AND facts.location_id = late.location_id
+                  AND facts.month_start = late.month_start
+          GROUP BY ALL)"""
+
 TYPICAL_DISTANCES_SQL = f"""
     WITH {_STAR}
     SELECT location_id, len(miles) AS trips, list_median(miles) AS median_distance,

@@ -74,7 +74,7 @@ def trailing(star: Star, days: int = 28) -> DataFrame:
 def year_over_year(silver: DataFrame) -> DataFrame:
     """Each zone's monthly trips and revenue beside those of twelve calendar months earlier.
 
-    This reads Silver, because the star's calendar spans only one year.
+    This reads Silver, so that it doesn't depend on the years that the calendar spans.
     """
     monthly = silver.groupBy("pu_location_id", month_start("pickup_ts").alias("month_start")).agg(
         F.count("*").alias("trips"), total("total_amount").alias("revenue")

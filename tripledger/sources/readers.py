@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tripledger.operators.contract import conform
+from tripledger.operators.contract import conform, require_columns
 from tripledger.sources import schemas
 
 # A stream works off a backlog in batches of this size, each published before the next begins.
 MAX_BATCH_BYTES = 256 * 1024**3
 
+# The column in which rows name the file they were read from, until that file has been checked.
+FILE_PATH = "_file_path"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a source table lies: ``<name>.parquet``, a file or a folder of files."""
@@ -31,33 +36,52 @@ def read_trip_files(spark: SparkSession, *paths: str) -> DataFrame:
     """Monthly trip files or globs as one input, with each row's file name as ``source_file``.
 
     Columns that only later files have are kept, and read as null in earlier ones. Fails if a path
-    is missing or unreadable, or a source column is absent.
+    is missing or unreadable, or any one file lacks a source column, which takes a pass to find out.
     """
     files = spark.read.option("mergeSchema", True).parquet(*paths)
-    return conform(files.withColumn("source_file", F.col("_metadata.file_name")), schemas.RAW_TRIPS)
+    origin = {"source_file": F.col("_metadata.file_name"), FILE_PATH: F.col("_metadata.file_path")}
+    return checked_files(conform(files.withColumns(origin), schemas.RAW_TRIPS), schemas.TRIP_FILE)
 
 
-def read_zone_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The zone list from a UTF-8 CSV file with a header.
+def checked_files(rows: DataFrame, required: Iterable[str]) -> DataFrame:
+    """The rows without FILE_PATH, once every file is known to have the required columns itself.
+
+    Spark reads a column that a file lacks as null. So only a file in which a column is null
+    throughout has to be opened again, to tell an absent column from an empty one.
+    """
+    names = [F.when(F.count(name) == 0, name) for name in required]
+    files = rows.groupBy(FILE_PATH).agg(F.array_compact(F.array(*names)).alias("empty"))
+    for address, empty in files.where("size(empty) > 0").collect():
+        path = unquote(address)
+        own = rows.sparkSession.read.parquet(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path))
+        require_columns(own, empty, source=path)
+    return rows.drop(FILE_PATH)
+
+
+def read_csv(spark: SparkSession, path: str, known: schemas.Schema | None = None) -> DataFrame:
+    """A UTF-8 CSV file by its header, with the ``known`` types by name and the others inferred.
 
     Quotes, commas, line breaks and surrounding spaces survive, and only an empty field is null.
-    A wrong header or a malformed line fails the read.
+    A malformed line fails the read.
     """
-    return spark.read.csv(
-        path,
-        schema=schemas.ddl(schemas.ZONE_LOOKUP),
-        header=True,
-        enforceSchema=False,
-        escape='"',
-        multiLine=True,
-        mode="FAILFAST",
-    )
+    options = {"header": True, "escape": '"', "multiLine": True, "mode": "FAILFAST"}
+    inferred = spark.read.csv(path, inferSchema=True, **options).dtypes
+    types = {name: (known or {}).get(name.lower(), kind) for name, kind in inferred}
+    return spark.read.csv(path, schemas.ddl(types), enforceSchema=False, **options)
+
+
+def read_zone_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The zone list. Its columns may come in any order and case, with others among them."""
+    return conform(read_csv(spark, path, schemas.ZONE_LOOKUP), schemas.ZONE_LOOKUP)
 
 
 def stream_files(
     spark: SparkSession, path: str, schema: schemas.Schema, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files arriving in a folder, oldest first, or a single file, as a stream."""
+    """The Parquet files arriving in a folder, oldest first, or a single file, as a stream.
+
+    Rows carry FILE_PATH, so that each batch can be passed through :func:`checked_files`.
+    """
     reader = spark.readStream.schema(schemas.ddl(schema))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -65,7 +89,8 @@ def stream_files(
         reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
     # The file source insists on a folder unless it is given a glob.
     parent, separator, name = path.rstrip("/").rpartition("/")
-    return reader.parquet(f"{parent}{separator}{{{name}}}")
+    files = reader.parquet(f"{parent}{separator}{{{name}}}")
+    return files.withColumn(FILE_PATH, F.col("_metadata.file_path"))
 
 
 def inline_table(

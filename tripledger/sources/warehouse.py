@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Iterable, Iterator, Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
+from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripledger.sources.filesystem import Folder, TemporaryFolder
@@ -25,6 +27,9 @@ from tripledger.sources.scratch import shared_folder
 
 _log = logging.getLogger(__name__)
 
+# Appends leave no partition with more folders than this, so releases and reads stay small.
+MAX_FOLDERS = 8
+
 _RELEASES = "_releases"
 _WRITE_ID = "write_id"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -37,9 +42,8 @@ class _Table:
     folders: list[str]
 
     def folders_of(self, partitions: Iterable[object]) -> list[str]:
-        values = (_NULL_PARTITION if value is None else value for value in partitions)
-        wanted = {f"{self.partition_by}={value}" for value in values}
-        return [folder for folder in self.folders if folder.rpartition("/")[2] in wanted]
+        wanted = set(map(_partition_name, partitions))
+        return [folder for folder in self.folders if _partition_of(folder) in wanted]
 
 
 def partition_values(df: DataFrame, column: str) -> list[str | None]:
@@ -48,13 +52,19 @@ def partition_values(df: DataFrame, column: str) -> list[str | None]:
     return [row[0] for row in values.collect()]
 
 
+def in_partitions(value: Column, partitions: Iterable[object]) -> Column:
+    """Whether a partition column has one of the values; never null."""
+    name = F.coalesce(value.cast("string"), F.lit(_NULL_PARTITION))
+    return name.isin(list(map(_partition_name, partitions)))
+
+
 class Snapshot:
     """A consistent set of tables, with the ``marks`` in which jobs note their progress."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self.marks: dict[str, int | str] = {}
+        self.marks: dict[str, Any] = {}
         self._tables: dict[str, _Table] = {}
         self._scans: dict[str, tuple[_Table, DataFrame]] = {}
 
@@ -71,7 +81,15 @@ class Snapshot:
 
     def partitions(self, name: str) -> list[str]:
         """The values of a partitioned table's partitions, as text, in order."""
-        return sorted({folder.rpartition("=")[2] for folder in self.folders(name)})
+        return sorted(self.last_writes(name))
+
+    def last_writes(self, name: str) -> dict[str, str]:
+        """Each partition's latest write. A job keeps these in a mark to know what it has seen."""
+        return {_partition_of(folder): folder.partition("/")[0] for folder in self.folders(name)}
+
+    def changed_since(self, name: str, seen: Mapping[str, str]) -> set[str]:
+        """The partitions that were written or emptied after :meth:`last_writes` gave ``seen``."""
+        return {partition for partition, _ in self.last_writes(name).items() ^ seen.items()}
 
     def read(self, name: str, partitions: Iterable[object] | None = None) -> DataFrame:
         """A table, or only some of its partitions, without listing the files of the others."""
@@ -141,10 +159,12 @@ class Release(Snapshot):
         rows: DataFrame,
         partition_by: str | None = None,
         instead_of: Iterable[object] = (),
+        clustered: bool = False,
     ) -> None:
         """Add rows to a table, new or not, in place of the partitions ``instead_of``.
 
-        Columns match by name. New ones widen the table and read as null in earlier rows.
+        Columns match by name. New ones widen the table and read as null in earlier rows. A
+        partition that now has more than MAX_FOLDERS folders is written again as one.
         """
         table = self._tables.get(name, _Table({}, partition_by, []))
         if table.partition_by != partition_by:
@@ -154,9 +174,15 @@ class Release(Snapshot):
                 raise ValueError(f"{name}.{column} is {table.columns[column]}, not {data_type}")
         replaced = set(table.folders_of(instead_of))
         folders = [folder for folder in table.folders if folder not in replaced]
-        folders += self._write(name, rows, partition_by, clustered=False)
+        folders += self._write(name, rows, partition_by, clustered)
         self._tables[name] = _Table(table.columns | dict(rows.dtypes), partition_by, folders)
 
+        spread = Counter(map(_partition_of, folders))
+        if scattered := [partition for partition in spread if spread[partition] > MAX_FOLDERS]:
+            self.append(name, self.read(name, scattered), partition_by, instead_of=scattered)
+        elif partition_by is None and len(folders) > MAX_FOLDERS:
+            self.replace(name, self.read(name).hint("rebalance"))
+
     def upsert(
         self,
         name: str,
@@ -177,11 +203,6 @@ class Release(Snapshot):
             rows = rows.unionByName(kept)
         self.append(name, rows, partition_by, instead_of=rewritten)
 
-    def added_since(self, earlier: Snapshot, name: str) -> DataFrame:
-        """The stored rows of a table that were written after an earlier snapshot."""
-        known = set(earlier.folders(name)) if name in earlier else set()
-        return self._scan(name, [folder for folder in self.folders(name) if folder not in known])
-
     def _write(
         self, name: str, rows: DataFrame, partition_by: str | None, clustered: bool
     ) -> list[str]:
@@ -222,14 +243,6 @@ class Warehouse(Snapshot):
             release.replace(name, rows, partition_by)
         return self.read(name)
 
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced or abandoned writes, which may go once no job is running."""
-        root, unused = Folder(self.spark, self.root), []
-        for name, table in self._tables.items():
-            used = {folder.partition("/")[0] for folder in table.folders}
-            unused += [f"{self.root}/{name}/{f}" for f in root.names(name) if f not in used]
-        return unused
-
     def _commit(self, release: Release, version: int) -> None:
         written = [name for name, now in release._tables.items() if now != self._tables.get(name)]
         if not written and release.marks == self.marks:
@@ -252,3 +265,11 @@ class Warehouse(Snapshot):
 
 def _release_file(version: int) -> str:
     return f"{version:010d}.json"
+
+
+def _partition_name(value: object) -> str:
+    return _NULL_PARTITION if value is None else str(value)
+
+
+def _partition_of(folder: str) -> str:
+    return folder.rpartition("=")[2]

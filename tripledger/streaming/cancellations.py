@@ -2,41 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripledger.fleet.events import LATE_AFTER_MINUTES, OUTCOME_TYPES, events_of_type, timing_fault
-from tripledger.functions.clock import event_date, from_instant, minutes, to_instant
+from tripledger.fleet.events import OUTCOME_TYPES, events_of_type, timing_fault
+from tripledger.functions.clock import event_date, minutes, slot_start
 from tripledger.functions.values import ratio
+from tripledger.session import run_together
 from tripledger.sources.warehouse import Release, Warehouse
-from tripledger.streaming.merges import BY_EVENT_DATE, RunsTable
-from tripledger.streaming.runner import resumable_writer, start_stream
+from tripledger.streaming.merges import BY_EVENT_DATE, RunsTable, add_to_totals, append_unseen
+from tripledger.streaming.runner import start_stream
 
 RATES = "cancellation_rates"
 ALERTS = "cancellation_alerts"
+COUNTED_OUTCOMES = "counted_outcomes"
 UNTIMELY_OUTCOMES = "untimely_outcomes"
 
 WINDOW_MINUTES = 60
 SLIDE_MINUTES = 15
 IS_SPIKE = "cancellations >= 5 AND cancellation_rate >= 0.5"
 
-# How far the files may stray from the order in which the broker received their events.
-DISORDER_MINUTES = 24 * 60
-
 
 def start_cancellation_watch(
-    events: DataFrame,
-    warehouse: Warehouse,
-    every: str | None = None,
-    disorder_minutes: int = DISORDER_MINUTES,
-) -> list[StreamingQuery]:
+    events: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Keep the stored rates and alerts current, and set aside late and future-dated outcomes.
 
-    The second of the two streams logs every delivery of those, with its ``reason``, as Parquet
-    files in the folder ``untimely_outcomes`` of the warehouse.
+    Every timely event counts exactly once, however far out of order it is read: the ids counted so
+    far are stored, and a batch adds only its unseen events to the stored windows.
     """
-    outcomes = events_of_type(events, OUTCOME_TYPES).withColumn("reason", timing_fault())
     alerts = RunsTable(
         ALERTS,
         entity="zone_id",
@@ -47,50 +42,24 @@ def start_cancellation_watch(
         find=spikes,
     )
 
-    def store(release: Release, batch: DataFrame) -> None:
-        updated = release.stage(batch.withColumn(BY_EVENT_DATE, event_date("window_start")))
-        if RATES not in release or not updated.isEmpty():
-            release.upsert(RATES, updated, ["zone_id", "window_start"], BY_EVENT_DATE)
-            alerts.refresh(release, updated.selectExpr("zone_id", "window_start AS since"))
-
-    rates = sliding_rates(outcomes.where("reason IS NULL"), disorder_minutes)
-    untimely = outcomes.where("reason IS NOT NULL")
-    log = resumable_writer(untimely, warehouse, UNTIMELY_OUTCOMES, every)
-    return [
-        start_stream(rates, warehouse, RATES, store, "update", every),
-        log.start(f"{warehouse.root}/{UNTIMELY_OUTCOMES}", format="parquet"),
-    ]
-
-
-def sliding_rates(timely: DataFrame, disorder_minutes: int = DISORDER_MINUTES) -> DataFrame:
-    """Outcomes and cancellations per zone and sliding window, each event counted once.
-
-    Only timely events may be passed, so that no wrong clock can move the watermark. It trails them
-    by more than they can be late, so it bounds the state and discards nothing but redeliveries.
+    def count(release: Release, timely: DataFrame) -> None:
+        entries = _window_entries(append_unseen(release, COUNTED_OUTCOMES, timely))
+        add_to_totals(release, RATES, entries, ["zone_id", "window_start", BY_EVENT_DATE], _rates)
+        alerts.refresh(release, entries.selectExpr("zone_id", "window_start AS since"))
 
-    Streaming deduplication doesn't collapse copies before its shuffle. So it is first done per
-    input split, which spreads a storm of redeliveries of one event over many tasks.
-    """
-    window = F.window("event_time", f"{WINDOW_MINUTES} minutes", f"{SLIDE_MINUTES} minutes")
-    is_cancelled = F.col("event_type") == "cancelled"
-    return (
-        timely.where("zone_id IS NOT NULL")
-        .select("event_id", "zone_id", "event_type", to_instant("event_ts").alias("event_time"))
-        .withWatermark("event_time", f"{LATE_AFTER_MINUTES + disorder_minutes + 1} minutes")
-        .withColumn("split", F.spark_partition_id())
-        .dropDuplicates(["event_id", "event_time", "split"])
-        .dropDuplicates(["event_id", "event_time"])
-        .groupBy("zone_id", window)
-        .agg(F.count("*").alias("outcomes"), F.count_if(is_cancelled).alias("cancellations"))
-        .select(
-            "zone_id",
-            from_instant("window.start").alias("window_start"),
-            "outcomes",
-            "cancellations",
-            ratio("cancellations", "outcomes").alias("cancellation_rate"),
+    def store(release: Release, batch: DataFrame) -> None:
+        outcomes = events_of_type(batch, OUTCOME_TYPES).withColumn("reason", timing_fault())
+        outcomes = release.stage(outcomes.distinct())
+        timely = outcomes.where("reason IS NULL AND zone_id IS NOT NULL").select(
+            "event_id", "event_ts", "received_at", "zone_id", "event_type"
+        )
+        run_together(
+            release.spark,
+            lambda: count(release, timely),
+            lambda: append_unseen(release, UNTIMELY_OUTCOMES, outcomes.where("reason IS NOT NULL")),
         )
-        .withColumn("is_spike", F.expr(IS_SPIKE))
-    )
+
+    return start_stream(events, warehouse, RATES, store, every)
 
 
 def spikes(rates: DataFrame) -> DataFrame:
@@ -109,3 +78,27 @@ def spikes(rates: DataFrame) -> DataFrame:
         )
         .drop("run")
     )
+
+
+def _window_entries(outcomes: DataFrame) -> DataFrame:
+    """Each slide's counts per zone, once for every window that the slide lies in."""
+    slide = F.col("slide")
+    first = slide - minutes(WINDOW_MINUTES - SLIDE_MINUTES)
+    return (
+        outcomes.groupBy("zone_id", slot_start("event_ts", SLIDE_MINUTES).alias("slide"))
+        .agg(
+            F.count("*").alias("outcomes"),
+            F.count_if(F.col("event_type") == "cancelled").alias("cancellations"),
+        )
+        .withColumn("window_start", F.explode(F.sequence(first, slide, minutes(SLIDE_MINUTES))))
+        .withColumn(BY_EVENT_DATE, event_date("window_start"))
+        .drop("slide")
+    )
+
+
+def _rates(windows: GroupedData) -> DataFrame:
+    return (
+        windows.agg(*(F.sum(name).alias(name) for name in ("outcomes", "cancellations")))
+        .withColumn("cancellation_rate", ratio("cancellations", "outcomes"))
+        .withColumn("is_spike", F.expr(IS_SPIKE))
+    )

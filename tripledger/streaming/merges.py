@@ -1,29 +1,35 @@
 """Merging a micro-batch into stored tables, for results that no watermark may cut short.
 
 Where an event counts however late it comes, Spark's state store would have to remember every key
-for ever. These merges keep that memory in day-partitioned tables instead, and write again only
-the days that a batch changes.
+for ever. These merges keep that memory in tables instead, partitioned by day or by key, and read
+only the partitions that a batch touches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tripledger.functions.clock import event_date, wall_clock
 from tripledger.functions.values import any_of
+from tripledger.plans.bronze import BY_ARRIVAL_DATE
 from tripledger.sources.warehouse import Release, partition_values
 
-BY_ARRIVAL_DATE = "received_date"
 BY_EVENT_DATE = "event_date"
 BY_END_DATE = "end_date"
+BY_KEY = "key_part"
 
+# Runs of so many consecutive keys take turns over so many parts. Keys that rise with time then
+# touch a part or two per batch and a stray old key one more, and any keys spread evenly.
+KEYS_PER_RUN = 65_536
+KEY_PARTS = 1024
 
-def append_unseen(release: Release, table: str, events: DataFrame) -> None:
-    """Add the events whose ``event_id`` isn't stored yet; pass staged rows without repeats.
+
+def append_unseen(release: Release, table: str, events: DataFrame) -> DataFrame:
+    """Add and return the events whose ``event_id`` isn't stored; pass staged rows without repeats.
 
     A redelivered event is a copy, with its first arrival time, so only that day is searched.
     """
@@ -34,35 +40,55 @@ def append_unseen(release: Release, table: str, events: DataFrame) -> None:
         seen = stored.select("event_id").join(events, "event_id", "left_semi")
         events = events.join(seen, "event_id", "left_anti")
     release.append(table, events, BY_ARRIVAL_DATE)
+    return events
 
 
-def merge_least(release: Release, table: str, rows: DataFrame, key: str) -> DataFrame:
-    """Keep, for each key, the least value ever seen of every column, ``received_at`` among them.
+def merge_extremes(
+    release: Release, table: str, rows: DataFrame, key: str, greatest: bool = False
+) -> DataFrame:
+    """Keep, for each key, the least value ever seen of every column, or else the ``greatest``.
 
-    The least doesn't depend on repeats or on the order of arrival. Returns the rows that this
-    batch added or changed, each with the struct ``before``: its stored values, null if it is new.
+    Neither depends on repeats or on the order of arrival. Returns the rows that this batch added
+    or changed, each with the struct ``before``: its stored values, null if it is new.
     """
+    of_rows, of_two = (F.max, F.greatest) if greatest else (F.min, F.least)
     values = [name for name in rows.columns if name != key]
-    arrived = release.stage(rows.groupBy(key).agg(*(F.min(name).alias(name) for name in values)))
+    arrived = release.stage(
+        rows.groupBy(key)
+        .agg(*(of_rows(name).alias(name) for name in values))
+        .withColumn(BY_KEY, F.expr(f"int(pmod({key} div {KEYS_PER_RUN}, {KEY_PARTS}))"))
+    )
     if table not in release:
         changes = arrived.withColumn("before", F.lit(None).cast(arrived.select(*values).schema))
     else:
-        # Keys rise with time, so their range lets the scan skip the row groups of older days.
-        lowest, highest = arrived.agg(F.min(key), F.max(key)).collect()[0]
-        stored = release.read(table).where(F.col(key).between(lowest, highest))
+        stored = release.read(table, partition_values(arrived, BY_KEY))
         changes = release.stage(
             arrived.join(stored.select(key, F.struct(*values).alias("before")), key, "left")
-            .withColumns({name: F.least(name, f"before.{name}") for name in values})
+            .withColumns({name: of_two(name, f"before.{name}") for name in values})
             .where(any_of(f"{name} IS DISTINCT FROM before.{name}" for name in values))
         )
-    current = changes.drop("before").withColumn(BY_ARRIVAL_DATE, event_date("received_at"))
-    outdated = changes.where("before IS NOT NULL").select(
-        key, event_date("before.received_at").alias(BY_ARRIVAL_DATE)
-    )
-    release.upsert(table, current, [key], BY_ARRIVAL_DATE, outdated)
+    outdated = changes.where("before IS NOT NULL")
+    release.upsert(table, changes.drop("before"), [key], BY_KEY, outdated)
     return changes
 
 
+def add_to_totals(
+    release: Release,
+    table: str,
+    entries: DataFrame,
+    by: Sequence[str],
+    totals: Callable[[GroupedData], DataFrame],
+    partition_by: str = BY_EVENT_DATE,
+) -> None:
+    """Total some entries together with the stored totals of their partitions, and store those."""
+    touched = []
+    if table in release:
+        entries = release.stage(entries)
+        touched = partition_values(entries, partition_by)
+        entries = entries.union(release.read(table, touched).select(*entries.columns))
+    release.append(table, totals(entries.groupBy(*by)), partition_by, instead_of=touched)
+
+
 @dataclass(frozen=True)
 class RunsTable:
     """A stored table of each entity's runs in time, which ``find`` derives from a stored source.

@@ -8,13 +8,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripledger.plans.bronze import BY_ARRIVAL_DATE
 from tripledger.plans.layers import Layers
 from tripledger.plans.silver import read_silver
 from tripledger.sources import schemas
 from tripledger.sources.readers import stream_files, table_path
 from tripledger.sources.warehouse import Warehouse
 from tripledger.streaming import cancellations, requests, trips, vehicles
-from tripledger.streaming.merges import BY_ARRIVAL_DATE, BY_END_DATE, BY_EVENT_DATE
+from tripledger.streaming.merges import BY_END_DATE, BY_EVENT_DATE
 from tripledger.streaming.runner import run_to_end
 
 
@@ -70,7 +71,7 @@ def stream_cancellation_rate(
 ) -> DataFrame:
     """Each zone's cancellation rate over a sliding hour, with spikes flagged."""
     warehouse = Warehouse(spark, warehouse_dir)
-    run_to_end(*cancellations.start_cancellation_watch(_trip_events(spark, data_dir), warehouse))
+    run_to_end(cancellations.start_cancellation_watch(_trip_events(spark, data_dir), warehouse))
     return warehouse.read(cancellations.RATES).drop(BY_EVENT_DATE)
 
 
@@ -79,7 +80,7 @@ def stream_cancellation_alerts(
 ) -> DataFrame:
     """One alert per cancellation spike in a zone, however many windows it lasts."""
     warehouse = Warehouse(spark, warehouse_dir)
-    run_to_end(*cancellations.start_cancellation_watch(_trip_events(spark, data_dir), warehouse))
+    run_to_end(cancellations.start_cancellation_watch(_trip_events(spark, data_dir), warehouse))
     return warehouse.read(cancellations.ALERTS).drop(BY_END_DATE)
 
 
@@ -89,7 +90,7 @@ def stream_idle_vehicles(
     """Each vehicle's latest state and zone, and whether it is idle right now."""
     warehouse = Warehouse(spark, warehouse_dir)
     run_to_end(vehicles.start_latest_states(_vehicle_events(spark, data_dir), warehouse))
-    return warehouse.read(vehicles.LATEST_STATES)
+    return vehicles.read_latest_states(warehouse)
 
 
 def stream_idle_spells(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,8 +22,8 @@ from tripledger.functions.values import tidy_label
 from tripledger.operators.lookup import broadcast_if_small, lookup_as_of
 from tripledger.operators.reshape import stack
 from tripledger.session import run_together
-from tripledger.sources.warehouse import Release, Snapshot, Warehouse, partition_values
-from tripledger.streaming.merges import BY_EVENT_DATE, append_unseen, merge_least
+from tripledger.sources.warehouse import Release, Snapshot, Warehouse
+from tripledger.streaming.merges import BY_EVENT_DATE, add_to_totals, append_unseen, merge_extremes
 from tripledger.streaming.runner import start_stream
 
 ACCEPTED_EVENTS = "silver_trip_event"
@@ -39,37 +39,35 @@ def start_event_ingest(
     """Store each event once: accepted, or quarantined with its ``status`` as the reason."""
     is_listed = F.coalesce(F.col("event_type").isin(*EVENT_TYPES), F.lit(False))
     status = F.when(~is_listed, "BAD_TYPE").when(F.expr(IS_FUTURE_DATED), "FUTURE_TIME")
-    judged = events.withColumn("event_type", tidy_label("event_type")).withColumns(
-        {"status": status.otherwise("OK"), "is_late": F.expr(IS_LATE)}
-    )
+    verdicts = {"status": status.otherwise("OK"), "is_late": F.expr(IS_LATE)}
 
     def store(release: Release, batch: DataFrame) -> None:
-        distinct = release.stage(batch.distinct())
+        judged = batch.withColumn("event_type", tidy_label("event_type")).withColumns(verdicts)
+        distinct = release.stage(judged.distinct())
         run_together(
             release.spark,
             lambda: append_unseen(release, ACCEPTED_EVENTS, distinct.where("status = 'OK'")),
             lambda: append_unseen(release, REJECTED_EVENTS, distinct.where("status <> 'OK'")),
         )
 
-    return start_stream(judged, warehouse, ACCEPTED_EVENTS, store, every=every)
+    return start_stream(events, warehouse, ACCEPTED_EVENTS, store, every)
 
 
 def start_request_outcomes(
     events: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep each request's earliest request, pickup and outcome, in whatever order they come."""
-    steps = events_of_type(events, ["requested", "picked_up", *OUTCOME_TYPES]).select(
-        "request_id",
-        "received_at",
-        _step(["requested"], "zone_id").alias("requested"),
-        _step(["picked_up"]).alias("picked_up"),
-        _step(OUTCOME_TYPES, "event_type", "vehicle_id", "amount").alias("ended"),
-    )
 
     def store(release: Release, batch: DataFrame) -> None:
-        merge_least(release, REQUEST_STEPS, batch, "request_id")
+        steps = events_of_type(batch, ["requested", "picked_up", *OUTCOME_TYPES]).select(
+            "request_id",
+            _step(["requested"], "zone_id").alias("requested"),
+            _step(["picked_up"]).alias("picked_up"),
+            _step(OUTCOME_TYPES, "event_type", "vehicle_id", "amount").alias("ended"),
+        )
+        merge_extremes(release, REQUEST_STEPS, steps, "request_id")
 
-    return start_stream(steps, warehouse, REQUEST_STEPS, store, every=every)
+    return start_stream(events, warehouse, REQUEST_STEPS, store, every)
 
 
 def read_request_outcomes(tables: Snapshot) -> DataFrame:
@@ -100,15 +98,17 @@ def start_zone_revenue(
 
     def store(release: Release, batch: DataFrame) -> None:
         roles, day = {"zone_sk": "zone_id"}, event_date("event_ts")
-        rides = lookup_as_of(batch, zones, roles, "location_id", "zone_sk", at=day).select(
-            "request_id", "received_at", F.struct(*EVENT_ORDER, "zone_sk", "amount").alias("ride")
+        completions = events_of_type(batch, ["completed"])
+        rides = lookup_as_of(completions, zones, roles, "location_id", "zone_sk", at=day).select(
+            "request_id", F.struct(*EVENT_ORDER, "zone_sk", "amount").alias("ride")
         )
-        changes = merge_least(release, COMPLETED_RIDES, rides, "request_id")
+        changes = merge_extremes(release, COMPLETED_RIDES, rides, "request_id")
         entries = stack([_entries(changes, "ride", 1), _entries(changes, "before.ride", -1)])
-        _add_to_totals(release, entries.join(boroughs, "zone_sk", "left"))
+        entries = entries.join(boroughs, "zone_sk", "left")
+        by = ["zone_sk", "hour_ts", "borough", BY_EVENT_DATE]
+        add_to_totals(release, ZONE_REVENUE, entries, by, _hourly_totals)
 
-    completions = events_of_type(events, ["completed"]).drop("details")
-    return start_stream(completions, warehouse, ZONE_REVENUE, store, every=every)
+    return start_stream(events, warehouse, ZONE_REVENUE, store, every)
 
 
 def _step(types: Sequence[str], *columns: str) -> Column:
@@ -126,12 +126,6 @@ def _entries(changes: DataFrame, ride: str, sign: int) -> DataFrame:
     )
 
 
-def _add_to_totals(release: Release, entries: DataFrame) -> None:
-    days = []
-    if ZONE_REVENUE in release:
-        days = partition_values(entries, BY_EVENT_DATE)
-        entries = entries.unionByName(release.read(ZONE_REVENUE, days))
-    totals = entries.groupBy("zone_sk", "hour_ts", "borough", BY_EVENT_DATE).agg(
-        F.sum("rides").alias("rides"), total("revenue").alias("revenue")
-    )
-    release.append(ZONE_REVENUE, totals.where("rides > 0"), BY_EVENT_DATE, instead_of=days)
+def _hourly_totals(hours: GroupedData) -> DataFrame:
+    totals = hours.agg(F.sum("rides").alias("rides"), total("revenue").alias("revenue"))
+    return totals.where("rides > 0")

@@ -5,56 +5,48 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from tripledger.sources.readers import FILE_PATH, checked_files
 from tripledger.sources.warehouse import Release, Warehouse
 
 
 def start_stream(
-    stream: DataFrame,
+    arrivals: DataFrame,
     warehouse: Warehouse,
     name: str,
     apply: Callable[[Release, DataFrame], object],
-    output_mode: str = "append",
     every: str | None = None,
 ) -> StreamingQuery:
     """Call ``apply`` with each micro-batch and a release, which also records the batch's number.
 
     After a stop Spark runs the unfinished batch again, and that number tells whether it had been
-    published already. The stream must be its warehouse's only writer while it runs.
+    published already. A file that lacks a column stops the stream before anything of its batch is
+    stored; put a complete file in its place and start again. The stream must be its warehouse's
+    only writer while it runs.
+
+    With an interval such as ``"1 minute"`` it runs until stopped. Without, it stops when it has
+    caught up with what had arrived.
     """
     last_batch = f"stream.{name}.last_batch"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         with warehouse.release() as release:
             if batch_id <= release.marks.get(last_batch, -1):
-                # Stateful operators commit their state only when the batch is consumed.
-                batch.write.format("noop").mode("append").save()
                 return
+            if FILE_PATH in batch.columns:
+                batch = checked_files(batch, batch.drop(FILE_PATH).columns)
             apply(release, batch)
             release.marks[last_batch] = batch_id
 
-    writer = resumable_writer(stream, warehouse, name, every)
-    return writer.outputMode(output_mode).foreachBatch(publish).start()
-
-
-def resumable_writer(
-    stream: DataFrame, warehouse: Warehouse, name: str, every: str | None
-) -> DataStreamWriter:
-    """A writer whose progress is kept beside the tables that it feeds.
-
-    With an interval such as ``"1 minute"`` it runs until stopped. Without, it stops when it has
-    caught up with what had arrived.
-    """
-    writer = stream.writeStream.option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
-    return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    writer = arrivals.writeStream.option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.foreachBatch(publish).start()
 
 
-def run_to_end(*queries: StreamingQuery) -> None:
-    """Wait for streams to end. If one fails, stop the others and raise its error."""
+def run_to_end(query: StreamingQuery) -> None:
+    """Wait for a stream to end, and raise its error if it fails."""
     try:
-        for query in queries:
-            query.awaitTermination()
+        query.awaitTermination()
     finally:
-        for query in queries:
-            query.stop()
+        query.stop()

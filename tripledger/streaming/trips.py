@@ -5,9 +5,7 @@ Neither job has a watermark: a trip dated decades back is kept and counted like
 
 from __future__ import annotations
 
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,6 +19,7 @@ from tripledger.plans.trips import quarantine_rules, typed_trips
 from tripledger.sources.readers import stream_files
 from tripledger.sources.schemas import RAW_TRIPS
 from tripledger.sources.warehouse import Release, Warehouse
+from tripledger.streaming.merges import add_to_totals
 from tripledger.streaming.runner import start_stream
 
 LIVE_QUALITY = "dq_live_counts"
@@ -38,10 +37,14 @@ def start_silver(
     raw: DataFrame,
     warehouse: Warehouse,
     every: str | None = None,
-    policy: SilverPolicy = DEFAULT_POLICY,
+    policy: SilverPolicy | None = None,
 ) -> StreamingQuery:
-    """Upsert arriving trips into Silver and its quarantine, by the same merge as batch loads."""
-    return start_stream(raw, warehouse, SILVER, partial(merge_trips, policy=policy), every=every)
+    """Upsert arriving trips into Silver and its quarantine, by the checked merge of batch loads."""
+
+    def store(release: Release, batch: DataFrame) -> None:
+        merge_trips(release, release.stage(batch), policy)
+
+    return start_stream(raw, warehouse, SILVER, store, every)
 
 
 def start_quality_monitor(
@@ -51,18 +54,20 @@ def start_quality_monitor(
     policy: SilverPolicy = DEFAULT_POLICY,
 ) -> StreamingQuery:
     """Keep the submitted, quarantined and null-block rows counted per pickup month and vendor."""
-    counts = (
-        typed_trips(raw)
-        .groupBy(month_start("pickup_ts").alias("pickup_month"), "vendor_id")
-        .agg(
-            F.count("*").alias("rows_seen"),
-            F.count_if(is_quarantined(quarantine_rules(policy))).alias("quarantined_rows"),
-            F.count_if(F.isnull("passenger_count_raw")).alias("null_block_rows"),
-        )
-        .withColumn("null_block_rate", ratio("null_block_rows", "rows_seen"))
-    )
-
-    def store(release: Release, totals: DataFrame) -> None:
-        release.replace(LIVE_QUALITY, totals)
-
-    return start_stream(counts, warehouse, LIVE_QUALITY, store, "complete", every)
+    by = ["pickup_month", "vendor_id"]
+    counts = {
+        "rows_seen": F.count("*"),
+        "quarantined_rows": F.count_if(is_quarantined(quarantine_rules(policy))),
+        "null_block_rows": F.count_if(F.isnull("passenger_count_raw")),
+    }
+
+    def totals(groups: GroupedData) -> DataFrame:
+        summed = groups.agg(*(F.sum(name).alias(name) for name in counts))
+        return summed.withColumn("null_block_rate", ratio("null_block_rows", "rows_seen"))
+
+    def store(release: Release, batch: DataFrame) -> None:
+        dated = typed_trips(batch).withColumn("pickup_month", month_start("pickup_ts"))
+        entries = dated.groupBy(*by).agg(*(count.alias(name) for name, count in counts.items()))
+        add_to_totals(release, LIVE_QUALITY, entries, by, totals, partition_by="pickup_month")
+
+    return start_stream(raw, warehouse, LIVE_QUALITY, store, every)

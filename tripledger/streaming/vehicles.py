@@ -15,11 +15,10 @@ from tripledger.fleet.events import (
     usable_reports,
 )
 from tripledger.functions.clock import event_date, minutes
-from tripledger.operators.dedup import keep_last
 from tripledger.operators.timeline import collapse_runs
 from tripledger.session import run_together
-from tripledger.sources.warehouse import Release, Warehouse
-from tripledger.streaming.merges import BY_EVENT_DATE, RunsTable, append_unseen
+from tripledger.sources.warehouse import Release, Snapshot, Warehouse
+from tripledger.streaming.merges import BY_EVENT_DATE, RunsTable, append_unseen, merge_extremes
 from tripledger.streaming.runner import start_stream
 
 LATEST_STATES = "vehicle_latest_state"
@@ -33,24 +32,28 @@ LONG_SPELL_MINUTES = 30
 def start_latest_states(
     events: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each vehicle's latest state and zone; a late report never overwrites a newer one.
-
-    The state holds one row per vehicle. "Now" is the latest report of any vehicle, so a vehicle
-    that falls silent stops being ``is_idle_now`` as the others go on reporting.
-    """
-    reports = usable_reports(events).select("vehicle_id", *EVENT_ORDER, "vehicle_state", "zone_id")
-    latest = keep_last(reports, ["vehicle_id"], EVENT_ORDER).selectExpr(
-        "vehicle_id", "vehicle_state", "zone_id", "event_ts AS last_seen"
-    )
+    """Keep each vehicle's latest report; a late one never overwrites a newer one."""
+    report = F.struct(*EVENT_ORDER, "vehicle_state", "zone_id").alias("report")
 
     def store(release: Release, batch: DataFrame) -> None:
-        vehicles = release.stage(batch)
-        now = vehicles.agg(F.max("last_seen")).scalar()
-        still_holds = F.col("last_seen") >= now - minutes(REPORT_HOLDS_MINUTES)
-        is_idle_now = (F.col("vehicle_state") == "idle") & still_holds
-        release.replace(LATEST_STATES, vehicles.withColumn("is_idle_now", is_idle_now))
+        reports = usable_reports(batch).select("vehicle_id", report)
+        merge_extremes(release, LATEST_STATES, reports, "vehicle_id", greatest=True)
+
+    return start_stream(events, warehouse, LATEST_STATES, store, every)
 
-    return start_stream(latest, warehouse, LATEST_STATES, store, "complete", every)
+
+def read_latest_states(tables: Snapshot) -> DataFrame:
+    """Each vehicle's stored state and zone, and whether it ``is_idle_now``.
+
+    "Now" is the latest report of any vehicle, so a vehicle that falls silent stops being idle as
+    the others go on reporting, without its row being written again.
+    """
+    vehicles = tables.read(LATEST_STATES).selectExpr(
+        "vehicle_id", "report.vehicle_state", "report.zone_id", "report.event_ts AS last_seen"
+    )
+    now = vehicles.agg(F.max("last_seen")).scalar()
+    still_holds = F.col("last_seen") >= now - minutes(REPORT_HOLDS_MINUTES)
+    return vehicles.withColumn("is_idle_now", (F.col("vehicle_state") == "idle") & still_holds)
 
 
 def start_idle_spells(
@@ -70,7 +73,8 @@ def start_idle_spells(
     reach = minutes(REPORT_HOLDS_MINUTES + LONG_SPELL_MINUTES)
 
     def store(release: Release, batch: DataFrame) -> None:
-        reports = release.stage(batch.distinct())
+        judged = known_state_reports(batch).withColumn("reason", timing_fault())
+        reports = release.stage(judged.distinct())
         untimely = reports.where("reason IS NOT NULL")
         timely = reports.where("reason IS NULL").withColumn(BY_EVENT_DATE, event_date("event_ts"))
         run_together(
@@ -81,8 +85,7 @@ def start_idle_spells(
         since = (F.col("event_ts") - reach).alias("since")
         spells.refresh(release, timely.select("vehicle_id", since))
 
-    judged = known_state_reports(events).withColumn("reason", timing_fault())
-    return start_stream(judged, warehouse, IDLE_SPELLS, store, every=every)
+    return start_stream(events, warehouse, IDLE_SPELLS, store, every)
 
 
 def idle_spells(reports: DataFrame) -> DataFrame:
