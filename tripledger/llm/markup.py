@@ -9,18 +9,30 @@ from __future__ import annotations
 import re
 from collections import Counter
 from enum import IntEnum
-from html.parser import HTMLParser
+from html import unescape
+
+# Whatever is left open runs to the end of the page, as in a browser, so scanning is linear.
+_MARKUP = re.compile(
+    r"""<!-- (?: -?> | .*? (?: --!?> | \Z))
+      | <(?P<raw> script|style|textarea|title) (?=[\s>]) (?![^>]*/>) .*? (?: </(?P=raw)[^>]*>? | \Z)
+      | <(?P<end> /?) (?P<tag> [a-z][^\s/>]*) (?P<rest> (?: =\s*+(?:"[^"]*"|'[^']*') | [^>])*+) >?
+      | <[!?/] [^>]* >?""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*+=\s*+("[^"]*"|'[^']*'|\S*))?""")
+# Eight digits are already beyond Unicode, and Python refuses to read thousands of them.
+_NUMBERED_CHARACTER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 # HTML elements by how they affect the text.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q "
-    "rp rt ruby s samp script small span strike strong style sub sup time tt u var wbr".split()
+    "rp rt ruby s samp small span strike strong sub sup svg time tt u var wbr".split()
 )
 _ENDED_BY_SIBLING = frozenset("dd dt li option td th tr".split())
 _FURNITURE = frozenset(
-    "aside audio button canvas dialog footer form iframe menu nav noscript object script select "
-    "style svg template textarea title video".split()
+    "aside audio button canvas dialog footer form iframe menu nav noscript object select svg "
+    "template video".split()
 )
 
 # The words in a class, id or role by which pages name their furniture.
@@ -54,9 +66,7 @@ def page_stream(html: str) -> tuple[bool, str]:
     The stream's lines hold tokens between single spaces. They alternate between tags and the words
     of a block, and begin and end with tags. Any input is accepted, however malformed.
     """
-    reader = _Reader()
-    reader.feed(html)
-    reader.close()
+    reader = _Reader(html)
     content = max([Zone.PAGE, *(zone for zone, _ in reader.parts if zone)])
     lines, tags = [], ["<"]
     for zone, part in reader.parts:
@@ -68,32 +78,42 @@ def page_stream(html: str) -> tuple[bool, str]:
     return content == Zone.ARTICLE, "\n".join([*lines, " ".join([*tags, ">"])])
 
 
-class _Reader(HTMLParser):
-    """Collects ``parts``: blocks of text with their zone, and tags with None."""
+class _Reader:
+    """Collects a page's ``parts``: blocks of text with their zone, and tags with None."""
 
-    def __init__(self) -> None:
-        super().__init__()
+    def __init__(self, html: str) -> None:
         self.parts: list[tuple[Zone | None, str]] = []
         # For each open element: its tag, its zone, and the innermost block element around its text.
         self._stack = [("", Zone.PAGE, "")]
         self._open: Counter[str] = Counter()
         self._text: list[str] = []
         self._text_zone, self._link_chars = Zone.PAGE, 0
+        at = 0
+        for markup in _MARKUP.finditer(html):
+            self._add_text(html[at : markup.start()])
+            at = markup.end()
+            if markup["end"]:
+                self._close(markup["tag"].lower())
+            elif markup["tag"]:
+                self._start(markup["tag"].lower(), markup["rest"])
+        self._add_text(html[at:])
+        self._end_block("</>")
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        inline = tag in _INLINE
-        if not inline and tag not in _VOID:
-            self.handle_endtag("p")
+    def _start(self, tag: str, rest: str) -> None:
+        inline, empty = tag in _INLINE, tag in _VOID or rest.endswith("/")
+        if not inline and not empty:
+            self._close("p")
             if tag in _ENDED_BY_SIBLING and self._stack[-1][2] == tag:
-                self.handle_endtag(tag)
+                self._close(tag)
         _, around, block = self._stack[-1]
         if not inline:
             self._end_block(f"<{tag}>")
-        if tag not in _VOID:
-            self._stack.append((tag, _zone(tag, dict(attrs), around), block if inline else tag))
+        if not empty:
+            attrs = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(rest)}
+            self._stack.append((tag, _zone(tag, attrs, around), block if inline else tag))
             self._open[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def _close(self, tag: str) -> None:
         if self._open[tag]:
             while (closed := self._stack.pop()[0]) != tag:
                 self._open[closed] -= 1
@@ -103,16 +123,13 @@ class _Reader(HTMLParser):
         elif self._text and tag in ("p", "br"):
             self._text.append(" ")
 
-    def handle_data(self, data: str) -> None:
-        if (zone := self._stack[-1][1]) != Zone.FURNITURE:
-            self._text.append(data)
+    def _add_text(self, text: str) -> None:
+        if text and (zone := self._stack[-1][1]) != Zone.FURNITURE:
+            text = unescape(_NUMBERED_CHARACTER.sub(r"&#\1", text))
+            self._text.append(text)
             self._text_zone = zone
             if self._open["a"]:
-                self._link_chars += sum(map(str.isalnum, data))
-
-    def close(self) -> None:
-        super().close()
-        self._end_block("</>")
+                self._link_chars += sum(map(str.isalnum, text))
 
     def _end_block(self, token: str) -> None:
         if self._text:
@@ -125,10 +142,10 @@ class _Reader(HTMLParser):
             self.parts.append((None, token))
 
 
-def _zone(tag: str, attrs: dict[str, str | None], around: Zone) -> Zone:
+def _zone(tag: str, attrs: dict[str, str], around: Zone) -> Zone:
     if tag in ("html", "body"):
         return around
-    if tag in _FURNITURE or "hidden" in attrs or _INVISIBLE.search(attrs.get("style") or ""):
+    if tag in _FURNITURE or "hidden" in attrs or _INVISIBLE.search(attrs.get("style", "")):
         return Zone.FURNITURE
     if tag == "main" or attrs.get("role") == "main":
         return max(around, Zone.MAIN)
@@ -139,6 +156,6 @@ def _zone(tag: str, attrs: dict[str, str | None], around: Zone) -> Zone:
     return Zone.ARTICLE if tag == "article" or attrs.get("role") == "article" else around
 
 
-def _names(attrs: dict[str, str | None]) -> set[str]:
-    labels = " ".join(attrs.get(name) or "" for name in ("class", "id", "role"))
+def _names(attrs: dict[str, str]) -> set[str]:
+    labels = " ".join(attrs.get(name, "") for name in ("class", "id", "role"))
     return {part.lower() for part in _NAME_PART.findall(_DESCRIPTION.sub("", labels))}
