@@ -30,7 +30,8 @@ class Chunking:
 
     After ``min_bytes``, a chunk ends with the first window of ``window`` bytes whose fingerprint
     is all ones, which takes about ``2 ** window`` more bytes, or else at ``max_bytes``. The n-th
-    byte of a window gives the fingerprint's n-th bit, through a fixed pseudo-random table.
+    byte of a window gives the fingerprint's n-th bit, through a fixed pseudo-random table. The
+    lead bytes of UTF-8 are passed over, because a whole script may share one or two of them.
     """
 
     min_bytes: int = 512
@@ -44,7 +45,7 @@ class Chunking:
 
     def chunks(self, text: Column) -> Column:
         """The chunks of a text's UTF-8 bytes, with one character per byte."""
-        anchor = "".join(_bytes_with_bit(bit) for bit in range(self.window))
+        anchor = r"[\xc0-\xff]?+".join(_bytes_with_bit(bit) for bit in range(self.window))
         rest = self.max_bytes - self.min_bytes
         head, gap = f".{{1,{self.min_bytes}}}", f".{{0,{rest - self.window}}}?"
         pattern = f"(?s){head}(?:{gap}{anchor}|.{{0,{rest}}})"
@@ -93,7 +94,7 @@ def _without_white_space(text: Column) -> Column:
 
 def _bytes_with_bit(bit: int) -> str:
     """A character class of the byte values, about half of all, that set one fingerprint bit."""
-    members = (value for value in range(256) if sha256(bytes([value])).digest()[bit] & 1)
+    members = (value for value in range(0xC0) if sha256(bytes([value])).digest()[bit] & 1)
     return "[" + "".join(f"\\x{value:02x}" for value in members) + "]"
 
 
