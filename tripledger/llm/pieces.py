@@ -8,12 +8,14 @@ recur, so only a small share reaches the encoder. Token ids travel packed, as li
 from __future__ import annotations
 
 from collections.abc import Callable
-from itertools import batched
+from functools import partial
+from itertools import batched, chain
 from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tripledger.llm import batches
 
@@ -21,7 +23,7 @@ TOKEN_ID = np.dtype("<u4")
 CACHE_BYTES = 128 * 1024**2
 
 _ENTRY_BYTES = 128
-_PIECES_PER_CALL = 128
+_WORDS_PER_CALL = 32
 _LETTER = batches.byte_set(ascii_letters.encode())
 _PUNCTUATION = batches.byte_set(b".,;:!?)\"#$%&*")
 # In UTF-8, every white space character beyond ASCII has one of these as its last byte but one.
@@ -40,22 +42,38 @@ def load_tokenizer(path: str) -> Tokenizer:
     tokenizer.no_truncation()
     tokenizer.no_padding()
     added = " ".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
-    encode, probe = library_encoder(tokenizer), [_PROBE + added]
+    encode, probe = partial(_encode_each, tokenizer), [_PROBE + added]
     if CachedEncoder(encode)(pa.array(probe)).to_pylist() != encode(probe):
         raise ValueError(f"{path} does not split texts into words before encoding them")
     return tokenizer
 
 
 def library_encoder(tokenizer: Tokenizer) -> PieceEncoder:
-    """Encoding by the tokenizers library."""
+    """Encoding by the tokenizers library.
+
+    A call costs about as much as a word does. So where tokens spell out exactly the bytes of the
+    text, words are encoded many to a call, and the lengths of the tokens tell them apart again.
+    """
+    plain = isinstance(tokenizer.pre_tokenizer, ByteLevel) and tokenizer.normalizer is None
+    if not plain or tokenizer.decode(_ids(tokenizer, _PROBE)) != _PROBE:
+        return partial(_encode_each, tokenizer)
+    sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+    added = tokenizer.get_added_tokens_decoder()
+    sizes |= {number: len(token.content.encode()) for number, token in added.items()}
+    token_bytes = np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
 
     def encode(pieces: list[str]) -> list[bytes]:
-        ids, ends = [], [0]
-        for some in batched(pieces, _PIECES_PER_CALL):
-            for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                ids += encoding.ids
-                ends.append(len(ids))
-        return pack(np.array(ids), np.array(ends)).to_pylist()
+        is_word = [piece[:1] == " " and not piece[-1].isspace() for piece in pieces]
+        words = [piece for piece, word in zip(pieces, is_word) if word]
+        lines = (_ids(tokenizer, "".join(line)) for line in batched(words, _WORDS_PER_CALL))
+        ids = np.fromiter(chain.from_iterable(lines), np.int64)
+        token_ends = batches.offsets_of(token_bytes[ids])
+        _, word_ends = batches.flat_bytes(pa.array(words, pa.large_string()))
+        if token_ends[-1] != word_ends[-1]:
+            return _encode_each(tokenizer, pieces)
+        encoded = iter(pack(ids, np.searchsorted(token_ends, word_ends)).to_numpy(False))
+        others = iter(_encode_each(tokenizer, [p for p, word in zip(pieces, is_word) if not word]))
+        return [next(encoded if word else others) for word in is_word]
 
     return encode
 
@@ -97,6 +115,14 @@ class CachedEncoder:
         return batches.join_groups(in_order, np.searchsorted(cuts, offsets))
 
 
+def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _encode_each(tokenizer: Tokenizer, pieces: list[str]) -> list[bytes]:
+    return [np.array(_ids(tokenizer, piece), TOKEN_ID).tobytes() for piece in pieces]
+
+
 def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Offsets of the texts, of spaces after other than white space, and of marks after letters."""
     cut = np.zeros(len(data) + 1, bool)

@@ -15,6 +15,7 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from itertools import accumulate
+from math import ceil
 from uuid import uuid4
 
 import numpy as np
@@ -37,6 +38,8 @@ from tripledger.sources.scratch import materialize
 MAGIC = b"TOKDAC01"
 SHARD_TOKENS = 2 * 1024**2
 SHARDS_PER_TASK = 16
+# A task encodes each different word once, so large tasks encode fewer words in all.
+TEXT_BYTES_PER_TASK = 128 * 1024**2
 
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("anonymous", "?"), ("n_tokens", "<u4")])
 _HEADER_BYTES = len(MAGIC) + 8
@@ -70,15 +73,13 @@ def write_tokens(
             yield pa.RecordBatch.from_pylist([{"part": part} | entry])
             start += len(ids)
 
-    order = ("doc_id", F.xxhash64("text"))
-    in_order = ids_and_texts(docs).repartitionByRange(*order).sortWithinPartitions(*order)
     schema = "part long, file string, start long, n_tokens long, n_docs long"
-    shards = materialize(in_order.mapInArrow(write, schema))
+    shards = materialize(_in_id_ranges(ids_and_texts(docs)).mapInArrow(write, schema))
     _with_global_starts(shards).hint("rebalance").write.parquet(f"{store.path}/manifest")
 
 
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    """Each stored document: ``doc_id``, its ``start`` in the stream, ``n_tokens``, ``token_ids``."""
+    """Each document's ``doc_id``, ``start`` in the stream, ``n_tokens`` and ``token_ids``."""
     manifest, uri = read_manifest(spark, folder), Folder(spark, folder).uri
 
     def read(entries: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,7 +108,8 @@ def tokens_at(positions: DataFrame, folder: str) -> DataFrame:
     shards = read_manifest(spark, folder).selectExpr(
         "*", f"explode(sequence(start {stretch}, (start + n_tokens - 1) {stretch})) AS stretch"
     )
-    holds = F.expr(f"position {stretch} = stretch AND position BETWEEN start AND start + n_tokens - 1")
+    inside = F.expr("position >= start AND position < start + n_tokens")
+    holds = F.expr(f"position {stretch} = stretch") & inside
     wanted = positions.select(F.col("position").cast("long")).distinct()
     located = wanted.join(broadcast_if_small(shards), holds).sortWithinPartitions("position")
 
@@ -146,6 +148,15 @@ class Shard:
         return np.frombuffer(self._file.read_at(self._index_bytes, _HEADER_BYTES), _DOCUMENT)
 
 
+def _in_id_ranges(texts: DataFrame) -> DataFrame:
+    """Sort into ranges of at most about TEXT_BYTES_PER_TASK, in whole waves of tasks."""
+    (size,) = texts.agg(F.sum(F.octet_length("text"))).first()
+    slots = task_slots(texts.sparkSession)
+    tasks = slots * ceil((size or 1) / TEXT_BYTES_PER_TASK / slots)
+    order = ("doc_id", F.xxhash64("text"))
+    return texts.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+
+
 def _encode(
     texts: Iterable[pa.RecordBatch], spec: str, end_id: int
 ) -> Iterator[tuple[int | None, bytes]]:
