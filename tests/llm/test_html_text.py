@@ -13,6 +13,8 @@ from tripledger.llm.html_text import extract_main_text
 from tripledger.llm.markup import page_stream
 from tripledger.llm.page_shard import suffix_array
 
+SCRAPS = [*"<>/!-[]&#;\"'= ap\n", "<script>", "<![", "&#9999999", "<h1>", "<div>", "</div>"]
+
 
 def extract(spark, htmls, url="https://site.example/{}", **options):
     rows = [(n, url and url.format(n), html) for n, html in enumerate(htmls)]
@@ -43,6 +45,11 @@ def unmarked(n, body):
         ("<ul><li class=promo>x<li><a>Home</a><li>see <a>this</a> here</ul>", "see this here"),
         ("<P title='a>b' CLASS=x>a<iframe/><script src=x />b<![if x]>c<!-->d<!-- open", "a bcd"),
         ("&#" + "0" * 5000 + "65;&#" + "9" * 5000 + ";" + "<a " * 100_000, "A\ufffd"),
+        ("<div class=a>x</div><div class=b><h1>t</h1><p>one<p>two</div><div>y</div>", "t one two"),
+        ("<section><h1>t</h1><p>one<p>two</section><section><p>z</section>", "t one two z"),
+        ("<h1>title</h1><p>a long story</p><article>x</article>", "title a long story x"),
+        ("<form><div class=content-sidebar><h1>t</h1>a<div class=sidebar>x</div></form>", "t a"),
+        ("<header><h1>site</h1></header><footer>x</footer>", ""),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000, "deep"),
     ],
     ids=lambda value: value[:30],
@@ -51,7 +58,7 @@ def test_markup_is_reduced_to_its_content(html, text):
     assert " ".join(page_stream(html)[1].split("\n")[1::2]) == text
 
 
-@given(st.lists(st.sampled_from([*"<>/!-[]&#;\"'= ap\n", "<script>", "<![", "&#9999999"])).map("".join))
+@given(st.lists(st.sampled_from(SCRAPS)).map("".join))
 def test_any_input_gives_a_well_formed_stream(html):
     lines = page_stream(html)[1].split("\n")
     assert len(lines) % 2 and all(token for line in lines for token in line.split(" "))

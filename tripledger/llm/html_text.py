@@ -41,7 +41,7 @@ class Boilerplate:
     """When a run of ``run_tokens`` words and tags counts as boilerplate.
 
     It must occur on at least ``min_pages`` pages, and on ``common_share`` of its host's. Articles
-    quote each other, so inside a declared article it takes ``sitewide_share``.
+    quote each other, so inside one that the markup sets apart it takes ``sitewide_share``.
     """
 
     run_tokens: int = 6

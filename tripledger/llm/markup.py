@@ -8,8 +8,11 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Collection
 from enum import IntEnum
 from html import unescape
+from itertools import accumulate
+from typing import NamedTuple
 
 # Whatever is left open runs to the end of the page, as in a browser, so scanning is linear.
 _MARKUP = re.compile(
@@ -24,6 +27,8 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*+=\s*+("[^"]*"|'[^']*'|\S*))?""")
 _NUMBERED_CHARACTER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 # HTML elements by how they affect the text.
+_ROOTS = frozenset("html body".split())
+_CONTAINERS = frozenset("article div main section td".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q "
@@ -52,7 +57,7 @@ MAX_LINK_SHARE = 0.7
 
 
 class Zone(IntEnum):
-    """What the markup says of a part of the page. Only the highest zone with text is content."""
+    """What the markup says of a part of the page."""
 
     FURNITURE = 0
     PAGE = 1
@@ -61,33 +66,51 @@ class Zone(IntEnum):
 
 
 def page_stream(html: str) -> tuple[bool, str]:
-    """Whether the page declares an article, and its stream.
+    """Whether the markup sets an article apart, and the page's stream.
 
     The stream's lines hold tokens between single spaces. They alternate between tags and the words
     of a block, and begin and end with tags. Any input is accepted, however malformed.
     """
-    reader = _Reader(html)
-    content = max([Zone.PAGE, *(zone for zone, _ in reader.parts if zone)])
+    page = _Page(html)
+    if page.wrappers and not any(zone for zone, _ in page.parts):
+        page = _Page(html, harmless=page.wrappers)
+    is_article, content = page.content()
     lines, tags = [], ["<"]
-    for zone, part in reader.parts:
+    for number, (zone, part) in enumerate(page.parts):
         if zone is None:
             tags.append(part)
-        elif zone == content:
+        elif number in content:
             lines += [" ".join(tags) or "<", part]
             tags = []
-    return content == Zone.ARTICLE, "\n".join([*lines, " ".join([*tags, ">"])])
+    return is_article, "\n".join([*lines, " ".join([*tags, ">"])])
 
 
-class _Reader:
-    """Collects a page's ``parts``: blocks of text with their zone, and tags with None."""
+class _Element(NamedTuple):
+    tag: str
+    attributes: str
+    zone: Zone
+    innermost_block: str
+    first_part: int
 
-    def __init__(self, html: str) -> None:
+
+class _Page:
+    """A page's ``parts``: blocks of text with their zone, and tags with None.
+
+    If the title lies in furniture, ``wrappers`` are the elements around it. They may only look
+    like furniture, as a form around a whole page does, and can be declared ``harmless``.
+    """
+
+    def __init__(self, html: str, harmless: Collection[tuple[str, str]] = ()) -> None:
         self.parts: list[tuple[Zone | None, str]] = []
-        # For each open element: its tag, its zone, and the innermost block element around its text.
-        self._stack = [("", Zone.PAGE, "")]
+        self.wrappers: set[tuple[str, str]] = set()
+        self._harmless = harmless
+        self._stack = [_Element("", "", Zone.PAGE, "", 0)]
         self._open: Counter[str] = Counter()
         self._text: list[str] = []
         self._text_zone, self._link_chars = Zone.PAGE, 0
+        self._title: int | None = None
+        # The closed elements around the title, from the inside out, with their depths and ends.
+        self._around_title: list[tuple[_Element, int, int]] = []
         at = 0
         for markup in _MARKUP.finditer(html):
             self._add_text(html[at : markup.start()])
@@ -99,32 +122,63 @@ class _Reader:
         self._add_text(html[at:])
         self._end_block("</>")
 
-    def _start(self, tag: str, rest: str) -> None:
-        inline, empty = tag in _INLINE, tag in _VOID or rest.endswith("/")
+    def content(self) -> tuple[bool, set[int]]:
+        """Whether an article stands apart, and which parts may belong to the main text.
+
+        Those are the blocks of the highest zone that has the title or a quarter of the text. If an
+        element holds the title, several blocks and half of that text, they are only its blocks.
+        """
+        whole = sum(len(part) for zone, part in self.parts if zone)
+        for best in (Zone.ARTICLE, Zone.MAIN, Zone.PAGE):
+            sizes = [len(part) * (zone is not None and zone >= best) for zone, part in self.parts]
+            if 4 * sum(sizes) >= whole or (self._title is not None and sizes[self._title]):
+                break
+        chars, blocks = (list(accumulate(map(kind, sizes), initial=0)) for kind in (int, bool))
+        for element, _, end in self._around_title:
+            start = element.first_part
+            if 2 * (chars[end] - chars[start]) >= chars[-1] and blocks[end] - blocks[start] > 2:
+                return True, {number for number in range(start, end) if sizes[number]}
+        return best == Zone.ARTICLE, {number for number, size in enumerate(sizes) if size}
+
+    def _start(self, tag: str, attributes: str) -> None:
+        inline, empty = tag in _INLINE, tag in _VOID or attributes.endswith("/")
         if not inline and not empty:
             self._close("p")
-            if tag in _ENDED_BY_SIBLING and self._stack[-1][2] == tag:
+            if tag in _ENDED_BY_SIBLING and self._stack[-1].innermost_block == tag:
                 self._close(tag)
-        _, around, block = self._stack[-1]
         if not inline:
             self._end_block(f"<{tag}>")
-        if not empty:
-            attrs = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(rest)}
-            self._stack.append((tag, _zone(tag, attrs, around), block if inline else tag))
-            self._open[tag] += 1
+        if empty:
+            return
+        parent = self._stack[-1]
+        harmless = (tag, attributes) in self._harmless
+        zone = parent.zone if harmless else _zone(tag, attributes, parent.zone)
+        if tag == "h1" and zone == Zone.FURNITURE and not (self.wrappers or self._open["header"]):
+            self.wrappers = {element[:2] for element in self._stack}
+        if self._around_title:
+            # A like sibling shows the title's element to be just one section of the article.
+            earlier, depth, _ = self._around_title[-1]
+            if (*earlier[:2], depth) == (tag, attributes, len(self._stack)):
+                self._around_title.clear()
+        block = parent.innermost_block if inline else tag
+        self._stack.append(_Element(tag, attributes, zone, block, len(self.parts)))
+        self._open[tag] += 1
 
     def _close(self, tag: str) -> None:
-        if self._open[tag]:
-            while (closed := self._stack.pop()[0]) != tag:
-                self._open[closed] -= 1
-            self._open[tag] -= 1
-            if tag not in _INLINE:
-                self._end_block(f"</{tag}>")
-        elif self._text and tag in ("p", "br"):
-            self._text.append(" ")
+        if not self._open[tag]:
+            if self._text and tag in ("p", "br"):
+                self._text.append(" ")
+            return
+        if tag not in _INLINE:
+            self._end_block(f"</{tag}>")
+        while (element := self._stack.pop()).tag != tag:
+            self._open[element.tag] -= 1
+        self._open[tag] -= 1
+        if self._title is not None and element.first_part <= self._title and tag in _CONTAINERS:
+            self._around_title.append((element, len(self._stack), len(self.parts)))
 
     def _add_text(self, text: str) -> None:
-        if text and (zone := self._stack[-1][1]) != Zone.FURNITURE:
+        if text and (zone := self._stack[-1].zone) != Zone.FURNITURE:
             text = unescape(_NUMBERED_CHARACTER.sub(r"&#\1", text))
             self._text.append(text)
             self._text_zone = zone
@@ -136,15 +190,18 @@ class _Reader:
             text = " ".join("".join(self._text).split())
             links = self._link_chars if self._text_zone < Zone.ARTICLE else 0
             if text and not (links and links > MAX_LINK_SHARE * sum(map(str.isalnum, text))):
+                if self._title is None and self._open["h1"]:
+                    self._title = len(self.parts)
                 self.parts.append((self._text_zone, text))
             self._text, self._link_chars = [], 0
-        if self._stack[-1][1] != Zone.FURNITURE:
+        if self._stack[-1].zone != Zone.FURNITURE:
             self.parts.append((None, token))
 
 
-def _zone(tag: str, attrs: dict[str, str], around: Zone) -> Zone:
-    if tag in ("html", "body"):
+def _zone(tag: str, attributes: str, around: Zone) -> Zone:
+    if tag in _ROOTS:
         return around
+    attrs = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     if tag in _FURNITURE or "hidden" in attrs or _INVISIBLE.search(attrs.get("style", "")):
         return Zone.FURNITURE
     if tag == "main" or attrs.get("role") == "main":
