@@ -2,6 +2,7 @@
 
 import json
 from hashlib import sha256
+from itertools import pairwise
 from random import Random
 from unittest import mock
 
@@ -102,14 +103,15 @@ def test_random_merge_tables_encode_by_the_definition(seed):
         ranks.setdefault(pair, len(ranks))
 
     def merge(tokens):
-        while ready := [(ranks[p], at) for at, p in enumerate(zip(tokens, tokens[1:])) if p in ranks]:
+        while ready := [(ranks[p], at) for at, p in enumerate(pairwise(tokens)) if p in ranks]:
             rank, at = min(ready)
             tokens = [*tokens[:at], 3 + rank, *tokens[at + 2 :]]
         return tokens
 
     words = [random.choices([0, 0, 1, 2], k=random.choice([1, 2, 3, 5, 9, 70])) for _ in range(200)]
     merges = MergeTable(np.array([(*pair, 3 + rank) for pair, rank in ranks.items()]), 28)
-    tokens, offsets = merges.encode(np.concatenate(words), batches.offsets_of(list(map(len, words))))
+    offsets = batches.offsets_of(list(map(len, words)))
+    tokens, offsets = merges.encode(np.concatenate(words), offsets)
     assert [part.tolist() for part in np.split(tokens, offsets[1:-1])] == list(map(merge, words))
 
 

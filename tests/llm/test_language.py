@@ -39,7 +39,8 @@ def test_the_automaton_parses_like_a_substring_search(sample, text):
 
 
 def test_held_out_documents_are_identified(spark, sample_dir, sample_docs):
-    rows = list(zip(by_id(queries.language_predictions(spark, sample_dir)), sample_docs, strict=True))
+    found = by_id(queries.language_predictions(spark, sample_dir))
+    rows = list(zip(found, sample_docs, strict=True))
     assert all(row.held_out == (crc32(str(row.doc_id).encode()) % 5 == 0) for row, _ in rows)
     assert all(0 <= row.score <= 1 for row, _ in rows)
     assert np.mean([row.lang_pred == doc["lang"] for row, doc in rows if row.held_out]) >= 0.98
@@ -50,8 +51,8 @@ def test_held_out_labels_and_sources_change_no_prediction(spark, labelled, tmp_p
     labelled.write.parquet(f"{tmp_path}/true/documents.parquet")
     altered = labelled.withColumns({"lang": scrambled, "source": F.col("lang")})
     altered.write.parquet(f"{tmp_path}/altered/documents.parquet")
-    predicted = (queries.language_predictions(spark, f"{tmp_path}/{n}") for n in ("true", "altered"))
-    assert_same_rows(*predicted)
+    found = (queries.language_predictions(spark, f"{tmp_path}/{n}") for n in ("true", "altered"))
+    assert_same_rows(*found)
 
 
 def test_the_sample_is_bounded_and_ignores_order_and_copies(labelled):

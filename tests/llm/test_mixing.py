@@ -29,8 +29,8 @@ def solve(**target):
 
 
 def draws(docs, **options):
-    mixed = mix_sources(docs, **options)
-    return mixed.selectExpr("document.*", "size(split(document.text, ' ')) AS n", "*").drop("document")
+    mixed = mix_sources(docs, **options).select("document.*", "*").drop("document")
+    return mixed.withColumn("n", F.size(F.split("text", " ")))
 
 
 def test_the_exponent_meets_the_entropy_unless_repetition_forbids():

@@ -1,6 +1,7 @@
 """What all operators and stages promise alike: no input breaks them, and their plans scale."""
 
 import re
+from unittest import mock
 from uuid import uuid4
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.compare import assert_same_rows
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, prose, table
+from tripledger.llm import __main__ as command_line
 from tripledger.llm import queries
 
 # Each query, and the rows it returns for ROWS: all of them, or the repeated ones once.
@@ -34,7 +36,8 @@ ROWS = [
     (2**63 - 1, LONG_TEXT, "north", "web"),
 ]
 CLASHING = """row id hash text_hash row_id n_chars kept keep_id group_size fingerprint score words
-    lang_pred document lot block epoch position tokens token_ids host path shard _salt a.b""".split()
+    lang_pred document lot block epoch position tokens token_ids host path shard _salt
+    a.b""".split()
 
 
 def write(folder, docs):
@@ -77,6 +80,13 @@ def test_a_stage_returns_only_rows_that_it_was_given(spark, odd_dir, name):
     assert "dedup" not in name or len(set(rows)) == len(rows)
 
 
+def test_the_command_line_offers_every_query_and_saves_its_result(spark, odd_dir, tmp_path):
+    with mock.patch.object(command_line, "build_session", return_value=spark):
+        command_line.main(["url_verdicts", "--data", odd_dir, "--output", f"{tmp_path}/saved"])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/saved"), queries.url_verdicts(spark, odd_dir))
+    assert list(queries.ALL) == list(QUERIES)
+
+
 def test_the_pipeline_takes_odd_and_empty_tables(spark, odd_dir, empty_dir):
     odd = corpus_pipeline.run(spark, odd_dir)
     assert odd.agg(F.max("n_tokens")).first()[0] > 320_000

@@ -60,8 +60,8 @@ def test_links_connect_exactly_the_close_fingerprints_by_either_route(spark, lim
     random, prints = Random(limit), set()
     for centre in [0, 2**63, *(random.getrandbits(64) for _ in range(20))]:
         for _ in range(random.choice([3, 20])):
-            flipped = sum(1 << bit for bit in random.sample(range(64), random.randint(0, limit + 1)))
-            prints.add((centre ^ flipped) - 2**63)
+            flipped = random.sample(range(64), random.randint(0, limit + 1))
+            prints.add((centre ^ sum(1 << bit for bit in flipped)) - 2**63)
     rows = table(spark, zip(prints), "fingerprint long")
     links = rows_of(link_fingerprints(rows, limit, crowded).distinct())
     close = [(a, b) for a, b in combinations(prints, 2) if distance(a, b) <= limit]

@@ -41,7 +41,8 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         encoder = pieces.CachedEncoder(SpeculativeEncoder(spec.value))
         return lambda rows: rows.set_column(1, "token_ids", encoder(rows["text"]))
 
-    encoded = batches.map_slices(ids_and_texts(docs), "text", start, "doc_id long, token_ids binary")
+    schema = "doc_id long, token_ids binary"
+    encoded = batches.map_slices(ids_and_texts(docs), "text", start, schema)
     n_tokens = f"octet_length(token_ids) div {pieces.TOKEN_ID.itemsize} AS n_tokens"
     return encoded.selectExpr("doc_id", n_tokens, "token_ids")
 

@@ -71,7 +71,8 @@ def find_exact_duplicates(docs: DataFrame, chunking: Chunking = Chunking()) -> D
     )
     recipes = materialize(described.drop("text", "chunks"))
 
-    chunks = chunked.select("doc_id", "text_hash", F.posexplode_outer("chunks").alias("at", "chunk"))
+    each_chunk = F.posexplode_outer("chunks").alias("at", "chunk")
+    chunks = chunked.select("doc_id", "text_hash", each_chunk)
     ambiguous = _ambiguous_identifiers(chunks, chunking)
     if not ambiguous.isEmpty():
         named = chunks.withColumn("identifier", chunking.identifier(F.col("chunk")))

@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 
 from tripledger.llm.columns import ids_and_texts, lower_ascii, words
 from tripledger.llm.license_templates import TEMPLATES, Template
-from tripledger.operators.lookup import broadcast_if_small
 from tripledger.sources.readers import inline_table
 
 # Runs of digits, lower-case ASCII letters and anything beyond ASCII.
 LICENSE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # In a shorter template one word can change the meaning, so it must stand verbatim.
 MIN_FUZZY_WORDS = 12
+# Bounds the broadcast, at about 100 bytes for each.
+MAX_TEMPLATE_GRAMS = 1_000_000
 
 _DOCUMENT = ("doc_id", "text_hash", "n_words")
 _TEMPLATE = ("template", "label", "template_words", "k")
@@ -74,11 +75,14 @@ def _template_grams(
             raise ValueError(f"the template for {label} has no words")
         lengths.add(k := min(gram_words, len(found)))
         for offset in range(len(found) - k + 1):
-            rows.append((number, label, len(found), k, offset, " ".join(found[offset : offset + k])))
+            gram = " ".join(found[offset : offset + k])
+            rows.append((number, label, len(found), k, offset, gram))
+    if len(rows) > MAX_TEMPLATE_GRAMS:
+        raise ValueError(f"more than {MAX_TEMPLATE_GRAMS} template grams; scan for some at a time")
     schema = "template int, label string, template_words int, k int, offset int, gram string"
     members = (F.get(F.split("gram", " "), n) for n in range(gram_words))
     grams = inline_table(spark, rows, schema).withColumn("hash", F.xxhash64("k", *members))
-    return broadcast_if_small(grams), sorted(lengths)
+    return F.broadcast(grams), sorted(lengths)
 
 
 def _votes(docs: DataFrame, grams: DataFrame, lengths: list[int]) -> DataFrame:

@@ -91,18 +91,20 @@ class PageShard:
     def texts(self, words: np.ndarray) -> pa.Array:
         """For each page, the selected words joined by spaces."""
         offsets = batches.offsets_of(np.bincount(self._page[words], minlength=self._n_pages))
-        return _join(pa.LargeListArray.from_arrays(offsets, self._tokens.filter(words)))
+        return _join(self._tokens.filter(words), offsets)
 
     def _in_window(self, marks: np.ndarray) -> np.ndarray:
         """The marks in the window at each token; 0 where the window would leave its page."""
-        running = np.pad(batches.offsets_of(marks), (0, self._length - 1), "edge")
-        last_page = np.pad(self._page, (0, self._length - 1), constant_values=-1)[self._length - 1 :]
+        reach = self._length - 1
+        running = np.pad(batches.offsets_of(marks), (0, reach), "edge")
+        last_page = np.pad(self._page, (0, reach), constant_values=-1)[reach:]
         return (running[self._length :] - running[: len(marks)]) * (last_page == self._page)
 
     def _spell(self, starts: np.ndarray) -> pa.Array:
         tokens = self._tokens.take((starts[:, None] + np.arange(self._length)).ravel())
-        return _join(pa.LargeListArray.from_arrays(np.arange(len(starts) + 1) * self._length, tokens))
+        return _join(tokens, np.arange(len(starts) + 1) * self._length)
 
 
-def _join(lists: pa.Array) -> pa.Array:
+def _join(tokens: pa.Array, offsets: np.ndarray) -> pa.Array:
+    lists = pa.LargeListArray.from_arrays(offsets, tokens)
     return pc.binary_join(lists, pa.scalar(" ", pa.large_string())).cast(pa.string())

@@ -134,3 +134,17 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each page, and its length."""
     extracted = extract_main_text(read_table(spark, data_dir, "pages"))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+ALL = (
+    url_verdicts,
+    exact_duplicates,
+    repetition_quality,
+    language_predictions,
+    near_duplicates,
+    bpe_round_trip,
+    license_labels,
+    stored_tokens,
+    source_mix,
+    main_texts,
+)

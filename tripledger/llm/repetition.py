@@ -157,7 +157,9 @@ def _repeated_ngrams(
         yield n, starts, again[recurs]
 
 
-def _roll(rolling: np.ndarray, group: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _roll(
+    rolling: np.ndarray, group: np.ndarray, word: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Extend the hashes by a word, and point each n-gram to the first one equal to it.
 
     Equal hashes are confirmed on the shorter n-gram's group and the word. After a collision the

@@ -150,9 +150,9 @@ def _shingle_hashes(found: Column, length: int) -> Column:
 def _majority(hashes: pa.ListArray) -> pa.Array:
     """For each list, the bits that are set in more than half of its hashes."""
     sizes = pc.list_value_length(hashes).to_numpy()
-    histogram_start = batches.owners(batches.offsets_of(sizes)) * 256
+    first_bin = batches.owners(batches.offsets_of(sizes)) * 256
     octets = hashes.flatten().to_numpy().astype("<i8").view(np.uint8).reshape(-1, 8)
-    histograms = (np.bincount(histogram_start + octet, None, 256 * len(sizes)) for octet in octets.T)
+    histograms = (np.bincount(first_bin + octet, None, 256 * len(sizes)) for octet in octets.T)
     votes = np.hstack([histogram.reshape(-1, 256) @ _BITS_OF_BYTE for histogram in histograms])
     packed = np.packbits(2 * votes > sizes[:, None], axis=1, bitorder="little")
     return pa.array(packed.view("<i8").ravel())
