@@ -45,7 +45,7 @@ def sample_languages(
     order nor copies weigh in. Rows without a label or without a letter teach nothing.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    usable = usable.select("lang", "text", F.xxhash64("text").alias("draw"))
+    usable = usable.select(F.col("lang").cast("string"), "text", F.xxhash64("text").alias("draw"))
     sizes = usable.groupBy("lang").agg(F.approx_count_distinct("draw")).take(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
@@ -108,7 +108,9 @@ def keep_identified(
 
         return keep
 
-    return batches.map_slices(docs, "text", start, docs.schema)
+    # Spark can't pass every column name to Python, so the others travel under their positions.
+    plain = docs.toDF(*(name if name == "text" else f"_{n}" for n, name in enumerate(docs.columns)))
+    return batches.map_slices(plain, "text", start, plain.schema).toDF(*docs.columns)
 
 
 def _broadcast(docs: DataFrame, samples: Samples):
