@@ -62,7 +62,7 @@ def test_generated_documents_are_measured_exactly_and_mostly_kept(spark, sample_
 
 
 def test_each_rule_names_itself_and_a_limit_may_be_reached(spark):
-    phrase, line = prose("phrase", 5), "x" * 80
+    phrase, line, wordy = prose("phrase", 5), "x" * 80, " ".join(c * 40 for c in "abcde")
     cases = {
         prose(1, 10): [],
         prose(1, 9): ["too_short"],
@@ -70,8 +70,9 @@ def test_each_rule_names_itself_and_a_limit_may_be_reached(spark):
         f"{phrase} {prose(2, 39)} {phrase}": ["repeat_words"],
         prose(3, 20) + "##": [],
         prose(3, 20) + "###": ["symbols"],
-        prose(4, 30) + "\nok\nok": ["dup_lines"],
-        "\n".join([line, *prose(5, 12).split(), line]): ["dup_line_chars"],
+        prose(4, 30) + "\nok\nok": [],
+        "\n".join([line, *prose(5, 12).split(), line]): ["dup_lines"],
+        f"{wordy} {prose(6, 40)} {wordy}": ["dup_5grams"],
     }
     judged = by_id(judge_quality(documents(spark, cases)))
     assert [(row.failed_rules, row.kept) for row in judged] == [(f, not f) for f in cases.values()]

@@ -36,7 +36,6 @@ class QualityRules:
     repeat_window: int = 5
     max_repeat_percent: int = 20
     max_symbols_per_word: float = 0.1
-    max_dup_line_share: float = 0.3
     max_dup_line_coverage: float = 0.2
     max_ngram_coverage: Mapping[int, float] = field(default_factory=NGRAM_LIMITS.copy)
 
@@ -57,8 +56,7 @@ class QualityRules:
         return {
             **self.base_failures(),
             "symbols": F.col("n_symbols") > self.max_symbols_per_word * F.col("n_words"),
-            "dup_lines": F.col("n_dup_lines") > self.max_dup_line_share * F.col("n_lines"),
-            "dup_line_chars": F.col("dup_line_coverage") > self.max_dup_line_coverage,
+            "dup_lines": F.col("dup_line_coverage") > self.max_dup_line_coverage,
             **ngrams,
         }
 
