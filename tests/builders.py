@@ -33,6 +33,12 @@ SCHEMAS = {
     },
     "trip_events": schemas.TRIP_EVENTS,
     "vehicle_events": schemas.VEHICLE_EVENTS,
+    "cab_telemetry": schemas.VEHICLE_EVENTS,
+    "unit_costs": {
+        "rate_id": "bigint",
+        "valid_from": "date",
+        **dict.fromkeys(["cost_per_mile", "cost_per_hour", "card_fee_rate"], "decimal(8,4)"),
+    },
     "borough_grants": {"user_name": "string", "borough": "string"},
     "load_control": {
         "source_name": "string",
@@ -49,6 +55,7 @@ _ARROW_TYPES = {
     "boolean": pa.bool_(),
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
+    "decimal(8,4)": pa.decimal128(8, 4),
     "decimal(10,2)": pa.decimal128(10, 2),
 }
 

@@ -5,7 +5,7 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
-from tests.builders import at, frame, report, trip, write_tables, zone
+from tests.builders import at, day, frame, report, trip, write_tables, zone
 from tests.compare import assert_matches_sql, assert_same_rows, connect, rows_of
 from tripledger.plans.layers import Layers
 from tripledger.plans.silver_sql import CLEAN_TRIPS_SQL
@@ -41,6 +41,31 @@ def test_statements_reconcile_with_booked_revenue(spark, data_dir):
     assert_matches_sql(found, booked, data_dir)
 
 
+def test_each_day_is_priced_by_the_last_complete_sheet_in_force(spark, tmp_path):
+    def sheet(rate_id, valid_from, per_mile, per_hour=Decimal(60)):
+        rates = {"cost_per_mile": Decimal(per_mile), "card_fee_rate": Decimal(0)}
+        return dict(rates, rate_id=rate_id, valid_from=day(valid_from), cost_per_hour=per_hour)
+
+    corrected, draft = sheet(3, "2024-02-01", 2), sheet(4, "2024-02-15", 9, per_hour=None)
+    sheets = [sheet(1, "2024-02-01", 9), corrected, draft, sheet(2, "2024-02-20", 3, Decimal(120))]
+    trips = [trip(f"2024-{date}", trip_distance=10.0) for date in ("01-31", "02-19", "02-20")]
+    idle_over_midnight = [report(1, 110), report(2, 135, "offline")]
+    tables = {"raw_trips": trips, "unit_costs": sheets, "cab_telemetry": idle_over_midnight}
+    folder = write_tables(tmp_path, zone_lookup=[zone(1)], **tables)
+
+    figures = ["trips", "unpriced_trips", "distance_cost", "occupied_cost", "empty_cost"]
+    found = queries.zone_month_actual_profit(spark, folder).select(*figures)
+    assert_same_rows(found, [(1, 1, 0, 0, 0), (2, 0, 50, 45, 20), (0, 0, 0, 0, 30)])
+
+
+def test_actual_statements_reconcile_with_booked_revenue(spark, sample_dir):
+    statements = queries.zone_month_actual_profit(spark, sample_dir).where("trips > 0")
+    rebuilt = "(profit + total_cost + pass_through)::decimal(20,2) AS net_revenue"
+    booked = f"SELECT location_id, month_start, net_revenue FROM ({ZONE_MONTH_REVENUE_SQL})"
+    found = statements.selectExpr("location_id", "month_start", rebuilt)
+    assert_matches_sql(found, booked, sample_dir)
+
+
 def test_the_narrative_names_the_cause_and_the_zones(spark, tmp_path):
     trips = [
         trip("2024-01-10 10:00", total_amount=1550.0),

@@ -111,7 +111,7 @@ def test_a_faulty_merge_is_not_published(warehouse, raw, fault):
     assert_equals_rebuild(warehouse, january)
 
 
-def test_merges_keep_replayed_limits_and_apply_new_flag_rules_to_stored_trips(spark, warehouse, raw):
+def test_merges_keep_replayed_limits_and_new_flag_rules_reach_stored_trips(spark, warehouse, raw):
     relaxed = SilverPolicy(max_minutes=1440)
     resent = frame(spark, "raw_trips", [*ROWS, trip(minutes=800, source_file="update")])
     build_silver(warehouse, raw)

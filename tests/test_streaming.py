@@ -114,7 +114,8 @@ def test_folders_releases_and_reads_stay_bounded_over_many_batches(spark, feed,
 
     assert read == {requests.REQUEST_STEPS: {"0"}}
     releases = [file.read_text() for file in Path(warehouse.root).glob("_releases/*.json")]
-    assert len(releases) == 31 and max(text.count("write_id") for text in releases) < 2 * MAX_FOLDERS
+    assert len(releases) == 31
+    assert max(text.count("write_id") for text in releases) < 2 * MAX_FOLDERS
     outcomes = requests.read_request_outcomes(warehouse).groupBy("outcome").count()
     assert_same_rows(outcomes, [("open", 29), ("completed", 1)])
 

@@ -25,7 +25,7 @@ from tripledger.sources.warehouse import Warehouse, partition_values
 REISSUED = "fact_trip_reissued"
 
 _REPORTED = {"date_sk": "int", "passenger_count": "int", "total_amount": "decimal(10,2)"}
-_CHANGE = "CASE WHEN before IS NULL THEN 'added' WHEN after IS NULL THEN 'removed' ELSE 'updated' END"
+_CHANGE = "if(before IS NULL, 'added', if(after IS NULL, 'removed', 'updated'))"
 
 
 def reissue(warehouse: Warehouse, name: str, path: str, run_date: date | None = None) -> DataFrame:

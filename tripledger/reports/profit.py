@@ -1,8 +1,8 @@
 """Profit and loss by pickup zone and month.
 
-Revenue is booked, and reconciles with the facts to the cent. No source holds costs, so they are
-modelled from each ride's miles and minutes, from the empty time that telemetry shows around rides,
-and from unit rates that Finance supplies.
+Revenue is booked, and reconciles with the facts to the cent. Costs follow from each ride's miles
+and minutes and from the empty time around rides. The planning view takes flat rates and a sample of
+telemetry; the actual view takes each day's rate sheet and the cabs' own telemetry.
 """
 
 from __future__ import annotations
@@ -10,23 +10,36 @@ from __future__ import annotations
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripledger.functions.clock import MINUTES_PER_HOUR, SECONDS_PER_HOUR, seconds_between
+from tripledger.functions.clock import (
+    MINUTES_PER_DAY,
+    MINUTES_PER_HOUR,
+    SECONDS_PER_HOUR,
+    seconds_between,
+)
 from tripledger.functions.money import as_total, total
 from tripledger.functions.values import ratio
+from tripledger.operators.dedup import keep_last
+from tripledger.operators.lookup import UNKNOWN_KEY
+from tripledger.operators.reshape import stack
+from tripledger.operators.timeline import split_spans
 from tripledger.plans.star import Star
 from tripledger.plans.trips import IS_RIDE
 from tripledger.reports.revenue import charge_and_refund_totals
 from tripledger.sources.scratch import materialize
 
 PROFIT = "zone_month_profit"
+ACTUAL_PROFIT = "zone_month_actual_profit"
 CARD_PAYMENT_KEY = 1
 
 # A zone's own telemetry outweighs the fleet's average once it shows this many hours on trips.
 TRUSTED_TRIP_HOURS = 10.0
 
+_COSTS = ("distance_cost", "occupied_cost", "empty_cost", "card_fees")
+_SHEET_RATES = ("cost_per_mile", "cost_per_hour", "card_fee_rate")
+
 
 @dataclass(frozen=True)
 class CostRates:
@@ -47,45 +60,97 @@ def profit_and_loss(star: Star, history: DataFrame, rates: CostRates = ASSUMED_R
     which are collected for others. A refund takes revenue back but costs no second ride.
     ``history`` is the vehicle state history, which gives the empty hours per occupied hour.
     """
+    activity = _with_empty_ratio(_activity(star, "month_start"), history)
+    activity = activity.withColumn("empty_hours", F.expr("occupied_hours * empty_ratio"))
+    costs = _costs(*map(F.lit, (rates.per_mile, rates.per_vehicle_hour, rates.card_fee_share)))
+    return _statements(activity.withColumns(costs), star)
+
+
+def actual_profit_and_loss(star: Star, history: DataFrame, rate_sheets: DataFrame) -> DataFrame:
+    """The statements of :func:`profit_and_loss`, from measured empty hours and dated rates.
+
+    A zone bears the time that cabs spent idle or dispatched in it, even in a month without trips.
+    Each day is priced by the sheet in force; ``unpriced_trips`` lie before the first sheet or off
+    the calendar, and carry no cost.
+    """
+    spans = history.where("vehicle_state IN ('idle', 'dispatched')")
+    empty = (
+        split_spans(spans, MINUTES_PER_DAY)
+        .groupBy("zone_id", F.expr("date(slot) AS trip_date"))
+        .agg(ratio(F.sum("seconds"), F.lit(SECONDS_PER_HOUR)).alias("empty_hours"))
+        .join(F.broadcast(star.dims.date), F.expr("trip_date = date"), "left_semi")
+        .join(star.current_zones(), F.expr("zone_id = location_id"), "left")
+        .selectExpr(f"nvl(location_id, {UNKNOWN_KEY}) AS location_id", "trip_date", "empty_hours")
+    )
+    daily = stack([_activity(star, "trip_date"), empty])
+    costs = _costs(*(F.col(f"sheet.{rate}") for rate in _SHEET_RATES))
+    sums = {name: F.col(name) for name in daily.drop("location_id", "trip_date").columns} | costs
+    sums["unpriced_trips"] = F.when(F.isnull("sheet"), F.col("trips"))
+    monthly = (
+        daily.join(F.broadcast(_sheet_by_day(rate_sheets, star.dims.date)), "trip_date", "left")
+        .groupBy("location_id", F.trunc("trip_date", "month").alias("month_start"))
+        .agg(*(F.coalesce(F.sum(value), F.lit(0)).alias(name) for name, value in sums.items()))
+    )
+    return _statements(monthly, star, "unpriced_trips")
+
+
+def _activity(star: Star, period: str) -> DataFrame:
+    """Revenue, and what costs depend on, per pickup zone and period."""
     fare = "signum(total_amount)::int * least(abs(fare_amount), abs(total_amount))"
-    activity = (
+    by_card = f"if({IS_RIDE} AND payment_sk = {CARD_PAYMENT_KEY}, total_amount, 0)"
+    occupied_minutes = F.expr(f"sum(if({IS_RIDE}, trip_duration_min, 0))")
+    return (
         star.described()
-        .groupBy("location_id", "month_start")
+        .groupBy("location_id", period)
         .agg(
             *charge_and_refund_totals(),
             total(fare).alias("fare_revenue"),
             total(f"if({IS_RIDE}, greatest(trip_distance, 0), 0)").alias("miles"),
-            F.expr(f"sum(if({IS_RIDE}, trip_duration_min, 0)) AS occupied_minutes"),
-            total(f"if({IS_RIDE} AND payment_sk = {CARD_PAYMENT_KEY}, total_amount, 0)").alias(
-                "card_charges"
-            ),
+            (occupied_minutes / MINUTES_PER_HOUR).alias("occupied_hours"),
+            total(by_card).alias("card_charges"),
         )
     )
-    costs = {
-        "distance_cost": F.col("miles") * rates.per_mile,
-        "occupied_cost": F.col("occupied_hours") * rates.per_vehicle_hour,
-        "empty_cost": F.col("empty_hours") * rates.per_vehicle_hour,
-        "card_fees": F.col("card_charges") * rates.card_fee_share,
-    }
+
+
+def _costs(per_mile: Column, per_hour: Column, card_fee_share: Column) -> dict[str, Column]:
+    amounts = map(F.col, ("miles", "occupied_hours", "empty_hours", "card_charges"))
+    rates = (per_mile, per_hour, per_hour, card_fee_share)
+    return {name: amount * rate for name, amount, rate in zip(_COSTS, amounts, rates)}
+
+
+def _statements(activity: DataFrame, star: Star, *also: str) -> DataFrame:
+    revenue = ("charges", "refunds", "net_revenue", "pass_through", "fare_revenue")
     return (
-        _with_empty_ratio(activity, history)
-        .join(star.current_zones(), "location_id", "left")
-        .withColumn("pass_through", as_total("net_revenue - fare_revenue"))
-        .withColumn("occupied_hours", F.col("occupied_minutes") / MINUTES_PER_HOUR)
-        .withColumn("empty_hours", F.expr("occupied_hours * empty_ratio"))
-        .withColumns({name: as_total(cost) for name, cost in costs.items()})
-        .withColumn("total_cost", as_total(" + ".join(costs)))
+        activity.join(star.current_zones(), "location_id", "left")
+        .withColumn("pass_through", F.expr("net_revenue - fare_revenue"))
+        .withColumns({name: as_total(name) for name in (*revenue, "miles", *_COSTS)})
+        .withColumn("total_cost", as_total(" + ".join(_COSTS)))
         .withColumn("profit", as_total("fare_revenue - total_cost"))
         .withColumn("margin", ratio("profit", "greatest(fare_revenue, 0)"))
         .select(
-            *("location_id", "month_start", "borough", "zone", "trips"),
-            *("charges", "refunds", "net_revenue", "pass_through", "fare_revenue"),
+            *("location_id", "month_start", "borough", "zone", "trips", *revenue),
             *("miles", "occupied_hours", "empty_hours"),
-            *(*costs, "total_cost", "profit", "margin"),
+            *(*_COSTS, "total_cost", "profit", "margin", *also),
         )
     )
 
 
+def _sheet_by_day(rate_sheets: DataFrame, days: DataFrame) -> DataFrame:
+    """The ``sheet`` in force on each calendar day: the last complete entry of the latest date."""
+    entries = keep_last(rate_sheets.dropna(subset=_SHEET_RATES), ["valid_from"], ["rate_id"])
+    first, last = (days.agg(end("date")).scalar() for end in (F.min, F.max))
+    # With one row for each date at most, the sheets are few enough for a single window.
+    next_sheet = F.lead("valid_from").over(Window.orderBy("valid_from"))
+    in_force = entries.select(
+        F.struct(*_SHEET_RATES).alias("sheet"), "valid_from", next_sheet.alias("valid_to")
+    ).withColumns(
+        {"start": F.greatest("valid_from", first), "end": F.least(F.date_sub("valid_to", 1), last)}
+    )
+    return in_force.where("start <= end").selectExpr(
+        "explode(sequence(start, end)) AS trip_date", "sheet"
+    )
+
+
 def _with_empty_ratio(activity: DataFrame, history: DataFrame) -> DataFrame:
     """Add the zone's idle and dispatched hours per hour on a trip; 0 without any telemetry.
 

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripledger.fleet.history import history_of
+from tripledger.fleet.history import history_of, state_history
 from tripledger.plans.layers import BOTH_YEARS, Layers
 from tripledger.reports import access, demand, narrative, network, profit, restatements, revenue
 from tripledger.sources.warehouse import Warehouse
@@ -68,6 +68,16 @@ def zone_month_profit(
     return Warehouse(spark, warehouse_dir).publish(profit.PROFIT, statements)
 
 
+def zone_month_actual_profit(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Store profit and loss by zone and month, from dated rate sheets and the cabs' empty time."""
+    layers = Layers(spark, data_dir)
+    history = state_history(layers.source("cab_telemetry"))
+    statements = profit.actual_profit_and_loss(layers.star, history, layers.source("unit_costs"))
+    return Warehouse(spark, warehouse_dir).publish(profit.ACTUAL_PROFIT, statements)
+
+
 def star_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and revenue by month, borough, vendor and payment type, with every subtotal."""
     return revenue.subtotals(Layers(spark, data_dir).star)
