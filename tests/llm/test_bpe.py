@@ -88,7 +88,7 @@ def test_only_words_that_fail_verification_are_merged(encoder):
     assert merged == [0, 1]
 
 
-def test_a_full_cache_starts_afresh(library, encoder):
+def test_a_full_cache_changes_no_result(library, encoder):
     cached = pieces.CachedEncoder(encoder)
     with mock.patch.object(pieces, "CACHE_BYTES", 300):
         for text in ["one two three four", "four five one", "six one"]:

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 # Working arrays are some tens of times as large as the slice they describe.
 SLICE_BYTES = 2 * 1024**2
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 BatchFunction = Callable[[pa.RecordBatch], pa.RecordBatch]
 
@@ -28,7 +29,28 @@ def map_slices(
             transform = transform or start()
             yield transform(rows)
 
-    return df.mapInArrow(run, schema)
+    return map_batches(df, run, schema)
+
+
+def map_batches(
+    df: DataFrame,
+    run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: StructType | str,
+) -> DataFrame:
+    """``mapInArrow`` for wide rows, in workers that hand their memory back after each task.
+
+    Spark holds several copies of a batch outside its heap, and by default fills one with up to
+    10,000 documents. So unless the session has chosen a batch size in bytes, it gets SLICE_BYTES.
+    """
+    if df.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        df.sparkSession.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
+
+    def run_and_release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    return df.mapInArrow(run_and_release, schema)
 
 
 def slices(batches: Iterable[pa.RecordBatch], sized_by: str) -> Iterator[pa.RecordBatch]:

@@ -29,22 +29,29 @@ def _byte_alphabet() -> list[str]:
 BYTE_ALPHABET = _byte_alphabet()
 
 
-def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer_file: str, decoded: bool = False) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_tokens`` and the packed ``token_ids``.
 
     The file must hold a byte-level BPE tokenizer. No special token is added, but one that is
-    written out in a text is recognised. A null or empty text has no tokens.
+    written out in a text is recognised. A null or empty text has no tokens. ``decoded`` adds the
+    ``text`` that :func:`decode_documents` would, without a second Python worker for each task.
     """
     spec = _broadcast_spec(docs, tokenizer_file)
 
     def start() -> batches.BatchFunction:
         encoder = pieces.CachedEncoder(SpeculativeEncoder(spec.value))
-        return lambda rows: rows.set_column(1, "token_ids", encoder(rows["text"]))
+        decoder = Decoder(spec.value) if decoded else None
 
-    schema = "doc_id long, token_ids binary"
+        def encode(rows: pa.RecordBatch) -> pa.RecordBatch:
+            rows = rows.set_column(1, "token_ids", encoder(rows["text"]))
+            return rows.append_column("text", decoder(rows["token_ids"])) if decoded else rows
+
+        return encode
+
+    schema = "doc_id long, token_ids binary" + ", text string" * decoded
     encoded = batches.map_slices(ids_and_texts(docs), "text", start, schema)
     n_tokens = f"octet_length(token_ids) div {pieces.TOKEN_ID.itemsize} AS n_tokens"
-    return encoded.selectExpr("doc_id", n_tokens, "token_ids")
+    return encoded.selectExpr("doc_id", n_tokens, *encoded.columns[1:])
 
 
 def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -69,7 +76,7 @@ def round_trip(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     The digests let a consumer check that its own tokenizer reads the ids in the same way.
     """
-    decoded = decode_documents(encode_documents(docs, tokenizer_file), tokenizer_file)
+    decoded = encode_documents(docs, tokenizer_file, decoded=True)
     digests = ("sha2(token_ids, 256) AS ids_sha256", "sha2(text, 256) AS decoded_sha256")
     return decoded.selectExpr("doc_id", "n_tokens", *digests, "token_ids")
 

@@ -7,9 +7,9 @@ recur, so only a small share reaches the encoder. Token ids travel packed, as li
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Iterable
 from functools import partial
-from itertools import batched, chain
+from itertools import batched, chain, islice
 from string import ascii_letters
 
 import numpy as np
@@ -20,7 +20,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from tripledger.llm import batches
 
 TOKEN_ID = np.dtype("<u4")
-CACHE_BYTES = 128 * 1024**2
+CACHE_BYTES = 64 * 1024**2
 
 _ENTRY_BYTES = 128
 _WORDS_PER_CALL = 32
@@ -99,7 +99,9 @@ class CachedEncoder:
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         if self._bytes > CACHE_BYTES:
-            self._known, self._bytes = {}, 0
+            # Frequent pieces tend to be met first, so the oldest are the ones worth keeping.
+            self._known = dict(islice(self._known.items(), len(self._known) // 2))
+            self._bytes = _footprint(self._known, self._known.values())
         data, offsets = batches.flat_bytes(texts)
         cuts = _cuts(data, offsets)
         coded = batches.binaries(data, cuts).dictionary_encode()
@@ -110,11 +112,15 @@ class CachedEncoder:
             encoded = self._encode([piece.decode(errors="replace") for piece in new])
             ids[missing] = np.array(encoded, object)
             self._known.update(zip(new, encoded))
-            self._bytes += _ENTRY_BYTES * len(new) + sum(map(len, new + encoded))
+            self._bytes += _footprint(new, encoded)
         in_order = pa.array(ids, pa.large_binary()).take(coded.indices)
         return batches.join_groups(in_order, np.searchsorted(cuts, offsets))
 
 
+def _footprint(pieces: Collection[bytes], ids: Iterable[bytes]) -> int:
+    return _ENTRY_BYTES * len(pieces) + sum(map(len, chain(pieces, ids)))
+
+
 def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
     return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 

@@ -74,7 +74,7 @@ def write_tokens(
             start += len(ids)
 
     schema = "part long, file string, start long, n_tokens long, n_docs long"
-    shards = materialize(_in_id_ranges(ids_and_texts(docs)).mapInArrow(write, schema))
+    shards = materialize(batches.map_batches(_in_id_ranges(ids_and_texts(docs)), write, schema))
     _with_global_starts(shards).hint("rebalance").write.parquet(f"{store.path}/manifest")
 
 
