@@ -140,21 +140,26 @@ class MergeTable:
     def _merge_alone(self, tokens: list[int]) -> list[int]:
         """The same for one word of any length, with a heap of its pairs."""
         before, after = list(range(-1, len(tokens))), list(range(1, len(tokens) + 1))
-        heap: list[tuple[int, int, int, int, int]] = []
+        heap: list[int] = []
 
-        def offer(at: int) -> None:
-            if at >= 0 and after[at] < len(tokens):
-                left, right = tokens[at], tokens[after[at]]
-                if (pair := left * self._size + right) in self._pairs:
-                    heapq.heappush(heap, (self._pairs.get_loc(pair), at, after[at], left, right))
+        def entry(at: int) -> int | None:
+            """The rank and position of the pair that starts here, in one number, if it merges."""
+            if at < 0 or tokens[at] < 0 or after[at] == len(tokens):
+                return None
+            pair = tokens[at] * self._size + tokens[after[at]]
+            return int(self._pairs.get_loc(pair)) << 32 | at if pair in self._pairs else None
 
-        for at in range(len(tokens)):
-            offer(at)
+        def offer(*places: int) -> None:
+            for found in map(entry, places):
+                if found is not None:
+                    heapq.heappush(heap, found)
+
+        offer(*range(len(tokens)))
         while heap:
-            rank, at, other, left, right = heapq.heappop(heap)
-            if (tokens[at], tokens[other]) == (left, right):
+            rank, at = divmod(best := heapq.heappop(heap), 1 << 32)
+            if entry(at) == best:
+                other = after[at]
                 tokens[at], tokens[other] = int(self._merged[rank]), -1
                 after[at], before[after[other]] = after[other], at
-                offer(before[at])
-                offer(at)
+                offer(before[at], at)
         return tokens
