@@ -10,6 +10,8 @@ from tripledger.operators.lookup import broadcast_if_small
 from tripledger.operators.numbering import number_rows
 from tripledger.plans.layers import Layers
 from tripledger.plans.star import with_zone_keys
+from tripledger.plans.telemetry import rule_count_changes
+from tripledger.plans.trips import clean_trips
 from tripledger.profiling import queries as profiles
 from tripledger.reports import queries as reports
 
@@ -53,6 +55,16 @@ def test_silver_shuffles_once_after_collapsing_copies(spark, sample_dir, plan_of
     assert plan.index("partial_min") < plan.index("hashpartitioning") < plan.index("md5")
 
 
+def test_trips_are_gathered_by_date_before_they_are_hashed(spark, sample_dir, plan_of):
+    plan = plan_of(clean_trips(Layers(spark, sample_dir).raw_trips, by_date=True))
+    assert plan.index("REBALANCE") < plan.index("md5")
+
+
+def test_the_counts_of_all_runs_take_two_scans_however_many_files(spark, sample_dir, plan_of):
+    plan = plan_of(rule_count_changes(Layers(spark, sample_dir).raw_trips))
+    assert (plan.count(") Scan parquet"), plan.count(") Exchange")) == (2, 3)
+
+
 def test_a_report_reads_and_computes_only_what_it_needs(spark, sample_dir, plan_of):
     plan = plan_of(reports.revenue_by_zone_month(spark, sample_dir))
     assert not re.search("md5|SortAggregate|tip_amount|passenger_count", plan)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from tripledger.config import Calendar, SilverPolicy
 from tripledger.functions.values import any_of
 from tripledger.operators.checks import require_passed
-from tripledger.operators.lookup import UNKNOWN_KEY
+from tripledger.operators.lookup import UNKNOWN_KEY, broadcast_if_small
 from tripledger.plans.gold import (
     BY_DATE_KEY,
     DIM_DATE,
@@ -51,13 +52,17 @@ REKEYED = "fact_trip_rekeyed"
 _KEYS = ("trip_sk", "trip_id")
 
 
-def sync_facts(release: Release, also: Iterable[str | None] = ()) -> DataFrame:
+def sync_facts(
+    release: Release, merged: DataFrame | None = None, also: Iterable[str | None] = ()
+) -> DataFrame:
     """Make the facts reflect the Silver dates written since they last did, and ``also`` some.
 
     No other date is read, but dates off the calendar count as one. New trips are numbered on from
     the greatest ``trip_sk`` ever given, however late they are. The eight invariants are run over
     those dates. Returns the changed facts, readable until the release ends: their keys, and their
     values ``before`` and ``after`` as structs, null where the fact is added or removed.
+
+    If one merge is all that has happened, its ``merged`` trips spare comparing the dates' others.
     """
     dims = read_dimensions(release)
     key_of = dict(dims.date.selectExpr("string(date)", "date_sk").collect())
@@ -66,8 +71,12 @@ def sync_facts(release: Release, also: Iterable[str | None] = ()) -> DataFrame:
     trips, last_key = release.read(SILVER, dates), _last_trip_key(release)
 
     values = F.struct(*(name for name in FACT_COLUMNS if name not in _KEYS))
-    wanted = resolve_facts(trips, dims).withColumn("trip_sk", F.lit(None).cast("long"))
+    wanted = resolve_facts(trips if merged is None else merged, dims)
+    wanted = wanted.withColumn("trip_sk", F.lit(None).cast("long"))
     stored = release.read(FACTS, keys) if FACTS in release else wanted.limit(0)
+    if merged is not None and FACTS in release:
+        replaced = broadcast_if_small(merged.where("NOT is_new").select("trip_id"))
+        stored = stored.join(replaced, "trip_id", "left_semi")
     differences = release.stage(
         wanted.select("trip_id", "pickup_ts", values.alias("after"))
         .join(stored.select(*_KEYS, values.alias("before")), "trip_id", "full")
@@ -103,11 +112,10 @@ def load_deliveries(
             adopt_policy(release, policy)
         moved = _extend_calendar(release, days) if days else []
         if SILVER in release and (moved or _stale_dates(release)):
-            sync_facts(release, moved)
+            sync_facts(release, also=moved)
     for delivery in pending_deliveries(warehouse, raw):
         with warehouse.release() as release:
-            merge_trips(release, delivery)
-            sync_facts(release)
+            merge_trips(release, delivery, downstream=partial(sync_facts, release))
 
 
 def release_quarantined(
@@ -138,7 +146,7 @@ def rekey_facts(warehouse: Warehouse) -> DataFrame:
             for role in ZONE_ROLES
             for side, age in (("before", "old"), ("after", "new"))
         ]
-        changed = sync_facts(release, dates).where(moved)
+        changed = sync_facts(release, also=dates).where(moved)
         report = changed.selectExpr("trip_id", "after.date_sk", *keys, "after.total_amount")
         release.replace(REKEYED, report)
         release.marks[ZONES_RESOLVED_THROUGH] = newest_zone_version(zones)

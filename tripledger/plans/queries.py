@@ -125,12 +125,15 @@ def silver_invariants(
 
 def row_disposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile each pickup month's source rows and money with where they went."""
-    return telemetry.disposition_by_month(Layers(spark, data_dir).raw_trips)
+    layers = Layers(spark, data_dir)
+    return telemetry.disposition_by_month(layers.raw_trips, layers.policy)
 
 
 def rule_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hits of each quarantine rule, and the rows that it alone rejects."""
-    return rules.rule_hit_counts(bronze_typed(spark, data_dir), trips.quarantine_rules())
+    layers = Layers(spark, data_dir)
+    typed = trips.typed_trips(layers.raw_trips)
+    return rules.rule_hit_counts(typed, trips.quarantine_rules(layers.policy))
 
 
 def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ dates that it touches before anything is published.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -49,33 +49,45 @@ from tripledger.sources.warehouse import Release, Warehouse, in_partitions, part
 RELEASED = "silver_trip_released"
 
 
-def merge_trips(release: Release, raw: DataFrame, policy: SilverPolicy | None = None) -> None:
+def merge_trips(
+    release: Release,
+    raw: DataFrame,
+    policy: SilverPolicy | None = None,
+    downstream: Callable[[DataFrame], object] = lambda changes: None,
+) -> None:
     """Upsert raw rows that Silver hasn't seen, and add the bad ones to the quarantine.
 
     A stored trip is replaced only by a submission that comes strictly before it in the survivor
     order. Only the delivered pickup dates are read, and only those with a replaced trip are
     written again. Without a ``policy`` the stored one holds; another one is first adopted.
+
+    While the invariants run, ``downstream`` is given the trips that were stored, with ``is_new``.
     """
     policy = adopt_policy(release, policy)
     dates = partition_values(typed_keys(raw), BY_PICKUP_DATE)
     before = _stored(release, dates)
 
-    def merge_clean() -> None:
+    def merge_clean() -> DataFrame:
         if not before:
             delivered = clean_trips(raw, policy, by_date=True)
             release.append(SILVER, delivered, BY_PICKUP_DATE, clustered=True)
-            return
+            return release.read(SILVER).withColumn("is_new", F.lit(True))
         changes = release.stage(_changes(clean_trips(raw, policy), stored=before[0]))
         replacing = changes.where("NOT is_new")
         release.upsert(SILVER, changes.drop("is_new"), ["trip_id"], BY_PICKUP_DATE, replacing)
+        return changes
 
-    run_together(
+    merged, *_ = run_together(
         release.spark,
         merge_clean,
         lambda: release.append(QUARANTINE, quarantined_trips(raw, policy), BY_PICKUP_DATE),
         lambda: release.append(MERGED_FILES, file_summaries(raw)),
     )
-    _require_accounted_for(release, dates, [typed_keys(raw), *before], policy)
+    run_together(
+        release.spark,
+        lambda: _require_accounted_for(release, dates, [typed_keys(raw), *before], policy),
+        lambda: downstream(merged),
+    )
 
 
 def merge_deliveries(
