@@ -36,6 +36,11 @@ def encoder(library):
     return bpe.SpeculativeEncoder(library.to_str())
 
 
+@pytest.fixture(scope="module")
+def many_to_a_call(library):
+    return pieces.library_encoder(library)
+
+
 def packed(ids):
     return np.array(ids, "<u4").tobytes()
 
@@ -53,9 +58,10 @@ def test_odd_texts_encode_and_decode_like_the_library(spark, path, library):
 
 @settings(deadline=None, max_examples=150)
 @given(texts=st.lists(TEXTS, min_size=1, max_size=8))
-def test_any_text_encodes_like_the_library(library, encoder, texts):
-    found = pieces.CachedEncoder(encoder)(pa.array(texts)).to_pylist()
-    assert found == [packed(ids_of(library, text)) for text in texts]
+def test_any_text_encodes_like_the_library(library, encoder, many_to_a_call, texts):
+    for encode in (encoder, many_to_a_call):
+        found = pieces.CachedEncoder(encode)(pa.array(texts)).to_pylist()
+        assert found == [packed(ids_of(library, text)) for text in texts]
 
 
 def test_generated_documents_have_the_digests_of_the_library(spark, sample_dir, sample_docs):

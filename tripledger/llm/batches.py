@@ -1,4 +1,4 @@
-"""Running array code over a table, a few megabytes at a time."""
+"""Running array code over a table, a megabyte at a time."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 # Working arrays are some tens of times as large as the slice they describe.
-SLICE_BYTES = 2 * 1024**2
+SLICE_BYTES = 1024**2
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 BatchFunction = Callable[[pa.RecordBatch], pa.RecordBatch]
@@ -46,8 +46,9 @@ def map_batches(
         df.sparkSession.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
 
     def run_and_release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Sharing NumPy's allocator lets each reuse what the other has freed.
+        pa.set_memory_pool(pa.system_memory_pool())
         yield from run(batches)
-        pa.default_memory_pool().release_unused()
         pa.system_memory_pool().release_unused()
 
     return df.mapInArrow(run_and_release, schema)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -119,7 +120,7 @@ class SpeculativeEncoder:
             self._inner[ord(letter)] = vocab[letter]
             self._final[ord(letter)] = vocab[letter + suffix]
 
-    def __call__(self, texts: list[str]) -> list[bytes]:
+    def __call__(self, texts: Sequence[str]) -> list[bytes]:
         words, ends, added = self._words(texts)
         letters = np.frombuffer("".join(words).encode("utf-16-le"), "<u2")
         offsets = batches.offsets_of(list(map(len, words)))
@@ -129,7 +130,7 @@ class SpeculativeEncoder:
         tokens, offsets = self._table.encode(symbols, offsets)
         return pieces.pack(tokens, offsets[ends]).to_pylist()
 
-    def _words(self, texts: list[str]) -> tuple[list[str], list[int], dict[int, int]]:
+    def _words(self, texts: Sequence[str]) -> tuple[list[str], list[int], dict[int, int]]:
         """All words, the offsets between texts, and the words that stand in for added tokens."""
         words, ends, added = [], [0], {}
         for text in texts:

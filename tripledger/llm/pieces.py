@@ -7,7 +7,7 @@ recur, so only a small share reaches the encoder. Token ids travel packed, as li
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Sequence
 from functools import partial
 from itertools import batched, chain, islice
 from string import ascii_letters
@@ -23,6 +23,7 @@ TOKEN_ID = np.dtype("<u4")
 CACHE_BYTES = 64 * 1024**2
 
 _ENTRY_BYTES = 128
+_PIECES_AT_ONCE = 16_384
 _WORDS_PER_CALL = 32
 _LETTER = batches.byte_set(ascii_letters.encode())
 _PUNCTUATION = batches.byte_set(b".,;:!?)\"#$%&*")
@@ -30,7 +31,7 @@ _PUNCTUATION = batches.byte_set(b".,;:!?)\"#$%&*")
 _WIDE_SPACE = batches.byte_set(b"\x80\x81\x9a\xa0\xc2")
 _PROBE = "It's one of the  best,\n in a  way: 12 345 (Café). a;b! c?d\" e#f$g%h&i* \t"
 
-PieceEncoder = Callable[[list[str]], list[bytes]]
+PieceEncoder = Callable[[Sequence[str]], list[bytes]]
 
 
 def load_tokenizer(path: str) -> Tokenizer:
@@ -62,7 +63,7 @@ def library_encoder(tokenizer: Tokenizer) -> PieceEncoder:
     sizes |= {number: len(token.content.encode()) for number, token in added.items()}
     token_bytes = np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
 
-    def encode(pieces: list[str]) -> list[bytes]:
+    def encode(pieces: Sequence[str]) -> list[bytes]:
         is_word = [piece[:1] == " " and not piece[-1].isspace() for piece in pieces]
         words = [piece for piece, word in zip(pieces, is_word) if word]
         lines = (_ids(tokenizer, "".join(line)) for line in batched(words, _WORDS_PER_CALL))
@@ -109,7 +110,8 @@ class CachedEncoder:
         ids = np.array(list(map(self._known.get, pieces)), object)
         missing = np.equal(ids, None)
         if new := pieces[missing].tolist():
-            encoded = self._encode([piece.decode(errors="replace") for piece in new])
+            groups = batched((piece.decode(errors="replace") for piece in new), _PIECES_AT_ONCE)
+            encoded = [packed for group in groups for packed in self._encode(group)]
             ids[missing] = np.array(encoded, object)
             self._known.update(zip(new, encoded))
             self._bytes += _footprint(new, encoded)
@@ -125,7 +127,7 @@ def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
     return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
-def _encode_each(tokenizer: Tokenizer, pieces: list[str]) -> list[bytes]:
+def _encode_each(tokenizer: Tokenizer, pieces: Sequence[str]) -> list[bytes]:
     return [np.array(_ids(tokenizer, piece), TOKEN_ID).tobytes() for piece in pieces]
 
 

@@ -52,13 +52,13 @@ class PhraseCounter:
         self._symbols[alphabet] = np.arange(2, width)
         self._symbols[0] = _PADDING
 
-        # The last row has no edges, and is where the -1 of a missing edge points.
-        steps = np.full((target.max(initial=0) + 2, width), -1, np.int32)
-        steps[source, self._symbols[byte]] = target
-        rows = np.vstack([steps[steps[0]], steps])
-        table = np.where(rows < 0, np.arange(width, dtype=np.int32), rows + width)
-        table[:, _PADDING] = width
-        self._table = (table * width).ravel()
+        # Entries are the offsets of rows in the flattened table.
+        openings = np.arange(width, dtype=np.int32) * width
+        table = np.tile(openings, (width + target.max(initial=0) + 1, 1))
+        table[:, _PADDING] = width * width
+        table[source + width, self._symbols[byte]] = (target + width) * width
+        table[self._symbols[byte[source == 0]]] = table[target[source == 0] + width]
+        self._table = table.ravel()
 
     def __call__(self, columns: np.ndarray) -> np.ndarray:
         """The phrases in each column of a byte matrix; zeros pad the columns at their ends."""
