@@ -68,8 +68,7 @@ def link_fingerprints(rows: DataFrame, max_distance: int, crowded: int = CROWDED
         raise ValueError(f"max_distance must be between 0 and {MAX_DISTANCE}")
     bucket = ["variant", "signature"]
     signatures = (
-        rows.select("fingerprint")
-        .distinct()
+        _different_fingerprints(rows)
         .select("*", F.posexplode(_longs(_signature_masks(max_distance))).alias("variant", "mask"))
         .selectExpr("variant", "fingerprint & mask AS signature", "fingerprint")
     )
@@ -79,10 +78,16 @@ def link_fingerprints(rows: DataFrame, max_distance: int, crowded: int = CROWDED
     roomy = members.where(F.col("count") <= crowded).select(*bucket, "fingerprint")
     candidates = roomy.toDF(*bucket, "a").join(roomy.toDF(*bucket, "b"), bucket)
     verified = candidates.where(f"a < b AND bit_count(a ^ b) <= {max_distance}").select("a", "b")
-    packed = members.where(F.col("count") > crowded).select("fingerprint").distinct()
+    packed = _different_fingerprints(members.where(F.col("count") > crowded))
     return verified.union(_link_at_midpoints(packed, max_distance))
 
 
+def _different_fingerprints(rows: DataFrame) -> DataFrame:
+    """Each value once. Each will become many rows, so their small partitions must not be merged."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.select("fingerprint").distinct().repartition(partitions, F.xxhash64("fingerprint"))
+
+
 def _signature_masks(max_distance: int) -> list[int]:
     """The bits that each signature compares.
 
