@@ -44,8 +44,9 @@ def start_cancellation_watch(
 
     def count(release: Release, timely: DataFrame) -> None:
         entries = _window_entries(append_unseen(release, COUNTED_OUTCOMES, timely))
-        add_to_totals(release, RATES, entries, ["zone_id", "window_start", BY_EVENT_DATE], _rates)
-        alerts.refresh(release, entries.selectExpr("zone_id", "window_start AS since"))
+        window = ["zone_id", "window_start", BY_EVENT_DATE]
+        added = add_to_totals(release, RATES, entries, window, _rates)
+        alerts.refresh(release, added.selectExpr("zone_id", "window_start AS since"))
 
     def store(release: Release, batch: DataFrame) -> None:
         outcomes = events_of_type(batch, OUTCOME_TYPES).withColumn("reason", timing_fault())

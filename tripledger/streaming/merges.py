@@ -79,14 +79,18 @@ def add_to_totals(
     by: Sequence[str],
     totals: Callable[[GroupedData], DataFrame],
     partition_by: str = BY_EVENT_DATE,
-) -> None:
-    """Total some entries together with the stored totals of their partitions, and store those."""
+) -> DataFrame:
+    """Total some entries together with the stored totals of their partitions, and store those.
+
+    Returns the entries in a form that is cheap to read again.
+    """
     touched = []
     if table in release:
         entries = release.stage(entries)
         touched = partition_values(entries, partition_by)
         entries = entries.union(release.read(table, touched).select(*entries.columns))
     release.append(table, totals(entries.groupBy(*by)), partition_by, instead_of=touched)
+    return entries
 
 
 @dataclass(frozen=True)
