@@ -90,11 +90,16 @@ def test_a_page_of_only_boilerplate_is_empty_and_copies_keep_their_article(spark
 
 def test_a_declared_article_loses_only_what_is_on_nearly_every_page(spark):
     quote, plea = prose("quote", 12), prose("plea", 8)
-    articles = [prose(n, 40) + f" {quote}" * (n % 2) for n in range(10)]
+    articles = [prose(n, 40) + f" {quote}" * (n % 2) for n in range(10)] + ["two words"]
     pages = [f"<article><p>{article}</p><p>{plea}</p></article>" for article in articles]
     assert extract(spark, pages) == articles
 
 
+def test_a_host_of_near_copies_keeps_their_declared_articles(spark):
+    articles = [f"{prose('a', 40)} edit{n} {prose('b', 40)}" for n in range(4)]
+    assert extract(spark, [f"<article>{article}</article>" for article in articles]) == articles
+
+
 @pytest.mark.parametrize("url", [None, "https://site{}.example/"])
 def test_pages_of_different_or_unknown_hosts_are_not_compared(spark, url):
     texts = [f"{prose('shared', 10)} {prose(n, 10)}" for n in range(4)]

@@ -31,9 +31,8 @@ SHARD_PAGES = 512
 # Smaller shards would propose nearly every run they hold.
 MIN_SHARD_PAGES = 16
 
-# A page that would be left with less of its words is a copy of other pages, not a template.
-MIN_LEFT_OF_PAGE = 0.1
-MIN_LEFT_OF_ARTICLE = 0.5
+# A page that would be left with less of its words is taken for a copy of other pages.
+MIN_SHARE_LEFT = 0.1
 
 
 @dataclass(frozen=True)
@@ -153,7 +152,7 @@ def _strip(shard: pa.Table, common: pa.Table, rule: Boilerplate) -> pa.Table:
         starts, run = pages.locate(common["run"].combine_chunks())
         strict = pages.words_outside(starts)
         mild = pages.words_outside(starts[common["share"].to_numpy()[run] >= rule.sitewide_share])
-        of_page = pages.choose(pages.share_of_page(strict) >= MIN_LEFT_OF_PAGE, strict, mild)
-        of_article = pages.choose(pages.share_of_page(mild) >= MIN_LEFT_OF_ARTICLE, mild, words)
+        of_page = pages.choose(pages.share_of_page(strict) >= MIN_SHARE_LEFT, strict, mild)
+        of_article = pages.choose(pages.share_of_page(mild) >= MIN_SHARE_LEFT, mild, words)
         words = pages.choose(shard["is_article"].to_numpy(), of_article, of_page)
     return identity.append_column("text", pages.texts(words))

@@ -42,10 +42,12 @@ _FURNITURE = frozenset(
 
 # The words in a class, id or role by which pages name their furniture.
 _FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies reply search share "
-    "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs "
+    "comment comments complementary consent contentinfo cookie cookies copyright dialog "
+    "discussion foot footer gdpr login masthead menu modal nav navbar navigation newsletter "
+    "notice pager pagination popup promo recommended related replies reply responses search "
+    "share sharing sidebar signup social sponsor sponsored subscribe teaser toolbar topbar "
+    "trending widget".split()
 )
 # Classes that describe a layout or a topic, like "has-sidebar" or "tag-social".
 _DESCRIPTION = re.compile(r"(?i)\b(?:has|no|with|without|tag|category)[-_]\S*")
