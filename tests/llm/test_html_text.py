@@ -50,6 +50,8 @@ def unmarked(n, body):
         ("<h1>title</h1><p>a long story</p><article>x</article>", "title a long story x"),
         ("<form><div class=content-sidebar><h1>t</h1>a<div class=sidebar>x</div></form>", "t a"),
         ("<header><h1>site</h1></header><footer>x</footer>", ""),
+        ("<article><div><h1>t</h1><p>one<p>two</div><p>z</article>", "t one two z"),
+        ("<h2 id=related-work>h</h2><pre>x <span class=comment># y</span></pre>", "h x # y"),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000, "deep"),
     ],
     ids=lambda value: value[:30],

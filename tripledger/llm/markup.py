@@ -29,6 +29,7 @@ _NUMBERED_CHARACTER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 # HTML elements by how they affect the text.
 _ROOTS = frozenset("html body".split())
 _CONTAINERS = frozenset("article div main section td".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q "
@@ -128,7 +129,8 @@ class _Page:
         """Whether an article stands apart, and which parts may belong to the main text.
 
         Those are the blocks of the highest zone that has the title or a quarter of the text. If an
-        element holds the title, several blocks and half of that text, they are only its blocks.
+        element holds the title, several blocks and half of that text, they are only its blocks;
+        but a declared article is never narrowed to a part of it.
         """
         whole = sum(len(part) for zone, part in self.parts if zone)
         for best in (Zone.ARTICLE, Zone.MAIN, Zone.PAGE):
@@ -138,6 +140,8 @@ class _Page:
         chars, blocks = (list(accumulate(map(kind, sizes), initial=0)) for kind in (int, bool))
         for element, _, end in self._around_title:
             start = element.first_part
+            if element.zone == Zone.ARTICLE and element.tag != "article":
+                continue
             if 2 * (chars[end] - chars[start]) >= chars[-1] and blocks[end] - blocks[start] > 2:
                 return True, {number for number in range(start, end) if sizes[number]}
         return best == Zone.ARTICLE, {number for number, size in enumerate(sizes) if size}
@@ -153,7 +157,8 @@ class _Page:
         if empty:
             return
         parent = self._stack[-1]
-        harmless = (tag, attributes) in self._harmless
+        # In a code listing, a class such as "comment" only selects a colour.
+        harmless = (tag, attributes) in self._harmless or (tag == "span" and self._open["pre"])
         zone = parent.zone if harmless else _zone(tag, attributes, parent.zone)
         if tag == "h1" and zone == Zone.FURNITURE and not (self.wrappers or self._open["header"]):
             self.wrappers = {element[:2] for element in self._stack}
@@ -208,7 +213,7 @@ def _zone(tag: str, attributes: str, around: Zone) -> Zone:
         return Zone.FURNITURE
     if tag == "main" or attrs.get("role") == "main":
         return max(around, Zone.MAIN)
-    names = _names(attrs) if attrs else frozenset()
+    names = _names(attrs) if attrs and tag not in _HEADINGS else frozenset()
     page_header = around < Zone.MAIN and (tag == "header" or "header" in names)
     if around == Zone.FURNITURE or page_header or names & _FURNITURE_NAMES:
         return Zone.FURNITURE
