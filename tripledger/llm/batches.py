@@ -57,11 +57,7 @@ def map_batches(
 def slices(batches: Iterable[pa.RecordBatch], sized_by: str) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that one column holds about SLICE_BYTES in each part."""
     for batch in batches:
-        column = batch[sized_by]
-        if pa.types.is_list(column.type):
-            sizes = pc.list_value_length(column).to_numpy() * column.type.value_type.byte_width
-        else:
-            sizes = pc.binary_length(column).fill_null(0).to_numpy()
+        sizes = pc.binary_length(batch[sized_by]).fill_null(0).to_numpy()
         part = offsets_of(sizes)[:-1] // SLICE_BYTES
         for first, end in pairwise([*np.flatnonzero(run_starts(part)), len(part)]):
             yield batch.slice(first, end - first)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -27,21 +26,11 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
-def words(text: Column, pattern: str = WORD) -> Column:
-    """The words of a text in order, as an array."""
-    return F.regexp_extract_all(text, F.lit(pattern), 0)
-
-
 def word_count(text: Column) -> Column:
     """The number of words between white space; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with the value computed once even if ``body`` uses it inside a lambda."""
-    return F.transform(F.array(value), body)[0]
-
-
 def url_host(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, lower-cased; else empty."""
     return lower_ascii(_url_part(url, 1))

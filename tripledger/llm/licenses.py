@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripledger.llm.columns import ids_and_texts, lower_ascii, words
+from tripledger.llm.columns import ids_and_texts, lower_ascii
 from tripledger.llm.license_templates import TEMPLATES, Template
 from tripledger.sources.readers import inline_table
 
@@ -87,7 +87,7 @@ def _template_grams(
 
 def _votes(docs: DataFrame, grams: DataFrame, lengths: list[int]) -> DataFrame:
     """The hits, confirmed word by word, and a blank vote that keeps each document in the result."""
-    found = words(lower_ascii(F.col("text")), LICENSE_WORD)
+    found = F.regexp_extract_all(lower_ascii(F.col("text")), F.lit(LICENSE_WORD), 0)
     members = [
         F.when(F.col("length") > n, F.get("words", F.col("position") + n))
         for n in range(max(lengths))

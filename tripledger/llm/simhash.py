@@ -10,22 +10,24 @@ the number of different fingerprints however they cluster.
 from __future__ import annotations
 
 from collections.abc import Iterable
-from itertools import combinations
+from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from tripledger.llm import batches
-from tripledger.llm.columns import let, lower_ascii, or_empty, words
+from tripledger.llm.columns import or_empty
 from tripledger.llm.components import component_roots
 from tripledger.llm.groups import elect, keep_elected, row_identity
 from tripledger.operators.lookup import broadcast_if_small, salted_left_join
 from tripledger.sources.scratch import materialize
 
 BITS = 64
+SEED = 42
 MAX_DISTANCE = 4
 CROWDED = 16
 
@@ -37,6 +39,8 @@ def find_near_duplicates(
 ) -> DataFrame:
     """Group the documents whose fingerprints are linked by steps of up to ``max_distance`` bits.
 
+    Shingles are runs of words between ASCII white space, with A to Z in lower case.
+
     Returns one row per input row: ``doc_id``, the BIGINT ``fingerprint``, the group's smallest id
     ``component_id``, ``group_size``, ``kept``, and ``text_hash``, which tells apart rows that share
     an id. ``kept`` marks one row per group, that of the smallest id, even if it is repeated. Texts
@@ -129,35 +133,39 @@ def _longs(patterns: Iterable[int]) -> Column:
 
 
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """The identity of each row with its ``fingerprint``: hashed in the JVM, counted in NumPy."""
-    hashes = let(
-        words(lower_ascii(or_empty("text"))), lambda found: _shingle_hashes(found, shingle_words)
-    )
-    hashed = docs.select(*row_identity(), hashes.alias("hashes"))
+    """The identity of each row with its ``fingerprint``."""
+    texts = docs.select(*row_identity(), or_empty("text"))
 
     def vote(rows: pa.RecordBatch) -> pa.RecordBatch:
-        return rows.drop_columns("hashes").append_column("fingerprint", _majority(rows["hashes"]))
-
-    schema = hashed.drop("hashes").schema.add("fingerprint", "long")
-    return batches.map_slices(hashed, "hashes", lambda: vote, schema)
+        fingerprints = _majority(*_shingle_hashes(rows["text"], shingle_words), len(rows))
+        return rows.drop_columns("text").append_column("fingerprint", pa.array(fingerprints))
 
+    schema = texts.drop("text").schema.add("fingerprint", "long")
+    return batches.map_slices(texts, "text", lambda: vote, schema)
 
-def _shingle_hashes(found: Column, length: int) -> Column:
-    """XXH64 of every run of ``length`` words, or of all words if there are fewer."""
 
-    def shingle_hash(start: Column) -> Column:
-        return F.xxhash64(F.concat_ws(" ", *(F.get(found, start + n) for n in range(length))))
+def _shingle_hashes(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """XXH64 of every run of ``length`` words, or of all if there are fewer, and its text's number.
 
-    starts = F.sequence(F.lit(0), F.greatest(F.size(found) - length, F.lit(0)))
-    return F.when(F.size(found) > 0, F.transform(starts, shingle_hash)).otherwise(F.array())
-
-
-def _majority(hashes: pa.ListArray) -> pa.Array:
-    """For each list, the bits that are set in more than half of its hashes."""
-    sizes = pc.list_value_length(hashes).to_numpy()
-    first_bin = batches.owners(batches.offsets_of(sizes)) * 256
-    octets = hashes.flatten().to_numpy().astype("<i8").view(np.uint8).reshape(-1, 8)
-    histograms = (np.bincount(first_bin + octet, None, 256 * len(sizes)) for octet in octets.T)
+    Once all words stand in a row with one space after each, a shingle is a slice of that row.
+    """
+    split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+    filled = pc.binary_length(split.flatten()).to_numpy() > 0
+    words, doc = split.flatten().filter(filled), pc.list_parent_indices(split).to_numpy()[filled]
+    nothing, space = pa.scalar("", words.type), pa.scalar(" ", words.type)
+    row, offsets = batches.flat_bytes(pc.binary_join_element_wise(words, nothing, space))
+
+    text_end = np.cumsum(np.bincount(doc))[doc]
+    first = np.flatnonzero(batches.run_starts(doc) | (np.arange(len(doc)) + length <= text_end))
+    ends = offsets[np.minimum(first + length, text_end[first])] - 1
+    shingles = map(row.tobytes().__getitem__, map(slice, offsets[first].tolist(), ends.tolist()))
+    return np.fromiter(map(xxh64_intdigest, shingles, repeat(SEED)), "<u8", len(first)), doc[first]
+
+
+def _majority(hashes: np.ndarray, doc: np.ndarray, n_docs: int) -> np.ndarray:
+    """For each text, the bits that are set in more than half of its hashes."""
+    first_bin, octets = doc * 256, hashes.view(np.uint8).reshape(-1, 8)
+    histograms = (np.bincount(first_bin + octet, minlength=256 * n_docs) for octet in octets.T)
     votes = np.hstack([histogram.reshape(-1, 256) @ _BITS_OF_BYTE for histogram in histograms])
-    packed = np.packbits(2 * votes > sizes[:, None], axis=1, bitorder="little")
-    return pa.array(packed.view("<i8").ravel())
+    bits = 2 * votes > np.bincount(doc, minlength=n_docs)[:, None]
+    return np.packbits(bits, axis=1, bitorder="little").view("<i8").ravel()
