@@ -19,10 +19,14 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> D
     Beyond the limit it is joined by a shuffle, in which adaptive execution splits the hot keys.
     Measuring scans the table, so pass stored rows.
     """
+    return F.broadcast(df) if fits_in_broadcast(df, max_bytes) else df
+
+
+def fits_in_broadcast(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Whether a flat table measures at most so many bytes."""
     texts = [f"nvl(octet_length(`{name}`), 0)" for name, kind in df.dtypes if kind == "string"]
     row_bytes = " + ".join([f"{8 * (len(df.columns) + 1)}L", *texts])
-    size = df.selectExpr(f"sum({row_bytes})").collect()[0][0] or 0
-    return F.broadcast(df) if size <= max_bytes else df
+    return (df.selectExpr(f"sum({row_bytes})").collect()[0][0] or 0) <= max_bytes
 
 
 def salted_left_join(

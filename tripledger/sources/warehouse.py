@@ -20,6 +20,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripledger.operators.lookup import fits_in_broadcast
 from tripledger.sources.filesystem import Folder, TemporaryFolder
 from tripledger.sources.readers import inline_table
 from tripledger.sources.schemas import ddl
@@ -194,14 +195,17 @@ class Release(Snapshot):
         """Remove the ``outdated`` rows, by default those with a key in ``rows``, and add ``rows``.
 
         ``outdated`` needs the non-null key and the partition column. Only its partitions are
-        written again; the others keep their files and at most gain new ones.
+        written again; the others keep their files and at most gain new ones. While the outdated
+        keys are few, the rows that stay are copied without a shuffle.
         """
         outdated = rows if outdated is None else outdated
         rewritten = partition_values(outdated, partition_by) if name in self else []
+        keys, clustered = outdated.select(*key), False
         if rewritten:
-            kept = self.read(name, rewritten).join(outdated.select(*key), list(key), "left_anti")
-            rows = rows.unionByName(kept)
-        self.append(name, rows, partition_by, instead_of=rewritten)
+            if clustered := fits_in_broadcast(keys):
+                rows, keys = rows.hint("rebalance", partition_by), F.broadcast(keys)
+            rows = rows.unionByName(self.read(name, rewritten).join(keys, list(key), "left_anti"))
+        self.append(name, rows, partition_by, rewritten, clustered)
 
     def _write(
         self, name: str, rows: DataFrame, partition_by: str | None, clustered: bool
