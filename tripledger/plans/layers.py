@@ -33,7 +33,8 @@ class Layers:
     """The layers over a folder that holds source tables, a published warehouse, or both.
 
     A published table is read as stored. Any other is derived from the source tables as part of the
-    reader's own plan, so that only the columns it needs are ever computed.
+    reader's own plan, so that only the columns it needs are ever computed. ``trip_tables`` are the
+    source tables that stand for Bronze until that is published.
     """
 
     def __init__(
