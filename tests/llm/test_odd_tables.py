@@ -61,6 +61,23 @@ def empty_dir(spark, tmp_path_factory):
     return write(tmp_path_factory.mktemp("empty"), table(spark, [], DOCUMENTS))
 
 
+@pytest.fixture(scope="module")
+def malformed_dir(spark, tmp_path_factory):
+    # Made up for the test: a stray byte, a cut-off character, a surrogate and a lone lead byte.
+    faults = (b"\xff", b"\xe2\x82", b"\xed\xa0\x80", b"\xc3")
+    rows = [
+        (n, (prose(n, 20).encode() + fault + b" tor" + fault).hex(), "north", "web")
+        for n, fault in enumerate(faults)
+    ]
+    docs = table(spark, rows).withColumn("text", F.unhex("text").cast("string"))
+    return write(tmp_path_factory.mktemp("malformed"), docs)
+
+
+@pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run], ids=lambda query: query.__name__)
+def test_malformed_utf8_costs_no_row(spark, malformed_dir, query):
+    assert sorted(row[0] for row in query(spark, malformed_dir).collect()) == [0, 1, 2, 3]
+
+
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
 def test_a_query_takes_odd_and_empty_tables(spark, odd_dir, empty_dir, query):
     odd, empty = query(spark, odd_dir), query(spark, empty_dir)

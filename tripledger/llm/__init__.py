@@ -4,6 +4,7 @@ Documents are rows with an integer ``doc_id`` and a ``text``; pages have a ``pag
 and ``html``. These rules hold for every operator, and each docstring adds its own:
 
 - A null text counts as empty, and a text of any length is read whole.
+- Bytes that aren't valid UTF-8 fail no job. Wherever a text is decoded, they are read as U+FFFD.
 - Further columns never clash, whatever their names: reports ignore them and filters keep them.
 - An empty table gives an empty result with the usual columns.
 - Ids should be unique, but a null or repeated id is carried along like any other.

@@ -63,6 +63,16 @@ def slices(batches: Iterable[pa.RecordBatch], sized_by: str) -> Iterator[pa.Reco
             yield batch.slice(first, end - first)
 
 
+def well_formed(texts: pa.Array) -> pa.Array:
+    """Read null as empty and malformed UTF-8 as U+FFFD; Spark's strings may hold any bytes."""
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        stored = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
+        return pa.array([text.decode(errors="replace") for text in stored], texts.type)
+    return texts.fill_null("")
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Strings or binaries as all their bytes in a row, and the offsets between them."""
     values = values.cast(pa.large_binary()).fill_null(b"")

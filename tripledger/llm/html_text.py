@@ -98,7 +98,7 @@ def _shuffle_streams(pages: DataFrame) -> DataFrame:
     """Replace ``html`` by ``is_article`` and the compressed ``stream``, and gather the shards."""
 
     def parse(rows: pa.RecordBatch) -> pa.RecordBatch:
-        is_article, streams = zip(*map(page_stream, rows["html"].to_pylist()))
+        is_article, streams = zip(*map(page_stream, batches.well_formed(rows["html"]).to_pylist()))
         packed = [zlib.compress(stream.encode(), 1) for stream in streams]
         rows = rows.drop_columns("html").append_column("is_article", pa.array(is_article))
         return rows.append_column("stream", pa.array(packed))

@@ -130,7 +130,7 @@ class _CrossParser:
         self._phrase_bits = np.array([[np.log2(size + 1) + 8] for size, _ in model.values()])
 
     def __call__(self, texts: pa.Array) -> dict[str, np.ndarray]:
-        texts = texts.cast(pa.large_string()).fill_null("")
+        texts = batches.well_formed(texts).cast(pa.large_string())
         best, score, entropy = np.full(len(texts), -1), np.zeros(len(texts)), np.zeros(len(texts))
         lettered = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
         if self._counters and lettered.any():
