@@ -61,6 +61,13 @@ def test_the_sample_is_bounded_and_ignores_order_and_copies(labelled):
     assert sample_languages(labelled.union(labelled).repartition(5), total_bytes=3000) == small
 
 
+def test_one_long_text_fills_its_language_sample_from_all_its_parts(spark):
+    book = prose("start", 4000, "north") + " " + prose("end", 4000, "south")
+    (sample,) = sample_languages(documents(spark, [book])).values()
+    assert len(sample) == 64 * 1024
+    assert b"ulf" in sample and b"mia" in sample
+
+
 def test_the_whole_text_decides_and_no_letter_means_undetermined(spark, samples):
     turning = prose("a", 2000, "north") + " " + prose("b", 6000, "south")
     texts = [turning, prose("c", 4, "east").upper(), None, "", "12 + 3 = 15 😀"]

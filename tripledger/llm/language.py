@@ -42,7 +42,8 @@ def sample_languages(
 
     A sample has at most ``sample_bytes``, and all together at most ``total_bytes``. It consists of
     short excerpts from all over the table, which hashes of the texts choose, so that neither row
-    order nor copies weigh in. Rows without a label or without a letter teach nothing.
+    order nor copies weigh in. Where a language has few texts, each gives several excerpts, evenly
+    spaced. Rows without a label or without a letter teach nothing.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     usable = usable.select(F.col("lang").cast("string"), "text", F.xxhash64("text").alias("draw"))
@@ -54,15 +55,10 @@ def sample_languages(
     rates = [(lang, wanted / texts) for lang, texts in sizes]
     rates = inline_table(labelled.sparkSession, rates, "lang string, rate double")
 
-    start = F.pmod("draw", F.greatest(F.length("text") - EXCERPT_CHARS, F.lit(1))) + 1
-    drawn = (
-        usable.join(F.broadcast(rates), "lang")
-        .where(F.col("draw") / 2.0**64 + 0.5 <= F.col("rate"))
-        .select("draw", "lang", F.substring("text", start.cast("int"), EXCERPT_CHARS).alias("text"))
-        .distinct()
-    )
+    rated = usable.join(F.broadcast(rates), "lang")
+    drawn = _excerpts(rated.where(F.col("draw") / 2.0**64 + 0.5 <= F.col("rate"))).distinct()
     excerpts = defaultdict(list)
-    for _, lang, excerpt in drawn.sort(*drawn.columns).take(4 * wanted * len(sizes)):
+    for *_, lang, excerpt in drawn.sort(*drawn.columns).take(4 * wanted * len(sizes)):
         excerpts[lang].append(excerpt)
     joined = {lang: pa.array([" ".join(parts)]) for lang, parts in sorted(excerpts.items())}
     return {lang: _normalise(text)[0][:budget].tobytes() for lang, text in joined.items()}
@@ -114,6 +110,18 @@ def keep_identified(
     return batches.map_slices(plain, "text", start, plain.schema).toDF(*docs.columns)
 
 
+def _excerpts(drawn: DataFrame) -> DataFrame:
+    """Cut each text into ``rate`` stretches, or as many as fit, and take an excerpt from each."""
+    fitting = F.greatest(F.floor(F.length("text") / EXCERPT_CHARS), F.lit(1))
+    start = f"int(stretch * chars + pmod(draw, greatest(chars - {EXCERPT_CHARS}, 1)) + 1)"
+    return (
+        drawn.withColumn("stretches", F.least(F.ceil("rate"), fitting))
+        .withColumn("chars", F.expr("length(text) div stretches"))
+        .withColumn("stretch", F.expr("explode(sequence(0, stretches - 1))"))
+        .selectExpr("stretch", "draw", "lang", f"substr(text, {start}, {EXCERPT_CHARS}) AS text")
+    )
+
+
 def _broadcast(docs: DataFrame, samples: Samples):
     """Each language's sample size and automaton, which has fewer than three edges per byte."""
     model = {lang: (len(text), suffix_automaton(text)) for lang, text in sorted(samples.items())}
