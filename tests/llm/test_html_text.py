@@ -1,5 +1,7 @@
 """Main text against the articles that pages were built from."""
 
+from collections import Counter
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +11,7 @@ from hypothesis import strategies as st
 from tests.compare import assert_same_rows
 from tests.llm.corpus import PAGES, by_id, prose, table
 from tripledger.llm import queries
-from tripledger.llm.html_text import extract_main_text
+from tripledger.llm.html_text import copy_to_shards, extract_main_text
 from tripledger.llm.markup import page_stream
 from tripledger.llm.page_shard import suffix_array
 
@@ -122,3 +124,11 @@ def test_generated_pages_give_their_heading_and_document(spark, sample_dir, samp
     for row in found:
         assert row.n_chars == len(row.text)
         assert any(row.text[heading:] in texts for heading in range(70))
+
+
+def test_the_one_run_of_a_huge_host_reaches_each_shard_once_through_many_tasks(spark):
+    runs = table(spark, [("example.org", 100_001, "a run")], "host string, shards int, run string")
+    copies = copy_to_shards(runs.distinct()).selectExpr("shard", "spark_partition_id() AS task")
+    copies = copies.toArrow()
+    assert sorted(copies["shard"].to_pylist()) == list(range(100_001))
+    assert max(Counter(copies["task"].to_pylist()).values()) < 100_001 / 3

@@ -30,6 +30,8 @@ SHARD_BYTES = 8 * 1024**2
 SHARD_PAGES = 512
 # Smaller shards would propose nearly every run they hold.
 MIN_SHARD_PAGES = 16
+# A run is copied to this many shards of its host at a time.
+FAN_OUT = 1024
 
 # A page that would be left with less of its words is taken for a copy of other pages.
 MIN_SHARE_LEFT = 0.1
@@ -82,6 +84,21 @@ def extract_main_text(
     )
 
 
+def copy_to_shards(runs: DataFrame) -> DataFrame:
+    """Repeat each ``run`` of a ``host`` once for every ``shard`` of its ``shards``.
+
+    The few runs of a huge host would fit in one task, but their copies grow with its pages. So
+    ranges of shards are dealt over all partitions before they are spelled out.
+    """
+    partitions = int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    in_range = f"explode(sequence(shard, least(shard + {FAN_OUT}, shards) - 1))"
+    return (
+        runs.withColumn("shard", F.expr(f"explode(sequence(0, shards - 1, {FAN_OUT}))"))
+        .repartition(partitions, "host", "run", "shard")
+        .withColumn("shard", F.expr(in_range))
+    )
+
+
 def _with_shards(pages: DataFrame, shard_pages: int) -> DataFrame:
     """Add the number of ``shards`` of the page's host, and its own ``shard``."""
     by_bytes = F.least(F.sum(F.octet_length("html")) / SHARD_BYTES, F.count("*") / MIN_SHARD_PAGES)
@@ -109,8 +126,7 @@ def _shuffle_streams(pages: DataFrame) -> DataFrame:
 
 
 def _to_every_shard(runs: DataFrame) -> GroupedData:
-    numbers = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
-    return runs.withColumn("shard", numbers).groupBy("host", "shard")
+    return copy_to_shards(runs).groupBy("host", "shard")
 
 
 def _streams(shard: pa.Table) -> list[bytes]:
