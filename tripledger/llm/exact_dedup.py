@@ -15,7 +15,7 @@ from hashlib import sha256
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripledger.llm.columns import WHITE_SPACE, or_empty
+from tripledger.llm.columns import WHITE_SPACE, ids_and_texts, or_empty
 from tripledger.llm.groups import elect, keep_elected, row_identity
 from tripledger.operators.lookup import broadcast_if_small
 from tripledger.sources.scratch import materialize
@@ -64,19 +64,18 @@ def find_exact_duplicates(docs: DataFrame, chunking: Chunking = Chunking()) -> D
     with the most characters stays, then the one with the smallest id. Null, empty and blank texts
     form one group. Repeated rows all count, and only one of them is ``kept``.
     """
-    texts = docs.select(*row_identity(), _without_white_space(or_empty("text")).alias("text"))
-    chunked = texts.withColumn("chunks", chunking.chunks(F.col("text")))
-    described = chunked.withColumns(
+    described = _chunked(docs, chunking).withColumns(
         {"text_sha256": F.sha2("text", 256), "recipe": F.transform("chunks", chunking.identifier)}
     )
     recipes = materialize(described.drop("text", "chunks"))
 
-    each_chunk = F.posexplode_outer("chunks").alias("at", "chunk")
-    chunks = chunked.select("doc_id", "text_hash", each_chunk)
-    ambiguous = _ambiguous_identifiers(chunks, chunking)
+    ambiguous = _ambiguous_identifiers(_each_chunk(docs, chunking), chunking)
     if not ambiguous.isEmpty():
+        # Beyond some billions of chunks a few always collide, so only their texts are cut again.
+        ambiguous = broadcast_if_small(ambiguous)
+        chunks = _each_chunk(_users_of(ambiguous, docs, recipes), chunking)
         named = chunks.withColumn("identifier", chunking.identifier(F.col("chunk")))
-        recipes = _spell_out(recipes, named.join(broadcast_if_small(ambiguous), "identifier"))
+        recipes = _spell_out(recipes, named.join(ambiguous, "identifier"))
     return elect(recipes, "recipe", -F.col("n_chars")).select(
         "doc_id", "keep_id", "group_size", "kept", "text_sha256", "text_hash"
     )
@@ -87,6 +86,17 @@ def drop_exact_duplicates(docs: DataFrame, chunking: Chunking = Chunking()) -> D
     return keep_elected(docs, find_exact_duplicates(docs, chunking))
 
 
+def _chunked(docs: DataFrame, chunking: Chunking) -> DataFrame:
+    """The identity of each row, its compared ``text``, and that text's ``chunks``."""
+    texts = docs.select(*row_identity(), _without_white_space(or_empty("text")).alias("text"))
+    return texts.withColumn("chunks", chunking.chunks(F.col("text")))
+
+
+def _each_chunk(docs: DataFrame, chunking: Chunking) -> DataFrame:
+    numbered = F.posexplode_outer("chunks").alias("at", "chunk")
+    return _chunked(docs, chunking).select("doc_id", "text_hash", numbered)
+
+
 def _without_white_space(text: Column) -> Column:
     for character in WHITE_SPACE:
         text = F.replace(text, F.lit(character))
@@ -106,6 +116,13 @@ def _ambiguous_identifiers(chunks: DataFrame, chunking: Chunking) -> DataFrame:
     return materialize(shared.where("count > 1").select("identifier"))
 
 
+def _users_of(identifiers: DataFrame, docs: DataFrame, recipes: DataFrame) -> DataFrame:
+    """The documents under whose id a recipe lists one of the identifiers."""
+    listed = recipes.select(F.col("doc_id").alias("id"), F.explode("recipe").alias("identifier"))
+    ids = materialize(listed.join(identifiers, "identifier").select("id").distinct())
+    return ids_and_texts(docs).join(broadcast_if_small(ids), F.expr("doc_id <=> id"), "left_semi")
+
+
 def _spell_out(recipes: DataFrame, ambiguous_chunks: DataFrame) -> DataFrame:
     """Extend each recipe by the positions and bytes of its ambiguous chunks."""
     literals = (
