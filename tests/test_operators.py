@@ -65,6 +65,12 @@ def test_numbering_equals_a_global_sort(spark, size):
     assert_same_rows(number_rows(df, ["day", "id"], "n", after=2**40), expected)
 
 
+@pytest.mark.parametrize("guess", [0, 4_000, 10**9])
+def test_a_wrong_row_estimate_changes_no_number(spark, guess):
+    numbered = number_rows(spark.range(300).repartition(3), ["id"], "n", rows=guess)
+    assert_same_rows(numbered, [(key, key + 1) for key in range(300)])
+
+
 def test_numbering_spreads_rows_that_all_share_their_leading_key(spark, setting):
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     numbered = number_rows(spark.range(64_000).withColumn("day", F.lit(1)), ["day", "id"], "n")

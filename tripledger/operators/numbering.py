@@ -19,15 +19,18 @@ SAMPLES_PER_RANGE = 200
 MAX_SAMPLES = 1_000_000
 
 
-def number_rows(df: DataFrame, order_by: Sequence[str], name: str, after: int = 0) -> DataFrame:
+def number_rows(
+    df: DataFrame, order_by: Sequence[str], name: str, after: int = 0, rows: int | None = None
+) -> DataFrame:
     """Add the BIGINT column ``name``, counting up from ``after + 1`` in the order of a unique key.
 
     The key space is cut into ranges of about equal row counts, however skewed its leading columns
     are. Each range is numbered by itself and shifted by the sizes of the ranges before it. The
     cuts are fixed beforehand, so a retried task hands out the same numbers. ``df`` is shuffled
-    once but its key is read several times, so pass stored rows.
+    once but its key is read twice before that, so pass stored rows. Knowing about how many
+    ``rows`` there are spares counting them; a wrong figure changes the ranges, but no number.
     """
-    rows = df.count()
+    rows = df.count() if rows is None else rows
     wanted = max(rows // ROWS_PER_RANGE, task_slots(df.sparkSession))
     ranges = min(wanted, rows // MIN_ROWS_PER_RANGE, MAX_RANGES)
     if ranges < 2:

@@ -17,7 +17,7 @@ from tripledger.operators.checks import (
     mark_orphans,
     require_passed,
 )
-from tripledger.plans.silver import SILVER
+from tripledger.plans.silver import SILVER, merged_rows
 from tripledger.plans.star import (
     DIMENSION_KEYS,
     FACT_COLUMNS,
@@ -115,7 +115,7 @@ def build_gold(
         dims, trips = run_together(
             release.spark,
             lambda: build_dimensions(release, lookup, snapshots, days, reset_zones),
-            lambda: number_trips(release.read(SILVER)),
+            lambda: number_trips(release.read(SILVER), rows=merged_rows(release)),
         )
         facts = resolve_facts(trips, dims).selectExpr(*FACT_COLUMNS)
         # Numbering leaves each task with one range of pickup times, so no second shuffle is due.

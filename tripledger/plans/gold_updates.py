@@ -45,6 +45,7 @@ from tripledger.plans.star import (
     resolve_facts,
 )
 from tripledger.plans.zones import DIM_ZONE
+from tripledger.session import run_together
 from tripledger.sources.warehouse import Release, Warehouse
 
 REKEYED = "fact_trip_rekeyed"
@@ -75,21 +76,24 @@ def sync_facts(
     wanted = wanted.withColumn("trip_sk", F.lit(None).cast("long"))
     stored = release.read(FACTS, keys) if FACTS in release else wanted.limit(0)
     if merged is not None and FACTS in release:
-        replaced = broadcast_if_small(merged.where("NOT is_new").select("trip_id"))
-        stored = stored.join(replaced, "trip_id", "left_semi")
+        replaced = release.stage(merged.where("NOT is_new").select("trip_id"))
+        stored = stored.join(broadcast_if_small(replaced), "trip_id", "left_semi")
     differences = release.stage(
         wanted.select("trip_id", "pickup_ts", values.alias("after"))
         .join(stored.select(*_KEYS, values.alias("before")), "trip_id", "full")
         .where("before IS DISTINCT FROM after")
     )
-    added, known = differences.where("trip_sk IS NULL"), differences.where("trip_sk IS NOT NULL")
-    changes = number_trips(added, after=last_key).unionByName(known)
+    added = differences.where("trip_sk IS NULL")
+    n_added, known = run_together(
+        release.spark, added.count, lambda: release.stage(differences.where("trip_sk IS NOT NULL"))
+    )
+    changes = number_trips(added, after=last_key, rows=n_added).unionByName(known)
 
     facts = changes.where("after IS NOT NULL").select(*_KEYS, "after.*")
     outdated = known.select("trip_id", f"before.{BY_DATE_KEY}")
     release.upsert(FACTS, facts, ["trip_id"], BY_DATE_KEY, outdated)
     require_passed(gold_checks(Star(release.read(FACTS, keys), dims), trips))
-    release.marks[LAST_TRIP_KEY] = last_key + added.count()
+    release.marks[LAST_TRIP_KEY] = last_key + n_added
     release.marks[SILVER_REFLECTED] = release.last_writes(SILVER)
     return changes
 

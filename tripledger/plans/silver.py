@@ -49,6 +49,12 @@ def stored_policy(tables: Snapshot) -> SilverPolicy:
     return SilverPolicy.from_plain(tables.marks.get(POLICY, DEFAULT_POLICY.to_plain()))
 
 
+def merged_rows(tables: Snapshot) -> int | None:
+    """How many source rows went into Silver, copies and rejects included; None if unrecorded."""
+    files = tables.get(MERGED_FILES)
+    return None if files is None else files.agg(F.sum("row_count")).first()[0]
+
+
 def build_silver(
     warehouse: Warehouse,
     raw: DataFrame,

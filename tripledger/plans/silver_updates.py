@@ -73,7 +73,7 @@ def merge_trips(
             release.append(SILVER, delivered, BY_PICKUP_DATE, clustered=True)
             return release.read(SILVER).withColumn("is_new", F.lit(True))
         changes = release.stage(_changes(clean_trips(raw, policy), stored=before[0]))
-        replacing = changes.where("NOT is_new")
+        replacing = release.stage(changes.where("NOT is_new").select("trip_id", BY_PICKUP_DATE))
         release.upsert(SILVER, changes.drop("is_new"), ["trip_id"], BY_PICKUP_DATE, replacing)
         return changes
 

@@ -161,6 +161,6 @@ def resolve_facts(trips: DataFrame, dims: Dimensions) -> DataFrame:
     return flagged.withColumn("dq_flag_count", F.expr("bigint(size(dq_flags))"))
 
 
-def number_trips(trips: DataFrame, after: int = 0) -> DataFrame:
+def number_trips(trips: DataFrame, after: int = 0, rows: int | None = None) -> DataFrame:
     """Add ``trip_sk``, without gaps, by pickup time and then ``trip_id``."""
-    return number_rows(trips, ["pickup_ts", "trip_id"], "trip_sk", after)
+    return number_rows(trips, ["pickup_ts", "trip_id"], "trip_sk", after, rows)
