@@ -20,7 +20,8 @@ def test_repeated_and_shared_keys_are_counted(keys):
 @pytest.mark.parametrize("stored, gap", [((1, 2), 0), ((1,), 1), ((1, 2, 2, 2), 2)])
 def test_conservation_sees_lost_and_doubled_rows(spark, keys, stored, gap):
     source = inline_table(spark, [(3, 2), (2, 0)], "source_rows long, collapsed_rows long")
-    check = checks.check_conservation("c", source, [keys(*stored), keys(9)])
+    outputs = [checks.check_rows(df, a="k > 1", b="k > 2") for df in (keys(*stored), keys(9))]
+    check = checks.check_conservation("c", source, outputs)
     assert rows_of(check) == [("c", 5, gap)]
 
 

@@ -62,10 +62,11 @@ def check_disjoint(name: str, df: DataFrame, other: DataFrame, key: Sequence[str
 def check_conservation(name: str, source: DataFrame, outputs: Sequence[DataFrame]) -> DataFrame:
     """The gap between the source's rows and those stored in ``outputs`` or collapsed as copies.
 
-    ``source`` gives the counts ``source_rows`` and ``collapsed_rows``, at any grain.
+    ``source`` gives the counts ``source_rows`` and ``collapsed_rows``, at any grain. Each output is
+    given as its :func:`check_rows`, so that in a suite with those it is not scanned again.
     """
     owed = source.selectExpr("source_rows", "source_rows - collapsed_rows AS balance")
-    stored = [output.selectExpr("-count(*) AS balance") for output in outputs]
+    stored = [output.selectExpr("-max(rows_checked) AS balance") for output in outputs]
     return _report(stack([owed, *stored]), F.sum("source_rows"), {name: F.abs(F.sum("balance"))})
 
 

@@ -145,15 +145,19 @@ def check_against(
     source = submitted.selectExpr(
         "copies AS source_rows", "if(is_quarantined, 0, copies - 1) AS collapsed_rows"
     )
-    return check_suite(
-        check_conservation("conservation", source, [clean, quarantine]),
-        check_disjoint("no_overlap", clean, quarantine, ["trip_id"]),
-        check_rows(quarantine, quarantine_has_reason="nvl(array_size(quarantine_flags), 0) = 0"),
+    no_reason = "nvl(array_size(quarantine_flags), 0) = 0"
+    row_checks = [
+        check_rows(quarantine, quarantine_has_reason=no_reason),
         check_rows(
             clean,
             flags_not_null="dq_flags IS NULL",
             no_impossible_in_clean=any_rule(quarantine_rules(policy)),
             partition_matches_pickup=~F.equal_null(BY_PICKUP_DATE, event_date("pickup_ts")),
         ),
+    ]
+    return check_suite(
+        check_conservation("conservation", source, row_checks),
+        check_disjoint("no_overlap", clean, quarantine, ["trip_id"]),
+        *row_checks,
         check_unique_key("trip_id_unique", clean, ["trip_id"]),
     )
