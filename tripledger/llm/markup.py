@@ -57,6 +57,8 @@ _INVISIBLE = re.compile(r"(?i)display\s*:\s*none|visibility\s*:\s*hidden")
 
 # Outside an article, a block with a greater share of link text is a menu.
 MAX_LINK_SHARE = 0.7
+# Text without the title needs this share of all text to be taken for the main one.
+MIN_MAIN_SHARE = 0.25
 
 
 class Zone(IntEnum):
@@ -75,8 +77,10 @@ def page_stream(html: str) -> tuple[bool, str]:
     of a block, and begin and end with tags. Any input is accepted, however malformed.
     """
     page = _Page(html)
-    if page.wrappers and not any(zone for zone, _ in page.parts):
-        page = _Page(html, harmless=page.wrappers)
+    if page.wrappers and not page.declares_content():
+        unwrapped = _Page(html, harmless=page.wrappers)
+        if page.chars() < MIN_MAIN_SHARE * unwrapped.chars():
+            page = unwrapped
     is_article, content = page.content()
     lines, tags = [], ["<"]
     for number, (zone, part) in enumerate(page.parts):
@@ -125,6 +129,14 @@ class _Page:
         self._add_text(html[at:])
         self._end_block("</>")
 
+    def chars(self) -> int:
+        """The length of all text outside furniture."""
+        return sum(len(part) for zone, part in self.parts if zone)
+
+    def declares_content(self) -> bool:
+        """Whether any of that text is marked as the title, the main part or an article."""
+        return self._title is not None or any(zone and zone > Zone.PAGE for zone, _ in self.parts)
+
     def content(self) -> tuple[bool, set[int]]:
         """Whether an article stands apart, and which parts may belong to the main text.
 
@@ -132,10 +144,10 @@ class _Page:
         element holds the title, several blocks and half of that text, they are only its blocks;
         but a declared article is never narrowed to a part of it.
         """
-        whole = sum(len(part) for zone, part in self.parts if zone)
+        enough = MIN_MAIN_SHARE * self.chars()
         for best in (Zone.ARTICLE, Zone.MAIN, Zone.PAGE):
             sizes = [len(part) * (zone is not None and zone >= best) for zone, part in self.parts]
-            if 4 * sum(sizes) >= whole or (self._title is not None and sizes[self._title]):
+            if sum(sizes) >= enough or (self._title is not None and sizes[self._title]):
                 break
         chars, blocks = (list(accumulate(map(kind, sizes), initial=0)) for kind in (int, bool))
         for element, _, end in self._around_title:
@@ -147,7 +159,7 @@ class _Page:
         return best == Zone.ARTICLE, {number for number, size in enumerate(sizes) if size}
 
     def _start(self, tag: str, attributes: str) -> None:
-        inline, empty = tag in _INLINE, tag in _VOID or attributes.endswith("/")
+        inline, empty = tag in _INLINE, tag in _VOID or _is_self_closed(attributes)
         if not inline and not empty:
             self._close("p")
             if tag in _ENDED_BY_SIBLING and self._stack[-1].innermost_block == tag:
@@ -205,6 +217,11 @@ class _Page:
             self.parts.append((None, token))
 
 
+def _is_self_closed(attributes: str) -> bool:
+    """Whether a tag ends in a slash of its own, and not in that of a value like ``href=/a/``."""
+    return attributes.endswith("/") and _ATTRIBUTE.sub(" ", attributes).endswith("/")
+
+
 def _zone(tag: str, attributes: str, around: Zone) -> Zone:
     if tag in _ROOTS:
         return around
