@@ -80,6 +80,15 @@ def test_broken_characters_unknown_ids_and_null_decode_like_the_library(spark, p
     assert [row.text for row in by_id(decoded)] == expected
 
 
+def test_decoding_carries_columns_of_any_name(spark, path, library):
+    names = ["a.b", "token_ids", "twice", "twice", "_0"]
+    schema = "a int, b binary, c int, d int, e int"
+    encoded = table(spark, [(1, packed([500]), 2, 3, 4)], schema).toDF(*names)
+    decoded = bpe.decode_documents(encoded, path)
+    assert decoded.columns == [*names, "text"]
+    assert decoded.collect() == [(1, packed([500]), 2, 3, 4, library.decode([500]))]
+
+
 def test_only_words_that_fail_verification_are_merged(encoder):
     merged = []
 

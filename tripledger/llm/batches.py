@@ -54,6 +54,11 @@ def map_batches(
     return df.mapInArrow(run_and_release, schema)
 
 
+def by_position(df: DataFrame, but: str) -> DataFrame:
+    """Name all columns but one by their positions, since Spark can't pass every name to Python."""
+    return df.toDF(*(name if name == but else f"_{n}" for n, name in enumerate(df.columns)))
+
+
 def slices(batches: Iterable[pa.RecordBatch], sized_by: str) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that one column holds about SLICE_BYTES in each part."""
     for batch in batches:

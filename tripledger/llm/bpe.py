@@ -60,7 +60,7 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
 
     Special tokens are kept and unknown ids are skipped; null decodes to an empty text. With a
     byte-level decoder the original bytes come back, and without a decoder the tokens are joined
-    by spaces.
+    by spaces. All other columns stay, whatever their names.
     """
     spec = _broadcast_spec(encoded, tokenizer_file)
 
@@ -68,8 +68,10 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
         decoder = Decoder(spec.value)
         return lambda rows: rows.append_column("text", decoder(rows["token_ids"]))
 
-    schema = encoded.drop("text").schema.add("text", "string")
-    return batches.map_slices(encoded.drop("text"), "token_ids", start, schema)
+    carried = encoded.drop("text")
+    plain = batches.by_position(carried, but="token_ids")
+    schema = plain.select("*").schema.add("text", "string")
+    return batches.map_slices(plain, "token_ids", start, schema).toDF(*carried.columns, "text")
 
 
 def round_trip(docs: DataFrame, tokenizer_file: str) -> DataFrame:

@@ -104,9 +104,7 @@ def keep_identified(
 
         return keep
 
-    # Spark can't pass every column name to Python, so the others travel under their positions.
-    names = (name if name == "text" else f"_{n}" for n, name in enumerate(docs.columns))
-    plain = docs.toDF(*names)
+    plain = batches.by_position(docs, but="text")
     return batches.map_slices(plain, "text", start, plain.schema).toDF(*docs.columns)
 
 
