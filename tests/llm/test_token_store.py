@@ -11,6 +11,7 @@ from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, prose, table
 from tripledger.llm import addressable_codes, queries
 from tripledger.llm.token_store import read_manifest, read_tokens, tokens_at, write_tokens
+from tripledger.session import task_slots
 
 TEXTS = [*ODD_TEXTS, *(prose(n, n * 3) for n in range(40))]
 ROWS = [(None, "no id"), *((n - 5, text) for n, text in enumerate(TEXTS)), *[(99, "twice")] * 2]
@@ -74,6 +75,14 @@ def test_any_position_is_read_directly(spark, store):
     assert_same_rows(tokens_at(positions, store), enumerate(stream))
 
 
+def test_one_row_that_fills_the_table_is_written_by_several_tasks(spark, tmp_path):
+    docs = spark.range(0, 600, 1, 4).selectExpr("7 AS doc_id", "'once more' AS text")
+    write_tokens(docs, str(tmp_path), queries.tokenizer_path(queries.BYTE_TOKENIZER))
+    expected = [(7, at, len(ids), ids.tobytes()) for at, ids in streams(["once more"] * 600)]
+    assert_same_rows(read_tokens(spark, str(tmp_path)), expected)
+    assert read_manifest(spark, str(tmp_path)).count() >= min(task_slots(spark), 2)
+
+
 def test_a_store_is_never_overwritten(spark, store):
     with pytest.raises(FileExistsError):
         write(spark, store)

@@ -149,12 +149,16 @@ class Shard:
 
 
 def _in_id_ranges(texts: DataFrame) -> DataFrame:
-    """Sort into ranges of at most about TEXT_BYTES_PER_TASK, in whole waves of tasks."""
+    """Sort into ranges of at most about TEXT_BYTES_PER_TASK, in whole waves of tasks.
+
+    Equal rows may stand in any order, so the partitions that they come from split a flood of them.
+    """
     (size,) = texts.agg(F.sum(F.octet_length("text"))).first()
     slots = task_slots(texts.sparkSession)
     tasks = slots * ceil((size or 1) / TEXT_BYTES_PER_TASK / slots)
     order = ("doc_id", F.xxhash64("text"))
-    return texts.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    ranges = texts.repartitionByRange(tasks, *order, F.spark_partition_id())
+    return ranges.sortWithinPartitions(*order)
 
 
 def _encode(
