@@ -11,6 +11,7 @@ from tests.builders import (
     day,
     frame,
     report,
+    partitions_read,
     stopped_at_release,
     trip,
     write_file,
@@ -19,6 +20,7 @@ from tests.compare import assert_same_rows, rows_of
 from tripledger import Warehouse
 from tripledger.operators.contract import MissingColumnsError
 from tripledger.plans import bronze, gate, zones
+from tripledger.plans.telemetry import file_summaries
 from tripledger.sources.readers import read_trip_files
 
 ROWS = [trip(), trip(), trip(minutes=-1, vendorid=None), trip(source_file=FEBRUARY)]
@@ -117,6 +119,24 @@ def test_an_added_column_survives_in_either_landing_order(spark, warehouse, dire
     assert_same_rows(fees, [(JANUARY, None), ("new", 0.75)])
 
 
+def test_only_new_and_reissued_files_are_summarised(spark, warehouse, files):
+    def summarise():
+        with partitions_read() as read, warehouse.release() as release:
+            summaries = bronze.landed_summaries(release)
+        assert_same_rows(summaries, file_summaries(bronze.read_trips(warehouse)))
+        return read[bronze.BRONZE_TRIPS]
+
+    bronze.land_files(warehouse, files(1))
+    assert summarise() == {bronze.delivery_key(JANUARY)}
+    bronze.land_files(warehouse, files(1, 2))
+    assert summarise() == {bronze.delivery_key(FEBRUARY)}
+    assert summarise() == set()
+    for corrected in ([trip(tip_amount=float("nan"))], []):
+        with warehouse.release() as release:
+            bronze.supersede(release, JANUARY, frame(spark, "raw_trips", corrected))
+        assert summarise() <= {bronze.delivery_key(JANUARY)}
+
+
 def test_a_name_is_skipped_only_within_its_own_feed(spark, warehouse):
     rows = frame(spark, "raw_trips", [trip()])
     assert [bronze.land_rows(warehouse, rows, feed) for feed in "aab"] == [[JANUARY], [], [JANUARY]]

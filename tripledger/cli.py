@@ -99,7 +99,7 @@ def _offer(spark: SparkSession, options: Namespace) -> DataFrame:
 def _silver(spark: SparkSession, options: Namespace) -> DataFrame:
     """Rebuild Silver from trip files, or from Bronze if none are given."""
     warehouse = Warehouse(spark, options.warehouse)
-    raw = read_trip_files(spark, *options.trips) if options.trips else bronze.read_trips(warehouse)
+    raw = read_trip_files(spark, *options.trips) if options.trips else None
     return silver.build_silver(warehouse, raw, _policy(warehouse, options), options.run_date)
 
 

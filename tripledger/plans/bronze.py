@@ -15,14 +15,16 @@ from tripledger.functions.clock import event_date, wall_clock
 from tripledger.operators.contract import conform, require_columns
 from tripledger.operators.lookup import broadcast_if_small
 from tripledger.operators.reshape import stack
+from tripledger.plans.telemetry import file_summaries
 from tripledger.plans.trips import PICKUP
 from tripledger.session import run_together
 from tripledger.sources import schemas
 from tripledger.sources.readers import FILE_PATH, inline_table
-from tripledger.sources.warehouse import Release, Snapshot, Warehouse
+from tripledger.sources.warehouse import Release, Snapshot, Warehouse, in_partitions
 
 BRONZE_TRIPS = "bronze_trip"
 LANDED_FILES = "bronze_trip_files"
+LANDED_SUMMARIES = "bronze_trip_summaries"
 SUPERSEDED = "bronze_trip_superseded"
 LOAD_CONTROL = "load_control"
 LOAD_LOG = "load_log"
@@ -33,6 +35,8 @@ BY_ARRIVAL_DATE = "received_date"
 FILE_FEED = "trip_files"
 TRIP_FILE_NAME = "tripdata_{month}.parquet"
 _LAST_LANDING_RUN = "bronze.last_run"
+# The last write of each delivery that its summary reflects.
+_SUMMARISED = "bronze.summarised"
 _RECORD_SCHEMA = "feed string, source_file string, landed_in_run int"
 
 
@@ -160,6 +164,19 @@ def landing_report(tables: Snapshot) -> DataFrame:
     )
 
 
+def landed_summaries(release: Release) -> DataFrame:
+    """The ``file_summaries`` of Bronze. They are stored, so only new or reissued files are read."""
+    changed = release.changed_since(BRONZE_TRIPS, release.marks.get(_SUMMARISED, {}))
+    summaries = file_summaries(release.read(BRONZE_TRIPS, changed))
+    if LANDED_SUMMARIES in release:
+        untouched = ~in_partitions(F.col(BY_DELIVERY), changed)
+        known = by_delivery(release.read(LANDED_SUMMARIES)).where(untouched)
+        summaries = summaries.union(known.drop(BY_DELIVERY)).hint("rebalance")
+    release.replace(LANDED_SUMMARIES, summaries)
+    release.marks[_SUMMARISED] = release.last_writes(BRONZE_TRIPS)
+    return release.read(LANDED_SUMMARIES)
+
+
 def feed_table(source_name: str) -> str:
     """The Bronze table that a feed's increments are appended to."""
     return f"bronze_{source_name}"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tripledger.config import Calendar, SilverPolicy
 from tripledger.functions.money import TOTAL, to_amount, total
 from tripledger.operators.reshape import stack
-from tripledger.plans.bronze import BRONZE_TRIPS, land_files, read_trips
+from tripledger.plans.bronze import BRONZE_TRIPS, land_files
 from tripledger.plans.gold import DIM_DATE, DIM_PAYMENT, DIM_VENDOR, FACTS, build_gold
 from tripledger.plans.gold_updates import load_deliveries
 from tripledger.plans.silver import (
@@ -52,7 +52,7 @@ def refresh(
     lookup = read_zone_csv(warehouse.spark, zone_csv)
     land_files(warehouse, trip_files)
     if warehouse.marks.get(_SILVER_BUILT) != _fingerprint(warehouse, policy, run_date):
-        build_silver(warehouse, read_trips(warehouse), policy, run_date)
+        build_silver(warehouse, policy=policy, run_date=run_date)
         with warehouse.release() as release:
             release.marks[_SILVER_BUILT] = _fingerprint(warehouse, policy, run_date)
     build_gold(warehouse, lookup, zone_snapshots, days, reset_zones)

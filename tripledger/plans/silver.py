@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,7 @@ from tripledger.operators.checks import (
     require_passed,
 )
 from tripledger.operators.rules import any_rule
+from tripledger.plans.bronze import landed_summaries, read_trips
 from tripledger.plans.telemetry import file_summaries, record_run, rule_counts
 from tripledger.plans.trips import (
     SILVER_COLUMNS,
@@ -57,17 +59,21 @@ def merged_rows(tables: Snapshot) -> int | None:
 
 def build_silver(
     warehouse: Warehouse,
-    raw: DataFrame,
+    raw: DataFrame | None = None,
     policy: SilverPolicy | None = None,
     run_date: date | None = None,
 ) -> DataFrame:
     """Replace Silver, its quarantine and its telemetry from raw trips; returns the checks.
 
-    Without a ``policy``, the stored one holds.
+    Without ``raw`` they come from Bronze, and a file that an earlier build has summarised is
+    scanned one time fewer. Without a ``policy``, the stored one holds.
     """
     policy = policy or stored_policy(warehouse)
+    raw, summarise = (read_trips(warehouse), landed_summaries) if raw is None else (raw, None)
     clean, quarantine = clean_trips(raw, policy, by_date=True), quarantined_trips(raw, policy)
-    return publish_silver(warehouse, raw, clean, quarantine, policy, run_date, clustered=True)
+    return publish_silver(
+        warehouse, raw, clean, quarantine, policy, run_date, clustered=True, summarise=summarise
+    )
 
 
 def publish_silver(
@@ -78,19 +84,22 @@ def publish_silver(
     policy: SilverPolicy = DEFAULT_POLICY,
     run_date: date | None = None,
     clustered: bool = False,
+    summarise: Callable[[Release], DataFrame] | None = None,
 ) -> DataFrame:
     """Store candidate tables, check them as stored, and publish them only if they pass.
 
     Returns the checks. Raises ``InvariantError`` with all of them if one fails, and then leaves
     the published tables as they were. ``run_date`` labels the telemetry and defaults to today.
+    ``summarise`` gives the ``file_summaries`` of ``raw``, if there is a cheaper way than its scan.
     """
+    summarise = summarise or (lambda release: file_summaries(raw))
     with warehouse.release() as release:
         release.marks[POLICY] = policy.to_plain()
         run_together(
             release.spark,
             lambda: release.replace(SILVER, clean, BY_PICKUP_DATE, clustered),
             lambda: release.replace(QUARANTINE, quarantine, BY_PICKUP_DATE),
-            lambda: release.replace(MERGED_FILES, file_summaries(raw)),
+            lambda: release.replace(MERGED_FILES, summarise(release)),
         )
         stored = release.read(SILVER), release.read(QUARANTINE)
         results, _ = run_together(
