@@ -3,12 +3,22 @@
 import os
 from functools import partial
 from pathlib import Path
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.builders import partitions_read, report, step, stopped_at_release, trip, write_file
+from tests.builders import (
+    SHIFT_START,
+    at,
+    partitions_read,
+    report,
+    step,
+    stopped_at_release,
+    trip,
+    write_file,
+)
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tripledger import Warehouse
 from tripledger.plans import silver_sql
@@ -190,3 +200,31 @@ def test_later_reports_complete_extend_and_split_a_spell(feed):
     assert reports(source.after(report(7, 159, "on_trip", delay=60))) == [2, 3]
     set_aside = source.tables().read(vehicles.UNTIMELY_REPORTS).select("event_id", "reason")
     assert rows_of(set_aside) == [(9, "LATE")]
+
+
+def test_a_stray_old_report_reads_only_the_days_of_the_spell_that_it_splits(feed, tmp_path):
+    # The first night is one in which the session's time zone skips an hour.
+    midnight, one_day = (at("2024-03-10 00:00") - SHIFT_START).total_seconds() / 60, 1440
+    times = [midnight + night * one_day + n * 20 for night in range(9) for n in range(-9, 22)]
+    source = feed("vehicle_events", queries.stream_idle_spells)
+    source.after(*(report(n, minute) for n, minute in enumerate(times)))
+    with partitions_read() as read:
+        stray, newest = report(-1, midnight + 310, "on_trip"), report(-2, times[-1] + one_day)
+        spells = source.after(stray, newest)
+
+    assert read[vehicles.TIMELY_REPORTS] == {"2024-03-09", "2024-03-10", "2024-03-19"}
+    assert_matches_sql(spells, streams_sql.IDLE_SPELLS_SQL, str(tmp_path))
+
+
+@pytest.mark.parametrize("query", [queries.stream_idle_spells, queries.stream_cancellation_alerts])
+def test_scattered_latecomers_leave_the_runs_between_them_whole(feed, tmp_path, query):
+    def event(n):
+        minute, entity, rare = 5 * random.randrange(600), n % 12, random.random()
+        if table == "vehicle_events":
+            return report(n, minute, "on_trip" if rare < 0.1 else "idle", vehicle_id=entity)
+        return step(n, minute, "completed" if rare < 0.2 else "cancelled", zone_id=entity)
+
+    (table, sql), random = STREAMS[query], Random(0)
+    source = feed(table, query)
+    source.after(*map(event, range(4000)))
+    assert_matches_sql(source.after(*map(event, range(4000, 4090))), sql, str(tmp_path))

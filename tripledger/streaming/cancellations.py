@@ -39,14 +39,14 @@ def start_cancellation_watch(
         end="alert_end",
         source=RATES,
         at="window_start",
+        reach_minutes=SLIDE_MINUTES,
         find=spikes,
     )
 
     def count(release: Release, timely: DataFrame) -> None:
         entries = _window_entries(append_unseen(release, COUNTED_OUTCOMES, timely))
         window = ["zone_id", "window_start", BY_EVENT_DATE]
-        added = add_to_totals(release, RATES, entries, window, _rates)
-        alerts.refresh(release, added.selectExpr("zone_id", "window_start AS since"))
+        alerts.refresh(release, add_to_totals(release, RATES, entries, window, _rates))
 
     def store(release: Release, batch: DataFrame) -> None:
         outcomes = events_of_type(batch, OUTCOME_TYPES).withColumn("reason", timing_fault())

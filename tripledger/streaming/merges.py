@@ -10,11 +10,11 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tripledger.functions.clock import event_date, wall_clock
-from tripledger.functions.values import any_of
+from tripledger.functions.clock import MINUTES_PER_HOUR, event_date, hour_start, minutes, wall_clock
+from tripledger.functions.values import Expr, any_of
 from tripledger.plans.bronze import BY_ARRIVAL_DATE
 from tripledger.sources.warehouse import Release, partition_values
 
@@ -27,6 +27,8 @@ BY_KEY = "key_part"
 KEYS_PER_RUN = 65_536
 KEY_PARTS = 1024
 
+_HOUR = "_hour"
+
 
 def append_unseen(release: Release, table: str, events: DataFrame) -> DataFrame:
     """Add and return the events whose ``event_id`` isn't stored; pass staged rows without repeats.
@@ -84,12 +86,12 @@ def add_to_totals(
 
     Returns the entries in a form that is cheap to read again.
     """
-    touched = []
+    touched, summands = [], entries
     if table in release:
         entries = release.stage(entries)
         touched = partition_values(entries, partition_by)
-        entries = entries.union(release.read(table, touched).select(*entries.columns))
-    release.append(table, totals(entries.groupBy(*by)), partition_by, instead_of=touched)
+        summands = entries.union(release.read(table, touched).select(*entries.columns))
+    release.append(table, totals(summands.groupBy(*by)), partition_by, instead_of=touched)
     return entries
 
 
@@ -97,7 +99,9 @@ def add_to_totals(
 class RunsTable:
     """A stored table of each entity's runs in time, which ``find`` derives from a stored source.
 
-    The source is partitioned by ``event_date``, the date of its time column ``at``.
+    The source is partitioned by ``event_date``, the date of its time column ``at``. An hour without
+    rows must end every run, and a row must bear only on the rows and stored runs that come within
+    ``reach_minutes`` of it.
     """
 
     name: str
@@ -106,33 +110,53 @@ class RunsTable:
     end: str
     source: str
     at: str
+    reach_minutes: int
     find: Callable[[DataFrame], DataFrame]
 
-    def refresh(self, release: Release, touched: DataFrame) -> None:
-        """Derive again the runs that new source rows may have extended, split, joined or undone.
+    def refresh(self, release: Release, changed: DataFrame) -> None:
+        """Derive again the runs that ``changed`` source rows may extend, split, join or undo.
 
-        ``touched`` gives entities and a time ``since``; their runs that ended before it stay.
+        The source is read only for the hours around those rows and for the runs that lie there,
+        so a stray old row costs its own day, and not every day since.
         """
         if self.name not in release:
-            source, outdated = release.read(self.source), None
-        else:
-            touched = release.stage(self._earliest(touched))
-            outdated = release.stage(self._from(release, self.name, self.end, touched))
-            reopened = outdated.select(self.entity, F.col(self.start).alias("since"))
-            restart = release.stage(self._earliest(touched.unionByName(reopened)))
-            source = self._from(release, self.source, self.at, restart)
-        runs = self.find(source).withColumn(BY_END_DATE, event_date(self.end))
-        release.upsert(self.name, runs, [self.entity, self.start], BY_END_DATE, outdated)
-
-    def _earliest(self, times: DataFrame) -> DataFrame:
-        return times.groupBy(self.entity).agg(F.min("since").alias("since"))
-
-    def _from(self, release: Release, table: str, at: str, times: DataFrame) -> DataFrame:
-        """The entities' rows from their own time on, read from the days that can hold any."""
-        earliest = times.selectExpr("string(min(since))", "string(date(min(since)))")
-        first_time, first_day = earliest.collect()[0]
-        if first_time is None:
-            return release.read(table, [])
-        days = [day for day in release.partitions(table) if day >= first_day]
-        recent = release.read(table, days).where(F.col(at) >= wall_clock(first_time))
-        return recent.join(times, self.entity).where(F.col(at) >= F.col("since")).drop("since")
+            self._store(release, self.find(release.read(self.source)))
+            return
+        at, reach = F.col(self.at), minutes(self.reach_minutes)
+        touched = release.stage(self._hours(changed, at - reach, at + reach))
+        days, _ = _days_and_start(touched)
+        if not days:
+            return
+        end_dates = [day for day in release.partitions(self.name) if day >= days[0]]
+        outdated = release.stage(self._during(release.read(self.name, end_dates), touched))
+
+        needed = touched.union(self._hours(outdated, self.start, self.end))
+        days, start = _days_and_start(needed)
+        rows = release.read(self.source, days).where(at >= wall_clock(start))
+        rows = self._within(rows.withColumn(_HOUR, hour_start(at)), needed)
+        self._store(release, self._during(self.find(rows), touched), outdated)
+
+    def _store(self, release: Release, runs: DataFrame, outdated: DataFrame | None = None) -> None:
+        dated = runs.withColumn(BY_END_DATE, event_date(self.end))
+        release.upsert(self.name, dated, [self.entity, self.start], BY_END_DATE, outdated)
+
+    def _hours(self, rows: DataFrame, first: Expr, last: Expr) -> DataFrame:
+        return rows.select(self.entity, _each_hour(first, last)).distinct()
+
+    def _during(self, runs: DataFrame, hours: DataFrame) -> DataFrame:
+        """The runs that overlap one of their entity's hours."""
+        return self._within(runs.select("*", _each_hour(self.start, self.end)), hours).distinct()
+
+    def _within(self, rows: DataFrame, hours: DataFrame) -> DataFrame:
+        return rows.join(hours, [self.entity, _HOUR], "left_semi").drop(_HOUR)
+
+
+def _each_hour(first: Expr, last: Expr) -> Column:
+    hours = F.sequence(hour_start(first), hour_start(last), minutes(MINUTES_PER_HOUR))
+    return F.explode(hours).alias(_HOUR)
+
+
+def _days_and_start(hours: DataFrame) -> tuple[list[str], str | None]:
+    """The dates of some hours in order, and the first hour, all as text."""
+    days = f"CAST(sort_array(collect_set(date({_HOUR}))) AS array<string>)"
+    return hours.selectExpr(days, f"string(min({_HOUR}))").collect()[0]

@@ -67,10 +67,10 @@ def start_idle_spells(
         end="spell_end",
         source=TIMELY_REPORTS,
         at="event_ts",
+        # A new report can extend a run that lies a gap away, and was until now too short to keep.
+        reach_minutes=REPORT_HOLDS_MINUTES + LONG_SPELL_MINUTES,
         find=idle_spells,
     )
-    # A new report can extend a run that ended a gap before it, and was until now too short to keep.
-    reach = minutes(REPORT_HOLDS_MINUTES + LONG_SPELL_MINUTES)
 
     def store(release: Release, batch: DataFrame) -> None:
         judged = known_state_reports(batch).withColumn("reason", timing_fault())
@@ -82,8 +82,7 @@ def start_idle_spells(
             lambda: append_unseen(release, UNTIMELY_REPORTS, untimely),
             lambda: release.append(TIMELY_REPORTS, timely.drop("reason"), BY_EVENT_DATE),
         )
-        since = (F.col("event_ts") - reach).alias("since")
-        spells.refresh(release, timely.select("vehicle_id", since))
+        spells.refresh(release, timely)
 
     return start_stream(events, warehouse, IDLE_SPELLS, store, every)
 
