@@ -17,6 +17,8 @@ from tripledger.operators.checks import (
     mark_orphans,
     require_passed,
 )
+from tripledger.operators.key_filter import KeyFilter
+from tripledger.operators.reshape import stack
 from tripledger.plans.silver import SILVER, merged_rows
 from tripledger.plans.star import (
     DIMENSION_KEYS,
@@ -28,9 +30,11 @@ from tripledger.plans.star import (
     payment_dimension,
     resolve_facts,
     vendor_dimension,
+    with_date_key,
 )
 from tripledger.plans.zones import DIM_ZONE, load_zones, merge_zones
 from tripledger.session import run_together
+from tripledger.sources.scratch import materialize
 from tripledger.sources.warehouse import Release, Snapshot, Warehouse
 
 DIM_DATE = "dim_date"
@@ -63,6 +67,22 @@ def facts_by_day(tables: Snapshot, new_after: int) -> DataFrame:
     return dated.withColumn("is_new", F.col("trip_sk") > new_after)
 
 
+def facts_with_first_file(tables: Snapshot) -> DataFrame:
+    """The stored facts, which must reflect Silver, with the ``first_file`` that held each trip.
+
+    Each date's commonest file is looked up by date, and only the other trips by ``trip_id``.
+    """
+    trips = with_date_key(tables.read(SILVER), tables.read(DIM_DATE))
+    files = trips.groupBy(BY_DATE_KEY, "first_file").count().groupBy(BY_DATE_KEY)
+    usual = F.broadcast(materialize(files.agg(F.max_by("first_file", "count").alias("_usual"))))
+    others = trips.join(usual, BY_DATE_KEY).where("first_file IS DISTINCT FROM _usual")
+    others = materialize(others.selectExpr("trip_id", "first_file", "true AS _other"))
+    facts = tables.read(FACTS)
+    ordinary, doubtful = KeyFilter(others, ["trip_id"]).split(facts, ["trip_id"])
+    traced = stack([ordinary, doubtful.join(others, "trip_id", "left")]).join(usual, BY_DATE_KEY)
+    return traced.select(*facts.columns, F.expr("if(_other, first_file, _usual) AS first_file"))
+
+
 def stored_calendar(tables: Snapshot) -> Calendar:
     """The days of the stored date dimension, or of 2024 before there is one."""
     if DIM_DATE not in tables:

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from tripledger.config import Calendar, SilverPolicy
 from tripledger.functions.values import any_of
 from tripledger.operators.checks import require_passed
-from tripledger.operators.lookup import UNKNOWN_KEY, broadcast_if_small
+from tripledger.operators.key_filter import possible_matches
+from tripledger.operators.lookup import UNKNOWN_KEY
+from tripledger.operators.reshape import stack
 from tripledger.plans.gold import (
     BY_DATE_KEY,
     DIM_DATE,
@@ -72,30 +74,32 @@ def sync_facts(
     trips, last_key = release.read(SILVER, dates), _last_trip_key(release)
 
     values = F.struct(*(name for name in FACT_COLUMNS if name not in _KEYS))
-    wanted = resolve_facts(trips if merged is None else merged, dims)
-    wanted = wanted.withColumn("trip_sk", F.lit(None).cast("long"))
+    offered = trips.withColumn("is_new", F.lit(False)) if merged is None else merged
+    wanted = resolve_facts(offered, dims).withColumn("trip_sk", F.lit(None).cast("long"))
     stored = release.read(FACTS, keys) if FACTS in release else wanted.limit(0)
     if merged is not None and FACTS in release:
-        replaced = release.stage(merged.where("NOT is_new").select("trip_id"))
-        stored = stored.join(broadcast_if_small(replaced), "trip_id", "left_semi")
-    differences = release.stage(
-        wanted.select("trip_id", "pickup_ts", values.alias("after"))
-        .join(stored.select(*_KEYS, values.alias("before")), "trip_id", "full")
-        .where("before IS DISTINCT FROM after")
+        stored = possible_matches(stored, merged.where("NOT is_new"), ["trip_id"])
+    new, compared = (
+        wanted.where(condition).select("trip_id", "pickup_ts", values.alias("after"))
+        for condition in ("is_new", "NOT is_new")
     )
-    added = differences.where("trip_sk IS NULL")
-    n_added, known = run_together(
-        release.spark, added.count, lambda: release.stage(differences.where("trip_sk IS NOT NULL"))
-    )
-    changes = number_trips(added, after=last_key, rows=n_added).unionByName(known)
-
-    facts = changes.where("after IS NOT NULL").select(*_KEYS, "after.*")
-    outdated = known.select("trip_id", f"before.{BY_DATE_KEY}")
-    release.upsert(FACTS, facts, ["trip_id"], BY_DATE_KEY, outdated)
+    pairs = compared.join(stored.select(*_KEYS, values.alias("before")), "trip_id", "full")
+    differences = release.stage(pairs.where("before IS DISTINCT FROM after"))
+    new = new.union(differences.where("trip_sk IS NULL").select(*new.columns))
+    known = differences.where("trip_sk IS NOT NULL").drop("pickup_ts")
+    n_added, n_known = run_together(release.spark, new.count, known.count)
+
+    if n_known:
+        facts = known.where("after IS NOT NULL").select(*_KEYS, "after.*")
+        outdated = known.select("trip_id", f"before.{BY_DATE_KEY}")
+        release.upsert(FACTS, facts, ["trip_id"], BY_DATE_KEY, outdated)
+    # Numbering leaves each task with one range of pickup times, so no second shuffle is due.
+    numbered = number_trips(new, after=last_key, rows=n_added)
+    added = release.insert(FACTS, numbered.select(*_KEYS, "after.*"), BY_DATE_KEY)
     require_passed(gold_checks(Star(release.read(FACTS, keys), dims), trips))
     release.marks[LAST_TRIP_KEY] = last_key + n_added
     release.marks[SILVER_REFLECTED] = release.last_writes(SILVER)
-    return changes
+    return stack([known, added.select(*_KEYS, values.alias("after"))])
 
 
 def load_deliveries(

@@ -329,8 +329,7 @@ def gold_incremental(
         with warehouse.release() as release:
             gold.build_dimensions(release, *_zone_sources(spark, data_dir))
     gold_updates.load_deliveries(warehouse, Layers(spark, data_dir).raw_trips)
-    lineage = warehouse.read(silver.SILVER).select("trip_id", "first_file")
-    facts = warehouse.read(gold.FACTS).join(lineage, "trip_id")
+    facts = gold.facts_with_first_file(warehouse)
     measures = ["passenger_count", "total_amount", "dq_flag_count"]
     return facts.select("trip_id", "trip_sk", "first_file", *star.DIMENSION_KEYS, *measures)
 

@@ -161,11 +161,12 @@ class Release(Snapshot):
         partition_by: str | None = None,
         instead_of: Iterable[object] = (),
         clustered: bool = False,
-    ) -> None:
+    ) -> list[str]:
         """Add rows to a table, new or not, in place of the partitions ``instead_of``.
 
         Columns match by name. New ones widen the table and read as null in earlier rows. A
-        partition that now has more than MAX_FOLDERS folders is written again as one.
+        partition that now has more than MAX_FOLDERS folders is written again as one. Returns the
+        folders that the given rows were written to.
         """
         table = self._tables.get(name, _Table({}, partition_by, []))
         if table.partition_by != partition_by:
@@ -174,8 +175,8 @@ class Release(Snapshot):
             if table.columns.get(column, data_type) != data_type:
                 raise ValueError(f"{name}.{column} is {table.columns[column]}, not {data_type}")
         replaced = set(table.folders_of(instead_of))
-        folders = [folder for folder in table.folders if folder not in replaced]
-        folders += self._write(name, rows, partition_by, clustered)
+        written = self._write(name, rows, partition_by, clustered)
+        folders = [folder for folder in table.folders if folder not in replaced] + written
         self._tables[name] = _Table(table.columns | dict(rows.dtypes), partition_by, folders)
 
         spread = Counter(map(_partition_of, folders))
@@ -183,6 +184,11 @@ class Release(Snapshot):
             self.append(name, self.read(name, scattered), partition_by, instead_of=scattered)
         elif partition_by is None and len(folders) > MAX_FOLDERS:
             self.replace(name, self.read(name).hint("rebalance"))
+        return written
+
+    def insert(self, name: str, rows: DataFrame, partition_by: str) -> DataFrame:
+        """Append clustered rows and return them as stored, so that they needn't be staged too."""
+        return self._scan(name, self.append(name, rows, partition_by, clustered=True))
 
     def upsert(
         self,
