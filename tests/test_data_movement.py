@@ -3,11 +3,12 @@
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import FEBRUARY, JANUARY, frame, trip, zone
 from tests.compare import assert_same_rows
 from tripledger.operators import key_filter
-from tripledger.plans import gold, gold_updates, silver
+from tripledger.plans import gold, gold_updates, silver, zones
 from tripledger.sources.readers import inline_table
 from tripledger.sources.warehouse import Release
 
@@ -57,3 +58,22 @@ def test_a_late_fact_keeps_its_own_file_among_those_of_its_date(spark, warehouse
 
     files = gold.facts_with_first_file(warehouse).select("trip_sk", "first_file")
     assert_same_rows(files, list(enumerate([FEBRUARY, JANUARY, JANUARY, FEBRUARY, JANUARY], 1)))
+
+
+def test_a_repair_compares_only_the_dates_that_disagree_with_silver(spark, warehouse, staged):
+    silver.build_silver(warehouse, frame(spark, "raw_trips", TRIPS))
+    gold.build_gold(warehouse, frame(spark, "zone_lookup", [zone(1), zone(2)]))
+    with warehouse.release() as release:
+        # One fact's key is corrupted for the test, so that it names another zone.
+        key = F.expr("if(trip_sk = 3, 2L, pickup_zone_sk)")
+        facts = release.read(gold.FACTS).withColumn("pickup_zone_sk", key)
+        release.replace(gold.FACTS, facts, gold.BY_DATE_KEY)
+        moved = zone(1, "2024-01-05", borough="South")
+        zones.merge_zones(release, frame(spark, "zone_snapshots", [moved]))
+    staged.clear()
+    changed = gold_updates.rekey_facts(warehouse)
+
+    keys = changed.select("old_pickup_zone_sk", "new_pickup_zone_sk")
+    assert_same_rows(keys, [(1, 3), (1, 3), (2, 3)])
+    assert_same_rows(warehouse.read(gold.FACTS).select("pickup_zone_sk"), [(3,)] * 3)
+    assert sum(staged) == 1

@@ -10,7 +10,7 @@ from collections.abc import Iterable
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.config import Calendar, SilverPolicy
@@ -31,7 +31,7 @@ from tripledger.plans.gold import (
     read_dimensions,
     stored_calendar,
 )
-from tripledger.plans.silver import SILVER, record_telemetry
+from tripledger.plans.silver import BY_PICKUP_DATE, SILVER, record_telemetry
 from tripledger.plans.silver_updates import (
     adopt_policy,
     merge_trips,
@@ -41,14 +41,22 @@ from tripledger.plans.silver_updates import (
 from tripledger.plans.star import (
     FACT_COLUMNS,
     ZONE_ROLES,
+    Dimensions,
     Star,
     date_dimension,
     number_trips,
     resolve_facts,
+    with_zone_keys,
 )
 from tripledger.plans.zones import DIM_ZONE
 from tripledger.session import run_together
-from tripledger.sources.warehouse import Release, Warehouse
+from tripledger.sources.warehouse import (
+    Release,
+    Warehouse,
+    in_partitions,
+    partition_values,
+    partitions_that_differ,
+)
 
 REKEYED = "fact_trip_rekeyed"
 
@@ -68,7 +76,7 @@ def sync_facts(
     If one merge is all that has happened, its ``merged`` trips spare comparing the dates' others.
     """
     dims = read_dimensions(release)
-    key_of = dict(dims.date.selectExpr("string(date)", "date_sk").collect())
+    key_of = _date_keys(dims)
     keys = {key_of.get(day, UNKNOWN_KEY) for day in (*_stale_dates(release), *also)}
     dates = [day for day in release.partitions(SILVER) if key_of.get(day, UNKNOWN_KEY) in keys]
     trips, last_key = release.read(SILVER, dates), _last_trip_key(release)
@@ -148,19 +156,85 @@ def rekey_facts(warehouse: Warehouse) -> DataFrame:
         zones, resolved = release.read(DIM_ZONE), release.marks.get(ZONES_RESOLVED_THROUGH, 0)
         (since,) = zones.where(F.col("zone_sk") > resolved).agg(F.min("valid_from")).first()
         dates = [day for day in release.partitions(SILVER) if since and not _before(day, since)]
-        moved = any_of(f"before.{role} <> after.{role}" for role in ZONE_ROLES)
+        copied, repaired = _rekey_in_place(release, set(dates) - _stale_dates(release))
         keys = [
             f"{side}.{role} AS {age}_{role}"
             for role in ZONE_ROLES
             for side, age in (("before", "old"), ("after", "new"))
         ]
-        changed = sync_facts(release, also=dates).where(moved)
-        report = changed.selectExpr("trip_id", "after.date_sk", *keys, "after.total_amount")
+        changed = sync_facts(release, also=set(dates) - repaired)
+        changed = changed.selectExpr("trip_id", "after.date_sk", *keys, "after.total_amount")
+        report = stack([changed, *copied]).where(_zone_moved()).select(*changed.columns)
         release.replace(REKEYED, report)
         release.marks[ZONES_RESOLVED_THROUGH] = newest_zone_version(zones)
     return warehouse.read(REKEYED)
 
 
+def _rekey_in_place(release: Release, dates: set[str]) -> tuple[list[DataFrame], set[str]]:
+    """Give the facts of some dates their new zone keys as they are copied, without a shuffle.
+
+    A date is repaired only if that yields the keys that its Silver trips resolve to, which dates
+    off the calendar can't. Returns any such facts with their old and new keys, and their dates.
+    """
+    dims = read_dimensions(release)
+    key_of = {day: str(key) for day, key in _date_keys(dims).items() if day in dates}
+    if not key_of:
+        return [], set()
+    trips, stored = release.read(SILVER, key_of), release.read(FACTS, key_of.values())
+    located = _with_locations(release, stored, trips, dims)
+    located = located.withColumnsRenamed({role: f"old_{role}" for role in ZONE_ROLES})
+    facts = with_zone_keys(located, dims.zone_to_join)
+    facts = facts.withColumns({f"new_{role}": F.col(role) for role in ZONE_ROLES})
+
+    compared = ["trip_id", BY_DATE_KEY, *ZONE_ROLES]
+    wanted = resolve_facts(trips, dims).select(*compared)
+    wrong, moved = run_together(
+        release.spark,
+        lambda: partitions_that_differ(facts.select(*compared), wanted, BY_DATE_KEY),
+        lambda: partition_values(facts.where(_zone_moved()), BY_DATE_KEY),
+    )
+    key_of = {day: key for day, key in key_of.items() if key not in wrong}
+    rewritten = set(moved) - set(wrong)
+    copies = facts.where(in_partitions(F.col(BY_DATE_KEY), rewritten)).select(*stored.columns)
+    release.append(FACTS, copies, BY_DATE_KEY, instead_of=rewritten, clustered=True)
+    star = Star(release.read(FACTS, key_of.values()), dims)
+    require_passed(gold_checks(star, release.read(SILVER, key_of)))
+    return [facts.where(in_partitions(F.col(BY_DATE_KEY), key_of.values()))], set(key_of)
+
+
+def _with_locations(
+    release: Release, facts: DataFrame, trips: DataFrame, dims: Dimensions
+) -> DataFrame:
+    """Add the pickup date and both location ids; only an unknown zone takes a join to Silver."""
+    is_unknown = any_of(f"{role} = {UNKNOWN_KEY}" for role in ZONE_ROLES)
+    days = dims.date.selectExpr(BY_DATE_KEY, f"date AS {BY_PICKUP_DATE}")
+    known = facts.where(~is_unknown).join(F.broadcast(days), BY_DATE_KEY, "left")
+    for role, location in ZONE_ROLES.items():
+        zones = dims.zone_to_join.selectExpr(f"zone_sk AS {role}", f"location_id AS {location}")
+        known = known.join(zones, role, "left")
+
+    # The zones that were unknown are those that had no version yet when the facts were resolved.
+    resolved = F.col("zone_sk") <= release.marks.get(ZONES_RESOLVED_THROUGH, 0)
+    earliest = (
+        dims.zone_to_join.where(resolved)
+        .groupBy("location_id")
+        .agg(*(F.min(name).alias(name) for name in ("zone_sk", "valid_from")))
+        .withColumn("valid_to", F.lit(None).cast("date"))
+    )
+    unplaced = with_zone_keys(trips, earliest).where(is_unknown)
+    places = unplaced.select("trip_id", BY_PICKUP_DATE, *ZONE_ROLES.values())
+    found = facts.where(is_unknown).join(places, "trip_id", "left")
+    return known.unionByName(release.stage(found.hint("rebalance", BY_DATE_KEY)))
+
+
+def _zone_moved() -> Column:
+    return any_of(f"old_{role} <> new_{role}" for role in ZONE_ROLES)
+
+
+def _date_keys(dims: Dimensions) -> dict[str | None, int]:
+    return dict(dims.date.selectExpr("string(date)", "date_sk").collect())
+
+
 def _before(partition: str, day: date) -> bool:
     # Spark writes years beyond 9999 with a plus sign, which would sort first.
     return not partition.startswith("+") and partition < day.isoformat()

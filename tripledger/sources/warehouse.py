@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripledger.operators.lookup import fits_in_broadcast
+from tripledger.operators.reshape import stack
 from tripledger.sources.filesystem import Folder, TemporaryFolder
 from tripledger.sources.readers import inline_table
 from tripledger.sources.schemas import ddl
@@ -59,6 +60,17 @@ def in_partitions(value: Column, partitions: Iterable[object]) -> Column:
     return name.isin(list(map(_partition_name, partitions)))
 
 
+def partitions_that_differ(left: DataFrame, right: DataFrame, column: str) -> list[str | None]:
+    """The partitions whose rows differ in number or checksum. Only their totals are shuffled."""
+    both = stack([left.withColumn("_side", F.lit(1)), right.withColumn("_side", F.lit(-1))])
+    digest = F.xxhash64(*(f"`{name}`" for name in both.drop("_side").columns))
+    # The halves of the hash are summed apart, so that neither sum overflows.
+    terms = F.lit(1), F.shiftright(digest, 32), digest.bitwiseAND(0xFFFFFFFF)
+    gaps = F.array(*(F.sum(term * F.col("_side")) for term in terms))
+    totals = both.groupBy(column).agg(gaps.alias("_gaps"))
+    return partition_values(totals.where("_gaps <> array(0L, 0L, 0L)"), column)
+
+
 class Snapshot:
     """A consistent set of tables, with the ``marks`` in which jobs note their progress."""
 
