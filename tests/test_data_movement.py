@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tests.builders import FEBRUARY, JANUARY, frame, trip, zone
 from tests.compare import assert_same_rows
 from tripledger.operators import key_filter
-from tripledger.plans import gold, gold_updates, silver, zones
+from tripledger.operators.lookup import broadcast_anti_join
+from tripledger.plans import gold, gold_updates, reissue, silver, zones
 from tripledger.sources.readers import inline_table
 from tripledger.sources.warehouse import Release
 
@@ -77,3 +78,19 @@ def test_a_repair_compares_only_the_dates_that_disagree_with_silver(spark, wareh
     assert_same_rows(keys, [(1, 3), (1, 3), (2, 3)])
     assert_same_rows(warehouse.read(gold.FACTS).select("pickup_zone_sk"), [(3,)] * 3)
     assert sum(staged) == 1
+
+
+def test_many_nearby_numbers_are_removed_by_a_small_broadcast(spark):
+    rows, keys = spark.range(-200, 200), spark.range(-200, 200, 3)
+    assert_same_rows(broadcast_anti_join(rows, keys, max_bytes=200), rows.exceptAll(keys))
+    assert broadcast_anti_join(rows, keys.selectExpr("id * 64 AS id"), max_bytes=200) is None
+
+
+def test_a_reissue_compares_rows_only_where_the_checksums_agree(spark):
+    # A hash skips nulls, so the two versions of the second trip have the same checksum.
+    stored = [trip("2024-01-05"), trip("2024-01-06", extra=None), trip("2024-01-07")]
+    fixed = [trip("2024-01-05", extra=1.0), trip("2024-01-06", mta_tax=None), trip("2024-01-07")]
+    sides = [frame(spark, "raw_trips", rows) for rows in (stored, fixed)]
+    with mock.patch.object(reissue, "group_by_key", wraps=reissue.group_by_key) as compare:
+        assert reissue._dates_that_differ(*sides) == ["2024-01-05", "2024-01-06"]
+    assert compare.call_args.args[0].count() == 4

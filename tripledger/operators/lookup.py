@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.functions.values import Expr, as_column
+from tripledger.sources.scratch import materialize
 
 UNKNOWN_KEY = -1
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -29,6 +30,26 @@ def fits_in_broadcast(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bo
     return (df.selectExpr(f"sum({row_bytes})").collect()[0][0] or 0) <= max_bytes
 
 
+def broadcast_anti_join(
+    rows: DataFrame, keys: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame | None:
+    """The rows that have none of the keys, unshuffled; None if the keys are too large for that.
+
+    Many BIGINT keys are sent as words of 64 bits, which makes nearby numbers very small.
+    """
+    if fits_in_broadcast(keys, max_bytes):
+        return rows.join(F.broadcast(keys), keys.columns, "left_anti")
+    if [kind for _, kind in keys.dtypes] != ["bigint"]:
+        return None
+    word, bit = f"shiftright(`{keys.columns[0]}`, 6)", f"int(`{keys.columns[0]}` & 63)"
+    by_word = keys.groupBy(F.expr(f"{word} AS _word"))
+    words = materialize(by_word.agg(F.expr(f"bit_or(shiftleft(1L, {bit})) AS _bits")))
+    if not fits_in_broadcast(words, max_bytes):
+        return None
+    marked = rows.join(F.broadcast(words), F.expr(f"{word} = _word"), "left")
+    return marked.where(f"_bits IS NULL OR bit_get(_bits, {bit}) = 0").drop(*words.columns)
+
+
 def salted_left_join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], *spread_by: str
 ) -> DataFrame:

@@ -99,8 +99,8 @@ def sync_facts(
 
     if n_known:
         facts = known.where("after IS NOT NULL").select(*_KEYS, "after.*")
-        outdated = known.select("trip_id", f"before.{BY_DATE_KEY}")
-        release.upsert(FACTS, facts, ["trip_id"], BY_DATE_KEY, outdated)
+        outdated = known.select("trip_sk", f"before.{BY_DATE_KEY}")
+        release.upsert(FACTS, facts, ["trip_sk"], BY_DATE_KEY, outdated)
     # Numbering leaves each task with one range of pickup times, so no second shuffle is due.
     numbered = number_trips(new, after=last_key, rows=n_added)
     added = release.insert(FACTS, numbered.select(*_KEYS, "after.*"), BY_DATE_KEY)

@@ -20,7 +20,12 @@ from tripledger.plans.trips import PICKUP
 from tripledger.session import run_together
 from tripledger.sources import schemas
 from tripledger.sources.readers import inline_table
-from tripledger.sources.warehouse import Warehouse, partition_values
+from tripledger.sources.warehouse import (
+    Warehouse,
+    in_partitions,
+    partition_values,
+    partitions_that_differ,
+)
 
 REISSUED = "fact_trip_reissued"
 
@@ -63,8 +68,13 @@ def reissue(warehouse: Warehouse, name: str, path: str, run_date: date | None =
 
 
 def _dates_that_differ(stored: DataFrame, reissued: DataFrame) -> list[str | None]:
-    """The pickup dates of the rows that one side has more often than the other."""
+    """The pickup dates of the rows that one side has more often than the other.
+
+    Unequal checksums settle a date. Only the other dates are compared row by row.
+    """
+    stored, reissued = (rows.withColumn("_day", event_date(PICKUP)) for rows in (stored, reissued))
+    settled = partitions_that_differ(stored, reissued, "_day")
     both = stack([stored.withColumn("_side", F.lit(1)), reissued.withColumn("_side", F.lit(-1))])
+    both = both.where(~in_partitions(F.col("_day"), settled))
     balance = group_by_key(both, both.drop("_side").columns, F.sum("_side").alias("_surplus"))
-    differing = balance.where("_surplus <> 0").select(event_date(PICKUP).alias("day"))
-    return partition_values(differing, "day")
+    return settled + partition_values(balance.where("_surplus <> 0"), "_day")

@@ -20,7 +20,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripledger.operators.lookup import fits_in_broadcast
+from tripledger.operators.lookup import broadcast_anti_join
 from tripledger.operators.reshape import stack
 from tripledger.sources.filesystem import Folder, TemporaryFolder
 from tripledger.sources.readers import inline_table
@@ -214,15 +214,18 @@ class Release(Snapshot):
 
         ``outdated`` needs the non-null key and the partition column. Only its partitions are
         written again; the others keep their files and at most gain new ones. While the outdated
-        keys are few, the rows that stay are copied without a shuffle.
+        keys are few, or nearby numbers, the rows that stay are copied without a shuffle.
         """
         outdated = rows if outdated is None else outdated
         rewritten = partition_values(outdated, partition_by) if name in self else []
         keys, clustered = outdated.select(*key), False
         if rewritten:
-            if clustered := fits_in_broadcast(keys):
-                rows, keys = rows.hint("rebalance", partition_by), F.broadcast(keys)
-            rows = rows.unionByName(self.read(name, rewritten).join(keys, list(key), "left_anti"))
+            stored = self.read(name, rewritten)
+            staying = broadcast_anti_join(stored, keys)
+            if clustered := staying is not None:
+                rows = rows.hint("rebalance", partition_by).unionByName(staying)
+            else:
+                rows = rows.unionByName(stored.join(keys, list(key), "left_anti"))
         self.append(name, rows, partition_by, rewritten, clustered)
 
     def _write(
