@@ -1,5 +1,6 @@
 """Jobs shuffle, sort and stage only the rows that need it, and still give exact results."""
 
+from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -94,3 +95,11 @@ def test_a_reissue_compares_rows_only_where_the_checksums_agree(spark):
     with mock.patch.object(reissue, "group_by_key", wraps=reissue.group_by_key) as compare:
         assert reissue._dates_that_differ(*sides) == ["2024-01-05", "2024-01-06"]
     assert compare.call_args.args[0].count() == 4
+
+
+def test_a_stored_hash_and_number_take_little_more_than_sixteen_bytes(spark, warehouse):
+    rows = spark.range(50_000, numPartitions=1).selectExpr("id", "md5(string(id)) AS hash")
+    stored = warehouse.publish("t", rows)
+    size = sum(file.stat().st_size for file in Path(warehouse.root).rglob("*.parquet"))
+    assert size < 20 * 50_000
+    assert rows.exceptAll(stored).isEmpty()

@@ -45,6 +45,7 @@ from tripledger.session import run_together
 from tripledger.sources.filesystem import TemporaryFolder
 from tripledger.sources.scratch import shared_folder
 from tripledger.sources.warehouse import Release, Warehouse, in_partitions, partition_values
+from tripledger.sources.writers import write_parquet
 
 RELEASED = "silver_trip_released"
 
@@ -115,7 +116,7 @@ def pending_deliveries(warehouse: Warehouse, raw: DataFrame | None = None) -> It
     elif names:
         with TemporaryFolder(spark, shared_folder(spark)) as split:
             pending = bronze.by_delivery(raw.where(F.col("source_file").isin(names)))
-            pending.write.partitionBy(bronze.BY_DELIVERY).parquet(split.path)
+            write_parquet(pending, split.path, bronze.BY_DELIVERY)
             for key in map(bronze.delivery_key, names):
                 folder = f"{split.path}/{bronze.BY_DELIVERY}={key}"
                 yield spark.read.schema(raw.schema).parquet(folder)

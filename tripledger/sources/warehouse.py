@@ -26,6 +26,7 @@ from tripledger.sources.filesystem import Folder, TemporaryFolder
 from tripledger.sources.readers import inline_table
 from tripledger.sources.schemas import ddl
 from tripledger.sources.scratch import shared_folder
+from tripledger.sources.writers import write_parquet
 
 _log = logging.getLogger(__name__)
 
@@ -152,7 +153,7 @@ class Release(Snapshot):
     def stage(self, df: DataFrame) -> DataFrame:
         """Compute rows once for several uses. They can be read until the release ends."""
         path = f"{self._staging.path}/{uuid4().hex}"
-        df.write.parquet(path)
+        write_parquet(df, path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def replace(
@@ -234,10 +235,10 @@ class Release(Snapshot):
         folder = f"{_WRITE_ID}={uuid4().hex}"
         path = f"{self.root}/{name}/{folder}"
         if partition_by is None:
-            rows.write.parquet(path)
+            write_parquet(rows, path)
             return [folder]
         arranged = rows if clustered else rows.hint("rebalance", partition_by)
-        arranged.write.partitionBy(partition_by).parquet(path)
+        write_parquet(arranged, path, partition_by)
         entries = Folder(self.spark, path).names()
         return [f"{folder}/{entry}" for entry in entries if entry.startswith(f"{partition_by}=")]
 
