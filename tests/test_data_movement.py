@@ -10,7 +10,8 @@ from tests.builders import FEBRUARY, JANUARY, frame, trip, zone
 from tests.compare import assert_same_rows
 from tripledger.operators import key_filter
 from tripledger.operators.lookup import broadcast_anti_join
-from tripledger.plans import gold, gold_updates, reissue, silver, zones
+from tripledger.plans import gold, gold_updates, reissue, silver, silver_updates, zones
+from tripledger.plans.trips import clean_trips
 from tripledger.sources.readers import inline_table
 from tripledger.sources.warehouse import Release
 
@@ -103,3 +104,14 @@ def test_a_stored_hash_and_number_take_little_more_than_sixteen_bytes(spark, war
     size = sum(file.stat().st_size for file in Path(warehouse.root).rglob("*.parquet"))
     assert size < 20 * 50_000
     assert rows.exceptAll(stored).isEmpty()
+
+
+def test_a_merge_stages_only_the_trips_that_may_be_stored_already(spark, warehouse, staged):
+    resent = ["2024-01-10 15:00", "2024-02-01 15:00"]
+    january = [*TRIPS, *(trip(pickup, passenger_count=None) for pickup in resent)]
+    pickups = [*resent, "2024-02-01", "2024-02-01 12:00", "2024-02-02"]
+    raw = frame(spark, "raw_trips", [*january, *(trip(at, source_file=FEBRUARY) for at in pickups)])
+    silver_updates.merge_deliveries(warehouse, raw)
+
+    assert_same_rows(warehouse.read(silver.SILVER), clean_trips(raw))
+    assert sum(staged) == len(resent)

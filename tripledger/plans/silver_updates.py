@@ -16,6 +16,7 @@ from tripledger.config import Period, SilverPolicy
 from tripledger.functions.clock import event_date
 from tripledger.operators.checks import require_passed
 from tripledger.operators.dedup import ascending_rank, key_counts
+from tripledger.operators.key_filter import KeyFilter, split_repeats
 from tripledger.operators.lookup import broadcast_if_small
 from tripledger.operators.reshape import stack
 from tripledger.operators.rules import flag_array, is_quarantined, route_clean, route_quarantine
@@ -33,12 +34,14 @@ from tripledger.plans.silver import (
 from tripledger.plans.telemetry import file_summaries
 from tripledger.plans.trips import (
     DROPOFF,
+    OUTLINE,
     PICKUP,
     SURVIVOR_ORDER,
     clean_trips,
     keep_rules,
     quarantine_rules,
     quarantined_trips,
+    raw_outline,
     typed_keys,
 )
 from tripledger.session import run_together
@@ -61,22 +64,23 @@ def merge_trips(
     A stored trip is replaced only by a submission that comes strictly before it in the survivor
     order. Only the delivered pickup dates are read, and only those with a replaced trip are
     written again. Without a ``policy`` the stored one holds; another one is first adopted.
+    Trips that only one side can hold are never joined to the other.
 
     While the invariants run, ``downstream`` is given the trips that were stored, with ``is_new``.
     """
     policy = adopt_policy(release, policy)
     dates = partition_values(typed_keys(raw), BY_PICKUP_DATE)
     before = _stored(release, dates)
+    unseen, apart = raw, []
+    if before:
+        shared = _shared_outlines(typed_keys(raw), before[0])
+        unseen, resent = shared.split(raw, raw_outline())
+        *apart, before[0] = shared.split(before[0], OUTLINE)
 
     def merge_clean() -> DataFrame:
-        if not before:
-            delivered = clean_trips(raw, policy, by_date=True)
-            release.append(SILVER, delivered, BY_PICKUP_DATE, clustered=True)
-            return release.read(SILVER).withColumn("is_new", F.lit(True))
-        changes = release.stage(_changes(clean_trips(raw, policy), stored=before[0]))
-        replacing = release.stage(changes.where("NOT is_new").select("trip_id", BY_PICKUP_DATE))
-        release.upsert(SILVER, changes.drop("is_new"), ["trip_id"], BY_PICKUP_DATE, replacing)
-        return changes
+        changes = [_merge_resent(release, clean_trips(resent, policy), before[0])] if before else []
+        new = release.insert(SILVER, clean_trips(unseen, policy, by_date=True), BY_PICKUP_DATE)
+        return stack([new.withColumn("is_new", F.lit(True)), *changes])
 
     merged, *_ = run_together(
         release.spark,
@@ -86,7 +90,7 @@ def merge_trips(
     )
     run_together(
         release.spark,
-        lambda: _require_accounted_for(release, dates, [typed_keys(raw), *before], policy),
+        lambda: _require_accounted_for(release, dates, [typed_keys(raw), *before], policy, apart),
         lambda: downstream(merged),
     )
 
@@ -199,13 +203,42 @@ def _stored(release: Release, dates: Collection[object]) -> list[DataFrame]:
     return [release.read(table, dates) for table in (SILVER, QUARANTINE) if SILVER in release]
 
 
+def _shared_outlines(delivered: DataFrame, stored: DataFrame) -> KeyFilter:
+    """A filter that passes every trip on both sides: on each date, those of the smaller side."""
+    sides = [rows.select(BY_PICKUP_DATE, *OUTLINE) for rows in (delivered, stored)]
+    both = stack(rows.withColumn("side", F.lit(side)) for rows, side in zip(sides, (1, -1)))
+    balance = both.groupBy(BY_PICKUP_DATE).agg(F.sum("side").alias("surplus"))
+    mostly_stored = partition_values(balance.where("surplus < 0"), BY_PICKUP_DATE)
+    is_late = in_partitions(F.col(BY_PICKUP_DATE), mostly_stored)
+    return KeyFilter(sides[0].where(is_late).union(sides[1].where(~is_late)), OUTLINE)
+
+
+def _merge_resent(release: Release, delivered: DataFrame, stored: DataFrame) -> DataFrame:
+    """Store the :func:`_changes` that some trips make, and return them."""
+    changes = release.stage(_changes(delivered, stored))
+    if not changes.isEmpty():
+        replacing = changes.where("NOT is_new")
+        release.upsert(SILVER, changes.drop("is_new"), ["trip_id"], BY_PICKUP_DATE, replacing)
+    return changes
+
+
 def _require_accounted_for(
-    release: Release, dates: Collection[object], typed: list[DataFrame], policy: SilverPolicy
+    release: Release,
+    dates: Collection[object],
+    typed: list[DataFrame],
+    policy: SilverPolicy,
+    apart: Collection[DataFrame] = (),
 ) -> None:
-    """Check some dates against the typed rows that went into them, delivered or stored before."""
+    """Check some dates against the typed rows that went into them, delivered or stored before.
+
+    Stored trips that no other row can be a copy of may be given ``apart``, and are just counted.
+    """
     verdict = is_quarantined(quarantine_rules(policy)).alias("is_quarantined")
-    rows = stack(part.select("trip_id", verdict) for part in typed)
-    require_passed(check_against(key_counts(rows, rows.columns), *_stored(release, dates), policy))
+    rows = stack(part.select("trip_id", verdict, *OUTLINE) for part in typed)
+    single, repeats = split_repeats(rows, OUTLINE)
+    once = [part.selectExpr("1L AS copies") for part in (single, *apart)]
+    submitted = stack([key_counts(repeats, ["trip_id", "is_quarantined"]), *once])
+    require_passed(check_against(submitted, *_stored(release, dates), policy))
 
 
 def _changes(delivered: DataFrame, stored: DataFrame) -> DataFrame:

@@ -70,6 +70,9 @@ TRIP_CONTRACT = (
 _KEY_FIELDS = [field for field in TRIP_CONTRACT if set(field.sources) <= set(BUSINESS_KEY)]
 _DETAIL_FIELDS = [field for field in TRIP_CONTRACT if field not in _KEY_FIELDS]
 
+# Key fields that tell nearly all trips apart, and are far cheaper to derive than the hash.
+OUTLINE = ("pickup_ts", "dropoff_ts", "pu_location_id", "do_location_id", "total_amount")
+
 # Of a trip's submissions the least in this order survives, nulls last, so filled-in fields win.
 SURVIVOR_ORDER = (
     "passenger_count_raw",
@@ -141,6 +144,12 @@ def typed_keys(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return apply_contract(raw, _KEY_FIELDS, keep)
 
 
+def raw_outline() -> list[Column]:
+    """The OUTLINE of a raw row, typed as it is stored."""
+    fields = {field.name: field for field in _KEY_FIELDS}
+    return [fields[name].column for name in OUTLINE]
+
+
 def submissions(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Every raw row's untyped business key, and the typed fields in which its copies may differ."""
     return apply_contract(raw, _DETAIL_FIELDS, keep=[*BUSINESS_KEY, *keep])
