@@ -32,6 +32,15 @@ def staged():
         yield sizes
 
 
+@pytest.fixture
+def plan_of(capsys):
+    def explain(df):
+        df.explain("formatted")
+        return capsys.readouterr().out
+
+    return explain
+
+
 def test_a_key_filter_never_rules_out_a_match(spark):
     rows = inline_table(spark, zip([1, 1, 2, None, None]), "k int")
     single, repeats = key_filter.split_repeats(rows, ["k"])
@@ -115,3 +124,13 @@ def test_a_merge_stages_only_the_trips_that_may_be_stored_already(spark, warehou
 
     assert_same_rows(warehouse.read(silver.SILVER), clean_trips(raw))
     assert sum(staged) == len(resent)
+
+
+def test_a_trip_without_copies_is_shuffled_once_on_its_way_to_silver(spark, plan_of):
+    plan = plan_of(clean_trips(frame(spark, "raw_trips", TRIPS), by_date=True))
+    assert plan.count(") Exchange") == 1 and "SortAggregate" not in plan
+
+    copies = [trip(passenger_count=None), trip(source_file=FEBRUARY), *TRIPS[:1]]
+    signed = [trip(fare_amount=0.0), trip(fare_amount=-0.0)]
+    raw = frame(spark, "raw_trips", [*TRIPS, *copies, *signed])
+    assert_same_rows(clean_trips(raw, by_date=True), clean_trips(raw))
