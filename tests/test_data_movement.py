@@ -10,6 +10,7 @@ from tests.builders import FEBRUARY, JANUARY, frame, trip, zone
 from tests.compare import assert_same_rows
 from tripledger.operators import key_filter
 from tripledger.operators.lookup import broadcast_anti_join
+from tripledger.operators.numbering import number_rows
 from tripledger.plans import gold, gold_updates, reissue, silver, silver_updates, zones
 from tripledger.plans.trips import clean_trips
 from tripledger.sources.readers import inline_table
@@ -134,3 +135,10 @@ def test_a_trip_without_copies_is_shuffled_once_on_its_way_to_silver(spark, plan
     signed = [trip(fare_amount=0.0), trip(fare_amount=-0.0)]
     raw = frame(spark, "raw_trips", [*TRIPS, *copies, *signed])
     assert_same_rows(clean_trips(raw, by_date=True), clean_trips(raw))
+
+
+def test_numbering_holds_each_range_in_one_sort_and_no_window(spark, plan_of):
+    numbered = number_rows(spark.range(50_000).selectExpr("-id AS id"), ["id"], "number")
+    plan = plan_of(numbered)
+    assert plan.count(") Sort") == 1 and "Window" not in plan
+    assert_same_rows(numbered.where("id IN (0, -30000)"), [(0, 50_000), (-30_000, 20_000)])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.session import task_slots
@@ -38,9 +38,11 @@ def number_rows(
         return one_range.withColumn(name, F.monotonically_increasing_id() + (after + 1))
 
     ranged = _with_range(df, order_by, _cut_points(df, order_by, rows, ranges), ranges)
-    position = F.row_number().over(Window.partitionBy("_range").orderBy(*order_by))
+    # A task holds one range, and the low 33 bits count its rows. A window would copy them all.
+    position = F.monotonically_increasing_id().bitwiseAND(2**33 - 1) + 1
     return (
         ranged.repartitionById(ranges, F.col("_range"))
+        .sortWithinPartitions(*order_by)
         .withColumn(name, position)
         .join(F.broadcast(_offsets(ranged, after)), "_range", "left")
         .withColumn(name, F.col("_offset") + F.col(name))
