@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import FEBRUARY, JANUARY, frame, trip, zone
 from tests.compare import assert_same_rows
-from tripledger.operators import key_filter
+from tripledger.operators import checks, key_filter
 from tripledger.operators.lookup import broadcast_anti_join
 from tripledger.operators.numbering import number_rows
 from tripledger.plans import gold, gold_updates, reissue, silver, silver_updates, zones
@@ -142,3 +142,14 @@ def test_numbering_holds_each_range_in_one_sort_and_no_window(spark, plan_of):
     plan = plan_of(numbered)
     assert plan.count(") Sort") == 1 and "Window" not in plan
     assert_same_rows(numbered.where("id IN (0, -30000)"), [(0, 50_000), (-30_000, 20_000)])
+
+
+def test_key_checks_shuffle_only_suspects_and_count_no_collision(spark, plan_of):
+    rows = inline_table(spark, [(1, 2), (3, 4)], "a int, b int")
+    assert "hashpartitioning" not in plan_of(checks.check_unique_key("c", rows, ["a", "b"]))
+
+    # A hash skips nulls, so these two keys have the same fingerprint.
+    rows = rows.union(inline_table(spark, [(5, None), (None, 5)], "a int, b int"))
+    assert_same_rows(checks.check_unique_key("c", rows, ["a", "b"]), [("c", 4, 0)])
+    shared = checks.check_disjoint("c", rows, rows.where("a > 1"), ["a", "b"])
+    assert_same_rows(shared, [("c", 4, 1)])

@@ -1,7 +1,8 @@
 """Invariants that prove no row or cent was lost, doubled or misrouted.
 
 Each check is a lazy frame of ``(check_name, rows_checked, violations)`` rows. A suite runs them
-as one query and reports all of them, also after one has failed.
+as one query and reports all of them, also after one has failed. The checks of keys first scan for
+the rows that could violate them, so that only those are shuffled.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tripledger.functions.values import Expr, as_column
 from tripledger.operators.dedup import key_counts
+from tripledger.operators.key_filter import possible_matches, split_repeats
 from tripledger.operators.reshape import aggregate_to_rows, stack
 from tripledger.sources.readers import inline_table
 
@@ -50,13 +52,15 @@ def check_rows(df: DataFrame, **violations: Expr) -> DataFrame:
 
 def check_unique_key(name: str, df: DataFrame, key: Sequence[str]) -> DataFrame:
     """Count the rows beyond the first of each key."""
-    return _report(key_counts(df, key), F.sum("copies"), {name: F.expr("sum(copies - 1)")})
+    _, repeats = split_repeats(df, key)
+    return _report_found(name, df, key_counts(repeats, key), "copies - 1")
 
 
 def check_disjoint(name: str, df: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
     """Count the pairs of rows that share a key across two tables, without forming them."""
-    both = key_counts(df, key).join(key_counts(other, key, "others"), list(key), "left")
-    return _report(both, F.sum("copies"), {name: F.expr("sum(copies * others)")})
+    candidates = key_counts(possible_matches(df, other, key), key)
+    both = candidates.join(key_counts(other, key, "others"), list(key))
+    return _report_found(name, df, both, "copies * others")
 
 
 def check_conservation(name: str, source: DataFrame, outputs: Sequence[DataFrame]) -> DataFrame:
@@ -104,6 +108,12 @@ def mark_orphans(facts: DataFrame, column: str, dimension: DataFrame, key: str)
     )
 
 
+def _report_found(name: str, df: DataFrame, found: DataFrame, violations: str) -> DataFrame:
+    """Report all rows of ``df`` as checked, with the violations ``found`` among some of them."""
+    parts = [df.selectExpr("count(*) AS checked"), found.selectExpr(f"{violations} AS found")]
+    return _report(stack(parts), F.sum("checked"), {name: F.sum("found")})
+
+
 def _report(df: DataFrame, rows_checked: Column, violations: Mapping[str, Column]) -> DataFrame:
     figures = {
         name: {"rows_checked": rows_checked, "violations": count.cast("long")}

@@ -18,10 +18,13 @@ from tripledger.operators.checks import (
     check_unique_key,
     require_passed,
 )
+from tripledger.operators.key_filter import split_repeats
+from tripledger.operators.reshape import stack
 from tripledger.operators.rules import any_rule
 from tripledger.plans.bronze import landed_summaries, read_trips
 from tripledger.plans.telemetry import file_summaries, record_run, rule_counts
 from tripledger.plans.trips import (
+    BUSINESS_KEY,
     SILVER_COLUMNS,
     clean_trips,
     quarantine_rules,
@@ -144,13 +147,18 @@ def silver_checks(
 
     The source's rows and copies are counted afresh, and not taken from the build under test.
     """
-    return check_against(submitted_trips(raw, policy), clean, quarantine, policy)
+    single, repeats = split_repeats(raw, BUSINESS_KEY)
+    submitted = stack([submitted_trips(repeats, policy), single.selectExpr("1L AS copies")])
+    return check_against(submitted, clean, quarantine, policy)
 
 
 def check_against(
     submitted: DataFrame, clean: DataFrame, quarantine: DataFrame, policy: SilverPolicy
 ) -> DataFrame:
-    """:func:`silver_checks`, given each trip's ``copies`` and whether it ``is_quarantined``."""
+    """:func:`silver_checks`, given each trip's ``copies`` and whether it ``is_quarantined``.
+
+    The latter may be null for a trip with one copy, of which nothing collapses either way.
+    """
     source = submitted.selectExpr(
         "copies AS source_rows", "if(is_quarantined, 0, copies - 1) AS collapsed_rows"
     )
@@ -164,9 +172,10 @@ def check_against(
             partition_matches_pickup=~F.equal_null(BY_PICKUP_DATE, event_date("pickup_ts")),
         ),
     ]
-    return check_suite(
-        check_conservation("conservation", source, row_checks),
-        check_disjoint("no_overlap", clean, quarantine, ["trip_id"]),
-        *row_checks,
-        check_unique_key("trip_id_unique", clean, ["trip_id"]),
+    no_overlap, unique = run_together(
+        clean.sparkSession,
+        lambda: check_disjoint("no_overlap", clean, quarantine, ["trip_id"]),
+        lambda: check_unique_key("trip_id_unique", clean, ["trip_id"]),
     )
+    conservation = check_conservation("conservation", source, row_checks)
+    return check_suite(conservation, no_overlap, *row_checks, unique)
