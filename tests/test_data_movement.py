@@ -11,10 +11,11 @@ from tests.compare import assert_same_rows
 from tripledger.operators import checks, key_filter
 from tripledger.operators.lookup import broadcast_anti_join
 from tripledger.operators.numbering import number_rows
-from tripledger.plans import gold, gold_updates, reissue, silver, silver_updates, zones
+from tripledger.plans import bronze, gold, gold_updates, reissue, silver, silver_updates, zones
 from tripledger.plans.trips import clean_trips
 from tripledger.sources.readers import inline_table
-from tripledger.sources.warehouse import Release
+from tripledger.sources.warehouse import Release, Warehouse
+from tripledger.sources.writers import MAX_OPEN_FILES
 
 TRIPS = [trip("2024-01-10"), trip("2024-01-10 12:00"), trip("2024-01-11")]
 
@@ -153,3 +154,17 @@ def test_key_checks_shuffle_only_suspects_and_count_no_collision(spark, plan_of)
     assert_same_rows(checks.check_unique_key("c", rows, ["a", "b"]), [("c", 4, 0)])
     shared = checks.check_disjoint("c", rows, rows.where("a > 1"), ["a", "b"])
     assert_same_rows(shared, [("c", 4, 1)])
+
+
+@pytest.mark.parametrize("chosen, in_force", [(None, MAX_OPEN_FILES), (0, 0)])
+def test_landing_streams_rows_into_open_files_unless_told_not_to(spark, tmp_path, chosen, in_force):
+    session, setting = spark.newSession(), "spark.sql.maxConcurrentOutputFileWriters"
+    if chosen is not None:
+        session.conf.set(setting, chosen)
+    names = [f"{number}.parquet" for number in range(MAX_OPEN_FILES + 2)]
+    raw = frame(session, "raw_trips", [trip(source_file=name) for name in names * 2]).coalesce(1)
+    warehouse = Warehouse(session, str(tmp_path))
+    bronze.land_rows(warehouse, raw, "trips")
+
+    assert int(session.conf.get(setting)) == in_force
+    assert_same_rows(bronze.read_trips(warehouse), raw)

@@ -12,7 +12,17 @@ _PARQUET_OPTIONS = {
     "parquet.writer.version": "v2",
 }
 
+MAX_OPEN_FILES = 32
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Write rows to a new folder, with a subfolder for each value of ``partition_by``."""
+    """Write rows to a new folder, with a subfolder for each value of ``partition_by``.
+
+    By default Spark sorts all rows of a task by their subfolder. A session that hasn't chosen
+    otherwise is set to stream them into MAX_OPEN_FILES files, and to sort only beyond that.
+    """
+    settings = rows.sparkSession.conf
+    if partition_by and settings.get(_OPEN_FILES_SETTING, None) is None:
+        settings.set(_OPEN_FILES_SETTING, MAX_OPEN_FILES)
     rows.write.options(**_PARQUET_OPTIONS).parquet(path, partitionBy=partition_by)
