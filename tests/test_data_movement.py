@@ -12,6 +12,7 @@ from tripledger.operators import checks, key_filter
 from tripledger.operators.lookup import broadcast_anti_join
 from tripledger.operators.numbering import number_rows
 from tripledger.plans import bronze, gold, gold_updates, reissue, silver, silver_updates, zones
+from tripledger.plans.charges import trip_charges
 from tripledger.plans.trips import clean_trips
 from tripledger.sources.readers import inline_table
 from tripledger.sources.warehouse import Release, Warehouse
@@ -168,3 +169,12 @@ def test_landing_streams_rows_into_open_files_unless_told_not_to(spark, tmp_path
 
     assert int(session.conf.get(setting)) == in_force
     assert_same_rows(bronze.read_trips(warehouse), raw)
+
+
+def test_the_charges_of_a_trip_without_copies_are_never_sorted(spark, plan_of):
+    plan = plan_of(trip_charges(frame(spark, "raw_trips", TRIPS), by_date=True))
+    assert plan.count(") Exchange") == 1 and "Sort" not in plan
+
+    copies = [trip(tip_amount=tip) for tip in (2.0, 1.0, 1e9, None)]
+    raw = frame(spark, "raw_trips", [*TRIPS, *copies])
+    assert_same_rows(trip_charges(raw, by_date=True), trip_charges(raw))

@@ -23,7 +23,12 @@ def to_amount(value: Expr) -> Column:
     scaled = as_column(value) * 100
     # trunc(2x) - trunc(x) rounds exactly, and several times faster than round(x) does in Spark.
     hundredths = (scaled * 2).cast("long") - scaled.cast("long")
-    return F.when(F.abs(scaled) < _TOO_MANY_HUNDREDTHS, from_hundredths(hundredths))
+    return F.when(fits_amount(value), from_hundredths(hundredths))
+
+
+def fits_amount(value: Expr) -> Column:
+    """Whether :func:`to_amount` keeps a double, found without making the decimal."""
+    return F.abs(as_column(value) * 100) < _TOO_MANY_HUNDREDTHS
 
 
 def from_hundredths(hundredths: Expr) -> Column:

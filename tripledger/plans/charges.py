@@ -9,12 +9,14 @@ from tripledger.config import DEFAULT_POLICY, SilverPolicy
 from tripledger.functions.money import TOTAL, as_total, to_amount
 from tripledger.operators.checks import check_suite, check_totals, require_passed
 from tripledger.operators.dedup import keep_first
+from tripledger.operators.key_filter import split_repeats
 from tripledger.plans.silver import BY_PICKUP_DATE
 from tripledger.plans.telemetry import CBD_FEE, MONEY_COLUMNS, is_lost, with_every_charge
 from tripledger.plans.trips import (
     BUSINESS_KEY,
     SILVER_COLUMNS,
     SURVIVOR_ORDER,
+    gather_by_date,
     judged_trips,
     submissions,
 )
@@ -25,16 +27,22 @@ TRIP_CHARGES = "silver_trip_charges"
 CHARGES = (*(name for name in MONEY_COLUMNS if name != "total_amount"), CBD_FEE)
 
 
-def trip_charges(raw: DataFrame, policy: SilverPolicy = DEFAULT_POLICY) -> DataFrame:
+def trip_charges(
+    raw: DataFrame, policy: SilverPolicy = DEFAULT_POLICY, *, by_date: bool = False
+) -> DataFrame:
     """One row per Silver trip, with all charges taken from one submission of it.
 
     That is Silver's survivor; ties go to the smallest charges, then to the fewest ``lost_values``,
     which are amounts that typing made null. ``unexplained`` is what the charges leave of the total.
+    ``by_date`` gathers the trips for a write, as it does in ``clean_trips``.
     """
     further = {name: to_amount(name) for name in CHARGES if name not in SILVER_COLUMNS}
     further["lost_values"] = sum(is_lost(name).cast("int") for name in (*CHARGES, "total_amount"))
     offered = submissions(with_every_charge(raw).withColumns(further), keep=list(further))
-    trips = judged_trips(keep_first(offered, BUSINESS_KEY, [*SURVIVOR_ORDER, *further]), policy)
+    if by_date:
+        single, offered = split_repeats(offered, BUSINESS_KEY)
+    survivors = keep_first(offered, BUSINESS_KEY, [*SURVIVOR_ORDER, *further])
+    trips = judged_trips(gather_by_date(survivors, single) if by_date else survivors, policy)
     about = ["trip_id", "partition_date", "pu_location_id", "payment_type"]
     return (
         trips.select(*about, *CHARGES, "total_amount", "lost_values")
@@ -44,10 +52,12 @@ def trip_charges(raw: DataFrame, policy: SilverPolicy = DEFAULT_POLICY) -> DataF
     )
 
 
-def publish_charges(warehouse: Warehouse, charges: DataFrame, silver: DataFrame) -> DataFrame:
+def publish_charges(
+    warehouse: Warehouse, charges: DataFrame, silver: DataFrame, clustered: bool = False
+) -> DataFrame:
     """Store the charges, reconciled or not, if their rows and cents match Silver's."""
     with warehouse.release() as release:
-        release.replace(TRIP_CHARGES, charges, BY_PICKUP_DATE)
+        release.replace(TRIP_CHARGES, charges, BY_PICKUP_DATE, clustered)
         stored = release.read(TRIP_CHARGES)
         gaps = check_totals(stored, silver, grain="count(*)", money="sum(total_amount) * 100")
         require_passed(check_suite(gaps))

@@ -69,8 +69,9 @@ def charge_reconciliation(
 ) -> DataFrame:
     """Store every charge of each trip of both years as a decimal, reconciled with its total."""
     layers = Layers(spark, data_dir, BOTH_YEARS)
-    itemised = charges.trip_charges(layers.raw_trips, layers.policy)
-    return charges.publish_charges(Warehouse(spark, warehouse_dir), itemised, layers.silver)
+    itemised = charges.trip_charges(layers.raw_trips, layers.policy, by_date=True)
+    warehouse = Warehouse(spark, warehouse_dir)
+    return charges.publish_charges(warehouse, itemised, layers.silver, clustered=True)
 
 
 def scan_schema_drift(

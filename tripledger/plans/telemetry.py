@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tripledger.config import DEFAULT_POLICY, SilverPolicy
 from tripledger.functions.clock import month_number, month_start
-from tripledger.functions.money import to_amount, total
+from tripledger.functions.money import fits_amount, to_amount, total
 from tripledger.functions.values import ratio
 from tripledger.operators.dedup import ascending_rank, keep_first
 from tripledger.operators.periods import prior_period
@@ -108,7 +108,7 @@ def with_every_charge(raw: DataFrame) -> DataFrame:
 
 def is_lost(name: str) -> Column:
     """Whether a raw money value, such as NaN or a nine-digit charge, is null once typed."""
-    return F.isnotnull(name) & F.isnull(to_amount(name))
+    return F.isnotnull(name) & ~fits_amount(name)
 
 
 def flag_series(clean: DataFrame) -> DataFrame:
