@@ -13,6 +13,7 @@ from tripledger.operators.lookup import broadcast_anti_join
 from tripledger.operators.numbering import number_rows
 from tripledger.plans import bronze, gold, gold_updates, reissue, silver, silver_updates, zones
 from tripledger.plans.charges import trip_charges
+from tripledger.plans.star import number_trips
 from tripledger.plans.trips import clean_trips
 from tripledger.sources.readers import inline_table
 from tripledger.sources.warehouse import Release, Warehouse
@@ -178,3 +179,11 @@ def test_the_charges_of_a_trip_without_copies_are_never_sorted(spark, plan_of):
     copies = [trip(tip_amount=tip) for tip in (2.0, 1.0, 1e9, None)]
     raw = frame(spark, "raw_trips", [*TRIPS, *copies])
     assert_same_rows(trip_charges(raw, by_date=True), trip_charges(raw))
+
+
+def test_trip_ids_are_shuffled_as_bytes_and_numbered_in_the_order_of_their_digits(spark, plan_of):
+    trips = spark.range(5_000).selectExpr("id % 2 AS pickup_ts", "md5(string(id)) AS trip_id")
+    numbered = number_trips(trips)
+    plan = plan_of(numbered)
+    assert plan.index("unhex") < plan.index(") Exchange")
+    assert_same_rows(numbered, [(*key, n) for n, key in enumerate(sorted(trips.collect()), 1)])

@@ -163,4 +163,7 @@ def resolve_facts(trips: DataFrame, dims: Dimensions) -> DataFrame:
 
 def number_trips(trips: DataFrame, after: int = 0, rows: int | None = None) -> DataFrame:
     """Add ``trip_sk``, without gaps, by pickup time and then ``trip_id``."""
-    return number_rows(trips, ["pickup_ts", "trip_id"], "trip_sk", after, rows)
+    # The 16 bytes of the hash sort like its 32 digits, and are half as much to shuffle.
+    packed = trips.withColumn("trip_id", F.to_binary("trip_id", F.lit("hex")))
+    numbered = number_rows(packed, ["pickup_ts", "trip_id"], "trip_sk", after, rows)
+    return numbered.withColumn("trip_id", F.lower(F.hex("trip_id")))
